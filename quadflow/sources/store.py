@@ -1,0 +1,87 @@
+"""Everything the application keeps: the log, the cache, the quarantine, the topics and the streams' checkpoints."""
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quadflow import schemas
+from quadflow.sources.scratch import materialize, new_output_folder
+from quadflow.sources.tables import CommitFolder, KeyedTable, Table
+from quadflow.sources.topics import Topics, folder_topics
+
+HISTORY = "history"
+
+
+class Cache:
+    """The cached form of each resource: its snapshot, one row per quad, and its summary.
+
+    Every write of snapshots is a new generation, and a resource's summary names the generation that is valid for it.
+    Summaries are committed last, so an interrupted write leaves each resource wholly old.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fold_after: int = 32):
+        summary = f"{schemas.SUMMARY}, logged_since timestamp_ntz, snapshot_quads bigint, generation string"
+        self.summaries = KeyedTable(spark, f"{folder}/summaries", summary, ["resource_key"], fold_after)
+        self.generations = Table(spark, f"{folder}/snapshots", f"{schemas.HELD_QUAD_FIELDS}, generation string")
+
+    def put(self, snapshots: DataFrame, summaries: DataFrame, batch: str) -> None:
+        """Replace or insert the resources in `summaries` and leave all others alone. A batch is applied only once."""
+        if self.summaries.has(batch):
+            return
+        generation = f"{batch}-{uuid4().hex[:12]}"
+        self.generations.add(snapshots.withColumn("generation", F.lit(generation)), generation)
+        sizes = self.generations.read_batch(generation).groupBy("resource_key").count()
+        described = summaries.join(sizes, "resource_key", "left").withColumns(
+            {"snapshot_quads": F.coalesce("count", F.lit(0)), "generation": F.lit(generation)}
+        )
+        self.summaries.upsert(described, batch)
+        if len(self.generations.live_folders()) > self.summaries.fold_after:
+            self.generations.replace(self.snapshots())
+
+    def remove(self, resources: DataFrame) -> None:
+        """Rewrite the cache without these resources, in any generation."""
+        if self.summaries.live_folders():
+            self.summaries.replace(self.summaries.read().join(resources, "resource_key", "left_anti"))
+            self.generations.replace(self.snapshots())
+
+    def snapshots(self) -> DataFrame:
+        """The quads that are cached now, each with its `generation`, which starts with the label of its batch."""
+        valid = materialize(self.summaries.read().select("resource_key", "generation"))
+        return self.generations.read().join(valid, valid.columns, "left_semi").select(*self.generations.columns)
+
+
+class Store:
+    """The application's tables below one folder; without a folder, below a fresh one in the cluster's shared folder."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, topics: Topics | None = None):
+        self.spark = spark
+        self.folder = folder or new_output_folder(spark)
+        self.topics = topics or folder_topics(spark, f"{self.folder}/topics")
+        self.log = Table(spark, f"{self.folder}/log", schemas.LOGGED_ENTRY, schemas.ENTRY_COLUMNS, ["resource_key"])
+        self.quarantine = Table(spark, f"{self.folder}/quarantine", schemas.REJECT, identity=["stage", "seq"])
+        self.cache = Cache(spark, f"{self.folder}/cache")
+
+    def load_history(self, entries: DataFrame) -> None:
+        """Start the log from the entries of an existing store. Only the first call has an effect."""
+        self.log.add(entries, HISTORY)
+
+    def table(self, name: str, schema: str) -> Table:
+        """A further table of this store."""
+        return Table(self.spark, f"{self.folder}/{name}", schema)
+
+    def keyed_table(self, name: str, schema: str, key: list[str]) -> KeyedTable:
+        """A further table of this store that is updated by key."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+
+    def export(self, name: str) -> CommitFolder:
+        """A folder of this store for files that other programs read."""
+        return CommitFolder(self.spark, f"{self.folder}/{name}")
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the table of this name with the rows, as a whole, and read it back."""
+        return self.table(name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)).replace(rows)
+
+    def checkpoint(self, name: str) -> str:
+        """The checkpoint folder of the streaming query of this name."""
+        return f"{self.folder}/checkpoints/{name}"

@@ -64,7 +64,9 @@ def debounce_backlog(records: DataFrame, settings: Settings, store: Store, batch
     store.topics.cache.add(debounce.debounce(records, settings.aggregate_seconds), batch)
 
 
-def refresh_requested(requests: DataFrame, settings: Settings, store: Store, batch: str | None = None) -> DataFrame:
+def refresh_requested(
+    requests: DataFrame, log: DataFrame, settings: Settings, store: Store, batch: str | None = None
+) -> DataFrame:
     """Rebuild the cache of each requested resource, once, from its whole log. Payloads play no part.
 
     Returns the requests with the stored snapshot's `snapshot_quads` and `modified`, and a `reason` for those that were
@@ -74,7 +76,9 @@ def refresh_requested(requests: DataFrame, settings: Settings, store: Store, bat
     settings.require_valid()
     batch = batch or f"refresh-{uuid4().hex}"
     if not store.cache.summaries.has(batch):
-        entries = store.log.read(only=Lookup.of(changes.routable(requests, settings)))
+        entries = Lookup.of(changes.routable(requests, settings)).restrict(log)
+        if "logged_at" not in entries.columns:
+            entries = entries.withColumn("logged_at", F.lit(None).cast("timestamp_ntz"))
         logged_since = F.when(F.bool_and(F.col("logged_at").isNotNull()), F.min("logged_at")).alias("logged_since")
         store.cache.put(state.snapshots(entries), state.summaries(entries, logged_since), batch)
 
@@ -88,13 +92,14 @@ def refresh_requested(requests: DataFrame, settings: Settings, store: Store, bat
     return requests.join(rebuilt, "resource_key", "left").withColumn("reason", reason)
 
 
-def refresh_cache(requests: DataFrame, settings: Settings, store: Store) -> None:
+def refresh_cache(requests: DataFrame, log: DataFrame, settings: Settings, store: Store) -> None:
     """Rebuild the requested resources without announcing them, and quarantine the requests that cannot be served."""
-    store.quarantine.add(changes.rejects(refresh_requested(requests, settings, store), CACHE))
+    store.quarantine.add(changes.rejects(refresh_requested(requests, log, settings, store), CACHE))
 
 
 def publish(
     requests: DataFrame,
+    log: DataFrame,
     settings: Settings,
     store: Store,
     batch: str | None = None,
@@ -104,7 +109,7 @@ def publish(
 
     A request with an unreadable payload still refreshes its resource; only its event is withheld.
     """
-    served = refresh_requested(requests, settings, store, batch)
+    served = refresh_requested(requests, log, settings, store, batch)
     described = events.describe(served, settings)
     unreadable = F.when(F.col("payload").isNull(), changes.NULL_VALUE).when(
         F.col("statements").isNull(), changes.BAD_QUADS
@@ -122,10 +127,16 @@ def publish(
 
 
 def process_backlog(
-    records: DataFrame, properties_file: str, store: Store, event_format: events.EventFormat = events.compact_body
+    records: DataFrame,
+    properties_file: str,
+    store: Store,
+    history: DataFrame | None = None,
+    event_format: events.EventFormat = events.compact_body,
 ) -> None:
     """Run all three stages over a backlog of change records, with the settings of a properties file."""
     settings = load_settings(store.spark, properties_file)
+    if history is not None:
+        store.load_history(history)
     apply_changes(records, settings, store)
     debounce_backlog(store.topics.aggregate.read(), settings, store)
-    publish(store.topics.cache.read(), settings, store, event_format=event_format)
+    publish(store.topics.cache.read(), store.log.scan(), settings, store, event_format=event_format)

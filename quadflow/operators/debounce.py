@@ -11,6 +11,8 @@ from quadflow.operators.temporal import next_moment
 
 NO_KEY = "no_key"
 LATE = "late"
+# The window of the reports and monitors that do not take theirs from the settings.
+USUAL_SECONDS = 4
 
 
 def is_late(seconds: int) -> Column:

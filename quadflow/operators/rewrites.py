@@ -99,3 +99,8 @@ def purge_report(purged: DataFrame, entries: DataFrame, cache_files: DataFrame)
         .join(mentioned, "resource_key", "left")
         .fillna({"had_cache": False, "still_referenced": 0})
     )
+
+
+def _held_among(counts: Column) -> Column:
+    """An aggregate: whether the last of a quad's entries that satisfy `counts` is an add."""
+    return F.max(F.when(counts, state.entry_order()))["op"].eqNullSafe(ADD)

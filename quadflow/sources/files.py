@@ -16,10 +16,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    # One call to the JVM for the whole listing instead of several per name.
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(children, "\n")
-    return sorted(child.rsplit("/", 1)[-1] for child in listing.split("\n") if child)
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

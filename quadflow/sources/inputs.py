@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from quadflow.schemas import INPUT_TABLES
 from quadflow.settings import Settings, SettingsError
+from quadflow.sources.properties import write_properties
+from quadflow.sources.scratch import new_scratch_folder
 
 LIVE = "live"
 MAX_PROPERTIES = 10_000
@@ -16,6 +18,11 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{tables}/{name}.parquet")
 
 
+def read_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The entries of the stored log."""
+    return read_table(spark, tables, "change_log")
+
+
 def read_for_parsing(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """An input table whose text is about to be parsed.
 
@@ -41,3 +48,10 @@ def read_profile(spark: SparkSession, tables: str, profile: str = LIVE) -> dict[
 def read_settings(spark: SparkSession, tables: str, profile: str = LIVE) -> Settings:
     """The settings of one profile in `app_settings`."""
     return Settings.from_properties(read_profile(spark, tables, profile))
+
+
+def profile_as_file(spark: SparkSession, tables: str, profile: str = LIVE) -> str:
+    """Write a profile back out as a properties file, the form in which the application takes it, and return the path."""
+    path = f"{new_scratch_folder(spark)}/settings.properties"
+    write_properties(spark, path, read_profile(spark, tables, profile))
+    return path

@@ -32,13 +32,18 @@ def new_output_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/quadflow/output/{uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder that lasts until the application ends."""
+    return files.make_transient_folder(spark, f"{shared_folder(spark)}/quadflow/scratch")
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and read them back. The table lasts until the application ends.
 
     A micro-batch belongs to a copy of the session that may lack adaptive execution; `spark` names the one to read in.
     """
     spark = spark or rows.sparkSession
-    folder = files.make_transient_folder(spark, f"{shared_folder(spark)}/quadflow/scratch")
+    folder = new_scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -113,7 +113,7 @@ class Lookup:
         The bucket filter lets Parquet skip the pages of all other buckets. Both sides of the join are plain scans, so
         Spark broadcasts the keys if their files are small and splits skewed partitions if they are not.
         """
-        if 0 < len(self.buckets) < BUCKETS // 4:
+        if "bucket" in rows.columns and 0 < len(self.buckets) < BUCKETS // 4:
             rows = rows.where(f"bucket IN ({', '.join(map(str, self.buckets))})")
         return rows.join(self.keys, self.keys.columns, "left_semi")
 
@@ -139,6 +139,10 @@ class Table(CommitFolder):
         """The current rows, or those with the given keys."""
         return self._scan(self.live_folders(), only).select(*self.columns)
 
+    def scan(self) -> DataFrame:
+        """The current rows with their `bucket`, for a `Lookup` to restrict."""
+        return self._scan(self.live_folders())
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were added under this batch label."""
         folders = [self._folder(commit) for commit in self.commits() if commit.label == batch]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadflow import schemas
-from quadflow.sources.tables import Table
+from quadflow.sources.tables import Lookup, Table
 from quadflow.vocabulary import AGGREGATE_TOPIC, CACHE_TOPIC, EVENT_TOPIC
 
 
@@ -43,6 +43,10 @@ class FolderTopic(Table):
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, schema, identity=["seq"])
 
+    def read(self, only: Lookup | None = None) -> DataFrame:
+        """All records published so far, without heartbeats."""
+        return super().read(only).where(~is_heartbeat())
+
     def stream(self) -> DataFrame:
         """The records as a stream, in the order of their commits."""
         return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/commit=*")

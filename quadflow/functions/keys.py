@@ -3,6 +3,7 @@
 The partition table comes from a properties file, so it is compiled into the expressions and routing needs no join.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -35,7 +36,8 @@ def is_root(key: Column) -> Column:
 
 def is_routable(key: Column, settings: Settings) -> Column:
     """Whether the key's partition is configured. Never null."""
-    return F.coalesce(partition_of(key).isin(list(settings.partitions)), F.lit(False))
+    names = "|".join(re.escape(name) for name in settings.partitions if name and "/" not in name)
+    return key.isNotNull() & key.rlike(rf"\A[^:]*+:(?:{names})(?:/|\z)") if names else F.lit(False)
 
 
 def data_root(key: Column, settings: Settings) -> Column:

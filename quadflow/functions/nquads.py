@@ -93,10 +93,10 @@ def predicate_of(line: Column) -> Column:
 
 
 def object_of(line: Column) -> Column:
-    """The object of a canonical line."""
-    before = F.length(F.substring_index(line, " ", 2))
-    after = F.length(F.substring_index(line, " ", -2))
-    return F.substr(line, before + 2, F.length(line) - before - after - 2)
+    """The object of a canonical line. It is cut out of the bytes, whose positions need no counting of characters."""
+    before = F.octet_length(F.substring_index(line, " ", 2))
+    after = F.octet_length(F.substring_index(line, " ", -2))
+    return F.substring(line.cast("binary"), before + 2, F.octet_length(line) - before - after - 2).cast("string")
 
 
 def graph_of(line: Column) -> Column:
@@ -104,14 +104,14 @@ def graph_of(line: Column) -> Column:
     return F.nullif(F.substring_index(F.substring_index(line, " ", -2), " ", 1), F.lit(""))
 
 
+def triple_columns(line: Column) -> list[Column]:
+    """The columns `s`, `p` and `o` of a canonical line."""
+    return [subject_of(line).alias("s"), predicate_of(line).alias("p"), object_of(line).alias("o")]
+
+
 def quad_columns(line: Column) -> list[Column]:
     """The columns `s`, `p`, `o` and `g` of a canonical line."""
-    return [
-        subject_of(line).alias("s"),
-        predicate_of(line).alias("p"),
-        object_of(line).alias("o"),
-        graph_of(line).alias("g"),
-    ]
+    return [*triple_columns(line), graph_of(line).alias("g")]
 
 
 def format_statement(*terms: Column | str) -> Column:

@@ -9,8 +9,6 @@ it stands for is stored, and each write can be repeated, so a failed stage is si
 a micro-batch, and None for a backlog.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -18,11 +16,13 @@ from pyspark.sql import functions as F
 
 from quadflow.functions import keys
 from quadflow.operators import changes, debounce, events, state
+from quadflow.operators.lookup import Lookup
+from quadflow.operators.skew import HotGroups
 from quadflow.settings import Settings
 from quadflow.sources.properties import load_settings
-from quadflow.sources.store import Store
-from quadflow.sources.tables import Lookup
+from quadflow.sources.scratch import persisted
 from quadflow.sources.topics import is_heartbeat
+from quadflow.store import Store
 
 APPLY = "apply"
 DEBOUNCE = "debounce"
@@ -31,22 +31,12 @@ PUBLISH = "publish"
 EMPTY_EVENT = "empty_event"
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several writes share. The lineage stays, so lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def apply_changes(records: DataFrame, settings: Settings, store: Store, batch: str | None = None) -> None:
     """Log the quads of accepted records, quarantine the other records, then forward the accepted ones unchanged."""
     settings.require_valid()
     with persisted(changes.judge(records, settings)) as judged:
         accepted = F.col("reason").isNull()
-        store.log.add(changes.to_entries(judged.where(accepted), settings), batch)
+        store.log.add(changes.entries_of(judged.where(accepted)), batch)
         store.quarantine.add(changes.rejects(judged.where(~is_heartbeat()), APPLY), batch)
         store.topics.aggregate.add(judged.where(accepted | is_heartbeat()), batch)
 
@@ -76,11 +66,13 @@ def refresh_requested(
     settings.require_valid()
     batch = batch or f"refresh-{uuid4().hex}"
     if not store.cache.summaries.has(batch):
-        entries = Lookup.of(changes.routable(requests, settings)).restrict(log)
-        if "logged_at" not in entries.columns:
-            entries = entries.withColumn("logged_at", F.lit(None).cast("timestamp_ntz"))
-        logged_since = F.when(F.bool_and(F.col("logged_at").isNotNull()), F.min("logged_at")).alias("logged_since")
-        store.cache.put(state.snapshots(entries), state.summaries(entries, logged_since), batch)
+        wanted = changes.routable(requests.select("resource_key").distinct(), settings)
+        entries = Lookup.of(wanted, "resource_key", store.spark).restrict(log)
+        figures = {"snapshot_quads": F.count("g")}
+        if "logged_at" in log.columns:
+            # Null for a resource with imported history, which has no arrival times and was always there.
+            figures["logged_since"] = F.when(F.count("logged_at") == F.count("commit_ts"), F.min("logged_at"))
+        store.cache.put(state.snapshots(entries), lambda stored: state.summaries(entries, stored, **figures), batch)
 
     rebuilt = store.cache.summaries.read_batch(batch)
     rebuilt = rebuilt.select("resource_key", "snapshot_quads", "modified", "logged_since")
@@ -89,7 +81,7 @@ def refresh_requested(
         has_no_log |= F.col("logged_since") >= F.col("closed_at")
     unroutable = ~keys.is_routable(F.col("resource_key"), settings)
     reason = F.when(unroutable, changes.NO_PARTITION).when(has_no_log, changes.NO_LOG)
-    return requests.join(rebuilt, "resource_key", "left").withColumn("reason", reason)
+    return HotGroups.find(requests, "resource_key").join(requests, rebuilt, "left").withColumn("reason", reason)
 
 
 def refresh_cache(requests: DataFrame, log: DataFrame, settings: Settings, store: Store) -> None:
@@ -109,21 +101,19 @@ def publish(
 
     A request with an unreadable payload still refreshes its resource; only its event is withheld.
     """
-    served = refresh_requested(requests, log, settings, store, batch)
-    described = events.describe(served, settings)
-    unreadable = F.when(F.col("payload").isNull(), changes.NULL_VALUE).when(
-        F.col("statements").isNull(), changes.BAD_QUADS
-    )
+    described = events.describe(refresh_requested(requests, log, settings, store, batch), settings)
+    payload, reason = F.col("payload"), F.col("reason")
+    unreadable = F.when(payload.isNull(), changes.NULL_VALUE).when(F.col("statements").isNull(), changes.BAD_QUADS)
     rendered = (
-        described.withColumn("reason", F.coalesce("reason", unreadable))
-        .withColumn("body", F.when(F.col("reason").isNull(), event_format()))
-        .withColumn("reason", F.coalesce("reason", F.when(F.col("body").isNull(), EMPTY_EVENT)))
-        .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        described.withColumn("reason", F.coalesce(reason, unreadable))
+        .withColumn("body", F.when(reason.isNull(), event_format()))
+        .withColumn("reason", F.coalesce(reason, F.when(F.col("body").isNull(), EMPTY_EVENT)))
+        .withColumn("payload", F.when(reason.isNotNull(), payload))
         .drop("statements")
     )
     with persisted(rendered) as outcomes:
         store.quarantine.add(changes.rejects(outcomes, PUBLISH), batch)
-        store.topics.events.add(outcomes.where(F.col("reason").isNull()), batch)
+        store.topics.events.add(outcomes.where(reason.isNull()), batch)
 
 
 def process_backlog(
@@ -133,10 +123,13 @@ def process_backlog(
     history: DataFrame | None = None,
     event_format: events.EventFormat = events.compact_body,
 ) -> None:
-    """Run all three stages over a backlog of change records, with the settings of a properties file."""
+    """Run all three stages over a backlog of change records, with the settings of a properties file.
+
+    A store that has no log yet starts from the entries in `history`.
+    """
     settings = load_settings(store.spark, properties_file)
     if history is not None:
-        store.load_history(history)
+        store.log.seed(history)
     apply_changes(records, settings, store)
     debounce_backlog(store.topics.aggregate.read(), settings, store)
     publish(store.topics.cache.read(), store.log.scan(), settings, store, event_format=event_format)

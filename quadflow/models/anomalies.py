@@ -43,11 +43,11 @@ def unusual_days(entries: DataFrame, threshold: float = 4.0, least_count: int =
     `score` is the distance in standard deviations and must reach `threshold`. Counts below `least_count` are never
     reported. `history_days` tells how many of the resource's own days the expectation rests on.
     """
-    overall = [
-        F.struct(F.avg(F.log1p(count)).alias("mean"), F.avg(F.log1p(count) ** 2).alias("square")).alias(count)
+    overall = {
+        count: F.struct(F.avg(F.log1p(count)).alias("mean"), F.avg(F.log1p(count) ** 2).alias("square"))
         for count in SIGNALS.values()
-    ]
-    days, priors = materialize_measured(daily_activity(entries), F.struct(*overall))
+    }
+    days, priors = materialize_measured(daily_activity(entries), **overall)
     # A resource has one row per day, so no window is longer than the calendar.
     earlier = Window.partitionBy("resource_key").orderBy("change_day").rowsBetween(Window.unboundedPreceding, -1)
     history_days = F.count("*").over(earlier)

@@ -37,11 +37,9 @@ def predict(records: DataFrame, settings: Settings, cutoff: datetime, horizon: i
             F.bool_or((day >= 0) & (day < horizon)).alias("changed"),
         )
         .where(F.col("now.active_days") > 0),
-        F.struct(
-            F.count_if(training).alias("examples"),
-            F.count_if(training & (F.col("label") > 0)).alias("positives"),
-            F.max("now.age").alias("days"),
-        ),
+        examples=F.count_if(training),
+        positives=F.count_if(training & (F.col("label") > 0)),
+        days=F.max("now.age"),
     )
 
     if 0 < overall.positives < overall.examples:

@@ -62,12 +62,12 @@ def suggest(entries: DataFrame) -> DataFrame:
 def classify(feature_sets: DataFrame, training: DataFrame) -> DataFrame:
     """The most probable type of each set of `features`, the least on a tie, with its posterior probability."""
     feature, seen, is_prior = F.explode("features").alias("feature"), F.col("count"), F.col("feature") == _ALWAYS
-    counts, vocabulary = materialize_measured(
+    counts, measured = materialize_measured(
         training.select("known_type", feature).groupBy("known_type", "feature").count(),
-        F.size(F.collect_set("feature")),
+        features=F.size(F.collect_set("feature")),
     )
     # Each feature costs a type what an unseen one would; a feature that the type has seen then earns some of it back.
-    costs = counts.groupBy("known_type").agg(F.log(F.sum(seen) / _SMOOTHING + vocabulary).alias("cost"))
+    costs = counts.groupBy("known_type").agg(F.log(F.sum(seen) / _SMOOTHING + measured.features).alias("cost"))
     evidence = F.when(is_prior, F.log(seen) - (F.size("features") - 1) * F.col("cost"))
     scores = (
         feature_sets.select("features", feature)

@@ -94,24 +94,28 @@ def entry_count(judged: DataFrame) -> Column:
     return F.when(F.col("reason").isNull(), F.array_size(yielded)).otherwise(0).cast("long")
 
 
-def to_entries(records: DataFrame, settings: Settings, *carried: str) -> DataFrame:
+def to_entries(records: DataFrame, settings: Settings) -> DataFrame:
     """One log entry for each distinct quad that an accepted record has in its topic's graph.
 
     The record's `ts` becomes `commit_ts` and its arrival `logged_at`. Rejected records yield nothing.
     """
-    lines = routable(records, settings).select(
+    return entries_of(routable(records, settings))
+
+
+def entries_of(records: DataFrame) -> DataFrame:
+    """Like `to_entries`, for records that are known to be routable."""
+    line, graph = F.col("line"), F.col("g")
+    lines = records.withColumns({"op": topic_op(), "g": topic_graph()}).select(
+        "seq", "resource_key", "ts", "arrived_at", "op", graph, F.explode(payload_statements(records)).alias("line")
+    )
+    return lines.where(nquads.in_graph(line, graph)).select(
         "seq",
         "resource_key",
         F.col("ts").alias("commit_ts"),
+        "op",
+        *nquads.triple_columns(line),
+        graph,
         F.col("arrived_at").alias("logged_at"),
-        topic_op().alias("op"),
-        topic_graph().alias("graph"),
-        *carried,
-        F.explode(payload_statements(records)).alias("line"),
-    )
-    line = F.col("line")
-    return lines.where(nquads.in_graph(line, F.col("graph"))).select(
-        "seq", "resource_key", "commit_ts", "op", *nquads.quad_columns(line), "logged_at", *carried
     )
 
 

@@ -26,9 +26,14 @@ def edges(entries: DataFrame) -> DataFrame:
     return held.select(F.col("resource_key").alias("source"), terms.unbracket(F.col("o")).alias("target"))
 
 
+def hot_parents(entries: DataFrame) -> HotGroups:
+    """The containers with very many children, as groups of `source`."""
+    return HotGroups.find(entries.where(F.col("g") == vocab.CONTAINMENT_GRAPH), "resource_key").named("source")
+
+
 def pages(entries: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each container's children in the order of their keys, cut into pages."""
-    hot = HotGroups.find(entries.where(F.col("g") == vocab.CONTAINMENT_GRAPH), "resource_key").named("source")
+    hot = hot_parents(entries)
     ranked = hot.running(edges(entries), ["source"], ["target"], rank=running_count(), child_count=running_count(WHOLE))
     return ranked.selectExpr(
         "source AS container_key",
@@ -47,7 +52,7 @@ def audit(entries: DataFrame) -> DataFrame:
     can have a `dead_parent`; and any child can have `many_parents`.
     """
     alive = materialize(state.existing(entries))
-    hot = HotGroups.find(entries.where(F.col("g") == vocab.CONTAINMENT_GRAPH), "resource_key").named("source")
+    hot = hot_parents(entries)
     parents = hot.join(edges(entries), alive.toDF("source").withColumn("parent_exists", F.lit(True)), "left")
     facts = (
         parents.withColumnRenamed("target", "resource_key")
@@ -73,7 +78,7 @@ def audit(entries: DataFrame) -> DataFrame:
 
 def ancestors(entries: DataFrame) -> DataFrame:
     """Every resource with each of its ancestors and the `distance` to it."""
-    paths = graphs.shortest_paths(edges(entries))
+    paths = graphs.shortest_paths(materialize(edges(entries)))
     return paths.select(F.col("target").alias("resource_key"), F.col("source").alias("ancestor_key"), "distance")
 
 
@@ -83,7 +88,7 @@ def subtree_totals(entries: DataFrame) -> DataFrame:
         state.deciding_entries(entries)
         .groupBy("resource_key")
         .agg(
-            F.bool_or(state.is_add() & state.says_of_itself(vocab.TYPE, vocab.SERVER_GRAPH)).alias("exists"),
+            F.bool_or(state.is_add() & state.gives_model()).alias("exists"),
             F.count_if(state.is_add()).alias("quads"),
             F.max("commit_ts").alias("last_commit"),
         )
@@ -104,9 +109,9 @@ def subtree_totals(entries: DataFrame) -> DataFrame:
 
 def depths(entries: DataFrame) -> DataFrame:
     """Each existing resource's `depth` below the nearest root and that `root_key`; null if it is cut off from all."""
-    alive = materialize(state.existing(entries))
-    reached = _reached_from_roots(alive, edges(entries)).toDF("resource_key", "depth", "root_key")
-    return alive.join(reached, "resource_key", "left")
+    alive, all_edges = materialize(state.existing(entries)), materialize(edges(entries))
+    reached = _reached_from_roots(alive, all_edges, HotGroups.find(all_edges, "target"))
+    return alive.join(reached.toDF("resource_key", "depth", "root_key"), "resource_key", "left")
 
 
 def stranded_edges(entries: DataFrame) -> DataFrame:
@@ -118,11 +123,11 @@ def stranded_edges(entries: DataFrame) -> DataFrame:
     alive = known.where("exists").select("resource_key")
     deleted = known.where(~F.col("exists")).select("resource_key")
 
-    safe = materialize(_reached_from_roots(alive, all_edges).select(F.col("node").alias("target")))
-    unsafe_edges = all_edges.join(safe, "target", "left_anti").select("source", "target")
-    below = graphs.nearest_origins(deleted, unsafe_edges).toDF("resource_key", "distance", "deleted_ancestor")
-    stranded = materialize(below.join(alive, "resource_key", "left_semi"))
-    return all_edges.toDF("parent_key", "resource_key").join(stranded, "resource_key")
+    hot_children = HotGroups.find(all_edges, "target")
+    safe = _reached_from_roots(alive, all_edges, hot_children).select(F.col("node").alias("target"))
+    below = graphs.nearest_origins(deleted, materialize(hot_children.join(all_edges, safe, "left_anti")))
+    stranded = below.toDF("target", "distance", "deleted_ancestor").join(alive.toDF("target"), "target")
+    return hot_children.join(all_edges, stranded).withColumnsRenamed({"source": "parent_key", "target": "resource_key"})
 
 
 def delete_records(doomed_edges: DataFrame) -> DataFrame:
@@ -143,18 +148,20 @@ def delete_records(doomed_edges: DataFrame) -> DataFrame:
 def cycles(entries: DataFrame) -> DataFrame:
     """The resources that contain themselves, directly or not, in groups that can all reach each other."""
     all_edges = materialize(edges(entries))
-    members = materialize(graphs.strong_components(all_edges).toDF("resource_key", "group_key"))
-    sizes = members.groupBy("group_key").agg(F.count("*").alias("group_size"))
+    members = materialize(graphs.strong_components(all_edges).toDF("resource_key", "component"))
+    groups = members.groupBy("component").agg(
+        F.min("resource_key").alias("group_key"), F.count("*").alias("group_size")
+    )
     loops = all_edges.where(F.col("source") == F.col("target")).toDF("resource_key", "itself")
     return (
-        HotGroups.find(members, "group_key")
-        .join(members, sizes)
+        HotGroups.find(members, "component")
+        .join(members, groups)
         .join(loops, "resource_key", "left")
         .select("resource_key", "group_key", "group_size", F.col("itself").isNotNull().alias("contains_itself"))
     )
 
 
-def _reached_from_roots(alive: DataFrame, all_edges: DataFrame) -> DataFrame:
+def _reached_from_roots(alive: DataFrame, all_edges: DataFrame, hot_children: HotGroups) -> DataFrame:
     """Walk down from the existing roots. A walk that only enters existing resources also only leaves such."""
-    into_alive = all_edges.join(alive.toDF("target"), "target", "left_semi").select("source", "target")
+    into_alive = materialize(hot_children.join(all_edges, alive.toDF("target"), "left_semi"))
     return graphs.nearest_origins(alive.where(keys.is_root(F.col("resource_key"))), into_alive)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadflow.functions import keys, times
+from quadflow.operators.grouping import aggregate_by
 from quadflow.operators.skew import HotGroups
 from quadflow.operators.temporal import next_moment
 
@@ -25,10 +26,8 @@ def survivors(records: DataFrame, *group: str) -> DataFrame:
 
     Any record would do, since a refresh rebuilds the resource from its log; the earliest makes reruns agree.
     """
-    sort_key = F.xxhash64("resource_key", *group)
-    reduced = records.groupBy(sort_key.alias("sort_key"), "resource_key", *group).agg(
-        F.count("*").alias("record_count"), F.min(F.struct("ts", "seq", "arrived_at", "payload")).alias("survivor")
-    )
+    survivor = F.min(F.struct("ts", "seq", "arrived_at", "payload")).alias("survivor")
+    reduced = aggregate_by(records, ["resource_key", *group], F.count("*").alias("record_count"), survivor)
     return reduced.select("resource_key", *group, "record_count", "survivor.*")
 
 

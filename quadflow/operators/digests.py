@@ -1,9 +1,9 @@
 """Digests of snapshots that ignore how the quads are written, for comparing a store with its copy.
 
-Two snapshots get the same digest if they differ only in the order of quads, the labels of blank nodes, escapes, the case
-of language tags or an explicit `xsd:string`. Blank nodes are named by colour refinement: a node's colour is the hash of
-its surroundings, recomputed until it tells no more nodes apart. Perfectly regular structures of blank nodes, such as one
-ring of six against two rings of three, cannot be told apart this way and share a digest.
+Two snapshots get the same digest if they differ only in the order of quads, the labels of blank nodes, escapes, the
+case of language tags or an explicit `xsd:string`. Blank nodes are named by colour refinement: a node's colour is the
+hash of its surroundings, recomputed until it tells no more nodes apart. Perfectly regular structures of blank nodes,
+such as one ring of six against two rings of three, cannot be told apart this way and share a digest.
 
 A digest is built from sums of hashes, so Spark combines it piecewise and no snapshot is ever sorted or collected. It
 detects accidents, not forgery.
@@ -15,28 +15,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadflow.functions import terms
+from quadflow.functions.hashes import sha256_of
+from quadflow.operators.skew import HotGroups
 from quadflow.schemas import QUAD
-from quadflow.sources.scratch import materialize, materialize_measured
+from quadflow.sources.scratch import materialize, materialize_counted
 
 _LANES = 4
-_LANE_DIGITS = 15
+_LANE_DIGITS = 8
+_NODE = ("resource_key", "node")
 
 
 def snapshot_digests(snapshots: DataFrame) -> DataFrame:
     """Each resource's `digest`, with the `quad_count` and `blank_nodes` that went into it."""
     quads = snapshots.select("resource_key", *[terms.normal_form(F.col(term)).alias(term) for term in QUAD])
-    blanks = [F.when(terms.is_blank(F.col(term)), F.col(term)) for term in QUAD]
-    shape = _hash(*[F.when(~terms.is_blank(F.col(term)), F.col(term)).otherwise("_:") for term in QUAD])
-    shapes = materialize(quads.select("resource_key", shape.alias("shape"), F.array(*blanks).alias("blanks")).distinct())
-
-    is_ground = F.array_max("blanks").isNull()
-    mentions = shapes.select("*", F.posexplode("blanks").alias("position", "node")).where(F.col("node").isNotNull())
-    colours = _stable_colours(mentions)
-    named = _with_quad_hashes(mentions, colours).select("resource_key", "blanks", "hash").distinct()
-    hashes = shapes.where(is_ground).select("resource_key", F.col("shape").alias("hash")).unionByName(named.drop("blanks"))
-
+    labels = F.array(*[F.when(terms.is_blank(F.col(term)), F.col(term)) for term in QUAD])
+    blanks = F.when(F.array_max(labels).isNotNull(), labels)
+    shape = sha256_of(*[F.when(~terms.is_blank(F.col(term)), F.col(term)) for term in QUAD])
+    shapes = materialize(quads.select("resource_key", shape.alias("shape"), blanks.alias("blanks")).distinct())
+
+    mentions = materialize(shapes.select("*", F.posexplode("blanks").alias("position", "node")).dropna(subset="node"))
+    hot_nodes = HotGroups.find(mentions, *_NODE)
+    colours = _stable_colours(mentions, hot_nodes)
+    named = _with_quad_hashes(hot_nodes.join(mentions, colours)).select("resource_key", "blanks", "hash").distinct()
+    ground = shapes.where(F.col("blanks").isNull()).withColumnRenamed("shape", "hash")
     return (
-        hashes.unionByName(colours.select("resource_key", "node"), allowMissingColumns=True)
+        ground.unionByName(named)
+        .unionByName(colours.select(*_NODE), allowMissingColumns=True)
         .groupBy("resource_key")
         .agg(
             F.count("hash").alias("quad_count"),
@@ -46,41 +50,33 @@ def snapshot_digests(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _stable_colours(mentions: DataFrame) -> DataFrame:
+def _stable_colours(mentions: DataFrame, hot_nodes: HotGroups) -> DataFrame:
     """The final `colour` of each blank node. Each resource stops on its own, so its digest depends on no other."""
-    colours = mentions.select("resource_key", "node").distinct().withColumn("colour", F.lit(""))
-    settled = []
+    hot_resources = HotGroups.find(mentions, "resource_key")
+    colour, classes = _hash_of_bag(sha256_of("position", "hash")).alias("colour"), F.count_distinct("colour")
+    goes_on = ((classes > F.count_distinct("previous")) & (classes < F.count("*"))).alias("goes_on")
+
+    coloured, settled = mentions.withColumn("colour", F.lit("")), []
     while True:
-        refined = materialize(
-            _with_quad_hashes(mentions, colours)
-            .groupBy("resource_key", "node", F.col("colour").alias("previous"))
-            .agg(_hash_of_bag(_hash(F.col("position"), F.col("hash"))).alias("colour"))
-        )
-        classes = F.count_distinct("colour")
-        goes_on = (classes > F.count_distinct("previous")) & (classes < F.count("*"))
-        progress = refined.groupBy("resource_key").agg(goes_on.alias("goes_on")).where("goes_on")
-        unsettled, unsettled_count = materialize_measured(progress, F.count("resource_key"))
-        settled.append(refined.join(unsettled, "resource_key", "left_anti"))
+        refined = materialize(_with_quad_hashes(coloured).groupBy(*_NODE, F.expr("colour AS previous")).agg(colour))
+        unsettled, unsettled_count = materialize_counted(refined.groupBy("resource_key").agg(goes_on).where("goes_on"))
+        colours = refined.drop("previous")
         if not unsettled_count:
-            return reduce(DataFrame.unionByName, settled).drop("previous")
-        colours = refined.join(unsettled, "resource_key", "left_semi").drop("previous")
+            return reduce(DataFrame.unionByName, settled, colours)
+        settled.append(hot_resources.join(colours, unsettled, "left_anti"))
+        coloured = hot_nodes.join(mentions, hot_resources.join(colours, unsettled, "left_semi"))
 
 
-def _with_quad_hashes(mentions: DataFrame, colours: DataFrame) -> DataFrame:
+def _with_quad_hashes(coloured: DataFrame) -> DataFrame:
     """Add to each mention the `hash` of its quad, with colours for labels. A quad has at most four mentions."""
-    quad = Window.partitionBy("resource_key", "shape", "blanks")
+    quad = Window.partitionBy("shape", "resource_key", "blanks")
     in_order = F.sort_array(F.collect_list(F.struct("position", "colour")).over(quad))["colour"]
-    return mentions.join(colours, ["resource_key", "node"]).withColumn("hash", _hash(F.col("shape"), F.array_join(in_order, " ")))
-
-
-def _hash(*parts: Column) -> Column:
-    """SHA-256 of the parts, each preceded by its length so that no two lists run together."""
-    texts = [part.cast("string") for part in parts]
-    return F.sha2(F.concat_ws(" ", *[piece for text in texts for piece in (F.octet_length(text), text)]), 256)
+    return coloured.withColumn("colours", F.array_join(in_order, " ")).withColumn("hash", sha256_of("shape", "colours"))
 
 
 def _hash_of_bag(digest: Column) -> Column:
     """An aggregate of hexadecimal hashes that does not depend on their order."""
     starts = range(1, _LANES * _LANE_DIGITS, _LANE_DIGITS)
     lanes = [F.conv(F.substring(digest, start, _LANE_DIGITS), 16, 10).cast("long") for start in starts]
-    return _hash(*[F.sum(lane.cast("decimal(28, 0)")) for lane in lanes])
+    # Centred on zero, the lanes add up far below the limit of a long.
+    return sha256_of(*[F.sum(lane - 16**_LANE_DIGITS // 2) for lane in lanes])

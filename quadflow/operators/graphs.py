@@ -2,61 +2,70 @@
 
 None has a depth limit. The walks double their stride with every pass, so a chain of a million edges takes twenty
 passes. Each pass ends in a written table, which keeps plans short, survives the loss of executors, and makes both sides
-of the next join plain scans, whose skewed partitions Spark splits.
+of the next join plain scans, whose skewed partitions adaptive execution splits.
 """
 
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadflow.operators.grouping import aggregate_by
 from quadflow.operators.skew import HotGroups
-from quadflow.sources.scratch import materialize, materialize_counted, materialize_measured
+from quadflow.sources.scratch import materialize, materialize_counted, materialize_measured, persisted
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every pair of different nodes that a path connects, with the `distance` in edges. `edges` has no repeats."""
+    """Every pair of different nodes that a path connects, with the `distance` in edges.
+
+    `edges` is a stored table without repeats.
+    """
     inner, to_leaves = _split_off_leaves(edges.where(F.col("source") != F.col("target")))
     one = F.lit(1).cast("long")
     paths, to_leaves = inner.withColumn("distance", one), to_leaves.withColumn("distance", one)
 
     # `paths` holds all distances up to `reach`. A longer shortest path starts with one of exactly that length.
-    reach, longest = 1, 1
-    while longest:
-        extended = _concatenate(paths.where(F.col("distance") == reach), paths)
-        found = _shortest(extended.unionByName(paths)).where(F.col("distance") > reach)
+    reach, can_grow = 1, True
+    while can_grow:
+        longer = _concatenate(paths.where(F.col("distance") == reach), paths)
         reach *= 2
-        found, longest = materialize_measured(found, F.count_if(F.col("distance") == reach))
-        paths = paths.unionByName(found)
-    return paths.unionByName(_shortest(_concatenate(paths, to_leaves).unionByName(to_leaves)))
+        paths, measured = materialize_measured(_shortest(longer.unionByName(paths)), longest=F.max("distance"))
+        can_grow = measured.longest == reach
+    hot_parents = HotGroups.find(to_leaves, "source")
+    return paths.unionByName(_shortest(_concatenate(paths, to_leaves, hot_parents).unionByName(to_leaves)))
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` that a path from one of the origins reaches, with its `distance` and the least `origin` at that distance."""
+    """Each `node` that a path from one of the origins reaches, with its `distance` and the least `origin` that near.
+
+    `edges` is a stored table.
+    """
     inner, to_leaves = _split_off_leaves(edges)
-    start = origins.toDF("node").select("node", F.lit(0).cast("long").alias("distance"), F.col("node").alias("origin"))
-    return _relax(_spread_least(start, inner, cost=1), to_leaves, cost=1).drop("improved")
+    start = origins.toDF("node").selectExpr("node", "0L AS distance", "node AS origin")
+    reached = _spread_least(start, inner, cost=1)
+    candidates = reached.unionByName(_offers(reached, to_leaves, 1, HotGroups.find(to_leaves, "source")))
+    nearest = aggregate_by(candidates, ["node"], F.min(F.struct("distance", "origin")).alias("best"))
+    return nearest.select("node", "best.*")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Each `node` that lies on a cycle, with the least node of its strongly connected `component`.
+    """Each `node` that lies on a cycle of the stored `edges`, with one member of its strong `component` as the name.
 
     All nodes of a component have the same least ancestor and the same least descendant, so an edge whose ends differ in
-    either lies on no cycle and is dropped. Where the two are one node, the component is complete.
+    either lies on no cycle and is dropped. Where the two are one node, the component is complete. Nodes are compared by
+    a hash, so that a long chain falls apart evenly even if its keys ascend.
     """
     remaining, _ = _split_off_leaves(edges)
-    finished = []
-    while True:
-        ends = _least_relatives(remaining)
+    is_complete = F.col("above") == F.col("below")
+    finished, undecided = [], True
+    while undecided:
+        ends = _least_relatives(remaining, seed=len(finished))
         labelled = remaining.join(ends.toDF("source", "above", "below"), "source")
         inside = labelled.join(ends.toDF("target", "above", "below"), ["target", "above", "below"], "left_semi")
-        is_complete = F.col("above") == F.col("below")
-        inside, undecided = materialize_measured(inside, F.count_if(~is_complete))
+        inside, (undecided,) = materialize_measured(inside, undecided=F.count_if(~is_complete))
         finished.append(inside.where(is_complete).select("source", "above"))
-        if not undecided:
-            return reduce(DataFrame.union, finished).toDF("node", "component").distinct()
         remaining = inside.where(~is_complete).select("source", "target")
+    return reduce(DataFrame.union, finished).toDF("node", "component").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,15 +76,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, edge_count = materialize_counted(_undirected(edges))
     merges = []
-    for seed in count():
-        if not edge_count:
-            break
-        chosen = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("into")) for end in edges.columns])
+    while edge_count:
+        chosen = F.least(*[_in_hash_order(F.col(end), seed=len(merges)) for end in edges.columns])
         choices = edges.select(F.explode(F.array("source", "target")).alias("node"), chosen.alias("chosen"))
-        merge = materialize(choices.groupBy("node").agg(F.min("chosen")["into"].alias("component")))
+        merge = materialize(aggregate_by(choices, ["node"], F.min("chosen")["key"].alias("component")))
         merges.append(merge)
-        renamed = edges.join(merge.toDF("source", "new_source"), "source").join(merge.toDF("target", "new_target"), "target")
-        edges, edge_count = materialize_counted(_undirected(renamed.select("new_source", "new_target")))
+        renamed = edges.join(merge.toDF("source", "one"), "source").join(merge.toDF("target", "other"), "target")
+        edges, edge_count = materialize_counted(_undirected(renamed.select("one", "other")))
 
     # From the smallest graph back to the first, so that the large tables are joined only once.
     components = merges.pop() if merges else edges.toDF("node", "component")
@@ -91,47 +98,43 @@ def page_rank(nodes: DataFrame, arcs: DataFrame, iterations: int, damping: float
     `nodes` and `arcs` are stored tables, and the arcs are distinct. The score of nodes without outgoing arcs is shared
     by all. Every node gets the same `base` amount in an iteration, so only what flows along arcs is stored.
     """
-    nodes = nodes.toDF("node")
     ends = arcs.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
     degrees = (
-        ends.unionByName(nodes, allowMissingColumns=True)
+        ends.unionByName(nodes.toDF("node"), allowMissingColumns=True)
         .groupBy("node")
         .agg(F.count_if(F.col("end") == 1).alias("in_degree"), F.count_if(F.col("end") == 0).alias("out_degree"))
     )
     # The iterations shuffle numbers instead of keys. Writing the table fixes the numbering.
     numbered, node_count = materialize_counted(degrees.withColumn("id", F.monotonically_increasing_id()))
-    weighted = materialize(
-        arcs.join(numbered.select(F.col("node").alias("source"), "id", "out_degree"), "source")
-        .join(numbered.select(F.col("node").alias("target"), F.col("id").alias("target_id")), "target")
-        .select("id", "target_id", (damping / F.col("out_degree")).alias("weight"))
-    )
+    sources = numbered.selectExpr("node AS source", "id", "out_degree")
+    targets = numbered.selectExpr("node AS target", "id AS target_id")
+    with_ids = HotGroups.find(arcs, "target").join(HotGroups.find(arcs, "source").join(arcs, sources), targets)
+    weighted = materialize(with_ids.select("id", "target_id", (damping / F.col("out_degree")).alias("weight")))
 
-    hot = HotGroups.find(weighted, "id")
+    hot, received = HotGroups.find(weighted, "id"), F.coalesce("inflow", F.lit(0.0))
     base, inflow = 1 / max(node_count, 1), weighted.select("id", F.lit(0.0).alias("inflow")).limit(0)
-    for _ in range(iterations):
-        passed_on = F.col("weight") * (base + F.coalesce("inflow", F.lit(0.0)))
-        received = hot.join(weighted, inflow, "left").groupBy(F.col("target_id").alias("id"))
-        inflow, total = materialize_measured(received.agg(F.sum(passed_on).alias("inflow")), F.sum("inflow"))
-        base = (1 - (total or 0.0)) / max(node_count, 1)
-
-    score = base + F.coalesce("inflow", F.lit(0.0))
-    return numbered.join(inflow, "id", "left").select("node", score.alias("score"), "in_degree", "out_degree")
+    with persisted(hot.partitioned(weighted)) as fixed:
+        for _ in range(iterations):
+            flows = hot.join(fixed, inflow, "left").groupBy(F.col("target_id").alias("id"))
+            summed = flows.agg(F.sum(F.col("weight") * (base + received)).alias("inflow"))
+            inflow, measured = materialize_measured(summed, total=F.sum("inflow"))
+            base = (1 - (measured.total or 0.0)) / max(node_count, 1)
+    scored = numbered.join(inflow, "id", "left").withColumn("score", base + received)
+    return scored.select("node", "score", "in_degree", "out_degree")
 
 
 def _split_off_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges that a path can continue from, and the rest. In a hierarchy, few edges are left to iterate over."""
-    edges = materialize(edges)
-    branching = edges.select(F.col("source").alias("target")).distinct().withColumn("continues", F.lit(True))
-    marked = materialize(HotGroups.find(edges, "target").join(edges, branching, "left"))
-    continues = F.col("continues").isNotNull()
-    return marked.where(continues).select("source", "target"), marked.where(~continues).select("source", "target")
+    hot, branching = HotGroups.find(edges, "target"), edges.select(F.col("source").alias("target")).distinct()
+    inner, rest = (hot.join(edges, branching, how).select("source", "target") for how in ("left_semi", "left_anti"))
+    return materialize(inner), materialize(rest)
 
 
-def _concatenate(first: DataFrame, second: DataFrame) -> DataFrame:
+def _concatenate(first: DataFrame, second: DataFrame, hot: HotGroups = HotGroups(("source",))) -> DataFrame:
     # Tables of paths repeat few keys, so their files are far smaller than their rows and must not invite a broadcast.
-    heads = first.select("source", F.col("target").alias("via"), F.col("distance").alias("head")).hint("merge")
-    joined = heads.join(second.withColumnRenamed("source", "via"), "via").where(F.col("source") != F.col("target"))
-    return joined.select("source", "target", (F.col("head") + F.col("distance")).alias("distance"))
+    heads = first.selectExpr("source AS start", "target AS source", "distance AS head").hint("merge")
+    joined = hot.join(second, heads).where("start <> target")
+    return joined.selectExpr("start AS source", "target", "head + distance AS distance")
 
 
 def _shortest(paths: DataFrame) -> DataFrame:
@@ -139,42 +142,42 @@ def _shortest(paths: DataFrame) -> DataFrame:
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    one, other = edges.columns
-    ordered = edges.select(F.least(one, other).alias("source"), F.greatest(one, other).alias("target"))
-    return ordered.where(F.col("source") != F.col("target")).distinct()
+    ordered = edges.select(F.least(*edges.columns).alias("source"), F.greatest(*edges.columns).alias("target"))
+    return ordered.where("source <> target").distinct()
 
 
-def _relax(labels: DataFrame, jumps: DataFrame, cost: int) -> DataFrame:
-    """Offer each node's (`distance`, `origin`) along the jumps and keep the least; `improved` marks the changes."""
-    offers = jumps.join(labels.withColumnRenamed("node", "source"), "source").select(
-        F.col("target").alias("node"), (F.col("distance") + cost).alias("distance"), "origin"
-    )
-    candidates = labels.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
-    best = candidates.groupBy("node").agg(F.min(F.struct("distance", "origin", "improved")).alias("best"))
-    return best.select("node", "best.*")
+def _in_hash_order(key: Column, seed: int) -> Column:
+    return F.struct(F.xxhash64(key, F.lit(seed)).alias("hash"), key.alias("key"))
+
+
+def _offers(labels: DataFrame, jumps: DataFrame, cost: int, hot: HotGroups = HotGroups(("source",))) -> DataFrame:
+    """Each node's `origin` and `distance`, passed along the jumps."""
+    passed = hot.join(jumps, labels.withColumnRenamed("node", "source"))
+    return passed.selectExpr("target AS node", f"distance + {cost:d} AS distance", "origin")
 
 
 def _spread_least(labels: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
-    """Relax until nothing improves. Each edge adds `cost` to the distance.
+    """Pass each node's least (`distance`, `origin`) on until nothing improves. Each edge adds `cost` to the distance.
 
     After each pass the jumps are composed with themselves, unless that would more than double the size of the graph, as
     at a node with many parents and many children. The walk then goes on at its present stride, which is just as exact.
     """
-    jumps, stride, budget = edges, 1, None
+    best = F.min(F.struct("distance", "origin", "is_new")).alias("best")
+    jumps, stride, budget, may_double = edges, 1, None, True
     while True:
-        labels, improved = materialize_measured(_relax(labels, jumps, cost * stride), F.count_if("improved"))
-        labels = labels.drop("improved")
-        if not improved:
+        offers = _offers(labels, jumps, cost * stride).withColumn("is_new", F.lit(True))
+        chosen = aggregate_by(labels.unionByName(offers, allowMissingColumns=True), ["node"], best)
+        labels, measured = materialize_measured(chosen.select("node", "best.*"), improved=F.count("is_new"))
+        labels = labels.drop("is_new")
+        if not measured.improved:
             return labels
-        if budget == 0:
-            continue
-        size, composed_size = _composition_size(jumps)
-        if not composed_size:
-            return labels
-        budget = budget or 2 * size
-        if composed_size > budget:
-            budget = 0
-        else:
+        if may_double:
+            size, composed_size = _composition_size(jumps)
+            if not composed_size:
+                return labels
+            budget = budget or 2 * size
+            may_double = composed_size <= budget
+        if may_double:
             composed = jumps.toDF("source", "via").join(jumps.toDF("via", "target"), "via")
             jumps, stride = materialize(composed.select("source", "target").distinct()), 2 * stride
 
@@ -183,24 +186,22 @@ def _composition_size(jumps: DataFrame) -> tuple[int, float]:
     """The number of jumps, and the number of ways to take two in a row."""
     ends = jumps.select(F.posexplode(F.array(F.xxhash64("source"), F.xxhash64("target"))).alias("end", "node"))
     degrees = ends.groupBy("node").agg(F.sum("end").alias("incoming"), F.sum(1 - F.col("end")).alias("outgoing"))
-    return tuple(degrees.agg(F.sum("incoming"), F.sum(F.col("incoming").cast("double") * F.col("outgoing"))).first())
+    return tuple(degrees.selectExpr("sum(incoming)", "sum(double(incoming) * outgoing)").first())
 
 
-def _least_relatives(edges: DataFrame) -> DataFrame:
+def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the least node that reaches it and the least that it reaches, itself included in both.
 
     The graph and its reverse are walked together, as two parts of one graph.
     """
 
-    def side(forward: bool, end: str, name: str):
-        return F.struct(F.lit(forward).alias("forward"), F.col(end).alias("key")).alias(name)
+    def part(forward: bool, *ends: str) -> DataFrame:
+        nodes = [F.struct(F.lit(forward).alias("forward"), F.col(end).alias("key")) for end in ends]
+        return edges.select(*nodes).toDF("source", "target")
 
-    both = edges.select(side(True, "source", "source"), side(True, "target", "target")).union(
-        edges.select(side(False, "target", "source"), side(False, "source", "target"))
-    )
-    own = both.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    least = _spread_least(own.withColumns({"distance": F.lit(0), "origin": F.col("node.key")}), both, cost=0)
-    forward = F.col("node.forward")
-    return materialize(
-        least.groupBy("node.key").agg(F.max(F.when(forward, F.col("origin"))).alias("above"), F.max(F.when(~forward, F.col("origin"))).alias("below"))
-    )
+    both = part(True, "source", "target").union(part(False, "target", "source"))
+    nodes = both.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    own = nodes.withColumns({"distance": F.lit(0), "origin": _in_hash_order(F.col("node.key"), seed)})
+    least = _spread_least(own, both, cost=0).selectExpr("node.*", "origin.key AS relative")
+    above, below = (F.max(F.when(F.col("forward") == forward, F.col("relative"))) for forward in (True, False))
+    return materialize(aggregate_by(least, ["key"], above.alias("above"), below.alias("below")))

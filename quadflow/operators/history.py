@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadflow.operators.grouping import SORT_KEY, with_sort_key
 from quadflow.operators.skew import BEFORE, HotGroups, running_max, running_min, running_sum
-from quadflow.operators.state import deciding_entries, in_member_graphs, is_add
+from quadflow.operators.state import TELLING, deciding_entries, in_member_graphs, is_add
 from quadflow.schemas import ENTRY_COLUMNS, HELD_QUAD, QUAD
 from quadflow.sources.scratch import materialize
-from quadflow.vocabulary import ADD, CONTAINMENT_GRAPH
+from quadflow.vocabulary import ADD, CONTAINMENT_GRAPH, DELETE
 
 _KEY = ["resource_key"]
-# A hash first, so that sorting a window's input rarely compares text.
-_QUAD_GROUP = ["sort_key", *HELD_QUAD]
+_QUAD_GROUP = [SORT_KEY, *HELD_QUAD]
 _VERSIONS_PER_STRETCH = 1_000
 
 
@@ -59,10 +59,10 @@ def lifetimes(entries: DataFrame, clock: str = "commit_ts") -> DataFrame:
     Presence is judged after each whole commit, so a delete and an add at one time do not split a period. `clock` can be
     any column that orders a resource's commits.
     """
-    hot = HotGroups.find(entries, "resource_key", "o")
+    hot = HotGroups.find(entries, *TELLING)
     last_add, last_delete = F.max(F.when(is_add(), F.col("seq"))), F.max(F.when(~is_add(), F.col("seq")))
     outcomes = (
-        hot.colocate(_with_sort_key(entries.select(*HELD_QUAD, clock, "seq", "op")), _QUAD_GROUP)
+        hot.colocate(with_sort_key(entries.select(*HELD_QUAD, clock, "seq", "op"), *TELLING), _QUAD_GROUP)
         .groupBy(*_QUAD_GROUP, clock)
         .agg(F.coalesce(last_add > last_delete, last_add.isNotNull()).alias("present"))
     )
@@ -106,12 +106,18 @@ def version_contents(entries: DataFrame) -> DataFrame:
     )
 
 
+def version_changes(entries: DataFrame) -> DataFrame:
+    """What each version really changed outside the member graphs: the quads it added and deleted, told by `op`."""
+    ends = F.stack(F.lit(2), "valid_from", F.lit(ADD), "valid_to", F.lit(DELETE)).alias("version_ts", "op")
+    return lifetimes(entries.where(~in_member_graphs())).select(*_KEY, ends, *QUAD).dropna(subset="version_ts")
+
+
 def redundant_entries(entries: DataFrame) -> DataFrame:
-    """The entries that changed nothing, each a `repeated_add`, a `repeated_delete` or a delete of a quad `never_added`."""
-    hot = HotGroups.find(entries, "resource_key", "o")
+    """The entries that changed nothing: a `repeated_add`, a `repeated_delete` or a delete of a quad `never_added`."""
+    hot = HotGroups.find(entries, *TELLING)
     order = ["commit_ts", "seq", "op"]
     traced = hot.running(
-        hot.colocate(_with_sort_key(entries.select(*ENTRY_COLUMNS)), _QUAD_GROUP).distinct(),
+        hot.colocate(with_sort_key(entries.select(*ENTRY_COLUMNS), *TELLING), _QUAD_GROUP).distinct(),
         _QUAD_GROUP,
         order,
         previous=running_max(F.struct(*order), BEFORE),
@@ -125,7 +131,7 @@ def redundant_entries(entries: DataFrame) -> DataFrame:
 
 
 def container_growth(entries: DataFrame) -> DataFrame:
-    """For each day on which a resource's containment graph has entries: its size afterwards, and the quads gained and lost.
+    """For each day with entries in a resource's containment graph: its size afterwards, and the quads gained and lost.
 
     Both windows run over rows that are already reduced to one per day, so no group is larger than the calendar.
     """
@@ -133,14 +139,10 @@ def container_growth(entries: DataFrame) -> DataFrame:
     present = is_add().cast("int")
     before = F.lag(present, 1, 0).over(Window.partitionBy(*_QUAD_GROUP).orderBy("commit_day"))
     daily = (
-        _with_sort_key(deciding_entries(listed, also_by=["commit_day"]))
+        with_sort_key(deciding_entries(listed, also_by=["commit_day"]), *TELLING)
         .withColumn("step", present - before)
         .groupBy(*_KEY, "commit_day")
         .agg(F.count_if(F.col("step") > 0).alias("gained"), F.count_if(F.col("step") < 0).alias("lost"))
     )
     size = F.sum(F.col("gained") - F.col("lost")).over(Window.partitionBy(*_KEY).orderBy("commit_day"))
     return daily.select(*_KEY, "commit_day", size.alias("size_after"), "gained", "lost")
-
-
-def _with_sort_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("sort_key", F.xxhash64("resource_key", "o"))

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadflow import vocabulary as vocab
 from quadflow.functions import keys, terms
 from quadflow.operators import state
 from quadflow.schemas import ENTRY_COLUMNS, HELD_QUAD, QUAD
@@ -53,7 +52,7 @@ def usage(entries: DataFrame) -> DataFrame:
         state.deciding_entries(entries)
         .groupBy("resource_key")
         .agg(
-            F.bool_or(state.is_add() & state.says_of_itself(vocab.TYPE, vocab.SERVER_GRAPH)).alias("exists"),
+            F.bool_or(state.is_add() & state.gives_model()).alias("exists"),
             F.count_if(state.is_add()).alias("state_quads"),
             F.sum(F.when(state.is_add(), size).otherwise(0)).alias("state_bytes"),
         )
@@ -80,6 +79,7 @@ def vocabulary_usage(entries: DataFrame) -> DataFrame:
     """
     group = ["partition_name", "g", "p"]
     roles = ("resource_key", "s", "o")
+    counts = ("quad_count", "resource_count", "subject_count", "object_count", "literal_count")
     values = state.replay(entries).select(
         _partition_name(), "g", "p", F.posexplode(F.array(*roles)).alias("role", "value")
     )
@@ -98,7 +98,7 @@ def vocabulary_usage(entries: DataFrame) -> DataFrame:
         )
         .groupBy(*group)
         .agg(
-            *[F.sum(f"{name}_count").alias(f"{name}_count") for name in ("quad", "resource", "subject", "object", "literal")],
+            *[F.sum(name).alias(name) for name in counts],
             F.sort_array(F.collect_list("language")).alias("languages"),
         )
     )

@@ -11,26 +11,18 @@ from quadflow.vocabulary import KEY_PREFIX, USER_GRAPH
 
 
 def links(entries: DataFrame) -> DataFrame:
-    """One row per holder, `source`, and `target` with their `link_count`. A link to a fragment leads to its resource."""
-    held = state.replay(entries.where((F.col("g") == USER_GRAPH) & F.col("o").startswith(f"<{KEY_PREFIX}")))
-    target = F.substring_index(terms.unbracket(F.col("o")), "#", 1)
-    return held.groupBy(F.col("resource_key").alias("source"), target.alias("target")).agg(
-        F.count("*").alias("link_count")
-    )
+    """One row per holder, `source`, and `target` with their `link_count`. A fragment leads to its resource."""
+    return _ends(state.replay(_link_entries(entries))).groupBy("source", "target").agg(F.count("*").alias("link_count"))
 
 
 def broken(entries: DataFrame) -> DataFrame:
     """The links from existing resources to ones that are `deleted` or `unknown`."""
     known = materialize(state.resources(entries))
+    hot_sources, hot_targets = _hot_ends(entries)
+    resolved = hot_targets.join(links(entries), known.withColumnRenamed("resource_key", "target"), "left")
     holders = known.where("exists").select(F.col("resource_key").alias("source"))
-    resolved = (
-        links(entries)
-        .join(known.withColumnRenamed("resource_key", "target"), "target", "left")
-        .where(~F.col("exists").eqNullSafe(True))
-        .join(holders, "source", "left_semi")
-    )
     crosses = keys.partition_of(F.col("source")) != keys.partition_of(F.col("target"))
-    return resolved.select(
+    return hot_sources.join(resolved.where(~F.col("exists").eqNullSafe(True)), holders, "left_semi").select(
         F.col("source").alias("resource_key"),
         F.col("target").alias("target_key"),
         F.when(F.col("last_commit").isNull(), "unknown").otherwise("deleted").alias("status"),
@@ -41,7 +33,7 @@ def broken(entries: DataFrame) -> DataFrame:
 
 
 def groups(entries: DataFrame) -> DataFrame:
-    """Each existing resource with the group that links tie it to: the group's least key, size and number of partitions."""
+    """Each existing resource with the group that links tie it to: its least key, size and number of partitions."""
     nodes, arcs = _link_graph(entries)
     components = graphs.connected_components(arcs).toDF("resource_key", "component")
     members = materialize(
@@ -61,12 +53,21 @@ def rank(entries: DataFrame, iterations: int = 20, damping: float = 0.85) -> Dat
     return graphs.page_rank(nodes, materialize(arcs), iterations, damping).withColumnRenamed("node", "resource_key")
 
 
+def _link_entries(entries: DataFrame) -> DataFrame:
+    return entries.where((F.col("g") == USER_GRAPH) & F.col("o").startswith(f"<{KEY_PREFIX}"))
+
+
+def _ends(quads: DataFrame) -> DataFrame:
+    return quads.select("resource_key", F.substring_index(terms.unbracket(F.col("o")), "#", 1)).toDF("source", "target")
+
+
+def _hot_ends(entries: DataFrame) -> tuple[HotGroups, HotGroups]:
+    ends = _ends(_link_entries(entries))
+    return HotGroups.find(ends, "source"), HotGroups.find(ends, "target")
+
+
 def _link_graph(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    nodes = materialize(state.existing(entries))
-    arcs = (
-        links(entries)
-        .where(F.col("source") != F.col("target"))
-        .join(nodes.toDF("source"), "source")
-        .join(nodes.toDF("target"), "target")
-    )
+    nodes, arcs = materialize(state.existing(entries)), links(entries).where(F.col("source") != F.col("target"))
+    for hot in _hot_ends(entries):
+        arcs = hot.join(arcs, nodes.toDF(*hot.columns))
     return nodes, arcs.select("source", "target")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from quadflow import vocabulary as vocab
 from quadflow.functions import keys, nquads, terms
 from quadflow.operators import containment, state
-from quadflow.operators.skew import HotGroups
 
 _MEMBER = ("resource_key", "s", "p", "o")
 
@@ -23,7 +22,7 @@ def implied(entries: DataFrame) -> DataFrame:
     relations = declared(vocab.HAS_MEMBER_RELATION, vocab.USER_GRAPH, "p")
     rules = holders.join(direct, "source", "left_semi").join(relations, "source")
 
-    hot = HotGroups.find(entries.where(F.col("g") == vocab.CONTAINMENT_GRAPH), "resource_key").named("source")
+    hot = containment.hot_parents(entries)
     return hot.join(containment.edges(entries), rules).select(
         terms.unbracket(F.col("s")).alias("resource_key"), "s", "p", keys.own_iri(F.col("target")).alias("o")
     )

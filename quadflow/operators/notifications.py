@@ -59,7 +59,7 @@ def audit(sent: DataFrame, settings: Settings) -> DataFrame:
     events = materialize(
         sent.distinct()
         .withColumn("parsed", strict_json.parse_object(body, ["id", "object"]))
-        .withColumns({"is_object": strict_json.is_object(parsed, body), "event_id": event_id, "target": target})
+        .withColumns({"is_object": strict_json.is_object(parsed), "event_id": event_id, "target": target})
         .select(
             "seq",
             "sent_at",

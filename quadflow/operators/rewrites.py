@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadflow.functions import terms, times
+from quadflow.functions import keys, terms, times
 from quadflow.operators import state
+from quadflow.operators.grouping import aggregate_by
+from quadflow.operators.skew import HotGroups
 from quadflow.schemas import ENTRY_COLUMNS, HELD_QUAD, QUAD
 from quadflow.vocabulary import ADD, DELETE, KEY_PREFIX
 
@@ -22,7 +24,7 @@ def compacted(entries: DataFrame, cutoff: datetime) -> DataFrame:
     marked = entries.withColumn("recent", F.when(is_recent, state.entry_order()))
     needed = state.deciding_entries(marked, also_by=["recent"]).where(is_recent | state.is_add())
 
-    final = entries.groupBy("resource_key").agg(F.max(F.struct("commit_ts", "seq", "op", *QUAD)).alias("final"))
+    final = aggregate_by(entries, ["resource_key"], F.max(F.struct("commit_ts", "seq", "op", *QUAD)).alias("final"))
     final_deletes = final.select("resource_key", "final.*").where(~is_recent & ~state.is_add())
     return needed.select(*ENTRY_COLUMNS).unionByName(final_deletes.select(*ENTRY_COLUMNS))
 
@@ -76,26 +78,19 @@ def deleted_before(entries: DataFrame, cutoff: datetime) -> DataFrame:
     return state.resources(entries).where(expired).select("resource_key", "last_commit")
 
 
-def purge_report(purged: DataFrame, entries: DataFrame, cache_files: DataFrame) -> DataFrame:
-    """What erasing the stored table `purged` removes, and how many remaining resources still mention each of them."""
-    removed = (
-        entries.join(purged, "resource_key")
-        .select(*ENTRY_COLUMNS, "last_commit")
-        .distinct()
-        .groupBy("resource_key", "last_commit")
-        .agg(F.count("*").alias("entry_count"))
-    )
-    mentions = entries.where(terms.is_iri(F.col("o"))).join(
-        purged.select(F.col("resource_key").alias("target")), terms.unbracket(F.col("o")) == F.col("target"), "left_semi"
-    )
+def purge_report(purged: DataFrame, erased: DataFrame, remaining: DataFrame, cache_files: DataFrame) -> DataFrame:
+    """For each resource in the stored table `purged`: what was erased, and how many resources still mention it."""
+    removed = erased.select(*ENTRY_COLUMNS).distinct().groupBy("resource_key").agg(F.count("*").alias("entry_count"))
+    purged_terms = purged.select(keys.own_iri(F.col("resource_key")).alias("o"))
     mentioned = (
-        state.replay(mentions.join(purged, "resource_key", "left_anti"))
-        .groupBy(terms.unbracket(F.col("o")).alias("target"))
+        state.replay(HotGroups.find(remaining, "o").join(remaining, purged_terms, "left_semi"))
+        .groupBy("o")
         .agg(F.count_distinct("resource_key").alias("still_referenced"))
-        .withColumnRenamed("target", "resource_key")
+        .select(terms.unbracket(F.col("o")).alias("resource_key"), "still_referenced")
     )
     return (
-        removed.join(cache_files.select("resource_key", F.lit(True).alias("had_cache")), "resource_key", "left")
+        purged.join(removed, "resource_key")
+        .join(cache_files.select("resource_key", F.lit(True).alias("had_cache")), "resource_key", "left")
         .join(mentioned, "resource_key", "left")
         .fillna({"had_cache": False, "still_referenced": 0})
     )

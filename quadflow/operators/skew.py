@@ -12,13 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quadflow.sources.scratch import materialize
+from quadflow.sources.scratch import is_small, materialize
 
 HOT_ROWS_SETTING = "spark.quadflow.hotGroupRows"
 DEFAULT_HOT_ROWS = 25_000
 MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 200
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_CORE = 4
 
 BEFORE = (Window.unboundedPreceding, -1)
 UP_TO = (Window.unboundedPreceding, Window.currentRow)
@@ -56,23 +56,27 @@ def running_min(value: Column, frame: tuple[int, int] = UP_TO) -> Running:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The hashes of the largest groups of `columns`."""
+    """The hashes of the largest groups of `columns`, and the number of `slices` that they are split into."""
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    hashes: tuple[int, ...] = ()
+    slices: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> "HotGroups":
         """Estimate from a sample which groups have more rows than `spark.quadflow.hotGroupRows`.
 
         `rows` is scanned once, so pass a stored table in which the groups are at least as large as in the frame that
-        will be split.
+        will be split. A table that a single task reads anyway has no hot groups.
         """
+        if is_small(rows):
+            return cls(columns)
         limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
         sizes = rows.sample(fraction, seed=1).groupBy(F.xxhash64(*columns).alias("hash")).count()
         largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
-        return cls(columns, tuple(row.hash for row in largest))
+        slices = rows.sparkSession.sparkContext.defaultParallelism * _SLICES_PER_CORE
+        return cls(columns, tuple(row.hash for row in largest), slices)
 
     def named(self, *columns: str) -> "HotGroups":
         """The same groups in a frame that has other names for the columns."""
@@ -82,17 +86,16 @@ class HotGroups:
         """Join on `columns` with a side that has few rows per group. `how` is `inner` or one of the left joins."""
         if not self.hashes:
             return rows.join(per_group, list(self.columns), how)
-        return self.salted(rows).join(self.replicated(per_group), [*self.columns, "salt"], how).drop("salt")
+        salted = rows if "salt" in rows.columns else self._salted(rows)
+        salts = F.sequence(F.lit(0), F.when(self._is_hot(), self.slices - 1).otherwise(0))
+        return salted.join(per_group.withColumn("salt", F.explode(salts)), [*self.columns, "salt"], how).drop("salt")
 
-    def salted(self, rows: DataFrame) -> DataFrame:
-        """Add `salt`, which spreads each hot group. It depends on the row alone, so a retried task agrees on it."""
-        spread = F.pmod(F.hash(*rows.columns), F.lit(_slices(rows)))
-        return rows.withColumn("salt", F.when(self._is_hot(), spread).otherwise(0))
-
-    def replicated(self, per_group: DataFrame) -> DataFrame:
-        """Add `salt`, repeating the rows of hot groups for each value that `salted` can give."""
-        last_salt = F.when(self._is_hot(), _slices(per_group) - 1).otherwise(0)
-        return per_group.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled and sorted as `join` needs them. Persisted, they can be joined many times in place."""
+        if is_small(rows):
+            return rows
+        keys = [*self.columns, "salt"] if self.hashes else self.columns
+        return (self._salted(rows) if self.hashes else rows).repartition(*keys).sortWithinPartitions(*keys)
 
     def colocate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """If no group is hot, partition by `keys`, so that a finer aggregation and `running` share one shuffle."""
@@ -113,18 +116,20 @@ class HotGroups:
             return rows.withColumns(_over(window.partitionBy(*keys), aggregates))
         cold = rows.where(~self._is_hot()).withColumns(_over(window.partitionBy(*keys), aggregates))
         # Range boundaries come from a sample, so the slices are written down before two branches rely on them.
-        ranges = rows.where(self._is_hot()).repartitionByRange(_slices(rows), *keys, *map(direction, order))
+        ranges = rows.where(self._is_hot()).repartitionByRange(self.slices, *keys, *map(direction, order))
         sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
         return cold.unionByName(_running_by_slices(sliced, keys, window, aggregates))
 
-    def _is_hot(self) -> Column:
-        if not self.hashes:
-            return F.lit(False)
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        """Add `salt`, which keeps each hot group as widely spread as it is now.
 
+        The salt is the number of the row's partition. Unlike a hash of the row it also spreads exact copies, and unlike
+        a random number it is the same when a task is run again.
+        """
+        return rows.withColumn("salt", F.when(self._is_hot(), F.spark_partition_id() % self.slices).otherwise(0))
 
-def _slices(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism * _SLICES_PER_PARTITION
+    def _is_hot(self) -> Column:
+        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
 
 def _over(window: WindowSpec, aggregates: dict[str, Running]) -> dict[str, Column]:

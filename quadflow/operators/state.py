@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from quadflow import vocabulary as vocab
 from quadflow.functions import keys, terms, times
+from quadflow.operators.grouping import aggregate_by
 from quadflow.schemas import HELD_QUAD
 
+# The two columns that tell nearly all quads of a log apart, and so are enough to hash.
+TELLING = ("resource_key", "o")
+_LAST_SEQ = 2**63 - 1
+
 
 def entry_order() -> Column:
     """Entries are ordered by commit time, then position, then add before delete."""
@@ -35,14 +40,14 @@ def says_of_itself(predicate: str, graph: str) -> Column:
     return (F.col("g") == graph) & (F.col("p") == predicate) & (F.col("s") == keys.own_iri(F.col("resource_key")))
 
 
-def per_quad(rows: DataFrame, *aggregates: Column, also_by: Sequence[Column | str] = ()) -> DataFrame:
-    """Aggregate by resource and quad.
+def gives_model() -> Column:
+    """Whether the quad gives the resource an interaction model. A resource exists while it holds such a quad."""
+    return says_of_itself(vocab.TYPE, vocab.SERVER_GRAPH)
 
-    Spark sorts to take the maximum of a struct, and IRIs share long prefixes. With a hash as the first key, nearly
-    every comparison is decided by one number.
-    """
-    sort_key = F.xxhash64("resource_key", "o").alias("sort_key")
-    return rows.groupBy(sort_key, *HELD_QUAD, *also_by).agg(*aggregates).drop("sort_key")
+
+def per_quad(rows: DataFrame, *aggregates: Column, also_by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate by resource and quad."""
+    return aggregate_by(rows, [*HELD_QUAD, *also_by], *aggregates, telling=TELLING)
 
 
 def deciding_entries(entries: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +60,12 @@ def replay(entries: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The quads that each resource holds, now or at a past moment, with the time `added_at` of their last add."""
     if as_of is not None:
         entries = entries.where(F.col("commit_ts") <= times.moment(as_of))
-    return deciding_entries(entries).where(is_add()).select(*HELD_QUAD, F.col("commit_ts").alias("added_at"))
+    return held_quads(deciding_entries(entries))
+
+
+def held_quads(deciding: DataFrame) -> DataFrame:
+    """The result of `replay`, from `deciding_entries` that are already at hand."""
+    return deciding.where(is_add()).select(*HELD_QUAD, F.col("commit_ts").alias("added_at"))
 
 
 def last_commits(entries: DataFrame) -> DataFrame:
@@ -64,14 +74,19 @@ def last_commits(entries: DataFrame) -> DataFrame:
 
 
 def existing(entries: DataFrame) -> DataFrame:
-    """The keys of the resources that exist: those to which the server graph gives a type."""
-    return replay(entries.where(says_of_itself(vocab.TYPE, vocab.SERVER_GRAPH))).select("resource_key").distinct()
+    """The keys of the resources that exist."""
+    return replay(entries.where(gives_model())).select("resource_key").distinct()
 
 
 def resources(entries: DataFrame) -> DataFrame:
     """Each resource that has a log, with its `last_commit` and whether it `exists` or is deleted."""
-    known = last_commits(entries).join(existing(entries).withColumn("exists", F.lit(True)), "resource_key", "left")
-    return known.fillna({"exists": False})
+    models = replay(entries.where(gives_model())).select("resource_key", "added_at")
+    return (
+        entries.select("resource_key", "commit_ts")
+        .unionByName(models, allowMissingColumns=True)
+        .groupBy("resource_key")
+        .agg(F.max("commit_ts").alias("last_commit"), (F.count("added_at") > 0).alias("exists"))
+    )
 
 
 def snapshots(entries: DataFrame) -> DataFrame:
@@ -84,40 +99,36 @@ def snapshots(entries: DataFrame) -> DataFrame:
         F.lit(vocab.MODIFIED).alias("p"),
         stamp.alias("o"),
         F.lit(vocab.SERVER_GRAPH).alias("g"),
-        F.col("last_commit").alias("commit_ts"),
-        F.lit(2**63 - 1).alias("seq"),
+        times.moment(datetime.max).alias("commit_ts"),
+        F.lit(_LAST_SEQ).alias("seq"),
         F.lit(vocab.ADD).alias("op"),
     )
     return replay(entries.select(*derived.columns).unionByName(derived)).select(*HELD_QUAD)
 
 
-def summaries(entries: DataFrame, *more: Column) -> DataFrame:
+def summaries(entries: DataFrame, held: DataFrame | None = None, **more: Column) -> DataFrame:
     """Each resource's interaction `model`, `types`, `inbox`, version times `generated_at` and time `modified`.
 
-    `more` are further aggregates over the resource's entries. Members and contained resources are never collected.
+    `held` spares a replay if the resources' quads are already stored. `more` are further aggregates over a resource's
+    entries, which here have no quad, together with its held quads, which have no `commit_ts`. Members and contained
+    resources are never collected.
     """
-    is_model = says_of_itself(vocab.TYPE, vocab.SERVER_GRAPH)
-    is_type = says_of_itself(vocab.TYPE, vocab.USER_GRAPH)
-    is_inbox = says_of_itself(vocab.INBOX, vocab.USER_GRAPH)
-    iri = terms.unbracket(F.col("o"))
-
-    described = (
-        replay(entries.where((is_model | is_type | is_inbox) & F.col("o").startswith("<")))
-        .groupBy("resource_key")
-        .agg(
-            F.max(F.when(is_model, iri)).alias("model"),
-            F.sort_array(F.collect_list(F.when(is_type, iri))).alias("types"),
-            F.max(F.when(is_inbox, iri)).alias("inbox"),
-        )
-    )
-    timeline = entries.groupBy("resource_key").agg(
-        F.sort_array(F.collect_set(F.when(~in_member_graphs(), F.col("commit_ts")))).alias("generated_at"),
+    is_type, is_inbox = says_of_itself(vocab.TYPE, vocab.USER_GRAPH), says_of_itself(vocab.INBOX, vocab.USER_GRAPH)
+    roles = {"model": gives_model(), "type": is_type, "inbox": is_inbox}
+    if held is None:
+        held = replay(entries.where(roles["model"] | is_type | is_inbox))
+    iri = F.when(F.col("o").startswith("<"), terms.unbracket(F.col("o")))
+    stated = held.select("resource_key", "g", *[F.when(applies, iri).alias(role) for role, applies in roles.items()])
+    commits = entries.withColumn("version_ts", F.when(~in_member_graphs(), F.col("commit_ts"))).drop("g")
+    return aggregate_by(
+        commits.unionByName(stated, allowMissingColumns=True),
+        ["resource_key"],
+        F.max("model").alias("model"),
+        F.sort_array(F.collect_list("type")).alias("types"),
+        F.max("inbox").alias("inbox"),
+        F.sort_array(F.collect_set("version_ts")).alias("generated_at"),
         F.max("commit_ts").alias("modified"),
-        *more,
-    )
-    types = F.coalesce("types", F.array().cast("array<string>")).alias("types")
-    return timeline.join(described, "resource_key", "left").select(
-        "resource_key", "model", types, "inbox", *timeline.columns[1:]
+        *[aggregate.alias(name) for name, aggregate in more.items()],
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quadflow.functions import keys, nquads, times
 from quadflow.operators import changes, state
+from quadflow.operators.grouping import aggregate_by
 from quadflow.schemas import HELD_QUAD
 from quadflow.settings import Settings
 from quadflow.vocabulary import ADD, DELETE
@@ -27,18 +28,19 @@ def discarded_quads(records: DataFrame, settings: Settings) -> DataFrame:
 
     `idle_records` are the records among these that yield no entry at all.
     """
-    parsed = changes.routable(records, settings).select(
-        "topic", "resource_key", changes.topic_graph().alias("graph"), changes.payload_statements(records).alias("lines")
+    parsed = changes.routable(records, settings).withColumns(
+        {"graph": changes.topic_graph(), "lines": changes.payload_statements(records)}
     )
     foreign = F.filter("lines", lambda line: ~nquads.in_graph(line, F.col("graph")))
     graphs = F.transform(foreign, lambda line: F.coalesce(nquads.graph_of(line), F.lit("")))
     listed = parsed.withColumn("graph_term", F.sort_array(graphs))
     # Equal graphs are neighbours in the sorted list, so the first of each run stands for the record.
+    previous = F.array_prepend("graph_term", F.lit(None).cast("string")).alias("previous")
     quads = listed.select(
         "topic",
         "resource_key",
         (F.array_size("graph_term") == F.array_size("lines")).alias("idle"),
-        F.inline(F.arrays_zip("graph_term", F.array_prepend("graph_term", F.lit(None).cast("string")).alias("previous"))),
+        F.inline(F.arrays_zip("graph_term", previous)),
     ).where(F.col("graph_term").isNotNull())
 
     is_first = ~F.col("graph_term").eqNullSafe(F.col("previous"))
@@ -83,18 +85,15 @@ def net_changes(records: DataFrame, settings: Settings, seconds: int) -> DataFra
         .withColumn("line", F.explode(lines))
         .where(line.isNull() | nquads.in_graph(line, changes.topic_graph()))
     )
-    per_line = exploded.groupBy(F.xxhash64(*group, line), *group, line).agg(
-        F.max(F.struct("ts", "seq", "op"))["op"].alias("op"), F.count_if(line.isNull()).alias("records")
-    )
+    net_op = F.max(F.struct("ts", "seq", "op"))["op"].alias("op")
+    per_line = aggregate_by(exploded, [*group, "line"], net_op, F.count_if(line.isNull()).alias("records"))
     quad = F.substr(line, F.lit(1), F.length(line) - len(" ."))
-    return (
-        per_line.groupBy(F.xxhash64(*group).alias("sort_key"), *group)
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.sort_array(F.collect_list(F.when(F.col("op") == ADD, quad))).alias("added"),
-            F.sort_array(F.collect_list(F.when(F.col("op") == DELETE, quad))).alias("deleted"),
-        )
-        .drop("sort_key")
+    return aggregate_by(
+        per_line,
+        group,
+        F.sum("records").alias("record_count"),
+        F.sort_array(F.collect_list(F.when(F.col("op") == ADD, quad))).alias("added"),
+        F.sort_array(F.collect_list(F.when(F.col("op") == DELETE, quad))).alias("deleted"),
     )
 
 

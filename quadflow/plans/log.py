@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadflow.jobs import exports
 from quadflow.operators import digests, history, inventory, state
 from quadflow.sources.inputs import read_log
-from quadflow.sources.store import Store
+from quadflow.store import Store
 
 
 def rebuild_snapshots(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -35,6 +35,11 @@ def version_contents(spark: SparkSession, tables: str) -> DataFrame:
     return history.version_contents(read_log(spark, tables))
 
 
+def version_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Show the difference between each version and the one before, for a resource's history page."""
+    return history.version_changes(read_log(spark, tables))
+
+
 def quad_lifetimes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Store the periods in which each quad was held, so that any past state is a simple lookup."""
     return Store(spark, output).save("quad_lifetimes", history.lifetimes(read_log(spark, tables)))

@@ -4,11 +4,11 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    system, location = _resolve(spark, path)
-    return system.exists(location)
+# N-Quads text shrinks tenfold in Parquet, so row groups are kept small enough for many tasks to share a file.
+PARQUET_OPTIONS = {
+    "parquet.block.size": str(8 * 1024 * 1024),
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -61,5 +61,5 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

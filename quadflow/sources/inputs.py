@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from quadflow.schemas import INPUT_TABLES
 from quadflow.settings import Settings, SettingsError
 from quadflow.sources.properties import write_properties
-from quadflow.sources.scratch import new_scratch_folder
+from quadflow.sources.scratch import is_small, new_scratch_folder
 
 LIVE = "live"
 MAX_PROPERTIES = 10_000
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -26,13 +25,13 @@ def read_log(spark: SparkSession, tables: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """An input table whose text is about to be parsed.
 
-    Text compresses so well that a table can be too small to give every core a split and still hold seconds of work.
-    Only such a table is spread first; a larger one is parsed where it is read.
+    Text compresses so well that a table can leave most cores without a split and still hold seconds of work. Only such
+    a table is spread first, by its unique first column; a larger or a tiny one is parsed where it is read.
     """
-    rows = read_table(spark, tables, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return rows.repartition(cores, rows.columns[0]) if size < cores * _SMALLEST_SPLIT_BYTES // 2 else rows
+    rows, cores = read_table(spark, tables, name), spark.sparkContext.defaultParallelism
+    if is_small(rows, splits=cores / 2) and not is_small(rows, splits=1 / 8):
+        return rows.repartition(cores, rows.columns[0])
+    return rows
 
 
 def read_profile(spark: SparkSession, tables: str, profile: str = LIVE) -> dict[str, str]:
@@ -51,7 +50,7 @@ def read_settings(spark: SparkSession, tables: str, profile: str = LIVE) -> Sett
 
 
 def profile_as_file(spark: SparkSession, tables: str, profile: str = LIVE) -> str:
-    """Write a profile back out as a properties file, the form in which the application takes it, and return the path."""
+    """Write a profile out as a properties file, the form in which the application takes it, and return the path."""
     path = f"{new_scratch_folder(spark)}/settings.properties"
     write_properties(spark, path, read_profile(spark, tables, profile))
     return path

@@ -31,6 +31,11 @@ class KafkaBroker:
         """The connector's options for reading these topics from their start."""
         return {"kafka.bootstrap.servers": self.servers, "subscribe": ",".join(names), "startingOffsets": "earliest"}
 
+    def sink_options(self, names: Sequence[str]) -> dict[str, str]:
+        """The connector's options for writing to these topics. A write ends only when all replicas have it."""
+        topic = {"topic": names[0]} if len(names) == 1 else {}
+        return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all"} | topic
+
     def read(self, names: Sequence[str]) -> DataFrame:
         """The messages that the topics hold now."""
         return self.spark.read.format("kafka").options(**self.source_options(names)).load()
@@ -44,9 +49,9 @@ class KafkaBroker:
         """A stream that has a row every second, whatever the topics do."""
         return self.spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
 
-    def send(self, messages: DataFrame) -> None:
-        """Publish rows of `topic`, `key` and `value`."""
-        messages.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+    def send(self, messages: DataFrame, names: Sequence[str]) -> None:
+        """Publish rows of `key` and `value`. With several topics, the column `topic` chooses among them."""
+        messages.write.format("kafka").options(**self.sink_options(names)).save()
 
 
 class BrokerTopic:
@@ -67,10 +72,9 @@ class BrokerTopic:
 
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Publish records, keyed by resource. With several topics, the column `topic` chooses among them."""
-        topic = F.lit(self.names[0]) if len(self.names) == 1 else F.concat(F.lit(self.prefix), "topic")
-        self.broker.send(
-            rows.select(topic.alias("topic"), F.col("resource_key").alias("key"), F.col(self.value).alias("value"))
-        )
+        topic = [F.concat(F.lit(self.prefix), "topic").alias("topic")] if len(self.names) > 1 else []
+        messages = rows.select(F.col("resource_key").alias("key"), F.col(self.value).alias("value"), *topic)
+        self.broker.send(messages, self.names)
 
     def read(self) -> DataFrame:
         """All records, stamped with the broker's own time so that reading them twice gives the same."""

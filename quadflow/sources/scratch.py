@@ -4,15 +4,19 @@ A written table cuts the lineage, outlives any executor, and gives the planner a
 """
 
 import tempfile
-from typing import Any
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quadflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SMALL_BYTES_SETTING = "spark.quadflow.smallTableBytes"
+# By default Spark never cuts a file into splits smaller than this.
+DEFAULT_SMALL_BYTES = 4 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +41,12 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return files.make_transient_folder(spark, f"{shared_folder(spark)}/quadflow/scratch")
 
 
+def is_small(rows: DataFrame, splits: float = 1) -> bool:
+    """Whether the files behind the rows hold less than so many times `spark.quadflow.smallTableBytes`. Runs no job."""
+    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < splits * limit
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and read them back. The table lasts until the application ends.
 
@@ -44,17 +54,32 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = new_scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.mode("append").options(**files.PARQUET_OPTIONS).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    # A fraction of a split is one task's work in any case. Told so, Spark groups and joins it without a shuffle.
+    return stored.coalesce(1) if is_small(stored, splits=1 / 8) else stored
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like `materialize`, and also the value of one aggregate, taken in the same pass."""
+def materialize_measured(
+    rows: DataFrame, spark: SparkSession | None = None, **measures: Column
+) -> tuple[DataFrame, Row]:
+    """Like `materialize`, and also the values of some aggregates, taken in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    observed = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
+    return materialize(observed, spark), Row(**observation.get)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and also the number of rows."""
-    return materialize_measured(rows, F.count(F.lit(1)))
+    stored, measured = materialize_measured(rows, size=F.count("*"))
+    return stored, measured.size
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several actions share. The lineage stays, so lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -6,7 +6,7 @@ ever overwritten or removed: a `base` commit supersedes all earlier ones, which
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quadflow.functions.hashes import bucket_of
 from quadflow.sources import files
-from quadflow.sources.scratch import materialize_measured
 
-BUCKETS = 4096
+SEED = "seed"
 _BASE = "base"
 _PART = "part"
 
@@ -33,11 +33,6 @@ class Commit(NamedTuple):
     kind: str
     label: str
 
-    @property
-    def folder_name(self) -> str:
-        """Names sort in commit order, and Spark exposes them as the column `commit`."""
-        return f"commit={self.number:012d}.{self.kind}.{self.label}"
-
 
 class CommitFolder:
     """A folder whose content, in any file format, changes one atomic commit at a time."""
@@ -52,41 +47,41 @@ class CommitFolder:
         parts = [name.removeprefix("commit=").split(".", 2) for name in names]
         return [Commit(int(number), kind, label) for number, kind, label in parts]
 
-    def has(self, label: str) -> bool:
-        """Whether a commit with this label was ever made."""
-        return any(commit.label == label for commit in self.commits())
+    def live_commits(self) -> list[Commit]:
+        """The commits that make up the current content: the latest base and all later ones."""
+        commits = self.commits()
+        return commits[max((place for place, commit in enumerate(commits) if commit.kind == _BASE), default=0) :]
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the current content: the latest base and all later commits."""
-        return self._split_at_base()[1]
+        """The folders that hold the current content."""
+        return [self._folder(commit) for commit in self.live_commits()]
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to expire."""
-        return self._split_at_base()[0]
+        live = self.live_commits()
+        return [self._folder(commit) for commit in self.commits() if live and commit < live[0]]
+
+    def has(self, label: str) -> bool:
+        """Whether a commit with this label was made."""
+        return any(commit.label == label for commit in self.commits())
 
     def replace_with(self, write: Callable[[str], None], label: str = "all") -> str:
         """Let `write` fill a new folder, then make that the whole content. Returns the committed folder.
 
         If `write` fails or is interrupted, readers go on seeing the old content.
         """
-        before = self.commits()
-        staging = self._new_staging()
+        before, staging = self.live_commits(), self._new_staging()
         write(staging)
-        if self.commits() != before:
+        if self.live_commits() != before:
             raise ConcurrentWriteError(f"{self.path} changed while it was being replaced")
         return self._commit(staging, _BASE, label)
 
-    def _split_at_base(self) -> tuple[list[str], list[str]]:
-        commits = self.commits()
-        base = max((position for position, commit in enumerate(commits) if commit.kind == _BASE), default=0)
-        folders = [self._folder(commit) for commit in commits]
-        return folders[:base], folders[base:]
-
     def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.folder_name}"
+        """Names sort in commit order, and Spark exposes them as the column `commit`."""
+        return f"{self.path}/commit={commit.number:012d}.{commit.kind}.{commit.label}"
 
     def _new_staging(self) -> str:
-        return f"{self.path}/_staging/{uuid4().hex}"
+        return f"{self.path}/_staging-{uuid4().hex}"
 
     def _commit(self, staging: str, kind: str, label: str) -> str:
         number = max((commit.number for commit in self.commits()), default=0) + 1
@@ -95,34 +90,11 @@ class CommitFolder:
         return folder
 
 
-@dataclass(frozen=True)
-class Lookup:
-    """A set of keys to read from bucketed tables, with the buckets (at most `BUCKETS`) they fall into."""
-
-    keys: DataFrame
-    buckets: Sequence[int]
-
-    @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str] = ("resource_key",)) -> "Lookup":
-        """The distinct values of `columns`, which must be the columns that the tables are bucketed by."""
-        return cls(*materialize_measured(rows.select(*columns).distinct(), F.collect_set(_bucket(columns))))
-
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of the keys.
-
-        The bucket filter lets Parquet skip the pages of all other buckets. Both sides of the join are plain scans, so
-        Spark broadcasts the keys if their files are small and splits skewed partitions if they are not.
-        """
-        if "bucket" in rows.columns and 0 < len(self.buckets) < BUCKETS // 4:
-            rows = rows.where(f"bucket IN ({', '.join(map(str, self.buckets))})")
-        return rows.join(self.keys, self.keys.columns, "left_semi")
-
-
 class Table(CommitFolder):
     """A Parquet table with a declared schema.
 
     `identity` names the columns by which `add` recognises a row it has stored before. With `bucket_by`, each file is
-    sorted by a hash bucket of those columns, so that a `Lookup` reads little of it.
+    sorted by a hash `bucket` of those columns, so that a reader of a few keys skips most of it.
     """
 
     def __init__(
@@ -132,32 +104,40 @@ class Table(CommitFolder):
         self.schema = schema
         self.identity = list(identity)
         self.bucket_by = list(bucket_by)
-        self.fields = StructType.fromDDL(schema)
-        self.columns = self.fields.names
 
-    def read(self, only: Lookup | None = None) -> DataFrame:
-        """The current rows, or those with the given keys."""
-        return self._scan(self.live_folders(), only).select(*self.columns)
+    @cached_property
+    def columns(self) -> dict[str, str]:
+        """The names of the columns with their types."""
+        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.scan().selectExpr(*self.columns)
 
     def scan(self) -> DataFrame:
-        """The current rows with their `bucket`, for a `Lookup` to restrict."""
+        """The current rows with their `bucket` and `commit`."""
         return self._scan(self.live_folders())
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were added under this batch label."""
         folders = [self._folder(commit) for commit in self.commits() if commit.label == batch]
-        return self._scan(folders).select(*self.columns)
+        return self._scan(folders).selectExpr(*self.columns)
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give a new table its starting rows. A table that already has a commit is left alone."""
+        if not self.commits():
+            self.add(rows, SEED)
 
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Append rows so that doing it again changes nothing. Columns that the rows lack are stored as null.
 
         A labelled `batch`, such as a micro-batch, is written once and then skipped without being computed. Without a
-        label, the rows whose identity the table already holds are left out.
+        label, the rows whose identity was added before are left out.
         """
-        if batch is not None and self.has(batch):
-            return
-        if batch is None and self.live_folders():
+        if batch is None:
             rows = self._unseen(rows)
+        elif self.has(batch):
+            return
         staging = self._new_staging()
         self._write(rows, staging)
         self._commit(staging, _PART, batch or "rows")
@@ -188,39 +168,38 @@ class Table(CommitFolder):
             if check is not None:
                 check(self.spark.read.schema(self.schema).parquet(staging))
 
-        return self._scan([self.replace_with(write, label)]).select(*self.columns)
+        return self._scan([self.replace_with(write, label)]).selectExpr(*self.columns)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
-        identity = F.struct(*self.identity or self.columns)
-        stored = self.read().select(identity.alias("stored"))
-        return rows.select(*self._conformed(rows)).join(stored, identity == F.col("stored"), "left_anti")
-
-    def _conformed(self, rows: DataFrame) -> list[Column]:
+        added = [self._folder(commit) for commit in self.live_commits() if commit.label != SEED]
+        if not added:
+            return rows
+        identity = self.identity or list(self.columns)
+        stored = self._scan(added).selectExpr(*[f"{name} AS stored_{name}" for name in identity])
+        same = F.expr(" AND ".join(f"{name} <=> stored_{name}" for name in identity))
+        return self._conformed(rows).join(stored, same, "left_anti")
+
+    def _conformed(self, rows: DataFrame, *kept: str) -> DataFrame:
         present = set(rows.columns)
-        return [
-            F.expr(f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()})").alias(
-                field.name
-            )
-            for field in self.fields
-        ]
+        casts = [f"CAST({name if name in present else 'NULL'} AS {kind}) {name}" for name, kind in self.columns.items()]
+        return rows.selectExpr(*casts, *kept)
 
     def _write(self, rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
-        rows = rows.select(*self._conformed(rows), *split_by)
+        rows = self._conformed(rows, *split_by)
         if self.bucket_by:
-            rows = rows.withColumn("bucket", _bucket(self.bucket_by)).sortWithinPartitions(*split_by, "bucket")
-        rows.write.partitionBy(*split_by).parquet(folder)
+            rows = rows.withColumn("bucket", bucket_of(*self.bucket_by)).sortWithinPartitions(*split_by, "bucket")
+        rows.write.options(**files.PARQUET_OPTIONS).partitionBy(*split_by).parquet(folder)
 
-    def _scan(self, folders: Sequence[str], only: Lookup | None = None) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, bucket int, commit string")
-        rows = reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
-        return rows if only is None else only.restrict(rows)
+        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
 
 
 class KeyedTable(Table):
     """A table with one row per key, in which the latest commit decides.
 
-    An upsert writes only the changed rows. Readers merge the commits, and every `fold_after` commits they are folded
-    into a new base, so neither side's cost grows with the table's age.
+    Adding rows writes only those rows. Readers merge the commits, and every `fold_after` commits they are folded into
+    a new base, so neither side's cost grows with the table's age.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_after: int = 32):
@@ -228,22 +207,21 @@ class KeyedTable(Table):
         self.key = list(key)
         self.fold_after = fold_after
 
-    def read(self, only: Lookup | None = None) -> DataFrame:
-        """The latest row of every key, or of the given keys."""
+    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The latest row of every key, or of the keys that `restrict` leaves."""
         folders = self.live_folders()
-        rows = self._scan(folders, only)
+        rows = self._scan(folders) if restrict is None else restrict(self._scan(folders))
         if len(folders) > 1:
             values = F.struct(*[name for name in self.columns if name not in self.key])
             latest = rows.groupBy("bucket", *self.key).agg(F.max_by(values, "commit").alias("latest"))
             rows = latest.select(*self.key, "latest.*")
-        return rows.select(*self.columns)
+        return rows.selectExpr(*self.columns)
 
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Insert or replace the rows, which hold each key at most once. A batch is applied only once."""
-        self.add(rows, batch)
-        if len(self.live_folders()) > self.fold_after:
+    def add(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Insert or replace the rows, which hold each key at most once. A labelled batch is applied only once."""
+        if batch is not None and self.has(batch):
+            return
+        # Folding comes first, so the latest batch is never superseded and a retry always finds its label.
+        if len(self.live_commits()) > self.fold_after:
             self.replace(self.read())
-
-
-def _bucket(columns: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int")
+        super().add(rows, batch or uuid4().hex)

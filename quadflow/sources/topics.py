@@ -1,12 +1,14 @@
 """Topics, the durable queues between the stages, and their implementation as folders."""
 
+from datetime import datetime
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadflow import schemas
-from quadflow.sources.tables import Lookup, Table
+from quadflow.functions import times
+from quadflow.sources.tables import Table
 from quadflow.vocabulary import AGGREGATE_TOPIC, CACHE_TOPIC, EVENT_TOPIC
 
 
@@ -15,6 +17,11 @@ def is_heartbeat() -> Column:
     return F.col("seq").isNull()
 
 
+def heartbeat(spark: SparkSession, now: datetime) -> DataFrame:
+    """A record for a folder topic which promises that no later record arrived before `now`."""
+    return spark.range(1, numPartitions=1).select(times.moment(now).alias("arrived_at"))
+
+
 class Topic(Protocol):
     """What a stage needs from a topic."""
 
@@ -41,11 +48,11 @@ class FolderTopic(Table):
     """A topic kept as a table. Each commit appears at once, so a micro-batch always holds whole commits."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema, identity=["seq"])
+        super().__init__(spark, path, schema, identity=["seq", "resource_key"])
 
-    def read(self, only: Lookup | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """All records published so far, without heartbeats."""
-        return super().read(only).where(~is_heartbeat())
+        return super().read().where(~is_heartbeat())
 
     def stream(self) -> DataFrame:
         """The records as a stream, in the order of their commits."""

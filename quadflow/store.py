@@ -1,17 +1,18 @@
 """Everything the application keeps: the log, the cache, the quarantine, the topics and the streams' checkpoints."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadflow import schemas
-from quadflow.sources.scratch import materialize, new_output_folder
+from quadflow.operators.skew import HotGroups
+from quadflow.sources import files
+from quadflow.sources.scratch import new_output_folder
 from quadflow.sources.tables import CommitFolder, KeyedTable, Table
 from quadflow.sources.topics import Topics, folder_topics
 
-HISTORY = "history"
-
 
 class Cache:
     """The cached form of each resource: its snapshot, one row per quad, and its summary.
@@ -22,33 +23,34 @@ class Cache:
 
     def __init__(self, spark: SparkSession, folder: str, fold_after: int = 32):
         summary = f"{schemas.SUMMARY}, logged_since timestamp_ntz, snapshot_quads bigint, generation string"
-        self.summaries = KeyedTable(spark, f"{folder}/summaries", summary, ["resource_key"], fold_after)
-        self.generations = Table(spark, f"{folder}/snapshots", f"{schemas.HELD_QUAD_FIELDS}, generation string")
+        self.summaries = KeyedTable(spark, f"{folder}/cached_summaries", summary, ["resource_key"], fold_after)
+        self.generations = Table(spark, f"{folder}/cached_quads", f"{schemas.HELD_QUAD_FIELDS}, generation string")
+
+    def put(self, snapshots: DataFrame, summarize: Callable[[DataFrame], DataFrame], batch: str) -> None:
+        """Replace or insert resources and leave all others alone. A batch is applied only once.
 
-    def put(self, snapshots: DataFrame, summaries: DataFrame, batch: str) -> None:
-        """Replace or insert the resources in `summaries` and leave all others alone. A batch is applied only once."""
+        `summarize` is given the snapshots once they are stored, and returns the summary of each resource to replace.
+        """
         if self.summaries.has(batch):
             return
+        if len(self.generations.live_commits()) > self.summaries.fold_after:
+            self.generations.replace(self.snapshots())
         generation = f"{batch}-{uuid4().hex[:12]}"
         self.generations.add(snapshots.withColumn("generation", F.lit(generation)), generation)
-        sizes = self.generations.read_batch(generation).groupBy("resource_key").count()
-        described = summaries.join(sizes, "resource_key", "left").withColumns(
-            {"snapshot_quads": F.coalesce("count", F.lit(0)), "generation": F.lit(generation)}
-        )
-        self.summaries.upsert(described, batch)
-        if len(self.generations.live_folders()) > self.summaries.fold_after:
-            self.generations.replace(self.snapshots())
+        summaries = summarize(self.generations.read_batch(generation))
+        self.summaries.add(summaries.withColumn("generation", F.lit(generation)), batch)
 
     def remove(self, resources: DataFrame) -> None:
         """Rewrite the cache without these resources, in any generation."""
-        if self.summaries.live_folders():
+        if self.summaries.commits():
             self.summaries.replace(self.summaries.read().join(resources, "resource_key", "left_anti"))
             self.generations.replace(self.snapshots())
 
     def snapshots(self) -> DataFrame:
         """The quads that are cached now, each with its `generation`, which starts with the label of its batch."""
-        valid = materialize(self.summaries.read().select("resource_key", "generation"))
-        return self.generations.read().join(valid, valid.columns, "left_semi").select(*self.generations.columns)
+        valid = self.summaries.read().select("resource_key", "generation")
+        quads = self.generations.read()
+        return HotGroups.find(quads, *valid.columns).join(quads, valid, "left_semi").select(*quads.columns)
 
 
 class Store:
@@ -58,19 +60,17 @@ class Store:
         self.spark = spark
         self.folder = folder or new_output_folder(spark)
         self.topics = topics or folder_topics(spark, f"{self.folder}/topics")
-        self.log = Table(spark, f"{self.folder}/log", schemas.LOGGED_ENTRY, schemas.ENTRY_COLUMNS, ["resource_key"])
-        self.quarantine = Table(spark, f"{self.folder}/quarantine", schemas.REJECT, identity=["stage", "seq"])
-        self.cache = Cache(spark, f"{self.folder}/cache")
-
-    def load_history(self, entries: DataFrame) -> None:
-        """Start the log from the entries of an existing store. Only the first call has an effect."""
-        self.log.add(entries, HISTORY)
+        # A record's entries are committed together, so it is enough to recognise the record.
+        record = ["seq", "resource_key", "commit_ts", "op", "g"]
+        self.log = Table(spark, f"{self.folder}/log", schemas.LOGGED_ENTRY, record, bucket_by=["resource_key"])
+        self.quarantine = Table(spark, f"{self.folder}/quarantine", schemas.REJECT, ["seq", "resource_key", "stage"])
+        self.cache = Cache(spark, self.folder)
 
     def table(self, name: str, schema: str) -> Table:
         """A further table of this store."""
         return Table(self.spark, f"{self.folder}/{name}", schema)
 
-    def keyed_table(self, name: str, schema: str, key: list[str]) -> KeyedTable:
+    def keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
         """A further table of this store that is updated by key."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
@@ -82,6 +82,15 @@ class Store:
         """Replace the table of this name with the rows, as a whole, and read it back."""
         return self.table(name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)).replace(rows)
 
+    def load(self, name: str) -> DataFrame:
+        """The table that was last saved under this name."""
+        return self.spark.read.parquet(*self.export(name).live_folders())
+
     def checkpoint(self, name: str) -> str:
         """The checkpoint folder of the streaming query of this name."""
         return f"{self.folder}/checkpoints/{name}"
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables that no new reader needs. The store itself never removes them."""
+        names = files.child_names(self.spark, self.folder)
+        return [folder for name in names for folder in self.export(name).superseded_folders()]

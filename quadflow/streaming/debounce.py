@@ -10,13 +10,14 @@ from quadflow import schemas
 from quadflow.functions import times
 from quadflow.jobs import stages
 from quadflow.operators import debounce
+from quadflow.operators.skew import HotGroups
 from quadflow.settings import Settings
-from quadflow.sources.scratch import materialize
-from quadflow.sources.store import Store
+from quadflow.sources.scratch import materialize, persisted
 from quadflow.sources.tables import Table
 from quadflow.sources.topics import FolderTopic, is_heartbeat
+from quadflow.store import Store
 from quadflow.streaming.clock import EVENT_TIME, on_arrival_clock
-from quadflow.streaming.runner import start
+from quadflow.streaming.runner import into, start
 
 LOGGER = logging.getLogger(__name__)
 
@@ -45,13 +46,14 @@ def start_debounce(settings: Settings, store: Store) -> StreamingQuery:
     dropped = windowed.where(F.col("reason").isNotNull() & ~is_heartbeat()).select(*_RECORD, "reason")
 
     def write(rows: DataFrame, batch: str) -> None:
-        with stages.persisted(rows):
+        with persisted(rows):
             counts = dict(rows.groupBy("reason").count().collect())
-            LOGGER.info("%s: %d refreshes, %d late records dropped", batch, counts.get(None, 0), counts.get(debounce.LATE, 0))
+            refreshes, late = counts.get(None, 0), counts.get(debounce.LATE, 0)
+            LOGGER.info("%s: %d refreshes, %d late records dropped", batch, refreshes, late)
             if counts.keys() - {None}:
                 rejected = rows.where(F.col("reason").isNotNull())
                 store.quarantine.add(rejected.withColumn("stage", F.lit(stages.DEBOUNCE)), batch)
-            if None in counts:
+            if refreshes:
                 store.topics.cache.add(rows.where(F.col("reason").isNull()), batch)
 
     return start(closed.unionByName(dropped, allowMissingColumns=True), stages.DEBOUNCE, store, write)
@@ -84,12 +86,18 @@ def start_pane_timer(store: Store, seconds: int, patience: int = times.HOUR) ->
     def admit(rows: DataFrame, batch: str) -> None:
         # In update mode a batch holds its own records and the timer of every window that they belong to.
         rows, is_timer = materialize(rows, store.spark), F.col("closed_at").isNotNull()
-        timed = rows.where(~is_timer).drop("closed_at").join(rows.where(is_timer).select(*group, "closed_at"), group, "left")
+        arrivals, deadlines = rows.where(~is_timer).drop("closed_at"), rows.where(is_timer).select(*group, "closed_at")
+        timed = HotGroups.find(arrivals, *group).join(arrivals, deadlines, "left")
         panes.add(timed.where((F.col("arrived_at") < F.col("closed_at")) | is_heartbeat()), batch)
 
+    def fire(rows: DataFrame, batch: str) -> None:
+        with persisted(rows):
+            if rows.count():
+                store.topics.cache.add(rows, batch)
+
     with_timers = records.where(counts | is_heartbeat()).unionByName(timers, allowMissingColumns=True)
     fired = _survivors_when_due(panes.stream(), ~is_heartbeat(), F.col("closed_at"))
-    return [start(with_timers, "admit", store, admit, "update"), start(fired, "fire", store, store.topics.cache.add)]
+    return [start(with_timers, "admit", store, admit, "update"), start(fired, "fire", store, fire)]
 
 
 def bursts_table(store: Store) -> Table:
@@ -114,7 +122,7 @@ def start_quiet_period(store: Store, seconds: int) -> StreamingQuery:
             "last_seq": F.col("last.seq"),
         }
     )
-    return start(bursts, "quiet", store, bursts_table(store).add)
+    return start(bursts, "quiet", store, into(bursts_table(store)))
 
 
 def _survivors_when_due(records: DataFrame, keep: Column, due: Column) -> DataFrame:

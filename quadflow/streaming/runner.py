@@ -1,35 +1,40 @@
-"""Starting streaming queries, and replaying an archived topic through them."""
+"""Starting, awaiting and stopping streaming queries."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quadflow.functions import times
-from quadflow.sources.store import Store
-from quadflow.sources.topics import FolderTopic
-
-SLICE_ROWS_SETTING = "spark.quadflow.replaySliceRows"
-_SLICE_ROWS_PER_CORE = 1_000_000
-_FEWEST_SLICES = 2
-_SLICE_LABEL = "before-"
-_LABEL_TIME = "%Y%m%d%H%M%S%f"
-# Longer than any job keeps a window open after the last time that a record mentions.
-_CLOSING_DELAY = timedelta(days=2)
+from quadflow.sources.tables import Table
+from quadflow.store import Store
 
 BatchWriter = Callable[[DataFrame, str], None]
 
 
 def start(stream: DataFrame, name: str, store: Store, write: BatchWriter, mode: str = "append") -> StreamingQuery:
-    """Run a query that passes each micro-batch to `write` with a label that a retry repeats."""
+    """Run a query that passes each micro-batch to `write` with a label that a retry repeats.
+
+    If the stream keeps state, `write` must compute every batch exactly once, also one that it has stored before.
+    """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", store.checkpoint(name))
     with _stream_defaults(store.spark):
         return writer.foreachBatch(lambda rows, number: write(rows, f"{name}-{number}")).start()
 
 
+def into(table: Table) -> BatchWriter:
+    """A writer that adds each micro-batch of a stateful stream to the table once."""
+
+    def write(rows: DataFrame, batch: str) -> None:
+        if table.has(batch):
+            # The query stopped after this write and before its checkpoint. Its state still has to advance.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.add(rows, batch)
+
+    return write
+
+
 @contextmanager
 def running(*queries: StreamingQuery) -> Iterator[Sequence[StreamingQuery]]:
     """Stop the queries when the block ends. They resume from their checkpoints when started again."""
@@ -46,49 +51,6 @@ def catch_up(queries: Sequence[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
-def heartbeat(spark: SparkSession, now: datetime) -> DataFrame:
-    """A record for a folder topic which promises that no later record arrived before `now`."""
-    return spark.range(1, numPartitions=1).select(times.moment(now).alias("arrived_at"))
-
-
-def replay(records: DataFrame, topic: FolderTopic, *queries: StreamingQuery, close: bool = True) -> None:
-    """Publish archived records in arrival order to the topic that a chain of queries reads, then stop the queries.
-
-    The records are cut into slices of arrival time, about `spark.quadflow.replaySliceRows` rows each, and each slice is a
-    micro-batch, so state stays as small as it would have been live. With `close`, a final heartbeat closes all windows.
-    An interrupted replay goes on after the last slice that it published.
-    """
-    with running(*queries):
-        catch_up(queries[:1])
-        published = [commit.label for commit in topic.commits() if commit.label.startswith(_SLICE_LABEL)]
-        if published:
-            resume_at = datetime.strptime(max(published).removeprefix(_SLICE_LABEL), _LABEL_TIME)
-            records = records.where(F.col("arrived_at") >= times.moment(resume_at))
-        for _ in topic.add_each(_sliced(records, close), F.col("slice")):
-            catch_up(queries[:1])
-        catch_up(queries)
-
-
-def _sliced(records: DataFrame, close: bool) -> DataFrame:
-    """Add `slice`, a label that holds the end of the row's slice and sorts by it."""
-    spark = records.sparkSession
-    arrival = times.epoch_micros(F.col("arrived_at"))
-    size, first, last, horizon = records.agg(
-        F.count("*"), F.min(arrival), F.max(arrival), F.max(F.greatest("ts", "arrived_at"))
-    ).first()
-    if not size:
-        return records.withColumn("slice", F.lit(_SLICE_LABEL))
-    if close:
-        records = records.unionByName(heartbeat(spark, horizon + _CLOSING_DELAY), allowMissingColumns=True)
-
-    default_rows = spark.sparkContext.defaultParallelism * _SLICE_ROWS_PER_CORE
-    slices = max(_FEWEST_SLICES, -(-size // int(spark.conf.get(SLICE_ROWS_SETTING, str(default_rows)))))
-    length = (last - first) // slices + 1
-    end = F.least(arrival - (arrival - first) % length + length, F.lit(last + 1))
-    digits = F.translate(times.format_micros(times.from_epoch_micros(end)), "-T:.Z", "")
-    return records.withColumn("slice", F.concat(F.lit(_SLICE_LABEL), digits))
-
-
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them as it starts, so they are then unset again."""

@@ -76,3 +76,8 @@ CHANGE_TOPICS = {
 AGGREGATE_TOPIC = "cache.aggregate"
 CACHE_TOPIC = "cache"
 EVENT_TOPIC = "event"
+
+# The three files in a resource's directory of the file store.
+JOURNAL_FILE = "resource.rdfp"
+SNAPSHOT_FILE = "resource.nq"
+SUMMARY_FILE = "resource.json"

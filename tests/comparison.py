@@ -1,16 +1,13 @@
 """Comparing what a plan returns with what its SQL statement returns in DuckDB."""
 
 from collections import Counter
-from collections.abc import Callable
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from quadflow.plans import announcements, application, file_store, log, predictions, records, sql, streams
-from quadflow.plans import structure, upkeep
+from quadflow.plans import sql
 from quadflow.schemas import INPUT_TABLES
 
-_MODULES = (announcements, application, file_store, log, predictions, records, streams, structure, upkeep)
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -23,10 +20,6 @@ _SPARK_TYPES = {
 }
 
 
-def plan_named(name: str) -> Callable[..., DataFrame]:
-    return next(getattr(module, name) for module in _MODULES if hasattr(module, name))
-
-
 def database(tables: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with the input tables as views."""
     connection = duckdb.connect()

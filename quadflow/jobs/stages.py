@@ -125,11 +125,15 @@ def process_backlog(
 ) -> None:
     """Run all three stages over a backlog of change records, with the settings of a properties file.
 
-    A store that has no log yet starts from the entries in `history`.
+    A store that has no log yet starts from the entries in `history`. Each stage takes only what it has not seen, so a
+    backlog that has grown can be run again. The store's topics must be folders that no service works off.
     """
     settings = load_settings(store.spark, properties_file)
     if history is not None:
         store.log.seed(history)
     apply_changes(records, settings, store)
-    debounce_backlog(store.topics.aggregate.read(), settings, store)
-    publish(store.topics.cache.read(), store.log.scan(), settings, store, event_format=event_format)
+    for number, forwarded in store.topics.aggregate.batches():
+        debounce_backlog(forwarded, settings, store, f"backlog-{DEBOUNCE}-{number}")
+    for number, requests in store.topics.cache.batches():
+        if not store.topics.events.has(batch := f"backlog-{PUBLISH}-{number}"):
+            publish(requests, store.log.scan(), settings, store, batch, event_format)

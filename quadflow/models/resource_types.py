@@ -56,6 +56,7 @@ def suggest(entries: DataFrame) -> DataFrame:
         HotGroups.find(asked, "features")
         .join(asked, answers, "left")
         .select("resource_key", "known_type", "suggested_type", "confidence")
+        .fillna({"confidence": 0.0})
     )
 
 

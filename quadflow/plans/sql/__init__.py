@@ -24,7 +24,12 @@ def stated_plans() -> list[str]:
 
 
 def statement(plan: str) -> str:
-    """A plan's statement, preceded by the shared definitions that it needs."""
+    """A plan's statement, ready to run."""
+    return with_definitions((_FILES / f"{plan}.sql").read_text("utf-8"))
+
+
+def with_definitions(query: str) -> str:
+    """The query, preceded by the shared definitions that it needs."""
     shared = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in (_FILES / "common").iterdir()}
     needed: dict[str, str] = {}
 
@@ -34,7 +39,6 @@ def statement(plan: str) -> str:
                 include(shared[name])
                 needed[name] = f"{name} AS (\n{shared[name]})"
 
-    query = (_FILES / f"{plan}.sql").read_text("utf-8")
     include(query)
     definitions = ",\n".join(needed.values())
     whole = f"WITH {definitions}\nSELECT * FROM (\n{query})" if needed else query

@@ -120,8 +120,11 @@ class Table(CommitFolder):
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were added under this batch label."""
-        folders = [self._folder(commit) for commit in self.commits() if commit.label == batch]
-        return self._scan(folders).selectExpr(*self.columns)
+        return self.read_commits([commit for commit in self.commits() if commit.label == batch])
+
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of these commits."""
+        return self._scan([self._folder(commit) for commit in commits]).selectExpr(*self.columns)
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its starting rows. A table that already has a commit is left alone."""
@@ -171,11 +174,11 @@ class Table(CommitFolder):
         return self._scan([self.replace_with(write, label)]).selectExpr(*self.columns)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
-        added = [self._folder(commit) for commit in self.live_commits() if commit.label != SEED]
+        added = [commit for commit in self.live_commits() if commit.label != SEED]
         if not added:
             return rows
         identity = self.identity or list(self.columns)
-        stored = self._scan(added).selectExpr(*[f"{name} AS stored_{name}" for name in identity])
+        stored = self.read_commits(added).selectExpr(*[f"{name} AS stored_{name}" for name in identity])
         same = F.expr(" AND ".join(f"{name} <=> stored_{name}" for name in identity))
         return self._conformed(rows).join(stored, same, "left_anti")
 

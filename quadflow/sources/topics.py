@@ -1,5 +1,6 @@
 """Topics, the durable queues between the stages, and their implementation as folders."""
 
+from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple, Protocol
 
@@ -48,7 +49,7 @@ class FolderTopic(Table):
     """A topic kept as a table. Each commit appears at once, so a micro-batch always holds whole commits."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema, identity=["seq", "resource_key"])
+        super().__init__(spark, path, schema, identity=["seq", "resource_key", "arrived_at"])
 
     def read(self) -> DataFrame:
         """All records published so far, without heartbeats."""
@@ -58,6 +59,11 @@ class FolderTopic(Table):
         """The records as a stream, in the order of their commits."""
         return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/commit=*")
 
+    def batches(self) -> Iterator[tuple[int, DataFrame]]:
+        """The records of each commit, with the commit's number."""
+        for commit in self.commits():
+            yield commit.number, self.read_commits([commit])
+
 
 def folder_topics(spark: SparkSession, folder: str) -> Topics:
     """The application's topics below one folder. The four change topics share a table and differ in `topic`."""

@@ -1,6 +1,7 @@
 """Three ways to debounce the aggregate topic continuously: by fixed window, by timer and by quiet period."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from quadflow.jobs import stages
 from quadflow.operators import debounce
 from quadflow.operators.skew import HotGroups
 from quadflow.settings import Settings
-from quadflow.sources.scratch import materialize, persisted
+from quadflow.sources.scratch import materialize_measured, persisted
 from quadflow.sources.tables import Table
-from quadflow.sources.topics import FolderTopic, is_heartbeat
+from quadflow.sources.topics import FolderTopic, heartbeat, is_heartbeat
 from quadflow.store import Store
 from quadflow.streaming.clock import EVENT_TIME, on_arrival_clock
 from quadflow.streaming.runner import into, start
@@ -85,17 +86,20 @@ def start_pane_timer(store: Store, seconds: int, patience: int = times.HOUR) ->
 
     def admit(rows: DataFrame, batch: str) -> None:
         # In update mode a batch holds its own records and the timer of every window that they belong to.
-        rows, is_timer = materialize(rows, store.spark), F.col("closed_at").isNotNull()
-        arrivals, deadlines = rows.where(~is_timer).drop("closed_at"), rows.where(is_timer).select(*group, "closed_at")
-        timed = HotGroups.find(arrivals, *group).join(arrivals, deadlines, "left")
-        panes.add(timed.where((F.col("arrived_at") < F.col("closed_at")) | is_heartbeat()), batch)
+        rows, measured = materialize_measured(rows, store.spark, now=F.max("arrived_at").cast("string"))
+        if measured.now is None:
+            return
+        arrivals, deadlines = rows.where(counts).drop("closed_at"), rows.select(*group, "closed_at").dropna()
+        in_time = HotGroups.find(arrivals, *group).join(arrivals, deadlines).where("arrived_at < closed_at")
+        clock = heartbeat(store.spark, datetime.fromisoformat(measured.now))
+        panes.add(in_time.unionByName(clock, allowMissingColumns=True), batch)
 
     def fire(rows: DataFrame, batch: str) -> None:
         with persisted(rows):
             if rows.count():
                 store.topics.cache.add(rows, batch)
 
-    with_timers = records.where(counts | is_heartbeat()).unionByName(timers, allowMissingColumns=True)
+    with_timers = records.unionByName(timers, allowMissingColumns=True)
     fired = _survivors_when_due(panes.stream(), ~is_heartbeat(), F.col("closed_at"))
     return [start(with_timers, "admit", store, admit, "update"), start(fired, "fire", store, fire)]
 

@@ -28,6 +28,11 @@ def database(tables: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(tables: str, query: str) -> list[tuple]:
+    """The rows of a query over the input tables and the statements' shared definitions."""
+    return database(tables).sql(sql.with_definitions(query)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, name: str, tables: str) -> int:
     """Check the columns, their types and the rows in any order. Returns the number of rows."""
     connection = database(tables)

@@ -13,10 +13,14 @@ from quadflow.settings import Settings
 from quadflow.vocabulary import KEY_PREFIX
 
 
+def partition_or_empty(key: Column) -> Column:
+    """The text between the first `:` and the next `/`; empty if there is no colon."""
+    return F.regexp_extract(key, r"\A[^:]*+:([^/]*+)", 1)
+
+
 def partition_of(key: Column) -> Column:
-    """The text between the first `:` and the next `/`; null if that is empty or there is no colon."""
-    colon = F.instr(key, ":")
-    return F.when(colon > 0, F.nullif(F.substring_index(F.substr(key, colon + 1), "/", 1), F.lit("")))
+    """The key's partition, or null if it has none."""
+    return F.nullif(partition_or_empty(key), F.lit(""))
 
 
 def own_iri(key: Column) -> Column:
@@ -69,5 +73,5 @@ def storage_dir(key: Column, settings: Settings) -> Column:
 
 
 def _look_up(key: Column, by_partition: Mapping[str, str]) -> Column:
-    pairs = [F.lit(text) for pair in by_partition.items() for text in pair]
-    return F.try_element_at(F.create_map(*pairs).cast("map<string,string>"), partition_of(key))
+    pairs = [F.lit(text) for name, value in by_partition.items() if name for text in (name, value)]
+    return F.try_element_at(F.create_map(*pairs).cast("map<string,string>"), partition_or_empty(key))

@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
-MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 

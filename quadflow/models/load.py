@@ -82,7 +82,7 @@ def fit(hourly: DataFrame, cutoff: datetime) -> LoadModel:
 
 
 def forecast(records: DataFrame, settings: Settings, cutoff: datetime, hours: int = WEEK_HOURS) -> DataFrame:
-    """For each partition with records before `cutoff`, a full hour, the `predicted` and `actual` counts from then on."""
+    """The `predicted` and `actual` counts from `cutoff`, a full hour, on, for each partition with earlier records."""
     hourly = materialize(hourly_counts(records, settings))
     model = fit(hourly, cutoff)
     shares = F.map_from_arrays(

@@ -14,15 +14,16 @@ from quadflow.operators.grouping import aggregate_by
 from quadflow.operators.skew import HotGroups
 from quadflow.sources.scratch import materialize, materialize_counted, materialize_measured, persisted
 
+_NO_HOT_SOURCES = HotGroups(("source",))
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes that a path connects, with the `distance` in edges.
 
     `edges` is a stored table without repeats.
     """
-    inner, to_leaves = _split_off_leaves(edges.where(F.col("source") != F.col("target")))
-    one = F.lit(1).cast("long")
-    paths, to_leaves = inner.withColumn("distance", one), to_leaves.withColumn("distance", one)
+    steps = edges.where("source <> target").selectExpr("source", "target", "1L AS distance")
+    paths = _inner(steps)
 
     # `paths` holds all distances up to `reach`. A longer shortest path starts with one of exactly that length.
     reach, can_grow = 1, True
@@ -31,8 +32,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         reach *= 2
         paths, measured = materialize_measured(_shortest(longer.unionByName(paths)), longest=F.max("distance"))
         can_grow = measured.longest == reach
-    hot_parents = HotGroups.find(to_leaves, "source")
-    return paths.unionByName(_shortest(_concatenate(paths, to_leaves, hot_parents).unionByName(to_leaves)))
+    return _shortest(_concatenate(paths, steps, HotGroups.find(steps, "source")).unionByName(steps))
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -40,10 +40,10 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
     `edges` is a stored table.
     """
-    inner, to_leaves = _split_off_leaves(edges)
     start = origins.toDF("node").selectExpr("node", "0L AS distance", "node AS origin")
-    reached = _spread_least(start, inner, cost=1)
-    candidates = reached.unionByName(_offers(reached, to_leaves, 1, HotGroups.find(to_leaves, "source")))
+    steps = edges.selectExpr("source", "target", "1L AS length")
+    reached = _spread_least(start, _inner(steps))
+    candidates = reached.unionByName(_offers(reached, steps, HotGroups.find(steps, "source")))
     nearest = aggregate_by(candidates, ["node"], F.min(F.struct("distance", "origin")).alias("best"))
     return nearest.select("node", "best.*")
 
@@ -52,10 +52,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """Each `node` that lies on a cycle of the stored `edges`, with one member of its strong `component` as the name.
 
     All nodes of a component have the same least ancestor and the same least descendant, so an edge whose ends differ in
-    either lies on no cycle and is dropped. Where the two are one node, the component is complete. Nodes are compared by
-    a hash, so that a long chain falls apart evenly even if its keys ascend.
+    either lies on no cycle and is dropped. Where the two are one node, the component is complete. The first time, nodes
+    are compared by key, which cuts up a hierarchy of paths at once; after that by a hash, which no naming can defeat.
     """
-    remaining, _ = _split_off_leaves(edges)
+    remaining = _inner(edges)
     is_complete = F.col("above") == F.col("below")
     finished, undecided = [], True
     while undecided:
@@ -123,14 +123,13 @@ def page_rank(nodes: DataFrame, arcs: DataFrame, iterations: int, damping: float
     return scored.select("node", "score", "in_degree", "out_degree")
 
 
-def _split_off_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges that a path can continue from, and the rest. In a hierarchy, few edges are left to iterate over."""
-    hot, branching = HotGroups.find(edges, "target"), edges.select(F.col("source").alias("target")).distinct()
-    inner, rest = (hot.join(edges, branching, how).select("source", "target") for how in ("left_semi", "left_anti"))
-    return materialize(inner), materialize(rest)
+def _inner(edges: DataFrame) -> DataFrame:
+    """The edges that a path can continue from. In a hierarchy they are few, and only they need iterating over."""
+    branching = edges.select(F.col("source").alias("target")).distinct()
+    return materialize(HotGroups.find(edges, "target").join(edges, branching, "left_semi").select(*edges.columns))
 
 
-def _concatenate(first: DataFrame, second: DataFrame, hot: HotGroups = HotGroups(("source",))) -> DataFrame:
+def _concatenate(first: DataFrame, second: DataFrame, hot: HotGroups = _NO_HOT_SOURCES) -> DataFrame:
     # Tables of paths repeat few keys, so their files are far smaller than their rows and must not invite a broadcast.
     heads = first.selectExpr("source AS start", "target AS source", "distance AS head").hint("merge")
     joined = hot.join(second, heads).where("start <> target")
@@ -150,43 +149,40 @@ def _in_hash_order(key: Column, seed: int) -> Column:
     return F.struct(F.xxhash64(key, F.lit(seed)).alias("hash"), key.alias("key"))
 
 
-def _offers(labels: DataFrame, jumps: DataFrame, cost: int, hot: HotGroups = HotGroups(("source",))) -> DataFrame:
+def _offers(labels: DataFrame, jumps: DataFrame, hot: HotGroups = _NO_HOT_SOURCES) -> DataFrame:
     """Each node's `origin` and `distance`, passed along the jumps."""
     passed = hot.join(jumps, labels.withColumnRenamed("node", "source"))
-    return passed.selectExpr("target AS node", f"distance + {cost:d} AS distance", "origin")
+    return passed.selectExpr("target AS node", "distance + length AS distance", "origin")
 
 
-def _spread_least(labels: DataFrame, edges: DataFrame, cost: int) -> DataFrame:
-    """Pass each node's least (`distance`, `origin`) on until nothing improves. Each edge adds `cost` to the distance.
+def _spread_least(labels: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Pass each node's least (`distance`, `origin`) along jumps of equal `length` until nothing improves.
 
     After each pass the jumps are composed with themselves, unless that would more than double the size of the graph, as
     at a node with many parents and many children. The walk then goes on at its present stride, which is just as exact.
     """
-    best = F.min(F.struct("distance", "origin", "is_new")).alias("best")
-    jumps, stride, budget, may_double = edges, 1, None, True
+    best = F.expr("min(if(origin IS NULL, NULL, struct(distance, origin, is_new))) AS best")
+    degrees = [F.expr("count_if(side = 0) AS outgoing"), F.expr("count_if(side = 1) AS incoming")]
+    measures = {
+        "improved": F.count("is_new"),
+        "jumps": F.sum("incoming"),
+        "double_jumps": F.expr("sum(double(incoming) * outgoing)"),
+    }
+    budget = None
     while True:
-        offers = _offers(labels, jumps, cost * stride).withColumn("is_new", F.lit(True))
-        chosen = aggregate_by(labels.unionByName(offers, allowMissingColumns=True), ["node"], best)
-        labels, measured = materialize_measured(chosen.select("node", "best.*"), improved=F.count("is_new"))
-        labels = labels.drop("is_new")
-        if not measured.improved:
+        offers = _offers(labels, jumps).selectExpr("*", "true AS is_new")
+        ends = jumps.selectExpr("posexplode(array(source, target)) AS (side, node)")
+        facts = offers.unionByName(labels, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)
+        nodes = aggregate_by(facts, ["node"], best, *degrees).selectExpr("node", "best.*", "incoming", "outgoing")
+        nodes, measured = materialize_measured(nodes, **measures)
+        labels = nodes.where("origin IS NOT NULL").selectExpr("node", "distance", "origin")
+        if not measured.improved or not measured.double_jumps:
             return labels
-        if may_double:
-            size, composed_size = _composition_size(jumps)
-            if not composed_size:
-                return labels
-            budget = budget or 2 * size
-            may_double = composed_size <= budget
-        if may_double:
-            composed = jumps.toDF("source", "via").join(jumps.toDF("via", "target"), "via")
-            jumps, stride = materialize(composed.select("source", "target").distinct()), 2 * stride
-
-
-def _composition_size(jumps: DataFrame) -> tuple[int, float]:
-    """The number of jumps, and the number of ways to take two in a row."""
-    ends = jumps.select(F.posexplode(F.array(F.xxhash64("source"), F.xxhash64("target"))).alias("end", "node"))
-    degrees = ends.groupBy("node").agg(F.sum("end").alias("incoming"), F.sum(1 - F.col("end")).alias("outgoing"))
-    return tuple(degrees.selectExpr("sum(incoming)", "sum(double(incoming) * outgoing)").first())
+        budget = budget or 2 * measured.jumps
+        if measured.double_jumps <= budget:
+            onward = jumps.selectExpr("source AS target", "target AS beyond")
+            doubled = jumps.join(onward, "target").selectExpr("source", "beyond AS target", "2 * length AS length")
+            jumps = materialize(doubled.distinct())
 
 
 def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
@@ -201,7 +197,8 @@ def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
 
     both = part(True, "source", "target").union(part(False, "target", "source"))
     nodes = both.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    own = nodes.withColumns({"distance": F.lit(0), "origin": _in_hash_order(F.col("node.key"), seed)})
-    least = _spread_least(own, both, cost=0).selectExpr("node.*", "origin.key AS relative")
+    rank = _in_hash_order(F.col("node.key"), seed) if seed else F.struct("node.key")
+    own = nodes.withColumns({"distance": F.lit(0), "origin": rank})
+    least = _spread_least(own, both.withColumn("length", F.lit(0))).selectExpr("node.*", "origin.key AS relative")
     above, below = (F.max(F.when(F.col("forward") == forward, F.col("relative"))) for forward in (True, False))
     return materialize(aggregate_by(least, ["key"], above.alias("above"), below.alias("below")))

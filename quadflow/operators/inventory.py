@@ -127,7 +127,7 @@ def cardinalities(entries: DataFrame) -> DataFrame:
 
 
 def _partition_name() -> Column:
-    return F.coalesce(keys.partition_of(F.col("resource_key")), F.lit("")).alias("partition_name")
+    return keys.partition_or_empty(F.col("resource_key")).alias("partition_name")
 
 
 def _fingerprint() -> Column:

@@ -24,8 +24,9 @@ def partition_settings(properties: DataFrame) -> DataFrame:
 def validate(properties: DataFrame) -> DataFrame:
     """Each profile's `status`, debounce interval, complete `partitions` and `one_sided` ones."""
     name, value = F.col("setting_name"), F.col("setting_value")
+    written_interval = F.max(F.when(name == settings.INTERVAL, value))
     general = properties.groupBy("profile").agg(
-        F.coalesce(F.max(F.when(name == settings.INTERVAL, value)), F.lit(str(settings.DEFAULT_INTERVAL))).alias("text"),
+        F.coalesce(written_interval, F.lit(str(settings.DEFAULT_INTERVAL))).alias("text"),
         F.bool_or(name.isin(*settings.NAMELESS_SETTINGS)).alias("nameless"),
     )
     complete = F.col("data_root").isNotNull() & F.col("base_url").isNotNull()

@@ -143,7 +143,7 @@ def active_resources(records: DataFrame, settings: Settings) -> DataFrame:
 
 
 def delay_quantiles(records: DataFrame) -> DataFrame:
-    """Per topic and day of arrival, the least and greatest delay and estimates of its 50th, 95th and 99th percentile."""
+    """Per topic and day of arrival, the least and greatest delay and its estimated 50th, 95th and 99th percentile."""
     percentiles = (50, 95, 99)
     delay = times.micros_between(F.col("ts"), F.col("arrived_at"))
     estimates = F.percentile_approx("delay", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)

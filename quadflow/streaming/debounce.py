@@ -69,8 +69,8 @@ def start_pane_timer(store: Store, seconds: int, patience: int = times.HOUR) ->
     """Write one record per resource and window to the cache topic, `seconds` after the window's first record arrived.
 
     Records that come after the timer has fired are dropped, and so are those `patience` seconds or more behind their
-    window. Two queries do this with built-in aggregations, so that a busy resource is reduced before it is shuffled. The
-    first remembers when each window was opened and admits the records that beat its timer; the second fires the timers.
+    window. Two queries do this with built-in aggregations, so that a busy resource is reduced before it is shuffled.
+    The first remembers when each window was opened and admits the records that beat its timer; the second fires it.
     """
     panes = FolderTopic(store.spark, f"{store.folder}/topics/panes", schemas.REFRESH_REQUEST)
     group = ["resource_key", "window_start"]

@@ -181,8 +181,9 @@ def _records(dice: random.Random, count: int) -> list[tuple]:
         ts = dice.choice(starts) + timedelta(seconds=dice.randrange(0, 14, 2)) + dice.choice(NUDGES)
         graphs = [vocab.CHANGE_TOPICS[topic][0]] * 8 + [vocab.MEMBERSHIP_GRAPH, vocab.USER_GRAPH, "_:g", None]
         objects = [f"<{other}>" for other in KEYS[:4]] * 6 + LITERALS[:9] + ["_:b"]
+        yields_nothing = key == NEVER_LOGGED[-1]
         quads = [
-            (f"<{key}>", vocab.CONTAINS, dice.choice(objects), "<g>" if key == NEVER_LOGGED[-1] else dice.choice(graphs))
+            (f"<{key}>", vocab.CONTAINS, dice.choice(objects), "<g>" if yields_nothing else dice.choice(graphs))
             for _ in range(dice.choice([0, 1, 1, 1, 3]))
         ]
         payload = _text(dice, quads)
@@ -242,7 +243,8 @@ def _cache_files(dice: random.Random, log: list[tuple]) -> list[tuple]:
         '"@id": true',
     ]
     summaries = ['\n {"@id": ID,\n' + member + "}\n" for member in members]
-    summaries += ["", " ", "null", "{}", '[{"@id": ID}]', '{"@id": ID} x', '{"@id": ID},{}', '{"@id": ID', "{'@id': ID}", "7"]
+    summaries += ["", " ", "null", "{}", '[{"@id": ID}]', '{"@id": ID} x']
+    summaries += ['{"@id": ID},{}', '{"@id": ID', "{'@id': ID}", "7"]
     files = []
     for position, key in enumerate(ROUTABLE[:-2] + UNROUTABLE[:2] + NEVER_LOGGED):
         quads = [entry[4:] for entry in log if entry[1] == key and entry[3] == "A"][:12] + [("<s>", "<p>", "<o>", None)]

@@ -33,6 +33,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "2")
         # No result may depend on the session's time zone, so the tests run in one that has daylight saving time.
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )

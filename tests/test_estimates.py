@@ -57,7 +57,8 @@ def test_log_cardinalities(spark, tables):
 
 
 def test_heavy_keys(spark, tables):
-    exact = dict(fetch(tables, "SELECT resource_key, count(*) FROM change_records WHERE resource_key NOTNULL GROUP BY 1"))
+    counts = "SELECT resource_key, count(*) FROM change_records WHERE resource_key IS NOT NULL GROUP BY ALL"
+    exact = dict(fetch(tables, counts))
     total, found = sum(exact.values()), rows(streams.approx_heavy_keys_stream(spark, tables))
     assert {key for key, count in exact.items() if count >= 0.005 * total} <= {key for key, _, _ in found}
     for key, estimate, counted in found:

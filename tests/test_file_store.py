@@ -1,4 +1,4 @@
-"""Round trips through the file store's formats."""
+"""Writing the file store's formats and reading them back."""
 
 import json
 from collections import Counter

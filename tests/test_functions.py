@@ -5,8 +5,6 @@ import itertools
 import zlib
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from quadflow.functions import hashes, keys, strict_json, terms, times
 from quadflow.settings import Partition, Settings
 from quadflow.vocabulary import term
@@ -26,8 +24,8 @@ def test_routable_means_that_the_partition_is_configured(spark):
     names = ["lab.data", "a|b", "ü (x)", "", "a/b"]
     settings = Settings(dict.fromkeys(names, Partition("/data", "https://example.org/")))
     routable = dict.fromkeys(["store:lab.data", "other:a|b/c", "store:ü (x)/\n"], True)
-    others = dict.fromkeys(["store:labxdata", "store:lab.data\n", "store:a", "store:/", "store:a/b", "lab.data", None], False)
-    check(spark, lambda key: keys.is_routable(key, settings), routable | others)
+    others = ["store:labxdata", "store:lab.data\n", "store:a", "store:/", "store:a/b", "lab.data", None]
+    check(spark, lambda key: keys.is_routable(key, settings), routable | dict.fromkeys(others, False))
     check(spark, lambda key: keys.is_routable(key, Settings({})), {"store:": False, None: False})
 
 
@@ -73,10 +71,13 @@ def test_kind_of_a_term(spark):
 
 
 def test_literals_are_checked_against_their_datatype(spark):
-    sound = [("integer", "-007"), ("decimal", "5."), ("date", "1582-10-10+14:00"), ("dateTime", "2024-02-29T00:00:00.1")]
-    unsound = [("integer", "1\n"), ("decimal", "+."), ("date", "2100-02-29"), ("dateTime", "2024-01-01T00:00:60Z")]
-    expected = {f'"{text}"^^{term("xsd", kind)}': kind if (kind, text) in unsound else None for kind, text in sound + unsound}
-    check(spark, terms.violated_datatype, expected)
+    def literal(kind: str, text: str) -> str:
+        return f'"{text}"^^{term("xsd", kind)}'
+
+    sound = {"integer": "-007", "decimal": "5.", "date": "1582-10-10+14:00", "dateTime": "2024-02-29T00:00:00.1"}
+    unsound = {"integer": "1\n", "decimal": "+.", "date": "2100-02-29", "dateTime": "2024-01-01T00:00:60Z"}
+    check(spark, terms.violated_datatype, {literal(kind, text): None for kind, text in sound.items()})
+    check(spark, terms.violated_datatype, {literal(kind, text): kind for kind, text in unsound.items()})
 
 
 def test_windows_are_aligned_to_the_epoch_in_every_time_zone(spark):
@@ -95,11 +96,13 @@ def test_times_survive_formatting_and_parsing(spark):
 
 def test_identities_tell_apart_lists_that_would_run_together(spark):
     pairs = [("a b", "c"), ("a", "b c"), (None, "a"), ("a", None), ("a", ""), ("a", "-1"), (None, None)]
-    assert frame(spark, "x string, y string", pairs).select(hashes.identity_of("x", "y")).distinct().count() == len(pairs)
+    identities = frame(spark, "x string, y string", pairs).select(hashes.identity_of("x", "y"))
+    assert identities.distinct().count() == len(pairs)
 
 
 def test_only_exactly_one_json_object_is_an_object(spark):
-    others = ["", "null", "7", '"a"', "[{}]", "{}{}", "{},{}", "{} x", '{},{"closes":true}]', "{'a':1}", '{"a":NaN}', None]
+    others = ["", "null", "7", '"a"', "[{}]", "{}{}", "{},{}", "{} x"]
+    others += ['{},{"closes":true}]', "{'a':1}", '{"a":NaN}', None]
     expected = {"{}": True, ' {"a": {"b": 1, "b": 2}}\n': True} | dict.fromkeys(others, False)
     check(spark, lambda text: strict_json.is_object(strict_json.parse_object(text, ["a"])), expected)
 
@@ -108,7 +111,8 @@ def test_json_members_keep_their_type(spark):
     def read(convert):
         return lambda text: convert(strict_json.member(strict_json.parse_object(text, ["a"]), "a"))
 
-    strings = {'{"a": "7"}': "7", '{"a": 7}': None, '{"a": 7, "\\u0061": "~\\"$1"}': '~"$1', '{"a": ""}': "", '{"A": "x"}': None}
+    strings = {'{"a": "7"}': "7", '{"a": 7}': None, '{"a": 7, "\\u0061": "~\\"$1"}': '~"$1'}
+    strings |= {'{"a": ""}': "", '{"A": "x"}': None}
     check(spark, read(strict_json.as_string), strings)
     check(spark, read(strict_json.as_strings), {'{"a": ["x", 1]}': ["x", None], '{"a": "[]"}': None, '{"a": {}}': None})
-    assert evaluate(spark, lambda text: F.length(read(strict_json.as_string)(text)), ['{"a": "' + '\\"' * 10**6]) == [None]
+    assert evaluate(spark, read(strict_json.as_string), ['{"a": "' + '\\"' * 10**6]) == [None]

@@ -1,6 +1,7 @@
 """The graph algorithms against brute force."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -61,7 +62,8 @@ def test_strong_components(spark):
     edges = tangle(3)
     paths = distances(edges)
     cyclic = {source for source, target in edges if (target, source) in paths}
-    expected = {frozenset(other for other in cyclic if (node, other) in paths and (other, node) in paths) for node in cyclic}
+    mutual = {pair for pair in paths if pair[::-1] in paths}
+    expected = {frozenset(other for other in cyclic if (node, other) in mutual) for node in cyclic}
     assert groups(graphs.strong_components(stored(spark, edges))) == expected
 
 
@@ -73,12 +75,12 @@ def test_connected_components(spark):
 
 
 def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    passes, measure = [], graphs.materialize_measured
-    monkeypatch.setattr(graphs, "materialize_measured", lambda *args, **more: passes.append(1) or measure(*args, **more))
+    write_pass = Mock(wraps=graphs.materialize_measured)
+    monkeypatch.setattr(graphs, "materialize_measured", write_pass)
     chain = stored(spark, [(str(place), str(place + 1)) for place in range(3_000)])
     found = graphs.nearest_origins(frame(spark, "node string", [("0",)]), chain)
     assert dict(rows(found, "node", "distance")) == {str(place): place for place in range(3_001)}
-    assert len(passes) <= 13
+    assert write_pass.call_count <= 13
 
 
 def test_link_rank_equals_the_power_iteration(large, awkward):

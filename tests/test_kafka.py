@@ -46,7 +46,8 @@ def broker(spark, tmp_path) -> RecordingBroker:
 
 def test_connector_options(spark):
     broker = KafkaBroker(spark, "a:1,b:2")
-    assert broker.source_options(["x", "y"]).items() >= {"kafka.bootstrap.servers": "a:1,b:2", "subscribe": "x,y"}.items()
+    reading = broker.source_options(["x", "y"])
+    assert (reading["kafka.bootstrap.servers"], reading["subscribe"]) == ("a:1,b:2", "x,y")
     assert broker.sink_options(["x"])["topic"] == "x"
     assert "topic" not in broker.sink_options(["x", "y"])
     with pytest.raises(SettingsError, match="bootstrapServers"):

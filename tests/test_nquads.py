@@ -61,8 +61,8 @@ def test_damaged_texts_are_read_as_a_tokenizer_reads_them(spark):
     for _ in range(4000):
         text = sound[: dice.choice([35, len(sound)])]
         for _ in range(dice.randint(1, 2)):
-            place = dice.randrange(len(text))
-            text = text[:place] + dice.choice(["", *' \t\r\n<>"\\_:.#@^-a\x00\x7f\x85']) + text[place + dice.randrange(2) :]
+            place, inserted = dice.randrange(len(text)), dice.choice(["", *' \t\r\n<>"\\_:.#@^-a\x00\x7f\x85'])
+            text = text[:place] + inserted + text[place + dice.randrange(2) :]
         texts.append(text)
     found = changes.numbered_quads(records(spark, *[change(seq, payload=text) for seq, text in enumerate(texts)]))
     expected = [(seq, line, *quad) for seq, text in enumerate(texts) for quad, line in by_tokens(text).items()]

@@ -73,7 +73,8 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, large, store, capsy
 def test_the_greatest_value_in_force_among_many_overlapping_periods(large):
     dice = random.Random(3)
     starts = [dice.randrange(200) for _ in range(150)]
-    periods = [("r", value, start, start + dice.randint(1, 40) if value else None) for value, start in enumerate(starts)]
+    ends = [None, *[start + dice.randint(1, 40) for start in starts[1:]]]
+    periods = [("r", value, *period) for value, period in enumerate(zip(starts, ends))]
     table = frame(large, "resource_key string, value int, valid_from int, valid_to int", periods)
     moments = sorted({moment for period in periods for moment in period[2:] if moment is not None})
     expected = [

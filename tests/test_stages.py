@@ -13,8 +13,22 @@ from quadflow.operators import changes, events
 from quadflow.settings import Settings, SettingsError
 from quadflow.sources.properties import write_properties
 from quadflow.store import Cache
-from tests.builders import DESK, PROPERTIES, SETTINGS, SHELF, UNDEBOUNCED
-from tests.builders import at, change, child_entry, entry, frame, listing, log, records, rows
+from tests.builders import (
+    DESK,
+    PROPERTIES,
+    SETTINGS,
+    SHELF,
+    UNDEBOUNCED,
+    at,
+    change,
+    child_entry,
+    entry,
+    frame,
+    listing,
+    log,
+    records,
+    rows,
+)
 from tests.faults import failing_commit
 
 # Cut off on purpose for the tests.
@@ -34,9 +48,7 @@ def cached_children(store) -> list[tuple]:
 
 def test_each_topic_logs_only_its_own_graph_and_forwards_the_whole_record(spark, store):
     payload = f"{listing(SHELF, 'child')}\r\n# note\n{listing(SHELF, 'member', vocab.MEMBERSHIP_GRAPH)}\n<s> <p> <o> ."
-    by_topic = {
-        topic: records(spark, change(seq, payload=payload)).drop("topic") for seq, topic in enumerate(vocab.CHANGE_TOPICS)
-    }
+    by_topic = {topic: records(spark, change(seq, payload=payload)) for seq, topic in enumerate(vocab.CHANGE_TOPICS)}
     stages.apply_changes(changes.merge_topics(by_topic), SETTINGS, store)
     logged = [(0, "A", "<child>"), (1, "D", "<child>"), (2, "A", "<member>"), (3, "D", "<member>")]
     assert rows(store.log.read(), "seq", "op", "o") == logged
@@ -103,7 +115,8 @@ def test_publishing_accounts_for_every_request(spark, store):
         change(6, payload=CUT_OFF),
     ]
     stages.publish(records(spark, *requests), entries, SETTINGS, store)
-    announced = [(key, json.loads(body)["id"]) for key, body in rows(store.topics.events.read(), "resource_key", "body")]
+    bodies = rows(store.topics.events.read(), "resource_key", "body")
+    announced = [(key, json.loads(body)["id"]) for key, body in bodies]
     assert announced == [(foreign, foreign), (SHELF, "https://books.example/books/shelf")]
     withheld = [(3, "no_partition"), (4, "no_log"), (5, "null_value"), (6, "bad_quads")]
     assert rows(store.quarantine.read(), "seq", "reason") == withheld
@@ -137,7 +150,8 @@ def test_activity_format(spark):
         ]
     )
     deleted = f"_:e {vocab.TYPE} <{events.ACTIVITY_STREAMS}#Delete> {vocab.AUDIT_GRAPH} ."
-    requests = records(spark, change(1, payload=created), change(2, payload=deleted), change(3), change(4, payload=None))
+    payloads = [created, deleted, listing(SHELF, "c"), None]
+    requests = records(spark, *[change(seq, payload=payload) for seq, payload in enumerate(payloads)])
     bodies = [json.loads(body) for _, body in rows(events.activity_events(requests, SETTINGS), "seq", "body")]
     assert [body["type"] for body in bodies] == [["Create"], ["Delete"], ["Update"]]
     assert len({body.pop("id") for body in bodies}) == 3
@@ -152,8 +166,8 @@ def test_activity_format(spark):
 
 
 def test_an_interrupted_refresh_leaves_each_resource_wholly_old(spark, store):
-    # The third file is cut off on purpose for the test.
-    files = [(SHELF, at(0), listing(SHELF, "old"), None), (DESK, at(0), listing(DESK, "old"), None), ("x", at(0), "<", None)]
+    texts = {SHELF: listing(SHELF, "old"), DESK: listing(DESK, "old"), "x": CUT_OFF}
+    files = [(key, at(0), text, None) for key, text in texts.items()]
     imports.import_cache(frame(spark, schemas.INPUT_TABLES["cache_files"], files), store)
     assert rows(store.load("cache_file_rejects"), "resource_key", "reason") == [("x", "bad_quads")]
 
@@ -168,13 +182,15 @@ def test_an_interrupted_refresh_leaves_each_resource_wholly_old(spark, store):
 def test_folding_the_cache_keeps_only_valid_generations(spark, store):
     store.cache = Cache(spark, store.folder, fold_after=2)
     for key, child in [(DESK, "a"), (SHELF, "b"), (SHELF, "c"), (SHELF, "d")]:
-        stages.refresh_requested(records(spark, change(1, key)), log(spark, child_entry(1, key, child)), SETTINGS, store)
+        entries = log(spark, child_entry(1, key, child))
+        stages.refresh_requested(records(spark, change(1, key)), entries, SETTINGS, store)
     assert cached_children(store) == [(DESK, "<a>"), (SHELF, "<d>")]
     assert store.cache.generations.read().where("o = '<b>'").isEmpty()
 
 
 def test_a_run_can_fail_at_any_commit_and_be_repeated(spark, store, properties_file):
-    arrivals = records(spark, change(1, child="a"), change(2, child="b", ts=1), change(3, DESK), change(4, payload=None))
+    burst = [change(1, child="a"), change(2, child="b", ts=1)]
+    arrivals = records(spark, *burst, change(3, DESK), change(4, payload=None))
     history = log(spark, child_entry(1, SHELF, "old"))
     for table in ("/log/", "/cache.aggregate/", "/topics/cache/", "/cached_quads/", "/event/"):
         with failing_commit(table, after=True):

@@ -47,7 +47,7 @@ def test_only_a_new_table_is_seeded(spark, table):
 
 def test_a_write_that_fails_half_way_leaves_no_trace(spark, table):
     table.add(values(spark, a=1))
-    failing = spark.range(4, numPartitions=4).select(F.when(F.col("id") < 3, 0).otherwise(F.raise_error("no")).alias("value"))
+    failing = spark.range(4, numPartitions=4).selectExpr("if(id < 3, 0, raise_error('no')) AS value")
     for write in (table.add, table.replace):
         with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
             write(failing)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quadflow.functions import keys
 from quadflow.operators import changes, debounce, events, state
 from quadflow.operators.lookup import Lookup
-from quadflow.operators.skew import HotGroups
+from quadflow.operators.skew import skew_join
 from quadflow.settings import Settings
 from quadflow.sources.properties import load_settings
 from quadflow.sources.scratch import persisted
@@ -81,7 +81,7 @@ def refresh_requested(
         has_no_log |= F.col("logged_since") >= F.col("closed_at")
     unroutable = ~keys.is_routable(F.col("resource_key"), settings)
     reason = F.when(unroutable, changes.NO_PARTITION).when(has_no_log, changes.NO_LOG)
-    return HotGroups.find(requests, "resource_key").join(requests, rebuilt, "left").withColumn("reason", reason)
+    return skew_join(requests, rebuilt, "resource_key", how="left").withColumn("reason", reason)
 
 
 def refresh_cache(requests: DataFrame, log: DataFrame, settings: Settings, store: Store) -> None:

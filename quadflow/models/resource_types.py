@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quadflow import vocabulary as vocab
 from quadflow.functions import terms
 from quadflow.operators import state
-from quadflow.operators.skew import HotGroups
+from quadflow.operators.skew import skew_join
 from quadflow.sources.scratch import materialize, materialize_measured
 
 # Features are hashed to this many slots, which bounds the row of a resource however many predicates it uses.
@@ -53,8 +53,7 @@ def suggest(entries: DataFrame) -> DataFrame:
     asked = resources.where(~trains)
     answers = classify(asked.select("features").distinct(), resources.where(trains))
     return (
-        HotGroups.find(asked, "features")
-        .join(asked, answers, "left")
+        skew_join(asked, answers, "features", how="left")
         .select("resource_key", "known_type", "suggested_type", "confidence")
         .fillna({"confidence": 0.0})
     )

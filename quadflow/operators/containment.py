@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quadflow import vocabulary as vocab
 from quadflow.functions import keys, nquads, terms
 from quadflow.operators import graphs, state
-from quadflow.operators.skew import WHOLE, HotGroups, running_count
+from quadflow.operators.skew import WHOLE, HotGroups, running_count, skew_join
 from quadflow.sources.scratch import materialize
 
 PAGE_SIZE = 50
@@ -93,10 +93,11 @@ def subtree_totals(entries: DataFrame) -> DataFrame:
             F.max("commit_ts").alias("last_commit"),
         )
     )
+    all_edges = materialize(edges(entries))
     return (
-        ancestors(entries)
-        .join(materialize(facts), "resource_key", "left")
-        .groupBy(F.col("ancestor_key").alias("resource_key"))
+        HotGroups.find(all_edges, "target")
+        .join(graphs.shortest_paths(all_edges), facts.withColumnRenamed("resource_key", "target"), "left")
+        .groupBy(F.col("source").alias("resource_key"))
         .agg(
             F.count("*").alias("descendant_count"),
             F.count_if("exists").alias("existing_count"),
@@ -154,8 +155,7 @@ def cycles(entries: DataFrame) -> DataFrame:
     )
     loops = all_edges.where(F.col("source") == F.col("target")).toDF("resource_key", "itself")
     return (
-        HotGroups.find(members, "component")
-        .join(members, groups)
+        skew_join(members, groups, "component")
         .join(loops, "resource_key", "left")
         .select("resource_key", "group_key", "group_size", F.col("itself").isNotNull().alias("contains_itself"))
     )

@@ -1,8 +1,8 @@
 """Graph algorithms over frames of edges with the columns `source` and `target`.
 
 None has a depth limit. The walks double their stride with every pass, so a chain of a million edges takes twenty
-passes. Each pass ends in a written table, which keeps plans short, survives the loss of executors, and makes both sides
-of the next join plain scans, whose skewed partitions adaptive execution splits.
+passes. Each pass ends in a written table, which keeps plans short, survives the loss of executors, and lets the next
+join find and split the nodes that have very many edges.
 """
 
 from functools import reduce
@@ -11,11 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadflow.operators.grouping import aggregate_by
-from quadflow.operators.skew import HotGroups
+from quadflow.operators.skew import HotGroups, skew_join, skew_join_many
 from quadflow.sources.scratch import materialize, materialize_counted, materialize_measured, persisted
 
-_NO_HOT_SOURCES = HotGroups(("source",))
-
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes that a path connects, with the `distance` in edges.
@@ -32,7 +30,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         reach *= 2
         paths, measured = materialize_measured(_shortest(longer.unionByName(paths)), longest=F.max("distance"))
         can_grow = measured.longest == reach
-    return _shortest(_concatenate(paths, steps, HotGroups.find(steps, "source")).unionByName(steps))
+    return _shortest(_concatenate(paths, steps).unionByName(steps))
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -43,7 +41,7 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     start = origins.toDF("node").selectExpr("node", "0L AS distance", "node AS origin")
     steps = edges.selectExpr("source", "target", "1L AS length")
     reached = _spread_least(start, _inner(steps))
-    candidates = reached.unionByName(_offers(reached, steps, HotGroups.find(steps, "source")))
+    candidates = reached.unionByName(_offers(reached, steps))
     nearest = aggregate_by(candidates, ["node"], F.min(F.struct("distance", "origin")).alias("best"))
     return nearest.select("node", "best.*")
 
@@ -60,8 +58,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     finished, undecided = [], True
     while undecided:
         ends = _least_relatives(remaining, seed=len(finished))
-        labelled = remaining.join(ends.toDF("source", "above", "below"), "source")
-        inside = labelled.join(ends.toDF("target", "above", "below"), ["target", "above", "below"], "left_semi")
+        labelled = _with_both_ends(remaining, ends.toDF("source", "above", "below"), ends.toDF("target", "up", "down"))
+        inside = labelled.where("above = up AND below = down").drop("up", "down")
         inside, (undecided,) = materialize_measured(inside, undecided=F.count_if(~is_complete))
         finished.append(inside.where(is_complete).select("source", "above"))
         remaining = inside.where(~is_complete).select("source", "target")
@@ -81,13 +79,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = edges.select(F.explode(F.array("source", "target")).alias("node"), chosen.alias("chosen"))
         merge = materialize(aggregate_by(choices, ["node"], F.min("chosen")["key"].alias("component")))
         merges.append(merge)
-        renamed = edges.join(merge.toDF("source", "one"), "source").join(merge.toDF("target", "other"), "target")
+        renamed = _with_both_ends(edges, merge.toDF("source", "one"), merge.toDF("target", "other"))
         edges, edge_count = materialize_counted(_undirected(renamed.select("one", "other")))
 
     # From the smallest graph back to the first, so that the large tables are joined only once.
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        later = merge.join(components.toDF("component", "final"), "component", "left")
+        later = skew_join(merge, components.toDF("component", "final"), "component", how="left")
         components = later.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
@@ -108,7 +106,7 @@ def page_rank(nodes: DataFrame, arcs: DataFrame, iterations: int, damping: float
     numbered, node_count = materialize_counted(degrees.withColumn("id", F.monotonically_increasing_id()))
     sources = numbered.selectExpr("node AS source", "id", "out_degree")
     targets = numbered.selectExpr("node AS target", "id AS target_id")
-    with_ids = HotGroups.find(arcs, "target").join(HotGroups.find(arcs, "source").join(arcs, sources), targets)
+    with_ids = _with_both_ends(arcs, sources, targets)
     weighted = materialize(with_ids.select("id", "target_id", (damping / F.col("out_degree")).alias("weight")))
 
     hot, received = HotGroups.find(weighted, "id"), F.coalesce("inflow", F.lit(0.0))
@@ -126,13 +124,18 @@ def page_rank(nodes: DataFrame, arcs: DataFrame, iterations: int, damping: float
 def _inner(edges: DataFrame) -> DataFrame:
     """The edges that a path can continue from. In a hierarchy they are few, and only they need iterating over."""
     branching = edges.select(F.col("source").alias("target")).distinct()
-    return materialize(HotGroups.find(edges, "target").join(edges, branching, "left_semi").select(*edges.columns))
+    return materialize(skew_join(edges, branching, "target", how="left_semi").select(*edges.columns))
+
+
+def _with_both_ends(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Join stored edges with a table that has one row per `source` and one that has one row per `target`."""
+    return HotGroups.find(edges, "target").join(skew_join(edges, sources, "source"), targets)
 
 
-def _concatenate(first: DataFrame, second: DataFrame, hot: HotGroups = _NO_HOT_SOURCES) -> DataFrame:
+def _concatenate(first: DataFrame, second: DataFrame) -> DataFrame:
     # Tables of paths repeat few keys, so their files are far smaller than their rows and must not invite a broadcast.
     heads = first.selectExpr("source AS start", "target AS source", "distance AS head").hint("merge")
-    joined = hot.join(second, heads).where("start <> target")
+    joined = skew_join_many(heads, second, "source").where("start <> target")
     return joined.selectExpr("start AS source", "target", "head + distance AS distance")
 
 
@@ -149,9 +152,9 @@ def _in_hash_order(key: Column, seed: int) -> Column:
     return F.struct(F.xxhash64(key, F.lit(seed)).alias("hash"), key.alias("key"))
 
 
-def _offers(labels: DataFrame, jumps: DataFrame, hot: HotGroups = _NO_HOT_SOURCES) -> DataFrame:
+def _offers(labels: DataFrame, jumps: DataFrame) -> DataFrame:
     """Each node's `origin` and `distance`, passed along the jumps."""
-    passed = hot.join(jumps, labels.withColumnRenamed("node", "source"))
+    passed = skew_join(jumps, labels.withColumnRenamed("node", "source"), "source")
     return passed.selectExpr("target AS node", "distance + length AS distance", "origin")
 
 
@@ -180,9 +183,8 @@ def _spread_least(labels: DataFrame, jumps: DataFrame) -> DataFrame:
             return labels
         budget = budget or 2 * measured.jumps
         if measured.double_jumps <= budget:
-            onward = jumps.selectExpr("source AS target", "target AS beyond")
-            doubled = jumps.join(onward, "target").selectExpr("source", "beyond AS target", "2 * length AS length")
-            jumps = materialize(doubled.distinct())
+            chained = skew_join_many(jumps, jumps.selectExpr("source AS target", "target AS beyond"), "target")
+            jumps = materialize(chained.selectExpr("source", "beyond AS target", "2 * length AS length").distinct())
 
 
 def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:

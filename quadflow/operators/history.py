@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadflow.operators.grouping import SORT_KEY, with_sort_key
-from quadflow.operators.skew import BEFORE, HotGroups, running_max, running_min, running_sum
+from quadflow.operators.skew import BEFORE, HotGroups, running_max, running_min, running_sum, skew_join
 from quadflow.operators.state import TELLING, deciding_entries, in_member_graphs, is_add
 from quadflow.schemas import ENTRY_COLUMNS, HELD_QUAD, QUAD
 from quadflow.sources.scratch import materialize
@@ -87,7 +87,7 @@ def version_contents(entries: DataFrame) -> DataFrame:
     # Counting back from the latest version, which is -1, lets an open period end at 0 for every resource.
     numbers = materialize(hot.running(times, _KEY, ["commit_ts"], descending=True, number=running_sum(F.lit(-1))))
 
-    numbered = materialize(content.join(numbers, [*_KEY, "commit_ts"]))
+    numbered = materialize(skew_join(content, numbers, *_KEY, "commit_ts"))
     periods = lifetimes(numbered, "number").withColumn("last", F.coalesce("valid_to", F.lit(0)) - 1)
     stretch = F.explode(F.sequence("valid_from", "last", F.lit(_VERSIONS_PER_STRETCH).cast("long")))
     stretches = periods.withColumn("stretch", stretch)
@@ -95,8 +95,8 @@ def version_contents(entries: DataFrame) -> DataFrame:
         stretches = stretches.repartition(entries.sparkSession.sparkContext.defaultParallelism, *HELD_QUAD, "stretch")
     number = F.explode(F.sequence("stretch", F.least("last", F.col("stretch") + (_VERSIONS_PER_STRETCH - 1))))
     return (
-        stretches.withColumn("number", number)
-        .join(numbers, [*_KEY, "number"])
+        HotGroups.find(numbered, *_KEY, "number")
+        .join(stretches.withColumn("number", number), numbers)
         .select(
             *_KEY,
             F.col("commit_ts").alias("version_ts"),

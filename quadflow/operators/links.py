@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quadflow.functions import keys, terms
 from quadflow.operators import graphs, state
-from quadflow.operators.skew import HotGroups
+from quadflow.operators.skew import HotGroups, skew_join
 from quadflow.sources.scratch import materialize
 from quadflow.vocabulary import KEY_PREFIX, USER_GRAPH
 
@@ -44,7 +44,7 @@ def groups(entries: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.count_distinct(keys.partition_of(F.col("resource_key"))).alias("partition_count"),
     )
-    return HotGroups.find(members, "component").join(members, described).drop("component")
+    return skew_join(members, described, "component").drop("component")
 
 
 def rank(entries: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

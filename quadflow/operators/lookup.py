@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadflow.functions.hashes import BUCKETS, bucket_of
-from quadflow.operators.skew import HotGroups
+from quadflow.operators.skew import skew_join
 from quadflow.sources.scratch import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.quadflow.lookupBroadcastBytes"
@@ -41,4 +41,4 @@ class Lookup:
         keys = self.rows.select(self.key)
         if self.key_bytes <= int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
             return table.join(F.broadcast(keys), self.key, "left_semi")
-        return HotGroups.find(table, self.key).join(table, keys.distinct(), "left_semi")
+        return skew_join(table, keys.distinct(), self.key, how="left_semi")

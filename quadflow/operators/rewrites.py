@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadflow.functions import keys, terms, times
 from quadflow.operators import state
 from quadflow.operators.grouping import aggregate_by
-from quadflow.operators.skew import HotGroups
+from quadflow.operators.skew import skew_join
 from quadflow.schemas import ENTRY_COLUMNS, HELD_QUAD, QUAD
 from quadflow.vocabulary import ADD, DELETE, KEY_PREFIX
 
@@ -83,7 +83,7 @@ def purge_report(purged: DataFrame, erased: DataFrame, remaining: DataFrame, cac
     removed = erased.select(*ENTRY_COLUMNS).distinct().groupBy("resource_key").agg(F.count("*").alias("entry_count"))
     purged_terms = purged.select(keys.own_iri(F.col("resource_key")).alias("o"))
     mentioned = (
-        state.replay(HotGroups.find(remaining, "o").join(remaining, purged_terms, "left_semi"))
+        state.replay(skew_join(remaining, purged_terms, "o", how="left_semi"))
         .groupBy("o")
         .agg(F.count_distinct("resource_key").alias("still_referenced"))
         .select(terms.unbracket(F.col("o")).alias("resource_key"), "still_referenced")

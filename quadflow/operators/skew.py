@@ -1,8 +1,9 @@
 """Joins and running aggregates that never put a very large group into one task.
 
-One container can own a third of a log. Aggregations cope with that because Spark combines rows before the shuffle;
-joins and windows do not. `HotGroups` finds the large groups with one cheap pass and splits only those, so the other
-rows take the plain plan. Which groups are found affects the speed, never the result.
+One container can own a third of a log. Aggregations cope with that because Spark combines rows before the shuffle.
+Windows do not, and adaptive execution splits a skewed join only if no neighbouring operator shares its partitioning.
+`HotGroups` finds the large groups with one cheap pass and splits only those, so the other rows take the plain plan.
+Which groups are found affects the speed, never the result.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +17,7 @@ from quadflow.sources.scratch import is_small, materialize
 
 HOT_ROWS_SETTING = "spark.quadflow.hotGroupRows"
 DEFAULT_HOT_ROWS = 25_000
+# Any group beyond the largest so many has less than a ten-thousandth of the rows, and takes the plain plan.
 MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 200
 _SLICES_PER_CORE = 4
@@ -84,18 +86,22 @@ class HotGroups:
 
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join on `columns` with a side that has few rows per group. `how` is `inner` or one of the left joins."""
+        rows, per_group, salt = self.spread(rows, per_group)
+        return rows.join(per_group, [*self.columns, *salt], how).drop(*salt)
+
+    def spread(self, rows: DataFrame, other: DataFrame, salt: str = "salt") -> tuple[DataFrame, DataFrame, list[str]]:
+        """Salt the hot groups of `rows` and repeat their partners in `other` for each salt. Also gives the new key."""
         if not self.hashes:
-            return rows.join(per_group, list(self.columns), how)
-        salted = rows if "salt" in rows.columns else self._salted(rows)
-        salts = F.sequence(F.lit(0), F.when(self._is_hot(), self.slices - 1).otherwise(0))
-        return salted.join(per_group.withColumn("salt", F.explode(salts)), [*self.columns, "salt"], how).drop("salt")
+            return rows, other, []
+        every_salt = F.sequence(F.lit(0), F.when(self._is_hot(), self.slices - 1).otherwise(0))
+        return self._salted(rows, salt), other.withColumn(salt, F.explode(every_salt)), [salt]
 
     def partitioned(self, rows: DataFrame) -> DataFrame:
         """The rows shuffled and sorted as `join` needs them. Persisted, they can be joined many times in place."""
         if is_small(rows):
             return rows
         keys = [*self.columns, "salt"] if self.hashes else self.columns
-        return (self._salted(rows) if self.hashes else rows).repartition(*keys).sortWithinPartitions(*keys)
+        return (self._salted(rows, "salt") if self.hashes else rows).repartition(*keys).sortWithinPartitions(*keys)
 
     def colocate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """If no group is hot, partition by `keys`, so that a finer aggregation and `running` share one shuffle."""
@@ -120,18 +126,32 @@ class HotGroups:
         sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
         return cold.unionByName(_running_by_slices(sliced, keys, window, aggregates))
 
-    def _salted(self, rows: DataFrame) -> DataFrame:
-        """Add `salt`, which keeps each hot group as widely spread as it is now.
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        """The salt is the number of the row's partition, which keeps a hot group as widely spread as it is now.
 
-        The salt is the number of the row's partition. Unlike a hash of the row it also spreads exact copies, and unlike
-        a random number it is the same when a task is run again.
+        Unlike a hash of the row it also spreads exact copies, and unlike a random number it survives a task's retry.
         """
-        return rows.withColumn("salt", F.when(self._is_hot(), F.spark_partition_id() % self.slices).otherwise(0))
+        if salt in rows.columns:
+            return rows
+        return rows.withColumn(salt, F.when(self._is_hot(), F.spark_partition_id() % self.slices).otherwise(0))
 
     def _is_hot(self) -> Column:
         return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
 
+def skew_join(stored: DataFrame, per_group: DataFrame, *on: str, how: str = "inner") -> DataFrame:
+    """Join a stored table that may have hot groups with a side that has few rows per group."""
+    return HotGroups.find(stored, *on).join(stored, per_group, how)
+
+
+def skew_join_many(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+    """The inner join of two stored tables, either of which may have hot groups."""
+    hot_left, hot_right = HotGroups.find(left, *on), HotGroups.find(right, *on)
+    left, right, left_salt = hot_left.spread(left, right, "left_salt")
+    right, left, right_salt = hot_right.spread(right, left, "right_salt")
+    return left.join(right, [*on, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
+
+
 def _over(window: WindowSpec, aggregates: dict[str, Running]) -> dict[str, Column]:
     return {name: item.aggregate(item.value).over(window.rowsBetween(*item.frame)) for name, item in aggregates.items()}
 

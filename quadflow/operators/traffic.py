@@ -1,11 +1,12 @@
 """Reports on the change topics: what arrives, for which resources, in what order and how late."""
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quadflow.functions import keys, nquads, times
 from quadflow.operators import changes, state
-from quadflow.operators.grouping import aggregate_by
+from quadflow.operators.grouping import SORT_KEY, aggregate_by, with_sort_key
+from quadflow.operators.skew import skew_join_many
 from quadflow.schemas import HELD_QUAD
 from quadflow.settings import Settings
 from quadflow.vocabulary import ADD, DELETE
@@ -73,6 +74,30 @@ def order_conflicts(records: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def undone_adds(adds: DataFrame, deletes: DataFrame, seconds: int) -> DataFrame:
+    """Pair each add of one stored table of entries with the other's deletes of its quad at most `seconds` later.
+
+    With a time slot in the join key, a quad that flaps all day is compared only with its neighbours in time. A delete
+    has `overtaken` its add if it arrived first.
+    """
+    slot = times.window_start(F.col("commit_ts"), seconds)
+
+    def side(entries: DataFrame, op: str, name: str, *slots: Column) -> DataFrame:
+        stamps = F.struct("logged_at", "seq", "commit_ts").alias(name)
+        slotted = entries.where(F.col("op") == op).select(*HELD_QUAD, F.explode(F.array(*slots)).alias("slot"), stamps)
+        return with_sort_key(slotted, *state.TELLING)
+
+    added, deleted = side(adds, ADD, "add", slot), side(deletes, DELETE, "delete", slot, slot - times.seconds(seconds))
+    pairs = skew_join_many(added, deleted, SORT_KEY, "slot", *HELD_QUAD).select(
+        F.col("add.seq").alias("add_seq"),
+        F.col("delete.seq").alias("delete_seq"),
+        *HELD_QUAD,
+        times.micros_between(F.col("add.commit_ts"), F.col("delete.commit_ts")).alias("gap_micros"),
+        (F.col("delete") < F.col("add")).alias("overtaken"),
+    )
+    return pairs.where(F.col("gap_micros").between(0, seconds * times.MICROS))
+
+
 def net_changes(records: DataFrame, settings: Settings, seconds: int) -> DataFrame:
     """The accepted records of each resource and window as one change: the quads `added` and `deleted` in the end."""
     group = ["resource_key", "window_start"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadflow import schemas
-from quadflow.operators.skew import HotGroups
+from quadflow.operators.skew import skew_join
 from quadflow.sources import files
 from quadflow.sources.scratch import new_output_folder
 from quadflow.sources.tables import CommitFolder, KeyedTable, Table
@@ -50,7 +50,7 @@ class Cache:
         """The quads that are cached now, each with its `generation`, which starts with the label of its batch."""
         valid = self.summaries.read().select("resource_key", "generation")
         quads = self.generations.read()
-        return HotGroups.find(quads, *valid.columns).join(quads, valid, "left_semi").select(*quads.columns)
+        return skew_join(quads, valid, *valid.columns, how="left_semi").select(*quads.columns)
 
 
 class Store:

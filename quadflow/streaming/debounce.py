@@ -11,7 +11,7 @@ from quadflow import schemas
 from quadflow.functions import times
 from quadflow.jobs import stages
 from quadflow.operators import debounce
-from quadflow.operators.skew import HotGroups
+from quadflow.operators.skew import skew_join
 from quadflow.settings import Settings
 from quadflow.sources.scratch import materialize_measured, persisted
 from quadflow.sources.tables import Table
@@ -90,7 +90,7 @@ def start_pane_timer(store: Store, seconds: int, patience: int = times.HOUR) ->
         if measured.now is None:
             return
         arrivals, deadlines = rows.where(counts).drop("closed_at"), rows.select(*group, "closed_at").dropna()
-        in_time = HotGroups.find(arrivals, *group).join(arrivals, deadlines).where("arrived_at < closed_at")
+        in_time = skew_join(arrivals, deadlines, *group).where("arrived_at < closed_at")
         clock = heartbeat(store.spark, datetime.fromisoformat(measured.now))
         panes.add(in_time.unionByName(clock, allowMissingColumns=True), batch)
 

@@ -91,7 +91,8 @@ def test_times_survive_formatting_and_parsing(spark):
     moments = [datetime(2024, 3, 10, 2, 30), datetime(1, 1, 1), datetime(1969, 12, 31, 0, 0, 0, 500), datetime.max]
     for written in (times.format_exact, times.format_micros):
         assert evaluate(spark, lambda time: times.parse_utc(written(time)), moments, "timestamp_ntz") == moments
-    check(spark, times.parse_utc, dict.fromkeys(["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:00"]))
+    unreal = ["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:00"]
+    check(spark, times.parse_utc, dict.fromkeys(unreal))
 
 
 def test_identities_tell_apart_lists_that_would_run_together(spark):

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from quadflow.operators import changes, temporal
 from quadflow.operators.lookup import Lookup
-from quadflow.operators.skew import BEFORE, HOT_ROWS_SETTING, WHOLE, HotGroups, running_count, running_max
+from quadflow.operators.skew import (
+    BEFORE,
+    HOT_ROWS_SETTING,
+    WHOLE,
+    HotGroups,
+    running_count,
+    running_max,
+    skew_join_many,
+)
 from quadflow.plans.catalog import PLANS
 from quadflow.sources.inputs import read_settings, read_table
 from tests.builders import SHELF, entry, frame, log, rows
@@ -44,6 +52,14 @@ def test_a_join_spreads_a_hot_key_even_if_its_rows_are_copies(skewed, how):
     assert largest_partition(joined) < ROWS / 6
 
 
+def test_a_join_spreads_the_hot_keys_of_both_sides(skewed):
+    left = skewed.selectExpr("if(key < 0, 1, id) AS key", "id AS one")
+    right = skewed.selectExpr("if(key < 0, 2, id) AS key", "id AS other")
+    joined = skew_join_many(left, right, "key")
+    assert rows(joined) == rows(left.join(right, "key"))
+    assert largest_partition(joined) < ROWS / 4
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_aggregates_spread_a_hot_key(skewed, descending):
     aggregates = {"rank": running_count(), "size": running_count(WHOLE), "before": running_max(F.col("id"), BEFORE)}

@@ -125,10 +125,11 @@ def test_a_record_is_remembered_for_as_long_as_a_copy_can_pass(store):
 def test_an_add_and_a_delete_pair_up_until_the_last_moment(store):
     topic, delete = store.topics.changes, vocab.CONTAINMENT_DELETE
     with running(monitors.start_undone_adds(SETTINGS, store, seconds=4, patience=60)) as queries:
-        deliver(topic, queries, change(1, ts=30), change(2, DESK, ts=34, topic=delete), change(3, None, ts=94))
+        deliver(topic, queries, change(1, ts=30), change(2, DESK, ts=34, topic=delete), change(3, child="x", ts=94))
         deliver(topic, queries, change(4, ts=34, arrival=94, topic=delete), change(5, DESK, ts=34, arrival=94))
-        advance(topic, queries, 200)
-        assert state_rows(queries[0]) == 0
+        for seq in (6, 7, 8):
+            deliver(topic, queries, change(seq, ts=100 * seq))
+    assert rows(monitors.waiting_table(store).read(), "seq") == [(8,)]
     pairs = [(1, 4, 4_000_000, False), (5, 2, 0, True)]
     assert rows(monitors.undone_table(store).read(), "add_seq", "delete_seq", "gap_micros", "overtaken") == pairs
 

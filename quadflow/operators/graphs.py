@@ -14,6 +14,8 @@ from quadflow.operators.grouping import aggregate_by
 from quadflow.operators.skew import HotGroups, skew_join, skew_join_many
 from quadflow.sources.scratch import materialize, materialize_counted, materialize_measured, persisted
 
+_MOST_GROWTH = 4
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes that a path connects, with the `distance` in edges.
@@ -161,7 +163,7 @@ def _offers(labels: DataFrame, jumps: DataFrame) -> DataFrame:
 def _spread_least(labels: DataFrame, jumps: DataFrame) -> DataFrame:
     """Pass each node's least (`distance`, `origin`) along jumps of equal `length` until nothing improves.
 
-    After each pass the jumps are composed with themselves, unless that would more than double the size of the graph, as
+    After each pass the jumps are composed with themselves, unless that would multiply the size of the graph, as
     at a node with many parents and many children. The walk then goes on at its present stride, which is just as exact.
     """
     best = F.expr("min(if(origin IS NULL, NULL, struct(distance, origin, is_new))) AS best")
@@ -181,7 +183,7 @@ def _spread_least(labels: DataFrame, jumps: DataFrame) -> DataFrame:
         labels = nodes.where("origin IS NOT NULL").selectExpr("node", "distance", "origin")
         if not measured.improved or not measured.double_jumps:
             return labels
-        budget = budget or 2 * measured.jumps
+        budget = budget or _MOST_GROWTH * measured.jumps
         if measured.double_jumps <= budget:
             chained = skew_join_many(jumps, jumps.selectExpr("source AS target", "target AS beyond"), "target")
             jumps = materialize(chained.selectExpr("source", "beyond AS target", "2 * length AS length").distinct())

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadflow.functions import keys, terms
+from quadflow.functions import keys, sketches, terms
 from quadflow.operators import state
 from quadflow.schemas import ENTRY_COLUMNS, HELD_QUAD, QUAD
 
@@ -119,7 +119,7 @@ def cardinalities(entries: DataFrame) -> DataFrame:
         per_graph.withColumn("graph_term", F.explode(F.array("g", F.lit(WHOLE_LOG))))
         .groupBy("graph_term")
         .agg(
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+            *[sketches.distinct_count(F.hll_union_agg(name)).alias(name) for name in counted],
             F.min("first_commit").alias("first_commit"),
             F.max("last_commit").alias("last_commit"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from quadflow.functions import keys, nquads, times
+from quadflow.functions import keys, nquads, sketches, times
 from quadflow.operators import changes, state
 from quadflow.operators.grouping import SORT_KEY, aggregate_by, with_sort_key
 from quadflow.operators.skew import skew_join_many
@@ -158,12 +158,12 @@ def active_resources(records: DataFrame, settings: Settings) -> DataFrame:
         F.count("*").alias("record_count"), F.hll_sketch_agg("resource_key", SKETCH_BITS).alias("sketch")
     )
     week = Window.partitionBy("partition_name").orderBy(F.unix_date("change_day")).rangeBetween(-6, 0)
-    return daily.select(
+    return daily.withColumn("week_sketch", F.hll_union_agg("sketch").over(week)).select(
         "partition_name",
         "change_day",
         "record_count",
-        F.hll_sketch_estimate("sketch").alias("day_resources"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)).alias("week_resources"),
+        sketches.distinct_count(F.col("sketch")).alias("day_resources"),
+        sketches.distinct_count(F.col("week_sketch")).alias("week_resources"),
     )
 
 

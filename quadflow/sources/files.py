@@ -51,13 +51,19 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def make_transient_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a fresh name below `parent` that is removed when the application ends."""
-    path = f"{parent}/{uuid4().hex}"
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TransientFolder:
+    """A folder with a fresh name below `parent`, which is removed when it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _resolve(spark: SparkSession, path: str):

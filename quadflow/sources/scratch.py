@@ -5,7 +5,8 @@ A written table cuts the lineage, outlives any executor, and gives the planner a
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -18,6 +19,8 @@ SMALL_BYTES_SETTING = "spark.quadflow.smallTableBytes"
 # By default Spark never cuts a file into splits smaller than this.
 DEFAULT_SMALL_BYTES = 4 * 1024 * 1024
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -37,8 +40,19 @@ def new_output_folder(spark: SparkSession) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder that lasts until the application ends."""
-    return files.make_transient_folder(spark, f"{shared_folder(spark)}/quadflow/scratch")
+    """A new folder in the shared folder that lasts until the enclosing `scratch_scope` or the application ends."""
+    folder = files.TransientFolder(spark, f"{shared_folder(spark)}/quadflow/scratch")
+    if scope := _SCOPE.get():
+        scope.callback(folder.release)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables that the block makes when it ends, so that a service does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def is_small(rows: DataFrame, splits: float = 1) -> bool:
@@ -48,7 +62,7 @@ def is_small(rows: DataFrame, splits: float = 1) -> bool:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once and read them back. The table lasts until the application ends.
+    """Compute the rows once into a `new_scratch_folder` and read them back.
 
     A micro-batch belongs to a copy of the session that may lack adaptive execution; `spark` names the one to read in.
     """

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quadflow.sources.scratch import scratch_scope
 from quadflow.sources.tables import Table
 from quadflow.store import Store
 
@@ -17,9 +18,14 @@ def start(stream: DataFrame, name: str, store: Store, write: BatchWriter, mode:
 
     If the stream keeps state, `write` must compute every batch exactly once, also one that it has stored before.
     """
+
+    def write_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            write(rows, f"{name}-{number}")
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", store.checkpoint(name))
     with _stream_defaults(store.spark):
-        return writer.foreachBatch(lambda rows, number: write(rows, f"{name}-{number}")).start()
+        return writer.foreachBatch(write_batch).start()
 
 
 def into(table: Table) -> BatchWriter:
@@ -64,9 +70,10 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # Merges a busy key's records into sessions before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # The number of state partitions, which the checkpoint fixes for good.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        # The number of state partitions, which the checkpoint fixes for good.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     open_names = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in open_names:
         spark.conf.set(name, defaults[name])

@@ -6,20 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from quadflow.operators.lookup import BROADCAST_BYTES_SETTING
-from quadflow.operators.skew import HOT_ROWS_SETTING
-from quadflow.sources.scratch import SHARED_FOLDER_SETTING, SMALL_BYTES_SETTING
+from quadflow.sources.scratch import SHARED_FOLDER_SETTING
 from quadflow.store import Store
-from quadflow.streaming.replay import SLICE_ROWS_SETTING
 from tests.awkward_tables import awkward_tables, settings_rows, write_tables
-
-AS_IF_LARGE = {
-    SMALL_BYTES_SETTING: "0",
-    BROADCAST_BYTES_SETTING: "0",
-    HOT_ROWS_SETTING: "3",
-    SLICE_ROWS_SETTING: "200",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.sessions import AS_IF_LARGE, session_with
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +19,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        # Thousands of short queries gain nothing from the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "2")
         # No result may depend on the session's time zone, so the tests run in one that has daylight saving time.
@@ -46,7 +40,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def large(spark) -> SparkSession:
-    """A session that treats a few rows as it would treat billions: no broadcasts, and every repeated key is hot."""
     return session_with(spark, AS_IF_LARGE)
 
 
@@ -73,10 +66,3 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {"app_settings": settings_rows()})
-
-
-def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session

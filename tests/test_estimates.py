@@ -3,7 +3,9 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
+from quadflow.functions import sketches
 from quadflow.plans import log, records, streams
 from tests.builders import rows
 from tests.comparison import fetch
@@ -65,3 +67,9 @@ def test_heavy_keys(spark, tables):
         assert counted == total
         assert exact[key] >= 0.003 * total
         assert abs(estimate - exact[key]) <= 0.001 * total
+
+
+def test_an_estimate_does_not_depend_on_order_or_repeats(spark):
+    once, shuffled = spark.range(50_000, numPartitions=1), spark.range(150_000).selectExpr("id * 7 % 50000 AS id")
+    estimate = sketches.distinct_count(F.hll_sketch_agg("id"))
+    assert rows(once.agg(estimate)) == rows(shuffled.agg(estimate))

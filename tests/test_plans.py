@@ -8,7 +8,7 @@ import pytest
 from quadflow.plans import sql
 from quadflow.plans.catalog import PLANS
 from tests.comparison import assert_matches_sql
-from tests.conftest import AS_IF_LARGE, session_with
+from tests.sessions import AS_IF_LARGE, session_with
 
 # Each case with the fixture that names its tables and the session's settings.
 CASES = {"sample": ("sample", {}), "awkward_as_if_large": ("awkward", AS_IF_LARGE), "empty": ("empty", {})}

@@ -1,10 +1,13 @@
 """Stored tables: repeated, interrupted and competing writes."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from quadflow.operators.lookup import Lookup
-from quadflow.sources.scratch import materialize, shared_folder
+from quadflow.sources.scratch import materialize, scratch_scope, shared_folder
 from quadflow.sources.tables import ConcurrentWriteError, KeyedTable, Table
 from tests.builders import frame, rows
 
@@ -87,3 +90,12 @@ def test_a_keyed_table_keeps_the_latest_row_across_folds(spark, tmp_path):
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(spark.range(3))
+    after = materialize(spark.range(3))
+    present = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (before, inside, after)]
+    assert present == [True, False, True]

@@ -42,7 +42,7 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """
     start = origins.toDF("node").selectExpr("node", "0L AS distance", "node AS origin")
     steps = edges.selectExpr("source", "target", "1L AS length")
-    reached = _spread_least(start, _inner(steps))
+    reached = _spread_least(start, _inner(steps)).select(*start.columns)
     candidates = reached.unionByName(_offers(reached, steps))
     nearest = aggregate_by(candidates, ["node"], F.min(F.struct("distance", "origin")).alias("best"))
     return nearest.select("node", "best.*")
@@ -57,15 +57,16 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     remaining = _inner(edges)
     is_complete = F.col("above") == F.col("below")
-    finished, undecided = [], True
-    while undecided:
+    finished = []
+    while True:
         ends = _least_relatives(remaining, seed=len(finished))
         labelled = _with_both_ends(remaining, ends.toDF("source", "above", "below"), ends.toDF("target", "up", "down"))
         inside = labelled.where("above = up AND below = down").drop("up", "down")
-        inside, (undecided,) = materialize_measured(inside, undecided=F.count_if(~is_complete))
+        inside, measured = materialize_measured(inside, undecided=F.count_if(~is_complete))
         finished.append(inside.where(is_complete).select("source", "above"))
+        if not measured.undecided:
+            return reduce(DataFrame.union, finished).toDF("node", "component").distinct()
         remaining = inside.where(~is_complete).select("source", "target")
-    return reduce(DataFrame.union, finished).toDF("node", "component").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -165,6 +166,7 @@ def _spread_least(labels: DataFrame, jumps: DataFrame) -> DataFrame:
 
     After each pass the jumps are composed with themselves, unless that would multiply the size of the graph, as
     at a node with many parents and many children. The walk then goes on at its present stride, which is just as exact.
+    The labelled nodes are returned with their numbers of `incoming` and `outgoing` jumps at the last stride.
     """
     best = F.expr("min(if(origin IS NULL, NULL, struct(distance, origin, is_new))) AS best")
     degrees = [F.expr("count_if(side = 0) AS outgoing"), F.expr("count_if(side = 1) AS incoming")]
@@ -180,9 +182,10 @@ def _spread_least(labels: DataFrame, jumps: DataFrame) -> DataFrame:
         facts = offers.unionByName(labels, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)
         nodes = aggregate_by(facts, ["node"], best, *degrees).selectExpr("node", "best.*", "incoming", "outgoing")
         nodes, measured = materialize_measured(nodes, **measures)
-        labels = nodes.where("origin IS NOT NULL").selectExpr("node", "distance", "origin")
+        labelled = nodes.where("origin IS NOT NULL")
         if not measured.improved or not measured.double_jumps:
-            return labels
+            return labelled
+        labels = labelled.drop("is_new", "incoming", "outgoing")
         budget = budget or _MOST_GROWTH * measured.jumps
         if measured.double_jumps <= budget:
             chained = skew_join_many(jumps, jumps.selectExpr("source AS target", "target AS beyond"), "target")
@@ -192,7 +195,8 @@ def _spread_least(labels: DataFrame, jumps: DataFrame) -> DataFrame:
 def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the least node that reaches it and the least that it reaches, itself included in both.
 
-    The graph and its reverse are walked together, as two parts of one graph.
+    The graph and its reverse are walked together, as two parts of one graph. A node on a cycle has jumps of every
+    length in both directions, so the nodes that end the walk without any are left out.
     """
 
     def part(forward: bool, *ends: str) -> DataFrame:
@@ -203,6 +207,7 @@ def _least_relatives(edges: DataFrame, seed: int) -> DataFrame:
     nodes = both.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     rank = _in_hash_order(F.col("node.key"), seed) if seed else F.struct("node.key")
     own = nodes.withColumns({"distance": F.lit(0), "origin": rank})
-    least = _spread_least(own, both.withColumn("length", F.lit(0))).selectExpr("node.*", "origin.key AS relative")
+    walked = _spread_least(own, both.withColumn("length", F.lit(0)))
+    least = walked.where("incoming > 0 AND outgoing > 0").selectExpr("node.*", "origin.key AS relative")
     above, below = (F.max(F.when(F.col("forward") == forward, F.col("relative"))) for forward in (True, False))
     return materialize(aggregate_by(least, ["key"], above.alias("above"), below.alias("below")))

@@ -101,17 +101,17 @@ def undone_adds(adds: DataFrame, deletes: DataFrame, seconds: int) -> DataFrame:
 def net_changes(records: DataFrame, settings: Settings, seconds: int) -> DataFrame:
     """The accepted records of each resource and window as one change: the quads `added` and `deleted` in the end."""
     group = ["resource_key", "window_start"]
-    # The extra null line lets a record that yields nothing be counted, and is null itself for a rejected record.
-    lines = F.array_append(changes.payload_statements(records), F.lit(None).cast("string"))
-    line = F.col("line")
+    line, is_first = F.col("line"), F.col("position") == 0
+    # An accepted record always has a first line. It counts the record, and is kept as null if it yields no entry.
     exploded = (
         changes.routable(records, settings)
         .withColumns({"window_start": times.window_start(F.col("ts"), seconds), "op": changes.topic_op()})
-        .withColumn("line", F.explode(lines))
-        .where(line.isNull() | nquads.in_graph(line, changes.topic_graph()))
+        .select("*", F.posexplode(nquads.canonical_lines(F.col("payload"))).alias("position", "line"))
+        .withColumn("line", F.when(nquads.in_graph(line, changes.topic_graph()), line))
+        .where(is_first | line.isNotNull())
     )
     net_op = F.max(F.struct("ts", "seq", "op"))["op"].alias("op")
-    per_line = aggregate_by(exploded, [*group, "line"], net_op, F.count_if(line.isNull()).alias("records"))
+    per_line = aggregate_by(exploded, [*group, "line"], net_op, F.count_if(is_first).alias("records"))
     quad = F.substr(line, F.lit(1), F.length(line) - len(" ."))
     return aggregate_by(
         per_line,

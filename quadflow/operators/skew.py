@@ -124,6 +124,8 @@ class HotGroups:
         # Range boundaries come from a sample, so the slices are written down before two branches rely on them.
         ranges = rows.where(self._is_hot()).repartitionByRange(self.slices, *keys, *map(direction, order))
         sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
+        # Without a fixed number of partitions, adaptive execution would put well-compressed slices together again.
+        sliced = sliced.repartition(self.slices, *keys, "slice")
         return cold.unionByName(_running_by_slices(sliced, keys, window, aggregates))
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:

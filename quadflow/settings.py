@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from quadflow.vocabulary import SCHEME
 
@@ -12,7 +12,7 @@ DATA_SUFFIX = ".data"
 BASE_URL_SUFFIX = ".baseUrl"
 INTERVAL = f"{SCHEME}.aggregateSeconds"
 BROKERS = "kafka.bootstrapServers"
-TOPIC_PREFIX = "kafka.topicPrefix"
+TOPIC_PREFIX = "kafka.topics."
 DEFAULT_INTERVAL = 1
 
 NAMELESS_SETTINGS = tuple(PARTITION_PREFIX[:-1] + suffix for suffix in (DATA_SUFFIX, BASE_URL_SUFFIX))
@@ -33,12 +33,16 @@ class Partition:
 
 @dataclass(frozen=True)
 class Settings:
-    """One properties file. `partitions` holds those that have both a data root and a base URL."""
+    """One properties file.
+
+    `partitions` holds those that have both a data root and a base URL, and `topic_names` the topics that have another
+    name on the brokers.
+    """
 
     partitions: Mapping[str, Partition]
     aggregate_seconds: int = DEFAULT_INTERVAL
     brokers: str | None = None
-    topic_prefix: str = ""
+    topic_names: Mapping[str, str] = field(default_factory=dict)
     problems: tuple[str, ...] = ()
 
     @classmethod
@@ -47,6 +51,7 @@ class Settings:
         roots = _by_partition(properties, DATA_SUFFIX)
         urls = _by_partition(properties, BASE_URL_SUFFIX)
         interval = _as_long(properties.get(INTERVAL, str(DEFAULT_INTERVAL)))
+        renamed_topics = [name for name in properties if name.startswith(TOPIC_PREFIX)]
 
         problems = [f"{name} names no partition" for name in NAMELESS_SETTINGS if name in properties]
         if interval is None:
@@ -58,7 +63,7 @@ class Settings:
             partitions={name: Partition(roots[name], urls[name]) for name in sorted(roots.keys() & urls.keys())},
             aggregate_seconds=DEFAULT_INTERVAL if interval is None else interval,
             brokers=properties.get(BROKERS),
-            topic_prefix=properties.get(TOPIC_PREFIX, ""),
+            topic_names={name.removeprefix(TOPIC_PREFIX): properties[name] for name in renamed_topics},
             problems=tuple(problems),
         )
 

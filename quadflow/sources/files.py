@@ -16,7 +16,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    # Fetched as one string, a long listing costs one call to the JVM instead of several for each name.
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(children).mkString("\n")
+    return sorted(child.rpartition("/")[2] for child in listing.split("\n") if child)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -4,7 +4,7 @@ A stream stamps records with the wall clock at which they are read, and that bec
 are at least once: a retried micro-batch may publish a record again, while the stored tables still receive it once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,22 +57,20 @@ class KafkaBroker:
 class BrokerTopic:
     """One or more topics of a broker, seen as records.
 
-    `value` is the column that is sent as the message's value. A `ticking` stream also carries heartbeats, so that the
-    last window before a quiet spell closes on time.
+    `names` maps the application's names of the topics to the broker's. `value` is the column that is sent as the
+    message's value. A `ticking` stream also carries heartbeats, so that the last window before a quiet spell closes.
     """
 
-    def __init__(
-        self, broker: KafkaBroker, prefix: str, names: Sequence[str], value: str = "payload", ticking: bool = False
-    ):
+    def __init__(self, broker: KafkaBroker, names: Mapping[str, str], value: str = "payload", ticking: bool = False):
         self.broker = broker
-        self.prefix = prefix
-        self.names = [prefix + name for name in names]
+        self.own_names = list(names)
+        self.names = list(names.values())
         self.value = value
         self.ticking = ticking
 
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Publish records, keyed by resource. With several topics, the column `topic` chooses among them."""
-        topic = [F.concat(F.lit(self.prefix), "topic").alias("topic")] if len(self.names) > 1 else []
+        topic = [_renamed_topic(self.own_names, self.names)] if len(self.names) > 1 else []
         messages = rows.select(F.col("resource_key").alias("key"), F.col(self.value).alias("value"), *topic)
         self.broker.send(messages, self.names)
 
@@ -94,7 +92,7 @@ class BrokerTopic:
         seq = F.shiftleft(F.unix_millis("timestamp"), _OFFSET_BITS) + F.col("offset") % (1 << _OFFSET_BITS)
         return messages.select(
             seq.alias("seq"),
-            F.substr(F.col("topic"), F.lit(len(self.prefix) + 1)).alias("topic"),
+            _renamed_topic(self.names, self.own_names),
             from_instant(clock).alias("ts"),
             from_instant(clock).alias("arrived_at"),
             F.col("key").cast("string").alias("resource_key"),
@@ -104,10 +102,17 @@ class BrokerTopic:
 
 def broker_topics(broker: KafkaBroker, settings: Settings) -> Topics:
     """The application's topics on a broker."""
-    prefix = settings.topic_prefix
+
+    def named(*topics: str) -> dict[str, str]:
+        return {topic: settings.topic_names.get(topic, topic) for topic in topics}
+
     return Topics(
-        changes=BrokerTopic(broker, prefix, list(CHANGE_TOPICS)),
-        aggregate=BrokerTopic(broker, prefix, [AGGREGATE_TOPIC], ticking=settings.debounces),
-        cache=BrokerTopic(broker, prefix, [CACHE_TOPIC]),
-        events=BrokerTopic(broker, prefix, [EVENT_TOPIC], value="body"),
+        changes=BrokerTopic(broker, named(*CHANGE_TOPICS)),
+        aggregate=BrokerTopic(broker, named(AGGREGATE_TOPIC), ticking=settings.debounces),
+        cache=BrokerTopic(broker, named(CACHE_TOPIC)),
+        events=BrokerTopic(broker, named(EVENT_TOPIC), value="body"),
     )
+
+
+def _renamed_topic(old: Sequence[str], new: Sequence[str]) -> Column:
+    return F.coalesce(*[F.when(F.col("topic") == before, after) for before, after in zip(old, new)]).alias("topic")

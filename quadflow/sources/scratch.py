@@ -58,7 +58,7 @@ def scratch_scope() -> Iterator[None]:
 def is_small(rows: DataFrame, splits: float = 1) -> bool:
     """Whether the files behind the rows hold less than so many times `spark.quadflow.smallTableBytes`. Runs no job."""
     limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < splits * limit
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) < splits * limit
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

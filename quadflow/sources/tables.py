@@ -194,8 +194,10 @@ class Table(CommitFolder):
         rows.write.options(**files.PARQUET_OPTIONS).partitionBy(*split_by).parquet(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._conformed(self.spark.range(0).limit(0), "0 AS bucket", "'' AS commit")
         reader = self.spark.read.schema(f"{self.schema}, bucket int, commit string")
-        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
+        return reader.option("basePath", self.path).parquet(*folders)
 
 
 class KeyedTable(Table):

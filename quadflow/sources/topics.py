@@ -1,14 +1,12 @@
 """Topics, the durable queues between the stages, and their implementation as folders."""
 
 from collections.abc import Iterator
-from datetime import datetime
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadflow import schemas
-from quadflow.functions import times
 from quadflow.sources.tables import Table
 from quadflow.vocabulary import AGGREGATE_TOPIC, CACHE_TOPIC, EVENT_TOPIC
 
@@ -18,9 +16,9 @@ def is_heartbeat() -> Column:
     return F.col("seq").isNull()
 
 
-def heartbeat(spark: SparkSession, now: datetime) -> DataFrame:
+def heartbeat(spark: SparkSession, now: Column) -> DataFrame:
     """A record for a folder topic which promises that no later record arrived before `now`."""
-    return spark.range(1, numPartitions=1).select(times.moment(now).alias("arrived_at"))
+    return spark.range(1, numPartitions=1).select(now.alias("arrived_at"))
 
 
 class Topic(Protocol):

@@ -1,7 +1,6 @@
 """Three ways to debounce the aggregate topic continuously: by fixed window, by timer and by quiet period."""
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,12 +85,12 @@ def start_pane_timer(store: Store, seconds: int, patience: int = times.HOUR) ->
 
     def admit(rows: DataFrame, batch: str) -> None:
         # In update mode a batch holds its own records and the timer of every window that they belong to.
-        rows, measured = materialize_measured(rows, store.spark, now=F.max("arrived_at").cast("string"))
+        rows, measured = materialize_measured(rows, store.spark, now=F.max(times.epoch_micros(F.col("arrived_at"))))
         if measured.now is None:
             return
         arrivals, deadlines = rows.where(counts).drop("closed_at"), rows.select(*group, "closed_at").dropna()
         in_time = skew_join(arrivals, deadlines, *group).where("arrived_at < closed_at")
-        clock = heartbeat(store.spark, datetime.fromisoformat(measured.now))
+        clock = heartbeat(store.spark, times.from_epoch_micros(F.lit(measured.now)))
         panes.add(in_time.unionByName(clock, allowMissingColumns=True), batch)
 
     def fire(rows: DataFrame, batch: str) -> None:

@@ -1,6 +1,6 @@
 """Replaying an archived topic through streaming jobs, to backfill their tables."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ _FEWEST_SLICES = 2
 _SLICE_LABEL = "before-"
 _LABEL_TIME = "%Y%m%d%H%M%S%f"
 # Longer than any job keeps a window open after the last time that a record mentions.
-_CLOSING_DELAY = timedelta(days=2)
+_CLOSING_DELAY = 2 * times.DAY
 
 
 def replay(records: DataFrame, topic: FolderTopic, *queries: StreamingQuery, close: bool = False) -> None:
@@ -41,13 +41,13 @@ def _sliced(records: DataFrame, close: bool) -> DataFrame:
     """Add `slice`, a label that holds the end of the row's slice and sorts by it."""
     spark = records.sparkSession
     arrival = times.epoch_micros(F.col("arrived_at"))
-    size, first, last, horizon = records.agg(
-        F.count("*"), F.min(arrival), F.max(arrival), F.max(F.greatest("ts", "arrived_at"))
-    ).first()
+    mentioned = times.epoch_micros(F.greatest("ts", "arrived_at"))
+    size, first, last, horizon = records.agg(F.count("*"), F.min(arrival), F.max(arrival), F.max(mentioned)).first()
     if not size:
         return records.withColumn("slice", F.lit(_SLICE_LABEL))
     if close:
-        records = records.unionByName(heartbeat(spark, horizon + _CLOSING_DELAY), allowMissingColumns=True)
+        closing_time = times.from_epoch_micros(F.lit(horizon)) + times.seconds(_CLOSING_DELAY)
+        records = records.unionByName(heartbeat(spark, closing_time), allowMissingColumns=True)
 
     default_rows = spark.sparkContext.defaultParallelism * _SLICE_ROWS_PER_CORE
     slices = max(_FEWEST_SLICES, -(-size // int(spark.conf.get(SLICE_ROWS_SETTING, str(default_rows)))))

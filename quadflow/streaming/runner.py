@@ -10,6 +10,8 @@ from quadflow.sources.scratch import scratch_scope
 from quadflow.sources.tables import Table
 from quadflow.store import Store
 
+TRIGGER_SETTING = "spark.quadflow.triggerSeconds"
+
 BatchWriter = Callable[[DataFrame, str], None]
 
 
@@ -24,8 +26,9 @@ def start(stream: DataFrame, name: str, store: Store, write: BatchWriter, mode:
             write(rows, f"{name}-{number}")
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", store.checkpoint(name))
+    interval = f"{store.spark.conf.get(TRIGGER_SETTING, '0')} seconds"
     with _stream_defaults(store.spark):
-        return writer.foreachBatch(write_batch).start()
+        return writer.trigger(processingTime=interval).foreachBatch(write_batch).start()
 
 
 def into(table: Table) -> BatchWriter:

@@ -14,7 +14,8 @@ from quadflow.streaming.runner import catch_up, running
 from tests.builders import PROPERTIES, SHELF, at, change, entry, frame, listing, log, records, rows
 
 MESSAGE = "topic string, key binary, value binary, timestamp timestamp, offset bigint"
-PREFIXED = Settings.from_properties(PROPERTIES | {"kafka.topicPrefix": "test."})
+TOPICS = [*vocab.CHANGE_TOPICS, vocab.AGGREGATE_TOPIC, vocab.EVENT_TOPIC]
+PREFIXED = Settings.from_properties(PROPERTIES | {f"kafka.topics.{topic}": f"test.{topic}" for topic in TOPICS})
 
 
 class RecordingBroker:

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from quadflow import vocabulary as vocab
+from quadflow.functions import times
 from quadflow.jobs import balance
 from quadflow.plans.catalog import PLANS
 from quadflow.sources.inputs import read_table
@@ -25,7 +26,7 @@ def deliver(topic, queries, *changes: tuple) -> None:
 
 
 def advance(topic, queries, seconds: float) -> None:
-    topic.add(heartbeat(topic.spark, at(seconds)))
+    topic.add(heartbeat(topic.spark, times.moment(at(seconds))))
     catch_up(queries)
 
 

@@ -145,18 +145,18 @@ class Table(CommitFolder):
         self._write(rows, staging)
         self._commit(staging, _PART, batch or "rows")
 
-    def add_each(self, rows: DataFrame, batch: Column) -> Iterator[str]:
-        """Append many batches in one pass over the rows, and commit them one at a time in the order of their labels.
+    def add_each(self, rows: DataFrame, number: Column, label: Callable[[int], str]) -> Iterator[str]:
+        """Append many batches in one pass over the rows, and commit them one at a time in the order of their `number`.
 
-        Each label is yielded once its batch is visible. Batches that the table already has are skipped.
+        Each batch's `label` is yielded once it is visible. Batches that the table already has are skipped.
         """
         staging = self._new_staging()
-        self._write(rows.withColumn("batch", batch), staging, split_by=["batch"])
-        for name in files.child_names(self.spark, staging):
-            label = name.removeprefix("batch=")
-            if name.startswith("batch=") and not self.has(label):
-                self._commit(f"{staging}/{name}", _PART, label)
-                yield label
+        self._write(rows.withColumn("batch", number), staging, split_by=["batch"])
+        names = [name for name in files.child_names(self.spark, staging) if name.startswith("batch=")]
+        for batch in sorted(int(name.removeprefix("batch=")) for name in names):
+            if not self.has(label(batch)):
+                self._commit(f"{staging}/batch={batch}", _PART, label(batch))
+                yield label(batch)
 
     def replace(
         self, rows: DataFrame, label: str = "all", check: Callable[[DataFrame], None] | None = None

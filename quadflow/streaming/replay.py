@@ -14,8 +14,7 @@ SLICE_ROWS_SETTING = "spark.quadflow.replaySliceRows"
 _SLICE_ROWS_PER_CORE = 1_000_000
 _FEWEST_SLICES = 2
 _SLICE_LABEL = "before-"
-_LABEL_TIME = "%Y%m%d%H%M%S%f"
-# Longer than any job keeps a window open after the last time that a record mentions.
+# Longer than any job keeps a window open after the last time that a record can mention.
 _CLOSING_DELAY = 2 * times.DAY
 
 
@@ -24,34 +23,31 @@ def replay(records: DataFrame, topic: FolderTopic, *queries: StreamingQuery, clo
 
     The records are cut into slices of arrival time, about `spark.quadflow.replaySliceRows` rows each. Each slice is a
     micro-batch, so state is released along the way, and an interrupted replay goes on after the last slice that it
-    published. With `close`, a final heartbeat closes all windows.
+    published. With `close`, a final heartbeat closes all windows, after which the topic takes no earlier arrivals.
     """
     with running(*queries):
         catch_up(queries[:1])
         published = [commit.label for commit in topic.commits() if commit.label.startswith(_SLICE_LABEL)]
         if published:
-            resume_at = datetime.strptime(max(published).removeprefix(_SLICE_LABEL), _LABEL_TIME)
-            records = records.where(F.col("arrived_at") >= times.moment(resume_at))
-        for _ in topic.add_each(_sliced(records, close), F.col("slice")):
+            resume_at = times.from_epoch_micros(F.lit(int(published[-1].removeprefix(_SLICE_LABEL))))
+            records = records.where(F.col("arrived_at") >= resume_at)
+        for _ in topic.add_each(_sliced(records, close), F.col("slice_end"), lambda end: f"{_SLICE_LABEL}{end}"):
             catch_up(queries[:1])
         catch_up(queries)
 
 
 def _sliced(records: DataFrame, close: bool) -> DataFrame:
-    """Add `slice`, a label that holds the end of the row's slice and sorts by it."""
+    """Add `slice_end`, in microseconds since 1970."""
     spark = records.sparkSession
     arrival = times.epoch_micros(F.col("arrived_at"))
-    mentioned = times.epoch_micros(F.greatest("ts", "arrived_at"))
-    size, first, last, horizon = records.agg(F.count("*"), F.min(arrival), F.max(arrival), F.max(mentioned)).first()
+    size, first, last = records.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
     if not size:
-        return records.withColumn("slice", F.lit(_SLICE_LABEL))
+        return records.withColumn("slice_end", arrival)
     if close:
-        closing_time = times.from_epoch_micros(F.lit(horizon)) + times.seconds(_CLOSING_DELAY)
+        closing_time = times.moment(datetime.max) + times.seconds(_CLOSING_DELAY)
         records = records.unionByName(heartbeat(spark, closing_time), allowMissingColumns=True)
 
     default_rows = spark.sparkContext.defaultParallelism * _SLICE_ROWS_PER_CORE
-    slices = max(_FEWEST_SLICES, -(-size // int(spark.conf.get(SLICE_ROWS_SETTING, str(default_rows)))))
+    slices = max(_FEWEST_SLICES, size // int(spark.conf.get(SLICE_ROWS_SETTING, str(default_rows))) + 1)
     length = (last - first) // slices + 1
-    end = F.least(arrival - (arrival - first) % length + length, F.lit(last + 1))
-    digits = F.translate(times.from_epoch_micros(end).cast("string"), "- :.", "")
-    return records.withColumn("slice", F.concat(F.lit(_SLICE_LABEL), F.rpad(digits, len("yyyyMMddHHmmssSSSSSS"), "0")))
+    return records.withColumn("slice_end", F.least(arrival - (arrival - first) % length + length, F.lit(last + 1)))

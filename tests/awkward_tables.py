@@ -59,6 +59,7 @@ LITERALS = [
 ]
 BAD_LINES = ["<a> <b> <c", '"s" <p> <o> .', "<a> <b> <c> <d> <e> .", "<a b> <p> <o> .", "<a> <b> _:c_:d .", "\r\r", "."]
 LOG_DAYS = [datetime(2024, 1, 20), datetime(2024, 2, 1), datetime(2024, 2, 12), datetime(2024, 2, 19)]
+FAR_TIMES = [datetime(1500, 3, 1, 1, 2, 3), datetime(1969, 12, 31, 23, 59, 59, 5), datetime(9999, 12, 31, 23, 59, 50)]
 NUDGES = [timedelta(microseconds=count) for count in (0, 0, -1, 1, 500_000, 4_000_000, 60_000_000, 60_000_001)]
 
 
@@ -75,12 +76,15 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """The rows of all input tables."""
     dice = random.Random(seed)
     log = _log(dice)
+    quad, arrival = (f"<{HOT}>", vocab.CONTAINS, "<far>", vocab.CONTAINMENT_GRAPH), datetime(2024, 3, 5)
+    far = list(zip([-(2**63), -1, 2**62], FAR_TIMES))
+    far_records = [(seq, ts, arrival, HOT, " ".join([*quad, "."])) for seq, ts in far]
     return {
         "app_settings": settings_rows(),
-        "change_records": _records(dice, 900),
-        "aggregate_records": [(seq, *rest) for seq, _, *rest in _records(dice, 500)],
+        "change_records": _records(dice, 900) + [(seq, vocab.CONTAINMENT_ADD, *rest) for seq, *rest in far_records],
+        "aggregate_records": [(seq, *rest) for seq, _, *rest in _records(dice, 500)] + far_records,
         "cache_records": [(seq, *rest) for seq, _, *rest in _records(dice, 70)],
-        "change_log": log,
+        "change_log": log + [(seq, HOT, ts, "A", *quad) for seq, ts in far],
         "journal_files": _journals(dice),
         "cache_files": _cache_files(dice, log),
         "sent_events": _sent_events(dice),

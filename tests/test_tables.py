@@ -73,9 +73,9 @@ def test_a_replacement_never_hides_a_commit_made_meanwhile(spark, table):
 
 
 def test_batches_of_one_pass_appear_one_at_a_time(spark, table):
-    seen = [(label, table.read().count()) for label in table.add_each(values(spark, b=1, a=2), F.col("name"))]
-    assert seen == [("a", 1), ("b", 2)]
-    assert list(table.add_each(values(spark, b=1, c=2), F.col("name"))) == ["c"]
+    labels = table.add_each(values(spark, a=10, b=9), F.col("value"), str)
+    assert [(label, table.read().count()) for label in labels] == [("9", 1), ("10", 2)]
+    assert list(table.add_each(values(spark, a=10, c=11), F.col("value"), str)) == ["11"]
 
 
 def test_a_keyed_table_keeps_the_latest_row_across_folds(spark, tmp_path):

@@ -46,9 +46,6 @@ class Topics(NamedTuple):
 class FolderTopic(Table):
     """A topic kept as a table. Each commit appears at once, so a micro-batch always holds whole commits."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema, identity=["seq", "resource_key", "arrived_at"])
-
     def read(self) -> DataFrame:
         """All records published so far, without heartbeats."""
         return super().read().where(~is_heartbeat())
@@ -65,9 +62,11 @@ class FolderTopic(Table):
 
 def folder_topics(spark: SparkSession, folder: str) -> Topics:
     """The application's topics below one folder. The four change topics share a table and differ in `topic`."""
+    # Heartbeats differ only in their time of arrival.
+    record = ["seq", "resource_key", "arrived_at"]
     return Topics(
-        changes=FolderTopic(spark, f"{folder}/changes", schemas.CHANGE_RECORD),
-        aggregate=FolderTopic(spark, f"{folder}/{AGGREGATE_TOPIC}", schemas.RECORD),
-        cache=FolderTopic(spark, f"{folder}/{CACHE_TOPIC}", schemas.REFRESH_REQUEST),
-        events=FolderTopic(spark, f"{folder}/{EVENT_TOPIC}", schemas.EVENT),
+        changes=FolderTopic(spark, f"{folder}/changes", schemas.CHANGE_RECORD, record),
+        aggregate=FolderTopic(spark, f"{folder}/{AGGREGATE_TOPIC}", schemas.RECORD, record),
+        cache=FolderTopic(spark, f"{folder}/{CACHE_TOPIC}", schemas.REFRESH_REQUEST, record),
+        events=FolderTopic(spark, f"{folder}/{EVENT_TOPIC}", schemas.EVENT, ["seq", "resource_key"]),
     )

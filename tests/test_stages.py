@@ -10,6 +10,7 @@ from quadflow import schemas
 from quadflow import vocabulary as vocab
 from quadflow.jobs import balance, imports, stages
 from quadflow.operators import changes, events
+from quadflow.plans.catalog import PLANS
 from quadflow.settings import Settings, SettingsError
 from quadflow.sources.properties import write_properties
 from quadflow.store import Cache
@@ -29,6 +30,7 @@ from tests.builders import (
     records,
     rows,
 )
+from tests.comparison import assert_matches_sql
 from tests.faults import failing_commit
 
 # Cut off on purpose for the tests.
@@ -188,6 +190,17 @@ def test_folding_the_cache_keeps_only_valid_generations(spark, store):
     assert store.cache.generations.read().where("o = '<b>'").isEmpty()
 
 
+@pytest.mark.parametrize("name", ["apply_changes", "debounce_records", "publish_events", "refresh_cache"])
+def test_a_stage_that_is_run_again_duplicates_nothing(spark, awkward, store, name):
+    def sizes() -> list[int]:
+        return [table.read().count() for table in (store.log, store.quarantine, *store.topics)]
+
+    PLANS[name](spark, awkward, store.folder)
+    after_first_run = sizes()
+    assert_matches_sql(PLANS[name](spark, awkward, store.folder), name, awkward)
+    assert sizes() == after_first_run
+
+
 def test_a_run_can_fail_at_any_commit_and_be_repeated(spark, store, properties_file):
     burst = [change(1, child="a"), change(2, child="b", ts=1)]
     arrivals = records(spark, *burst, change(3, DESK), change(4, payload=None))

@@ -8,11 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadflow import schemas
 from quadflow.jobs import stages
 from quadflow.operators.events import EVENT_FORMATS
 from quadflow.plans.catalog import PLANS
 from quadflow.settings import SettingsError
+from quadflow.sources.inputs import read_as
 from quadflow.store import Store
 from quadflow.streaming import service
 
@@ -73,7 +73,7 @@ def _serve(options: argparse.Namespace) -> None:
 def _backlog(options: argparse.Namespace) -> None:
     """Run the application once over a backlog of change records."""
     spark, event_format = _session(), EVENT_FORMATS[options.events]
-    records, store = spark.read.schema(schemas.CHANGE_RECORD).parquet(options.records), Store(spark, options.store)
+    records, store = read_as(spark, options.records, "change_records"), Store(spark, options.store)
     stages.process_backlog(records, options.properties, store, _history(spark, options), event_format)
 
 
@@ -108,7 +108,7 @@ def _session() -> SparkSession:
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    return spark.read.schema(schemas.ENTRY).parquet(options.history) if options.history else None
+    return read_as(spark, options.history, "change_log") if options.history else None
 
 
 def _defaults(plan: Callable[..., DataFrame]) -> dict[str, object]:

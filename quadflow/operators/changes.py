@@ -1,6 +1,6 @@
 """Change records: routing them, judging them and turning their payloads into log entries.
 
-Except where a function says that it aggregates, these are narrow transformations that also work on streams.
+These are all narrow transformations that also work on streams.
 """
 
 from collections.abc import Mapping
@@ -56,18 +56,18 @@ def routable(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.where(keys.is_routable(F.col("resource_key"), settings))
 
 
-def payload_fault(canonical: Column | None = None) -> Column:
-    """`null_value` or `bad_quads`, or null for a readable payload. One bad line spoils the whole record."""
-    payload = F.col("payload")
-    readable = nquads.is_well_formed(payload) if canonical is None else canonical | nquads.is_well_formed(payload)
-    return F.when(payload.isNull(), NULL_VALUE).when(~readable, BAD_QUADS)
-
-
 def judge(records: DataFrame, settings: Settings) -> DataFrame:
-    """Add `reason`, which is null for an accepted record, and `canonical`, which saves parsing the payload again."""
-    unroutable = F.when(~keys.is_routable(F.col("resource_key"), settings), NO_PARTITION)
-    checked = records.withColumn("canonical", nquads.is_canonical(F.col("payload")))
-    return checked.withColumn("reason", F.coalesce(payload_fault(F.col("canonical")), unroutable))
+    """Add `reason`, which is null for an accepted record, and `canonical`, which saves parsing the payload again.
+
+    One bad line spoils the whole record.
+    """
+    payload = F.col("payload")
+    reason = (
+        F.when(payload.isNull(), NULL_VALUE)
+        .when(~F.col("canonical") & ~nquads.is_well_formed(payload), BAD_QUADS)
+        .when(~keys.is_routable(F.col("resource_key"), settings), NO_PARTITION)
+    )
+    return records.withColumn("canonical", nquads.is_canonical(payload)).withColumn("reason", reason)
 
 
 def rejects(judged: DataFrame, stage: str) -> DataFrame:

@@ -7,6 +7,7 @@ from quadflow.schemas import INPUT_TABLES
 from quadflow.settings import Settings, SettingsError
 from quadflow.sources.properties import write_properties
 from quadflow.sources.scratch import is_small, new_scratch_folder
+from quadflow.vocabulary import CHANGE_TOPICS
 
 LIVE = "live"
 MAX_PROPERTIES = 10_000
@@ -14,7 +15,13 @@ MAX_PROPERTIES = 10_000
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """One input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{tables}/{name}.parquet")
+    return read_as(spark, f"{tables}/{name}.parquet", name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Any Parquet table as the input table of this name. Of change records, only the four change topics are read."""
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    return rows.where(F.col("topic").isin(*CHANGE_TOPICS)) if name == "change_records" else rows
 
 
 def read_log(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,7 +29,13 @@ class KafkaBroker:
 
     def source_options(self, names: Sequence[str]) -> dict[str, str]:
         """The connector's options for reading these topics from their start."""
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": ",".join(names), "startingOffsets": "earliest"}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": ",".join(names),
+            "startingOffsets": "earliest",
+            # All records of a busy resource lie in one partition of a topic. This lets several tasks share it.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
 
     def sink_options(self, names: Sequence[str]) -> dict[str, str]:
         """The connector's options for writing to these topics. A write ends only when all replicas have it."""

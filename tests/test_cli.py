@@ -25,7 +25,7 @@ def test_a_plan_runs_with_a_parameter(spark, awkward, tmp_path):
 def test_a_backlog_runs_from_files(spark, store, tmp_path):
     properties, arrivals, history = (str(tmp_path / name) for name in ("app.properties", "records", "history"))
     write_properties(spark, properties, PROPERTIES)
-    records(spark, change(1)).write.parquet(arrivals)
+    records(spark, change(1), (2, "some.other.topic", *change(2, ts=60)[2:])).write.parquet(arrivals)
     log(spark, entry(1)).write.parquet(history)
     main(["backlog", properties, store.folder, arrivals, "--history", history, "--events", "activity"])
     ((size, body),) = rows(store.topics.events.read(), "snapshot_quads", "body")

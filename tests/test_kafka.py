@@ -9,7 +9,7 @@ from quadflow.jobs import stages
 from quadflow.settings import Settings, SettingsError
 from quadflow.sources.kafka import KafkaBroker, broker_topics
 from quadflow.store import Store
-from quadflow.streaming import service
+from quadflow.streaming import debounce, service
 from quadflow.streaming.runner import catch_up, running
 from tests.builders import PROPERTIES, SHELF, at, change, entry, frame, listing, log, records, rows
 
@@ -18,11 +18,12 @@ TOPICS = [*vocab.CHANGE_TOPICS, vocab.AGGREGATE_TOPIC, vocab.EVENT_TOPIC]
 PREFIXED = Settings.from_properties(PROPERTIES | {f"kafka.topics.{topic}": f"test.{topic}" for topic in TOPICS})
 
 
-class RecordingBroker:
+class RecordingBroker(KafkaBroker):
     """Serves the messages in a folder and keeps what is sent."""
 
     def __init__(self, spark, folder):
-        self.spark, self.folder, self.sent = spark, str(folder), []
+        super().__init__(spark, "unused:9092")
+        self.folder, self.sent = str(folder), []
 
     def read(self, names):
         return self.spark.read.schema(MESSAGE).parquet(self.folder)
@@ -73,6 +74,15 @@ def test_a_stream_stamps_commits_with_the_wall_clock(spark, broker, tmp_path):
     assert broker.sent == [(["test.cache.aggregate"], {"key": SHELF, "value": listing(SHELF, "é")})] * 2
 
 
+def test_the_wall_clock_closes_a_window_on_an_idle_topic(spark, broker, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), broker_topics(broker, PREFIXED))
+    with running(debounce.start_debounce(PREFIXED, store)) as (query,):
+        for _ in range(60):
+            if broker.sent or query.awaitTermination(1):
+                break
+    assert broker.sent == [(["cache"], {"key": SHELF, "value": listing(SHELF, "é")})]
+
+
 def test_an_event_is_sent_under_the_internal_key(spark, broker, tmp_path):
     store = Store(spark, str(tmp_path / "store"), broker_topics(broker, PREFIXED))
     stages.publish(records(spark, change(1)), log(spark, entry(1)), PREFIXED, store)

@@ -106,20 +106,21 @@ def test_turning_records_into_entries_needs_no_shuffle(spark, sample, capsys):
 
 
 @pytest.mark.parametrize(
-    ("name", "shuffles", "pushed", "unread"),
+    ("name", "shuffles", "pushed", "columns"),
     [
-        ("extract_quads", 0, "", "topic"),
-        ("state_as_of", 1, "LessThanOrEqual(commit_ts", "payload"),
-        ("locate_resources", 1, "IsNotNull(resource_key)", "payload"),
-        ("ill_typed_literals", 1, "", "payload"),
-        ("order_conflicts", 1, "", "journal"),
-        ("approx_delay_quantiles", 1, "", "resource_key"),
-        ("container_growth", 4, "EqualTo(g,", "payload"),
+        ("extract_quads", 0, "In(topic,", "seq topic resource_key payload"),
+        ("locate_resources", 1, "IsNotNull(resource_key)", "topic resource_key"),
+        ("approx_delay_quantiles", 1, "In(topic,", "topic ts arrived_at"),
+        ("approx_active_resources", 2, "IsNotNull(resource_key)", "topic ts resource_key"),
+        ("order_conflicts", 1, "IsNotNull(resource_key)", "seq topic ts arrived_at resource_key payload"),
+        ("state_as_of", 1, "LessThanOrEqual(commit_ts", "seq resource_key commit_ts op s p o g"),
+        ("container_growth", 4, "EqualTo(g,", "seq resource_key commit_ts op s p o g"),
     ],
 )
-def test_plan_shape(large, sample, capsys, name, shuffles, pushed, unread):
+def test_plan_shape(large, sample, capsys, name, shuffles, pushed, columns):
     plan = physical_plan(PLANS[name](large, sample), capsys)
+    (filters,), (scanned,) = re.findall("PushedFilters: .*", plan), re.findall("ReadSchema: struct<(.*)>", plan)
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
-    assert pushed in "".join(re.findall(r"^PushedFilters: .*", plan, re.MULTILINE))
-    assert unread not in "".join(re.findall(r"^ReadSchema: .*", plan, re.MULTILINE))
+    assert pushed in filters
+    assert re.findall(r"(\w+):", scanned) == columns.split()
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)

@@ -62,7 +62,7 @@ def external_id(key: Column, settings: Settings) -> Column:
 
 def storage_path(key: Column) -> Column:
     """The resource's directory below a data root: three levels from the key's CRC-32, then its MD5."""
-    checksum = F.lower(F.hex(F.crc32(key.cast("binary"))))
+    checksum = F.format_string("%x", F.crc32(key.cast("binary")))
     levels = [F.nullif(F.substring(checksum, start, 2), F.lit("")) for start in (1, 3, 5)]
     return F.concat_ws("/", *levels, F.md5(key.cast("binary")))
 

@@ -124,9 +124,7 @@ class HotGroups:
         # Range boundaries come from a sample, so the slices are written down before two branches rely on them.
         ranges = rows.where(self._is_hot()).repartitionByRange(self.slices, *keys, *map(direction, order))
         sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
-        # Without a fixed number of partitions, adaptive execution would put well-compressed slices together again.
-        sliced = sliced.repartition(self.slices, *keys, "slice")
-        return cold.unionByName(_running_by_slices(sliced, keys, window, aggregates))
+        return cold.unionByName(_running_by_slices(sliced, self.slices, keys, window, aggregates))
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
         """The salt is the number of the row's partition, which keeps a hot group as widely spread as it is now.
@@ -159,7 +157,7 @@ def _over(window: WindowSpec, aggregates: dict[str, Running]) -> dict[str, Colum
 
 
 def _running_by_slices(
-    sliced: DataFrame, keys: Sequence[str], window: WindowSpec, aggregates: dict[str, Running]
+    sliced: DataFrame, slices: int, keys: Sequence[str], window: WindowSpec, aggregates: dict[str, Running]
 ) -> DataFrame:
     """Aggregate inside each slice, then merge in what the group's other slices carry over: one row per slice."""
     totals = sliced.groupBy(*keys, "slice").agg(
@@ -171,9 +169,13 @@ def _running_by_slices(
     }
     carried = totals.withColumns(_over(Window.partitionBy(*keys).orderBy("slice"), across)).drop(*aggregates)
 
-    inside = _over(window.partitionBy(*keys, "slice"), aggregates)
+    # The fixed number of partitions keeps adaptive execution from putting well-compressed slices together again, and
+    # the left join keeps it from broadcasting them.
+    inside = sliced.repartition(slices, *keys, "slice").withColumns(
+        _over(window.partitionBy(*keys, "slice"), aggregates)
+    )
     merged = {
-        name: F.col(f"carried_{name}") if item.frame == WHOLE else item.merge(inside[name], F.col(f"carried_{name}"))
+        name: F.col(f"carried_{name}") if item.frame == WHOLE else item.merge(F.col(name), F.col(f"carried_{name}"))
         for name, item in aggregates.items()
     }
-    return sliced.join(carried, [*keys, "slice"]).withColumns(merged).drop("slice", *across)
+    return inside.join(carried, [*keys, "slice"], "left").withColumns(merged).drop("slice", *across)

@@ -83,8 +83,11 @@ def greatest_in_force(periods: DataFrame, hot: HotGroups) -> DataFrame:
         .withColumn("level", F.explode(_levels(F.col("position"))))
         .withColumn("block", F.expr("shiftright(position, level)"))
     )
+    # Half of a resource's numbers can lie in one long block, so only a hot resource has hot blocks.
+    block = (*_KEY, "level", "block")
+    hot_blocks = HotGroups.find(lookups, *block) if hot.hashes else HotGroups(block)
     return (
-        lookups.join(blocks, [*_KEY, "level", "block"], "left")
+        hot_blocks.join(lookups, blocks, "left")
         .groupBy(*_KEY, "since")
         .agg(F.max(F.greatest("greatest_open", "greatest_closed")).alias("value"))
     )

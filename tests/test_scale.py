@@ -75,6 +75,13 @@ def test_running_aggregates_spread_a_hot_key(skewed, descending):
     assert largest_partition(found.where("rank > 0")) < ROWS / 6
 
 
+def test_hot_slices_stay_apart_when_spark_may_broadcast_and_merge_partitions(skewed):
+    for setting in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled"):
+        skewed.sparkSession.conf.unset(setting)
+    found = HotGroups.find(skewed, "key").running(skewed, ["key"], ["id"], rank=running_count())
+    assert largest_partition(found.where("key < 0 AND rank > 0")) < ROWS / 6
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, large, store, capsys):
     store.log.add(log(spark, entry(1), entry(2, "store:books/other")))
     for session, is_broadcast in [(spark, True), (large, False)]:

@@ -2,7 +2,7 @@
 
 None has a depth limit. The walks double their stride with every pass, so a chain of a million edges takes twenty
 passes. Each pass ends in a written table, which keeps plans short, survives the loss of executors, and lets the next
-join find and split the nodes that have very many edges.
+join find and split the nodes that have very many edges. A table is removed once the next pass has replaced it.
 """
 
 from functools import reduce
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from quadflow.operators.grouping import aggregate_by
 from quadflow.operators.skew import HotGroups, skew_join, skew_join_many
-from quadflow.sources.scratch import materialize, materialize_counted, materialize_measured, persisted
+from quadflow.sources.scratch import materialize, materialize_counted, materialize_measured, persisted, release
 
 _MOST_GROWTH = 4
+_PASSES_BY_KEY = 2
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -23,14 +24,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     `edges` is a stored table without repeats.
     """
     steps = edges.where("source <> target").selectExpr("source", "target", "1L AS distance")
-    paths = _inner(steps)
+    paths = newest = _inner(steps)
 
-    # `paths` holds all distances up to `reach`. A longer shortest path starts with one of exactly that length.
+    # `paths` holds all distances up to `reach`. A longer shortest path starts with one of exactly that length. Each
+    # pass writes only the pairs that it is the first to connect.
     reach, can_grow = 1, True
     while can_grow:
-        longer = _concatenate(paths.where(F.col("distance") == reach), paths)
-        reach *= 2
-        paths, measured = materialize_measured(_shortest(longer.unionByName(paths)), longest=F.max("distance"))
+        longer = _concatenate(newest.where(F.col("distance") == reach), paths)
+        unseen = _shortest(longer.unionByName(paths)).where(F.col("distance") > reach)
+        newest, measured = materialize_measured(unseen, longest=F.max("distance"))
+        paths, reach = paths.unionByName(newest), reach * 2
         can_grow = measured.longest == reach
     return _shortest(_concatenate(paths, steps).unionByName(steps))
 
@@ -72,18 +75,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, in either direction, with one member of its `component` as the name.
 
-    Every pass merges each node into the neighbour with the least hash, which shrinks the graph by a constant factor
-    whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Every pass merges each node into its least neighbour. At first nodes are compared by key, which folds up a star
+    around its least member at once; after that by a hash, which shrinks the graph by a constant factor whatever its
+    shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges, edge_count = materialize_counted(_undirected(edges))
     merges = []
     while edge_count:
-        chosen = F.least(*[_in_hash_order(F.col(end), seed=len(merges)) for end in edges.columns])
-        choices = edges.select(F.explode(F.array("source", "target")).alias("node"), chosen.alias("chosen"))
+        ends = [F.col(end).alias("key") for end in edges.columns]
+        ranks = [F.struct(end) if len(merges) < _PASSES_BY_KEY else _in_hash_order(end, len(merges)) for end in ends]
+        choices = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ranks).alias("chosen"))
         merge = materialize(aggregate_by(choices, ["node"], F.min("chosen")["key"].alias("component")))
         merges.append(merge)
         renamed = _with_both_ends(edges, merge.toDF("source", "one"), merge.toDF("target", "other"))
-        edges, edge_count = materialize_counted(_undirected(renamed.select("one", "other")))
+        merged, (edges, edge_count) = edges, materialize_counted(_undirected(renamed.select("one", "other")))
+        release(merged)
 
     # From the smallest graph back to the first, so that the large tables are joined only once.
     components = merges.pop() if merges else edges.toDF("node", "component")
@@ -118,7 +124,8 @@ def page_rank(nodes: DataFrame, arcs: DataFrame, iterations: int, damping: float
         for _ in range(iterations):
             flows = hot.join(fixed, inflow, "left").groupBy(F.col("target_id").alias("id"))
             summed = flows.agg(F.sum(F.col("weight") * (base + received)).alias("inflow"))
-            inflow, measured = materialize_measured(summed, total=F.sum("inflow"))
+            earlier, (inflow, measured) = inflow, materialize_measured(summed, total=F.sum("inflow"))
+            release(earlier)
             base = (1 - (measured.total or 0.0)) / max(node_count, 1)
     scored = numbered.join(inflow, "id", "left").withColumn("score", base + received)
     return scored.select("node", "score", "in_degree", "out_degree")
@@ -175,20 +182,22 @@ def _spread_least(labels: DataFrame, jumps: DataFrame) -> DataFrame:
         "jumps": F.sum("incoming"),
         "double_jumps": F.expr("sum(double(incoming) * outgoing)"),
     }
-    budget = None
+    budget, superseded = None, []
     while True:
         offers = _offers(labels, jumps).selectExpr("*", "true AS is_new")
         ends = jumps.selectExpr("posexplode(array(source, target)) AS (side, node)")
         facts = offers.unionByName(labels, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)
         nodes = aggregate_by(facts, ["node"], best, *degrees).selectExpr("node", "best.*", "incoming", "outgoing")
         nodes, measured = materialize_measured(nodes, **measures)
-        labelled = nodes.where("origin IS NOT NULL")
+        release(*superseded)
+        labelled, superseded = nodes.where("origin IS NOT NULL"), [nodes]
         if not measured.improved or not measured.double_jumps:
             return labelled
         labels = labelled.drop("is_new", "incoming", "outgoing")
         budget = budget or _MOST_GROWTH * measured.jumps
         if measured.double_jumps <= budget:
             chained = skew_join_many(jumps, jumps.selectExpr("source AS target", "target AS beyond"), "target")
+            superseded.append(jumps)
             jumps = materialize(chained.selectExpr("source", "beyond AS target", "2 * length AS length").distinct())
 
 

@@ -91,7 +91,7 @@ def version_contents(entries: DataFrame) -> DataFrame:
     periods = lifetimes(numbered, "number").withColumn("last", F.coalesce("valid_to", F.lit(0)) - 1)
     stretch = F.explode(F.sequence("valid_from", "last", F.lit(_VERSIONS_PER_STRETCH).cast("long")))
     stretches = periods.withColumn("stretch", stretch)
-    if hot.hashes:
+    if hot:
         stretches = stretches.repartition(entries.sparkSession.sparkContext.defaultParallelism, *HELD_QUAD, "stretch")
     number = F.explode(F.sequence("stretch", F.least("last", F.col("stretch") + (_VERSIONS_PER_STRETCH - 1))))
     return (

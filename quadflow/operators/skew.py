@@ -6,21 +6,22 @@ Windows do not, and adaptive execution splits a skewed join only if no neighbour
 Which groups are found affects the speed, never the result.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quadflow.sources.scratch import is_small, materialize
+from quadflow.sources.scratch import materialize
 
 HOT_ROWS_SETTING = "spark.quadflow.hotGroupRows"
 DEFAULT_HOT_ROWS = 25_000
-# Any group beyond the largest so many has less than a ten-thousandth of the rows, and takes the plain plan.
-MAX_HOT_GROUPS = 10_000
+# A hot group has at least this share of a table's rows, so no table has more than about ten thousand of them.
+HOT_SHARE = 1e-4
 _SAMPLED_ROWS_PER_HOT_GROUP = 200
-_SLICES_PER_CORE = 4
 
 BEFORE = (Window.unboundedPreceding, -1)
 UP_TO = (Window.unboundedPreceding, Window.currentRow)
@@ -58,27 +59,29 @@ def running_min(value: Column, frame: tuple[int, int] = UP_TO) -> Running:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The hashes of the largest groups of `columns`, and the number of `slices` that they are split into."""
+    """The large groups of `columns`: for the hash of each, the number of `slices` that it is split into."""
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    slices: int = 1
+    slices: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *columns: str) -> "HotGroups":
-        """Estimate from a sample which groups have more rows than `spark.quadflow.hotGroupRows`.
+        """Estimate from a sample which groups exceed both `spark.quadflow.hotGroupRows` and `HOT_SHARE` of the rows.
 
-        `rows` is scanned once, so pass a stored table in which the groups are at least as large as in the frame that
-        will be split. A table that a single task reads anyway has no hot groups.
+        `rows` is counted and scanned, so pass a stored table in which the groups are at least as large as in the frame
+        that will be split. Each group gets enough slices to bring them below that limit, rounded up to a power of two.
         """
-        if is_small(rows):
+        total = rows.count()
+        limit = max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), total * HOT_SHARE)
+        if total <= limit:
             return cls(columns)
-        limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / limit)
         sizes = rows.sample(fraction, seed=1).groupBy(F.xxhash64(*columns).alias("hash")).count()
-        largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
-        slices = rows.sparkSession.sparkContext.defaultParallelism * _SLICES_PER_CORE
-        return cls(columns, tuple(row.hash for row in largest), slices)
+        hot = sizes.select("hash", (F.col("count") / (limit * fraction)).alias("excess")).where("excess > 1").collect()
+        return cls(columns, {row.hash: 2 ** math.ceil(math.log2(row.excess)) for row in hot})
+
+    def __bool__(self) -> bool:
+        return bool(self.slices)
 
     def named(self, *columns: str) -> "HotGroups":
         """The same groups in a frame that has other names for the columns."""
@@ -91,21 +94,31 @@ class HotGroups:
 
     def spread(self, rows: DataFrame, other: DataFrame, salt: str = "salt") -> tuple[DataFrame, DataFrame, list[str]]:
         """Salt the hot groups of `rows` and repeat their partners in `other` for each salt. Also gives the new key."""
-        if not self.hashes:
+        if not self:
             return rows, other, []
-        every_salt = F.sequence(F.lit(0), F.when(self._is_hot(), self.slices - 1).otherwise(0))
+        every_salt = F.sequence(F.lit(0), self._slice_count() - 1)
         return self._salted(rows, salt), other.withColumn(salt, F.explode(every_salt)), [salt]
 
     def partitioned(self, rows: DataFrame) -> DataFrame:
         """The rows shuffled and sorted as `join` needs them. Persisted, they can be joined many times in place."""
-        if is_small(rows):
-            return rows
-        keys = [*self.columns, "salt"] if self.hashes else self.columns
-        return (self._salted(rows, "salt") if self.hashes else rows).repartition(*keys).sortWithinPartitions(*keys)
+        keys = [*self.columns, "salt"] if self else self.columns
+        return (self._salted(rows, "salt") if self else rows).repartition(*keys).sortWithinPartitions(*keys)
 
     def colocate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """If no group is hot, partition by `keys`, so that a finer aggregation and `running` share one shuffle."""
-        return rows if self.hashes else rows.repartition(*keys)
+        return rows if self else rows.repartition(*keys)
+
+    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add aggregates over each row's whole group: by a window, but for the few hot groups by a broadcast."""
+        window = Window.partitionBy(*self.columns)
+        totals = {name: aggregate.over(window) for name, aggregate in aggregates.items()}
+        if not self:
+            return rows.withColumns(totals)
+        is_hot = self._slice_count() > 1
+        hot = rows.where(is_hot).withColumn("hot_group", F.struct(*self.columns))
+        of_hot = hot.groupBy("hot_group").agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        joined = hot.join(F.broadcast(of_hot), "hot_group").drop("hot_group")
+        return rows.where(~is_hot).withColumns(totals).unionByName(joined)
 
     def running(
         self,
@@ -118,13 +131,14 @@ class HotGroups:
         """Add running aggregates over the rows of each group of `keys`, which include `columns`, taken in `order`."""
         direction = F.desc if descending else F.asc
         window = Window.orderBy(*map(direction, order))
-        if not self.hashes:
+        if not self:
             return rows.withColumns(_over(window.partitionBy(*keys), aggregates))
-        cold = rows.where(~self._is_hot()).withColumns(_over(window.partitionBy(*keys), aggregates))
+        stored, is_hot, slices = materialize(rows), self._slice_count() > 1, sum(self.slices.values())
+        cold = stored.where(~is_hot).withColumns(_over(window.partitionBy(*keys), aggregates))
         # Range boundaries come from a sample, so the slices are written down before two branches rely on them.
-        ranges = rows.where(self._is_hot()).repartitionByRange(self.slices, *keys, *map(direction, order))
+        ranges = stored.where(is_hot).repartitionByRange(slices, *keys, *map(direction, order))
         sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
-        return cold.unionByName(_running_by_slices(sliced, self.slices, keys, window, aggregates))
+        return cold.unionByName(_running_by_slices(sliced, slices, keys, window, aggregates))
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
         """The salt is the number of the row's partition, which keeps a hot group as widely spread as it is now.
@@ -133,10 +147,15 @@ class HotGroups:
         """
         if salt in rows.columns:
             return rows
-        return rows.withColumn(salt, F.when(self._is_hot(), F.spark_partition_id() % self.slices).otherwise(0))
-
-    def _is_hot(self) -> Column:
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        return rows.withColumn(salt, F.spark_partition_id() % self._slice_count())
+
+    def _slice_count(self) -> Column:
+        hashes = defaultdict(list)
+        for value, count in self.slices.items():
+            hashes[count].append(f"{value}L")
+        group = f"xxhash64({', '.join(self.columns)})"
+        cases = " ".join(f"WHEN {group} IN ({', '.join(values)}) THEN {count}" for count, values in hashes.items())
+        return F.expr(f"CASE {cases} ELSE 1 END")
 
 
 def skew_join(stored: DataFrame, per_group: DataFrame, *on: str, how: str = "inner") -> DataFrame:

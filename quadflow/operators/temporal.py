@@ -85,7 +85,7 @@ def greatest_in_force(periods: DataFrame, hot: HotGroups) -> DataFrame:
     )
     # Half of a resource's numbers can lie in one long block, so only a hot resource has hot blocks.
     block = (*_KEY, "level", "block")
-    hot_blocks = HotGroups.find(lookups, *block) if hot.hashes else HotGroups(block)
+    hot_blocks = HotGroups.find(lookups, *block) if hot else HotGroups(block)
     return (
         hot_blocks.join(lookups, blocks, "left")
         .groupBy(*_KEY, "since")

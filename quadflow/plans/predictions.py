@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadflow.models import anomalies, load, recurrence, resource_types
 from quadflow.operators import changes
 from quadflow.schemas import ENTRY_COLUMNS
-from quadflow.sources.inputs import read_for_parsing, read_log, read_settings, read_table
+from quadflow.sources.inputs import read_log, read_settings, read_table
 
 TRAINING_CUTOFF = datetime(2024, 3, 18)
 
@@ -29,5 +29,5 @@ def suggest_resource_types(spark: SparkSession, tables: str) -> DataFrame:
 
 def unusual_change_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Flag the days on which a resource had far more adds, deletes or repeated changes than it normally has."""
-    arrivals = changes.to_entries(read_for_parsing(spark, tables, "change_records"), read_settings(spark, tables))
+    arrivals = changes.to_entries(read_table(spark, tables, "change_records"), read_settings(spark, tables))
     return anomalies.unusual_days(read_log(spark, tables).unionByName(arrivals.select(*ENTRY_COLUMNS)))

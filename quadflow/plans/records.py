@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadflow.operators import changes, debounce, traffic
 from quadflow.operators.debounce import USUAL_SECONDS
-from quadflow.sources.inputs import read_for_parsing, read_settings, read_table
+from quadflow.sources.inputs import read_settings, read_table
 
 
 def locate_resources(spark: SparkSession, tables: str) -> DataFrame:
@@ -16,22 +16,22 @@ def locate_resources(spark: SparkSession, tables: str) -> DataFrame:
 
 def extract_quads(spark: SparkSession, tables: str) -> DataFrame:
     """Turn the readable payloads of the change topics into a table of quads."""
-    return changes.numbered_quads(read_for_parsing(spark, tables, "change_records"))
+    return changes.numbered_quads(read_table(spark, tables, "change_records"))
 
 
 def discarded_quads(spark: SparkSession, tables: str) -> DataFrame:
     """Count the quads that are not logged because producers sent them to the topic of another graph."""
-    return traffic.discarded_quads(read_for_parsing(spark, tables, "change_records"), read_settings(spark, tables))
+    return traffic.discarded_quads(read_table(spark, tables, "change_records"), read_settings(spark, tables))
 
 
 def order_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Find the quads whose fate depends on whether changes are applied in producer order or in arrival order."""
-    return traffic.order_conflicts(read_for_parsing(spark, tables, "change_records"), read_settings(spark, tables))
+    return traffic.order_conflicts(read_table(spark, tables, "change_records"), read_settings(spark, tables))
 
 
 def coalesce_changes(spark: SparkSession, tables: str, seconds: int = USUAL_SECONDS) -> DataFrame:
     """Merge each resource's changes in a window into one net change, so that a notification can describe them all."""
-    records = read_for_parsing(spark, tables, "change_records")
+    records = read_table(spark, tables, "change_records")
     return traffic.net_changes(records, read_settings(spark, tables), seconds)
 
 

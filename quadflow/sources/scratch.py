@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,9 @@ from pyspark.sql import functions as F
 from quadflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SMALL_BYTES_SETTING = "spark.quadflow.smallTableBytes"
-# By default Spark never cuts a file into splits smaller than this.
-DEFAULT_SMALL_BYTES = 4 * 1024 * 1024
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, files.TransientFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,10 +40,7 @@ def new_output_folder(spark: SparkSession) -> str:
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared folder that lasts until the enclosing `scratch_scope` or the application ends."""
-    folder = files.TransientFolder(spark, f"{shared_folder(spark)}/quadflow/scratch")
-    if scope := _SCOPE.get():
-        scope.callback(folder.release)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -55,23 +51,24 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def is_small(rows: DataFrame, splits: float = 1) -> bool:
-    """Whether the files behind the rows hold less than so many times `spark.quadflow.smallTableBytes`. Runs no job."""
-    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) < splits * limit
-
-
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once into a `new_scratch_folder` and read them back.
 
     A micro-batch belongs to a copy of the session that may lack adaptive execution; `spark` names the one to read in.
     """
     spark = spark or rows.sparkSession
-    folder = new_scratch_folder(spark)
-    rows.write.mode("append").options(**files.PARQUET_OPTIONS).parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    # A fraction of a split is one task's work in any case. Told so, Spark groups and joins it without a shuffle.
-    return stored.coalesce(1) if is_small(stored, splits=1 / 8) else stored
+    folder = _new_folder(spark)
+    rows.write.mode("append").options(**files.PARQUET_OPTIONS).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned and nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.release()
 
 
 def materialize_measured(
@@ -97,3 +94,10 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession) -> files.TransientFolder:
+    folder = files.TransientFolder(spark, f"{shared_folder(spark)}/quadflow/scratch")
+    if scope := _SCOPE.get():
+        scope.callback(folder.release)
+    return folder

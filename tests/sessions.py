@@ -4,12 +4,10 @@ from pyspark.sql import SparkSession
 
 from quadflow.operators.lookup import BROADCAST_BYTES_SETTING
 from quadflow.operators.skew import HOT_ROWS_SETTING
-from quadflow.sources.scratch import SMALL_BYTES_SETTING
 from quadflow.streaming.replay import SLICE_ROWS_SETTING
 
 # Treats a few rows like billions: nothing is broadcast, every repeated key is hot, streams are cut often.
 AS_IF_LARGE = {
-    SMALL_BYTES_SETTING: "0",
     BROADCAST_BYTES_SETTING: "0",
     HOT_ROWS_SETTING: "3",
     SLICE_ROWS_SETTING: "200",

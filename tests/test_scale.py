@@ -75,6 +75,17 @@ def test_running_aggregates_spread_a_hot_key(skewed, descending):
     assert largest_partition(found.where("rank > 0")) < ROWS / 6
 
 
+def test_group_totals_leave_a_hot_key_where_it_is(skewed):
+    found = HotGroups.find(skewed, "key").with_totals(skewed, least=F.min("id"))
+    assert rows(found) == rows(skewed.withColumn("least", F.min("id").over(Window.partitionBy("key"))))
+    assert largest_partition(found.where("least >= 0")) < ROWS / 6
+
+
+def test_each_hot_group_gets_slices_by_its_own_size(skewed):
+    table = skewed.selectExpr("if(id % 20 = 1, -2, key) AS key")
+    assert sorted(HotGroups.find(table, "key").slices.values()) == [2, 16]
+
+
 def test_hot_slices_stay_apart_when_spark_may_broadcast_and_merge_partitions(skewed):
     for setting in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled"):
         skewed.sparkSession.conf.unset(setting)

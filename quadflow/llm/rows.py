@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadflow.llm.bloom import BloomFilter
+
 ROW_KEY = "row_key"
 
 
@@ -31,3 +33,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def join_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """The `wrapped` documents, joined with findings that have at most one row for each `row_key`."""
     return wrapped(documents, row_key()).join(findings, ROW_KEY, how)
+
+
+def may_be_among(stored: DataFrame) -> Column:
+    """True for every `row_key` that a stored table has, and for few others."""
+    hashes = stored.select(F.xxhash64(ROW_KEY).alias("hash"))
+    return BloomFilter.of(hashes, "hash", hashes.count()).may_hold(F.xxhash64(ROW_KEY))
+
+
+def without(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """The documents whose `row_key` a stored table does not have. Only those that it may have are shuffled."""
+    rows, is_suspect = wrapped(documents, row_key()), may_be_among(stored)
+    cleared = rows.where(is_suspect).join(stored.select(ROW_KEY).distinct(), ROW_KEY, "left_anti")
+    return unwrapped(rows.where(~is_suspect).unionByName(cleared))

@@ -9,9 +9,23 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadflow.llm import jaccard, line_dedup, packing, sharding, token_counts
+from quadflow.llm import (
+    decontamination,
+    jaccard,
+    language,
+    line_dedup,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    sharding,
+    token_counts,
+)
+from quadflow.llm.fitting import is_held_out
+from quadflow.llm.pii_formats import KINDS
 
 SHARDS = 16
+QUERY_EVERY = 50
 
 # Two of the reports stated a second time in DuckDB SQL, for tests to compare with.
 DEDUPLICATED_LINES_SQL = resources.files(__package__).joinpath("deduplicated_lines.sql").read_text("utf-8")
@@ -35,12 +49,26 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(_text(), 256).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out quarter."""
+    documents, labels = read_corpus_table(spark, tables), read_corpus_table(spark, tables, "labels")
+    scored = quality.score_quality(documents, quality.fit_quality_model(documents, labels.where(~is_held_out())))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def near_copy_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's class under a Jaccard similarity of at least 0.8 on shingles of five words."""
     classes = jaccard.similarity_classes(read_corpus_table(spark, tables))
     return classes.select("doc_id", "n_shingles", "component_id")
 
 
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest neighbours, among all vectors, of each vector whose id is divisible by `QUERY_EVERY`."""
+    vectors = read_corpus_table(spark, tables, "embeddings")
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), asked)
+
+
 def section_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's tokens in its first sentence, its body and its closing line. Crossing tokens go by majority."""
     length, sentence_end = F.length(_text()), F.regexp_instr(_text(), F.lit(r"[.!?]\s"))
@@ -55,6 +83,29 @@ def section_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     return token_counts.count_tokens(documents, sections).select("doc_id", "n_tokens", *by_section, "n_crossing")
 
 
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the strict patterns find, and all spans as text."""
+    documents = read_corpus_table(spark, tables)
+    found = pii.find_personal_data(documents, pii.fit_tagger(documents))
+    strict = F.filter("spans", lambda span: span["strict"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listing(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(listing(strict), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count_of, KINDS), digest, listing(F.col("spans")).alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each document contains a benchmark item, as written or re-parameterised, and which it covers best."""
+    documents = read_corpus_table(spark, tables).select("doc_id", "text")
+    findings = decontamination.find_benchmark_items(documents, read_corpus_table(spark, tables, "benchmark"))
+    return decontamination.flag_contaminated(documents, findings).drop("text")
+
+
 def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's place among 16 shards of nearly equal bytes, in which equal texts stay together."""
     documents = read_corpus_table(spark, tables).select(
@@ -69,5 +120,12 @@ def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter."""
+    documents = read_corpus_table(spark, tables)
+    identified = language.identify_languages(documents, language.fit_language_model(documents.where(~is_held_out())))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
 def _text() -> Column:
     return F.coalesce("text", F.lit(""))

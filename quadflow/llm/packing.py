@@ -19,7 +19,7 @@ from quadflow.llm import ragged
 from quadflow.llm.ranking import deal, histogram
 from quadflow.llm.rows import unwrapped, wrapped
 from quadflow.llm.tasks import map_texts
-from quadflow.llm.tokenization import Encoder, share_tokenizer
+from quadflow.llm.tokenization import Encoder, encoder_for, share_tokenizer
 from quadflow.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -46,7 +46,7 @@ def cut_into_pieces(
     ignored.
     """
     definition = share_tokenizer(documents.sparkSession, tokenizer_file)
-    pieces = map_texts(lambda: partial(_cut, Encoder(definition.value), capacity, end_id), _PIECES, "text")
+    pieces = map_texts(lambda: partial(_cut, encoder_for(definition.value), capacity, end_id), _PIECES, "text")
     return documents.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
 
 

@@ -80,7 +80,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class WordMemo:
-    """Applies an expensive function once to each distinct word of a task. It starts afresh when it has grown large."""
+    """Applies an expensive function once to each distinct word that it is shown. It starts afresh when it is full."""
 
     def __init__(self, function: Callable[[pa.Array], pa.Array]):
         self._function = function
@@ -89,11 +89,16 @@ class WordMemo:
     def __call__(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._results.nbytes > _MEMO_BYTES:
             self._forget()
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        self._words = encoded.dictionary
-        self._results = pa.concat_arrays([self._results, self._function(self._words[known:])])
-        return self._results.take(encoded.indices[known:])
+        encoded = words.cast(pa.string()).dictionary_encode()
+        places = pc.index_in(self._words, encoded.dictionary)
+        rows = np.full(len(encoded.dictionary), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+
+        new = encoded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, self._function(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._results.take(rows).take(encoded.indices)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())

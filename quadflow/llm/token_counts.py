@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quadflow.llm import ragged
 from quadflow.llm.rows import unwrapped, wrapped
 from quadflow.llm.tasks import SLICE_BYTES, map_texts
-from quadflow.llm.tokenization import Encoder, share_tokenizer
+from quadflow.llm.tokenization import Encoder, encoder_for, share_tokenizer
 
 RULES = ("majority", "first", "last", "split")
 
@@ -45,7 +45,7 @@ def count_tokens(
     rows = wrapped(documents, "text", F.coalesce(ordered, F.array()).alias("parts"))
 
     def start_task() -> Callable[..., pa.Array]:
-        return partial(_attribute, Encoder(definition.value), rule)
+        return partial(_attribute, encoder_for(definition.value), rule)
 
     bounds = F.col("parts.start"), F.col("parts.end")
     counts = map_texts(start_task, _COUNTS, "text", *bounds, slice_bytes=SLICE_BYTES // 2)

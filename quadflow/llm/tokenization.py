@@ -17,7 +17,9 @@ from quadflow.llm.texts import WordMemo, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 512
+_SEPARATORS = b" \n.,"
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 # The bytes in which the UTF-8 form of a white space character can end.
 _ENDS_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
 
@@ -31,13 +33,15 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[s
 class Encoder:
     """Gives for each text exactly what `Tokenizer.encode(text, add_special_tokens=False)` does, several times faster.
 
-    A byte-level tokenizer never merges a word with the space after it. Texts are cut there, and a task encodes each
-    distinct piece once. With any other tokenizer a text is a single piece.
+    A byte-level tokenizer never merges a word with the space or stop after it. Texts are cut there, and each distinct
+    piece is encoded once. With any other tokenizer a text is a single piece.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = _load(definition)
-        self._cuts_at_spaces = _cuts_at_spaces(self._tokenizer)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._can_be_cut = _can_be_cut(self._tokenizer)
         self._ids = WordMemo(lambda pieces: self._encode(pieces, with_spans=False))
         self._spans = WordMemo(lambda pieces: self._encode(pieces, with_spans=True))
 
@@ -58,9 +62,8 @@ class Encoder:
     def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         content, offsets = utf8(texts)
         is_cut = np.zeros(len(content) + 1, dtype=bool)
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(content == ord(" "))
-            is_cut[spaces] = ~_ENDS_SPACE[content[spaces - 1]]
+        if self._can_be_cut:
+            is_cut[_safe_cuts(content)] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
@@ -82,19 +85,27 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def encoder_for(definition: str) -> Encoder:
+    """The encoder of a tokenizer file's text. A Python worker keeps it, with what it has learned, from task to task."""
+    return Encoder(definition)
 
 
-def _cuts_at_spaces(tokenizer: Tokenizer) -> bool:
+def _safe_cuts(content: np.ndarray) -> np.ndarray:
+    """Before white space that follows other text, between a word and its `.` or `,`, and after a lone line end."""
+    found = np.flatnonzero(content[1:-1] <= max(_SEPARATORS)) + 1
+    before, here, after = content[found - 1], content[found], content[found + 1]
+    opens_space = ((here == ord(" ")) | (here == ord("\n"))) & ~_ENDS_SPACE[before]
+    ends_word = ((here == ord(".")) | (here == ord(","))) & _IS_LETTER[before]
+    opens_line = opens_space & (here == ord("\n")) & _IS_LETTER[after]
+    return np.concatenate([found[opens_space | ends_word], found[opens_line] + 1])
+
+
+def _can_be_cut(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or set(_SEPARATORS) & set(token.content.encode()) for token in added)
     )

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from quadflow.llm import texts as text_arrays
 from quadflow.llm.tokenization import DEFAULT_TOKENIZER, Encoder
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　", " ", " ", *"a It 's ' é à 12 ! 日本 🙂 \x00 <|endoftext|>".split()]
+FRAGMENTS = [*"\n \n\t\r\x1c\x85\xa0 　", " ", " ", *"a It 's ' é à 12 . , ! 日本 🙂 \x00 <|endoftext|>".split()]
 
 
 @pytest.mark.parametrize("file", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])

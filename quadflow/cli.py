@@ -8,13 +8,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadflow.jobs import stages
+from quadflow.jobs import exports, journal_sync, maintenance, stages
 from quadflow.operators.events import EVENT_FORMATS
 from quadflow.plans.catalog import PLANS
 from quadflow.settings import SettingsError
 from quadflow.sources.inputs import read_as
+from quadflow.sources.properties import load_settings
 from quadflow.store import Store
 from quadflow.streaming import service
+from quadflow.vocabulary import Vocabulary, names, using
 
 
 class UsageError(ValueError):
@@ -45,19 +47,30 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     serve, backlog = add_command("serve", _serve), add_command("backlog", _backlog)
+    sync, recover = add_command("sync", _sync), add_command("recover", _recover)
+    for job in (serve, backlog, sync, recover):
+        job.add_argument("properties", help="the properties file")
+        job.add_argument("store", help="the folder of the store")
     for application in (serve, backlog):
-        application.add_argument("properties", help="the properties file")
-        application.add_argument("store", help="the folder of the store")
         application.add_argument("--history", help="a Parquet table of entries from which a new log starts")
         application.add_argument("--events", choices=EVENT_FORMATS, default="compact", help="the event format")
     serve.add_argument("--broker", action="store_true", help="use Kafka topics instead of the store's topic folders")
     backlog.add_argument("records", help="a Parquet table of change records")
+    sync.add_argument("folder", help="a folder with the file store's directories")
+    sync.add_argument("--mounted-at", help="the folder's path as the data roots spell it; by default the same")
+
+    backup, restore = add_command("backup", _backup), add_command("restore", _restore)
+    restore.add_argument("backup", help="the folder that `backup` printed, or a copy of it")
+    for job in (backup, restore):
+        job.add_argument("store", help="the folder of the store")
 
     run = add_command("run", _run)
     run.add_argument("plan", choices=PLANS, metavar="plan", help="a name that `plans` lists")
     run.add_argument("tables", help="the folder of the input tables")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the plan")
     run.add_argument("--save", help="a new folder for the result as Parquet; without it, the first rows are shown")
+    for job in (backup, restore, run):
+        job.add_argument("--properties", help="a properties file that gives the vocabulary")
 
     add_command("plans", _list_plans)
     add_command("superseded", _list_superseded).add_argument("store", help="the folder of the store")
@@ -77,11 +90,40 @@ def _backlog(options: argparse.Namespace) -> None:
     stages.process_backlog(records, options.properties, store, _history(spark, options), event_format)
 
 
+def _sync(options: argparse.Namespace) -> None:
+    """Take over a file store's journals, or append the commits that they have gained, and refresh the cache."""
+    spark, mounted_at = _session(), options.folder if options.mounted_at is None else options.mounted_at
+    settings, store = load_settings(spark, options.properties), Store(spark, options.store)
+    journal_sync.adopt_file_store(options.folder, settings, store, mounted_at).groupBy("status").count().show()
+
+
+def _recover(options: argparse.Namespace) -> None:
+    """Apply the quarantined change records that the settings now accept."""
+    spark = _session()
+    outcomes = maintenance.replay_quarantine(load_settings(spark, options.properties), Store(spark, options.store))
+    outcomes.groupBy("old_reason", "outcome").count().show()
+
+
+def _backup(options: argparse.Namespace) -> None:
+    """Write a store's log as journal text, and print the folder."""
+    store = Store(_session(), options.store)
+    with using(_vocabulary(options)):
+        exports.export_journals(store.log.read(), store)
+    print(*store.export("journals").live_folders())
+
+
+def _restore(options: argparse.Namespace) -> None:
+    """Fill a store's log and cache from a backup."""
+    with using(_vocabulary(options)):
+        journal_sync.restore_backup(options.backup, Store(_session(), options.store))
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one plan over a folder of input tables."""
     plan = PLANS[options.plan]
     parameters = dict(_parameter(plan, assignment) for assignment in options.set)
-    result = plan(_session(), options.tables, **parameters)
+    with using(_vocabulary(options)):
+        result = plan(_session(), options.tables, **parameters)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -107,6 +149,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def _vocabulary(options: argparse.Namespace) -> Vocabulary:
+    return load_settings(_session(), options.properties).vocabulary if options.properties else names()
+
+
 def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     return read_as(spark, options.history, "change_log") if options.history else None
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BUCKETS = 4096
+_LANES = 4
+_LANE_DIGITS = 8
 
 
 def bucket_of(*columns: str) -> Column:
-    """One of `BUCKETS` numbers, by which stored tables are sorted."""
-    return F.expr(f"int(pmod(xxhash64({', '.join(columns)}), {BUCKETS}))")
+    """The 64-bit number by which stored tables are sorted."""
+    return F.xxhash64(*columns)
 
 
 def sha256_of(*parts: Column | str) -> Column:
@@ -21,3 +22,11 @@ def sha256_of(*parts: Column | str) -> Column:
 def identity_of(*parts: Column | str) -> Column:
     """32 bytes that identify the parts, for state that would otherwise have to keep their text."""
     return F.unhex(sha256_of(*parts))
+
+
+def hash_of_bag(digest: Column) -> Column:
+    """An aggregate of hexadecimal hashes that does not depend on their order."""
+    starts = range(1, _LANES * _LANE_DIGITS, _LANE_DIGITS)
+    lanes = [F.conv(F.substring(digest, start, _LANE_DIGITS), 16, 10).cast("long") for start in starts]
+    # Centred on zero, the lanes add up far below the limit of a long.
+    return sha256_of(*[F.sum(lane - 16**_LANE_DIGITS // 2) for lane in lanes])

@@ -9,8 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quadflow.settings import Settings
-from quadflow.vocabulary import KEY_PREFIX
+from quadflow.settings import Settings, in_own_vocabulary
+from quadflow.vocabulary import names
 
 
 def partition_or_empty(key: Column) -> Column:
@@ -30,18 +30,18 @@ def own_iri(key: Column) -> Column:
 
 def in_domain(key: Column) -> Column:
     """Whether the key uses the store's own scheme."""
-    return key.startswith(KEY_PREFIX)
+    return key.startswith(names().key_prefix)
 
 
 def is_root(key: Column) -> Column:
     """Whether the key names a partition itself rather than something inside it."""
-    return in_domain(key) & (key != KEY_PREFIX) & ~key.contains("/")
+    return in_domain(key) & (key != names().key_prefix) & ~key.contains("/")
 
 
 def is_routable(key: Column, settings: Settings) -> Column:
     """Whether the key's partition is configured. Never null."""
-    names = "|".join(re.escape(name) for name in settings.partitions if name and "/" not in name)
-    return key.isNotNull() & key.rlike(rf"\A[^:]*+:(?:{names})(?:/|\z)") if names else F.lit(False)
+    known = "|".join(re.escape(name) for name in settings.partitions if name and "/" not in name)
+    return key.isNotNull() & key.rlike(rf"\A[^:]*+:(?:{known})(?:/|\z)") if known else F.lit(False)
 
 
 def data_root(key: Column, settings: Settings) -> Column:
@@ -54,9 +54,10 @@ def base_url(key: Column, settings: Settings) -> Column:
     return _look_up(key, {name: partition.base_url for name, partition in settings.partitions.items()})
 
 
+@in_own_vocabulary
 def external_id(key: Column, settings: Settings) -> Column:
     """The key with its scheme replaced by the base URL. Foreign keys stay as they are; unroutable ones give null."""
-    public = F.concat(base_url(key, settings), F.substr(key, F.lit(len(KEY_PREFIX) + 1)))
+    public = F.concat(base_url(key, settings), F.substr(key, F.lit(len(names().key_prefix) + 1)))
     return F.when(in_domain(key), public).when(is_routable(key, settings), key)
 
 

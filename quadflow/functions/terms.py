@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quadflow.functions import nquads
 from quadflow.functions.times import CLOCK_PATTERN, DATE_PATTERN
-from quadflow.vocabulary import NAMES, term
+from quadflow.vocabulary import names
 
 _ZONE = "(?:Z|[+-](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00))?"
 
@@ -85,7 +85,7 @@ def unescape(text: Column) -> Column:
 
 def normal_form(value: Column) -> Column:
     """One spelling for all ways to write a term: escapes decoded, tag in lower case, `xsd:string` left implicit."""
-    datatype = F.nullif(unescape(datatype_of(value)), F.lit(NAMES["xsd"] + "string"))
+    datatype = F.nullif(unescape(datatype_of(value)), F.lit(names().xsd + "string"))
     annotation = F.coalesce(F.concat(F.lit("@"), language_of(value)), F.concat(F.lit("^^"), datatype), F.lit(""))
     literal = F.concat(F.lit('"'), unescape(quoted_text(value)), F.lit('"'), annotation)
     return F.when(is_literal(value), literal).otherwise(unescape(value))
@@ -99,7 +99,7 @@ def violated_datatype(value: Column) -> Column:
         fits = text.rlike(rf"\A(?:{form})\z")
         if name in _CALENDAR_TYPES:
             fits &= F.substring(text, 1, len("yyyy-MM-dd")).try_cast("date").isNotNull()
-        violations.append(F.when(value.endswith('"^^' + term("xsd", name)) & ~fits, name))
+        violations.append(F.when(value.endswith('"^^' + names().term("xsd", name)) & ~fits, name))
     return F.when(is_literal(value), F.coalesce(*violations))
 
 

@@ -1,34 +1,60 @@
 """Accounting for every change record on its way through the three stages."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadflow.functions import keys
+from quadflow.functions import keys, times
 from quadflow.jobs import stages
+from quadflow.settings import Settings
+from quadflow.sources.topics import FolderTopic
 from quadflow.store import Store
 
+_FATES = {"rejected": [stages.APPLY, stages.REPLAY], "dropped": [stages.DEBOUNCE], "withheld": [stages.PUBLISH]}
+_COUNTS = ("received", "rejected", "dropped", "merged", "withheld", "announced")
+
 
-def stage_balance(records: DataFrame, store: Store) -> DataFrame:
+def stage_balance(records: DataFrame, settings: Settings, store: Store) -> DataFrame:
     """Per partition, where the change records ended up according to the store's own topics and quarantine.
 
-    Each record is `rejected` when applied, `dropped` as late or `merged` into another by the debounce stage, `withheld`
-    by the publish stage, or `announced`. What is left is `unaccounted`: still under way in a running service, and lost
-    or, if negative, duplicated in one that has caught up. Keys without a partition count under the empty name.
+    Each record is `rejected` on its way in, `dropped` as late or `merged` into another by the debounce stage,
+    `withheld` by the publish stage, or `announced`. Ends are matched record by record, and merges by resource and
+    window, so that one fault cannot hide another. A record without an end is `lost`, or still under way in a running
+    service. Every end too many counts as `doubled`. Keys without a partition count under the empty name.
     """
-    stage, one = F.col("stage"), F.lit(1)
-    fates = {stages.APPLY: "rejected", stages.DEBOUNCE: "dropped", stages.PUBLISH: "withheld"}
-    outcomes = ("rejected", "dropped", "merged", "withheld", "announced")
-
-    def counted(rows: DataFrame, outcome: Column, amount: Column = one) -> DataFrame:
-        partition = F.coalesce(keys.partition_of(F.col("resource_key")), F.lit(""))
-        return rows.select(partition.alias("partition_name"), outcome.alias("outcome"), amount.alias("amount"))
-
-    ledger = (
-        counted(records, F.lit("received"))
-        .union(counted(store.quarantine.read(), F.coalesce(*[F.when(stage == name, fates[name]) for name in fates])))
-        .union(counted(store.topics.cache.read(), F.lit("merged"), F.col("record_count") - 1))
-        .union(counted(store.topics.events.read(), F.lit("announced")))
+    if not all(isinstance(topic, FolderTopic) for topic in store.topics):
+        raise ValueError("a balance needs folder topics: a broker gives a record a new position at every stage")
+
+    def facts(rows: DataFrame, **counts: Column) -> DataFrame:
+        return rows.select("seq", "resource_key", *[count.cast("long").alias(name) for name, count in counts.items()])
+
+    def totals(*names: str) -> list[Column]:
+        return [F.zeroifnull(F.sum(name)).alias(name) for name in names]
+
+    seconds = settings.aggregate_seconds
+    window = times.epoch_micros(times.window_start(F.col("ts"), seconds)) if settings.debounces else F.col("seq")
+    sources = [
+        facts(records, received=F.lit(1), window=window),
+        facts(store.quarantine.read(), **{fate: F.col("stage").isin(names) for fate, names in _FATES.items()}),
+        facts(store.topics.cache.read(), merged=F.col("record_count") - 1),
+        facts(store.topics.events.read(), announced=F.lit(1)),
+    ]
+    by_record = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources).groupBy("seq", "resource_key")
+    open_ends = F.col("received") - sum(map(F.col, [*_FATES, "announced"]))
+    by_window = (
+        by_record.agg(F.max("window").alias("window"), *totals(*_COUNTS))
+        .withColumns({"silent": _positive(open_ends), "repeated": _positive(-open_ends)})
+        .groupBy("resource_key", "window")
+        .agg(*totals(*_COUNTS, "silent", "repeated"))
+    )
+    unexplained = F.col("silent") - F.col("merged")
+    return (
+        by_window.withColumns({"lost": _positive(unexplained), "doubled": F.col("repeated") + _positive(-unexplained)})
+        .groupBy(F.coalesce(keys.partition_of(F.col("resource_key")), F.lit("")).alias("partition_name"))
+        .agg(*totals(*_COUNTS, "lost", "doubled"))
     )
-    totals = [f"sum(if(outcome = '{name}', amount, 0)) AS {name}" for name in ("received", *outcomes)]
-    balance = ledger.groupBy("partition_name").agg(*map(F.expr, totals))
-    return balance.withColumn("unaccounted", F.col("received") - sum(map(F.col, outcomes)))
+
+
+def _positive(number: Column) -> Column:
+    return F.greatest(number, F.lit(0))

@@ -9,6 +9,7 @@ it stands for is stored, and each write can be repeated, so a failed stage is si
 a micro-batch, and None for a backlog.
 """
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -18,27 +19,48 @@ from quadflow.functions import keys
 from quadflow.operators import changes, debounce, events, state
 from quadflow.operators.lookup import Lookup
 from quadflow.operators.skew import skew_join
-from quadflow.settings import Settings
+from quadflow.settings import Settings, in_own_vocabulary
+from quadflow.sources.commits import Commit
 from quadflow.sources.properties import load_settings
-from quadflow.sources.scratch import persisted
-from quadflow.sources.topics import is_heartbeat
+from quadflow.sources.scratch import materialize, persisted
+from quadflow.sources.tables import Table
+from quadflow.sources.topics import FolderTopic, is_heartbeat, position
 from quadflow.store import Store
 
+REPLAY = "replay"
 APPLY = "apply"
 DEBOUNCE = "debounce"
 CACHE = "cache"
 PUBLISH = "publish"
+BEHIND_CLOCK = "behind_clock"
 EMPTY_EVENT = "empty_event"
 
 
+@in_own_vocabulary
 def apply_changes(records: DataFrame, settings: Settings, store: Store, batch: str | None = None) -> None:
-    """Log the quads of accepted records, quarantine the other records, then forward the accepted ones unchanged."""
+    """Log the quads of accepted records, quarantine the other records, then forward the accepted ones unchanged.
+
+    Of a backlog, only the records that the store's ledger does not know are applied, whatever has become of the log.
+    """
     settings.require_valid()
-    with persisted(changes.judge(records, settings)) as judged:
-        accepted = F.col("reason").isNull()
-        store.log.add(changes.entries_of(judged.where(accepted)), batch)
-        store.quarantine.add(changes.rejects(judged.where(~is_heartbeat()), APPLY), batch)
-        store.topics.aggregate.add(judged.where(accepted | is_heartbeat()), batch)
+
+    def apply(rows: DataFrame, label: str) -> None:
+        with persisted(changes.judge(rows, settings)) as judged:
+            accepted, rejected = F.col("reason").isNull(), changes.rejects(judged.where(~is_heartbeat()), APPLY)
+            store.log.add(changes.entries_of(judged.where(accepted)), label)
+            store.quarantine.add(rejected, batch)
+            store.topics.aggregate.add(judged.where(accepted | is_heartbeat()), label)
+
+    if batch is None:
+        once_per_record(records, store, "backlog", apply)
+    else:
+        apply(records, batch)
+
+
+def once_per_record(records: DataFrame, store: Store, job: str, apply: Callable[[DataFrame, str], None]) -> None:
+    """Pass to `apply` the change records that this job has not applied to the store before."""
+    identified = records.withColumn("record", F.to_json(F.struct(position(records), "topic", "resource_key")))
+    store.ledger(job, "record", "ts").once(identified, apply)
 
 
 def debounce_backlog(records: DataFrame, settings: Settings, store: Store, batch: str | None = None) -> None:
@@ -54,10 +76,39 @@ def debounce_backlog(records: DataFrame, settings: Settings, store: Store, batch
     store.topics.cache.add(debounce.debounce(records, settings.aggregate_seconds), batch)
 
 
+def rebuild(resources: DataFrame, log: DataFrame | Table, store: Store, batch: str) -> None:
+    """Bring the snapshot and summary of each `resource_key` up to date, and store their summaries as this batch.
+
+    `log` is the store's own log or the entries of another. Of its own, only the pages with these resources are read,
+    and a resource that has gained no entry since it was cached keeps its snapshot.
+    """
+    if store.cache.summaries.has(batch):
+        return
+    wanted = Lookup.of(resources.select("resource_key").distinct(), "resource_key", store.spark)
+    commits = log.live_commits() if log is store.log else []
+    current = store.cache.summaries.scan(commits=[])
+    if commits and store.cache.summaries.latest():
+        current = materialize(_still_current(wanted, commits, store))
+        wanted = Lookup.of(wanted.rows.join(current, "resource_key", "left_anti"), "resource_key")
+    entries = store.log.scan(wanted, commits) if log is store.log else wanted.restrict(log)
+
+    figures = {"snapshot_quads": F.count("g")}
+    if "logged_at" in entries.columns:
+        # Null for a resource with imported history, which has no arrival times and was always there.
+        figures["logged_since"] = F.when(F.count("logged_at") == F.count("commit_ts"), F.min("logged_at"))
+
+    def summarize(snapshots: DataFrame) -> DataFrame:
+        summaries = state.summaries(entries, snapshots, **figures).unionByName(current, allowMissingColumns=True)
+        return summaries.withColumn("log_commit", F.lit(commits[-1].number if commits else None))
+
+    store.cache.put(state.snapshots(entries), summarize, batch)
+
+
+@in_own_vocabulary
 def refresh_requested(
-    requests: DataFrame, log: DataFrame, settings: Settings, store: Store, batch: str | None = None
+    requests: DataFrame, log: DataFrame | Table, settings: Settings, store: Store, batch: str | None = None
 ) -> DataFrame:
-    """Rebuild the cache of each requested resource, once, from its whole log. Payloads play no part.
+    """`rebuild` each requested resource that is routable. Payloads play no part.
 
     Returns the requests with the stored snapshot's `snapshot_quads` and `modified`, and a `reason` for those that were
     not served. A request whose window closed before the resource's first entry arrived counts as having no log, so
@@ -65,14 +116,7 @@ def refresh_requested(
     """
     settings.require_valid()
     batch = batch or f"refresh-{uuid4().hex}"
-    if not store.cache.summaries.has(batch):
-        wanted = changes.routable(requests.select("resource_key").distinct(), settings)
-        entries = Lookup.of(wanted, "resource_key", store.spark).restrict(log)
-        figures = {"snapshot_quads": F.count("g")}
-        if "logged_at" in log.columns:
-            # Null for a resource with imported history, which has no arrival times and was always there.
-            figures["logged_since"] = F.when(F.count("logged_at") == F.count("commit_ts"), F.min("logged_at"))
-        store.cache.put(state.snapshots(entries), lambda stored: state.summaries(entries, stored, **figures), batch)
+    rebuild(changes.routable(requests, settings), log, store, batch)
 
     rebuilt = store.cache.summaries.read_batch(batch)
     rebuilt = rebuilt.select("resource_key", "snapshot_quads", "modified", "logged_since")
@@ -84,14 +128,15 @@ def refresh_requested(
     return skew_join(requests, rebuilt, "resource_key", how="left").withColumn("reason", reason)
 
 
-def refresh_cache(requests: DataFrame, log: DataFrame, settings: Settings, store: Store) -> None:
+def refresh_cache(requests: DataFrame, log: DataFrame | Table, settings: Settings, store: Store) -> None:
     """Rebuild the requested resources without announcing them, and quarantine the requests that cannot be served."""
     store.quarantine.add(changes.rejects(refresh_requested(requests, log, settings, store), CACHE))
 
 
+@in_own_vocabulary
 def publish(
     requests: DataFrame,
-    log: DataFrame,
+    log: DataFrame | Table,
     settings: Settings,
     store: Store,
     batch: str | None = None,
@@ -132,8 +177,21 @@ def process_backlog(
     if history is not None:
         store.log.seed(history)
     apply_changes(records, settings, store)
-    for number, forwarded in store.topics.aggregate.batches():
-        debounce_backlog(forwarded, settings, store, f"backlog-{DEBOUNCE}-{number}")
-    for number, requests in store.topics.cache.batches():
-        if not store.topics.events.has(batch := f"backlog-{PUBLISH}-{number}"):
-            publish(requests, store.log.scan(), settings, store, batch, event_format)
+    for forwarded, batch in _waiting(store.topics.aggregate, DEBOUNCE, store.topics.cache):
+        debounce_backlog(forwarded, settings, store, batch)
+    for requests, batch in _waiting(store.topics.cache, PUBLISH, store.topics.events):
+        publish(requests, store.log, settings, store, batch, event_format)
+
+
+def _waiting(source: FolderTopic, stage: str, target: FolderTopic) -> list[tuple[DataFrame, str]]:
+    """The commits of a stage's input that no backlog run has finished, each with the label for its results."""
+    writer = f"backlog_{stage}-"
+    finished = max((int(label.removeprefix(writer)) for label in target.labels(writer)), default=0)
+    return [(records, f"{writer}{number}") for number, records in source.batches(after=finished)]
+
+
+def _still_current(wanted: Lookup, commits: list[Commit], store: Store) -> DataFrame:
+    """The cached summaries that are no older than the log's first live commit and any later one with their key."""
+    cached = store.cache.summaries.read(wanted).where(F.col("log_commit") >= commits[0].number)
+    changed = store.log.scan(wanted, commits[1:]).groupBy("resource_key").agg(F.max("commit").alias("changed_in"))
+    return cached.join(changed, "resource_key", "left").where("zeroifnull(changed_in) <= log_commit").drop("changed_in")

@@ -7,16 +7,18 @@ with the same set of features get the same suggestion, and each such set is scor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadflow import vocabulary as vocab
 from quadflow.functions import terms
 from quadflow.operators import state
-from quadflow.operators.skew import skew_join
+from quadflow.operators.lookup import fits_broadcast
+from quadflow.operators.skew import skew_join, skew_join_many
 from quadflow.sources.scratch import materialize, materialize_measured
+from quadflow.vocabulary import names
 
 # Features are hashed to this many slots, which bounds the row of a resource however many predicates it uses.
 FEATURE_SLOTS = 1 << 18
 HOLD_OUT_ONE_IN = 5
 _SMOOTHING = 0.5
+_COUNT_ROW_BYTES = 64
 # A feature that every resource has: its counts are the sizes of the types, and it makes every type a candidate.
 _ALWAYS = -1
 
@@ -26,9 +28,9 @@ def examples(entries: DataFrame) -> DataFrame:
 
     The features are its interaction model and the predicates it uses. The user-given types are never among them.
     """
-    is_model = state.says_of_itself(vocab.TYPE, vocab.SERVER_GRAPH)
-    is_label = state.says_of_itself(vocab.TYPE, vocab.USER_GRAPH) & terms.is_iri(F.col("o"))
-    tells_type = (F.col("p") == vocab.TYPE) & (F.col("g") == vocab.USER_GRAPH)
+    is_model = state.says_of_itself(names().type, names().server_graph)
+    is_label = state.says_of_itself(names().type, names().user_graph) & terms.is_iri(F.col("o"))
+    tells_type = (F.col("p") == names().type) & (F.col("g") == names().user_graph)
     feature = F.when(~tells_type, F.pmod(F.hash("g", "p", F.when(is_model, F.col("o"))), F.lit(FEATURE_SLOTS)))
     label = F.when(is_label, terms.unbracket(F.col("o")))
     return (
@@ -65,16 +67,19 @@ def classify(feature_sets: DataFrame, training: DataFrame) -> DataFrame:
     counts, measured = materialize_measured(
         training.select("known_type", feature).groupBy("known_type", "feature").count(),
         features=F.size(F.collect_set("feature")),
+        size=F.sum(F.octet_length("known_type") + _COUNT_ROW_BYTES),
     )
     # Each feature costs a type what an unseen one would; a feature that the type has seen then earns some of it back.
     costs = counts.groupBy("known_type").agg(F.log(F.sum(seen) / _SMOOTHING + measured.features).alias("cost"))
     evidence = F.when(is_prior, F.log(seen) - (F.size("features") - 1) * F.col("cost"))
-    scores = (
-        feature_sets.select("features", feature)
-        .join(counts.join(costs, "known_type"), "feature")
-        .groupBy("features", "known_type")
-        .agg(F.sum(evidence.otherwise(F.log1p(seen / _SMOOTHING))).alias("score"))
-    )
+    asked, model = feature_sets.select("features", feature), counts.join(costs, "known_type")
+    # Common features are hot on both sides of this join.
+    if fits_broadcast(counts.sparkSession, measured.size or 0):
+        matched = asked.join(F.broadcast(model), "feature")
+    else:
+        matched = skew_join_many(materialize(asked), materialize(model), "feature")
+    score = F.sum(evidence.otherwise(F.log1p(seen / _SMOOTHING))).alias("score")
+    scores = matched.groupBy("features", "known_type").agg(score)
     best = scores.groupBy("features").agg(F.min(F.struct(-F.col("score"), "known_type")).alias("best"))
     return (
         scores.join(best, "features")

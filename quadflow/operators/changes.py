@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadflow.functions import keys, nquads
-from quadflow.settings import Settings
-from quadflow.vocabulary import CHANGE_TOPICS
+from quadflow.settings import Settings, in_own_vocabulary
+from quadflow.vocabulary import CHANGE_TOPICS, names
 
 NULL_VALUE = "null_value"
 BAD_QUADS = "bad_quads"
@@ -21,12 +21,12 @@ NO_LOG = "no_log"
 
 def topic_graph() -> Column:
     """The graph that the record's topic may change."""
-    return _by_topic({topic: graph for topic, (graph, _) in CHANGE_TOPICS.items()})
+    return _by_topic({topic: names().graph_of(topic) for topic in CHANGE_TOPICS})
 
 
 def topic_op() -> Column:
     """The operation that the record's topic asks for."""
-    return _by_topic({topic: op for topic, (_, op) in CHANGE_TOPICS.items()})
+    return _by_topic(CHANGE_TOPICS)
 
 
 def merge_topics(by_topic: Mapping[str, DataFrame]) -> DataFrame:
@@ -37,6 +37,7 @@ def merge_topics(by_topic: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [rows.withColumn("topic", F.lit(topic)) for topic, rows in by_topic.items()])
 
 
+@in_own_vocabulary
 def route(records: DataFrame, settings: Settings) -> DataFrame:
     """Add what follows from the key: `partition_name`, `routable`, `in_domain`, `storage_dir` and `external_id`."""
     key = F.col("resource_key")
@@ -70,7 +71,7 @@ def judge(records: DataFrame, settings: Settings) -> DataFrame:
     return records.withColumn("canonical", nquads.is_canonical(payload)).withColumn("reason", reason)
 
 
-def rejects(judged: DataFrame, stage: str) -> DataFrame:
+def rejects(judged: DataFrame, stage: Column | str) -> DataFrame:
     """The records that have a `reason`, with the `stage` and, for bad quads, the first bad line and their number."""
     checks = F.when(F.col("reason") == BAD_QUADS, nquads.line_checks(F.col("payload")))
     rejected = judged.where(F.col("reason").isNotNull()).withColumn("checks", checks)
@@ -94,6 +95,7 @@ def entry_count(judged: DataFrame) -> Column:
     return F.when(F.col("reason").isNull(), F.array_size(yielded)).otherwise(0).cast("long")
 
 
+@in_own_vocabulary
 def to_entries(records: DataFrame, settings: Settings) -> DataFrame:
     """One log entry for each distinct quad that an accepted record has in its topic's graph.
 

@@ -6,18 +6,20 @@ Nothing here assumes a tree. Lost records leave orphans, second parents and cycl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadflow import vocabulary as vocab
 from quadflow.functions import keys, nquads, terms
 from quadflow.operators import graphs, state
 from quadflow.operators.skew import WHOLE, HotGroups, running_count, skew_join
-from quadflow.sources.scratch import materialize
+from quadflow.sources.scratch import materialize, materialize_counted, release
+from quadflow.vocabulary import CONTAINMENT_DELETE, names
 
 PAGE_SIZE = 50
+# The share of the edges that one more pass of summing leaves must remove.
+_WORTH_FOLDING = 1 / 3
 
 
 def edge_entries(entries: DataFrame) -> DataFrame:
     """The entries in which a resource says that it contains another."""
-    return entries.where(state.says_of_itself(vocab.CONTAINS, vocab.CONTAINMENT_GRAPH) & terms.is_iri(F.col("o")))
+    return entries.where(state.says_of_itself(names().contains, names().containment_graph) & terms.is_iri(F.col("o")))
 
 
 def edges(entries: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def edges(entries: DataFrame) -> DataFrame:
 
 def hot_parents(entries: DataFrame) -> HotGroups:
     """The containers with very many children, as groups of `source`."""
-    return HotGroups.find(entries.where(F.col("g") == vocab.CONTAINMENT_GRAPH), "resource_key").named("source")
+    return HotGroups.find(entries.where(F.col("g") == names().containment_graph), "resource_key").named("source")
 
 
 def pages(entries: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -83,29 +85,40 @@ def ancestors(entries: DataFrame) -> DataFrame:
 
 
 def subtree_totals(entries: DataFrame) -> DataFrame:
-    """What lies beneath each container at any depth. A descendant counts once, however many paths lead to it."""
+    """What lies beneath each container at any depth. A descendant counts once, however many paths lead to it.
+
+    Leaves with a single parent are summed into that parent, again and again while this shrinks the graph quickly. Only
+    the nodes that are left are paired with their ancestors.
+    """
     facts = (
         state.deciding_entries(entries)
-        .groupBy("resource_key")
-        .agg(
-            F.bool_or(state.is_add() & state.gives_model()).alias("exists"),
-            F.count_if(state.is_add()).alias("quads"),
-            F.max("commit_ts").alias("last_commit"),
-        )
-    )
-    all_edges = materialize(edges(entries))
-    return (
-        HotGroups.find(all_edges, "target")
-        .join(graphs.shortest_paths(all_edges), facts.withColumnRenamed("resource_key", "target"), "left")
-        .groupBy(F.col("source").alias("resource_key"))
+        .groupBy(F.col("resource_key").alias("target"))
         .agg(
-            F.count("*").alias("descendant_count"),
-            F.count_if("exists").alias("existing_count"),
-            F.coalesce(F.sum("quads"), F.lit(0)).alias("state_quads"),
-            F.max("distance").alias("height"),
-            F.max("last_commit").alias("last_change"),
+            F.bool_or(state.is_add() & state.gives_model()).cast("long").alias("existing_count"),
+            F.count_if(state.is_add()).alias("state_quads"),
+            F.max("commit_ts").alias("last_change"),
         )
     )
+    remaining, edge_count = materialize_counted(edges(entries).where("source <> target"))
+    children = remaining.select("target").distinct().join(facts, "target", "left")
+    # What counts for the ancestors of `target`: at height 0 the node itself, above that what was summed into it.
+    weights = materialize(children.selectExpr("*", "1L AS descendant_count", "0L AS height"))
+
+    while edge_count:
+        ends = remaining.selectExpr("posexplode(array(source, target)) AS (is_child, target)", "source")
+        is_leaf = F.expr("count(*) = 1 AND min(is_child) = 1 AS is_leaf")
+        leaves = ends.groupBy("target").agg(F.min("source").alias("source"), is_leaf).where("is_leaf")
+        leaves, leaf_count = materialize_counted(leaves.selectExpr("source", "target", "1L AS distance"))
+        if leaf_count < _WORTH_FOLDING * edge_count:
+            break
+        weights = weights.unionByName(materialize(_passed_up(leaves.join(weights, "target"))))
+        folded, remaining = remaining, materialize(skew_join(remaining, leaves, "target", how="left_anti"))
+        release(folded, leaves)
+        edge_count -= leaf_count
+
+    pairs = HotGroups.find(remaining, "target").join(graphs.shortest_paths(remaining), weights)
+    totals = _summed(_passed_up(pairs).unionByName(weights.where("height > 0")))
+    return totals.withColumnRenamed("target", "resource_key")
 
 
 def depths(entries: DataFrame) -> DataFrame:
@@ -135,12 +148,12 @@ def delete_records(doomed_edges: DataFrame) -> DataFrame:
     """For each edge from `parent_key` to `resource_key`, the record that removes it from the parent."""
     statement = nquads.format_statement(
         keys.own_iri(F.col("parent_key")),
-        F.lit(vocab.CONTAINS),
+        F.lit(names().contains),
         keys.own_iri(F.col("resource_key")),
-        F.lit(vocab.CONTAINMENT_GRAPH),
+        F.lit(names().containment_graph),
     )
     return doomed_edges.select(
-        F.lit(vocab.CONTAINMENT_DELETE).alias("topic"),
+        F.lit(CONTAINMENT_DELETE).alias("topic"),
         F.col("parent_key").alias("resource_key"),
         statement.alias("payload"),
     )
@@ -161,6 +174,16 @@ def cycles(entries: DataFrame) -> DataFrame:
     )
 
 
+def _passed_up(pairs: DataFrame) -> DataFrame:
+    """The weights of each `target`, summed into the `source` that lies `distance` above it."""
+    return _summed(pairs.withColumns({"target": F.col("source"), "height": F.col("height") + F.col("distance")}))
+
+
+def _summed(weights: DataFrame) -> DataFrame:
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("descendant_count", "existing_count", "state_quads")]
+    return weights.groupBy("target").agg(*sums, *[F.max(name).alias(name) for name in ("height", "last_change")])
+
+
 def _reached_from_roots(alive: DataFrame, all_edges: DataFrame, hot_children: HotGroups) -> DataFrame:
     """Walk down from the existing roots. A walk that only enters existing resources also only leaves such."""
     into_alive = materialize(hot_children.join(all_edges, alive.toDF("target"), "left_semi"))

@@ -8,7 +8,7 @@ from quadflow.operators.skew import BEFORE, HotGroups, running_max, running_min,
 from quadflow.operators.state import TELLING, deciding_entries, in_member_graphs, is_add
 from quadflow.schemas import ENTRY_COLUMNS, HELD_QUAD, QUAD
 from quadflow.sources.scratch import materialize
-from quadflow.vocabulary import ADD, CONTAINMENT_GRAPH, DELETE
+from quadflow.vocabulary import ADD, DELETE, names
 
 _KEY = ["resource_key"]
 _QUAD_GROUP = [SORT_KEY, *HELD_QUAD]
@@ -135,7 +135,8 @@ def container_growth(entries: DataFrame) -> DataFrame:
 
     Both windows run over rows that are already reduced to one per day, so no group is larger than the calendar.
     """
-    listed = entries.where(F.col("g") == CONTAINMENT_GRAPH).withColumn("commit_day", F.col("commit_ts").cast("date"))
+    listed = entries.where(F.col("g") == names().containment_graph)
+    listed = listed.withColumn("commit_day", F.col("commit_ts").cast("date"))
     present = is_add().cast("int")
     before = F.lag(present, 1, 0).over(Window.partitionBy(*_QUAD_GROUP).orderBy("commit_day"))
     daily = (

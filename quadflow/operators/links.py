@@ -7,7 +7,7 @@ from quadflow.functions import keys, terms
 from quadflow.operators import graphs, state
 from quadflow.operators.skew import HotGroups, skew_join
 from quadflow.sources.scratch import materialize
-from quadflow.vocabulary import KEY_PREFIX, USER_GRAPH
+from quadflow.vocabulary import names
 
 
 def links(entries: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def rank(entries: DataFrame, iterations: int = 20, damping: float = 0.85) -> Dat
 
 
 def _link_entries(entries: DataFrame) -> DataFrame:
-    return entries.where((F.col("g") == USER_GRAPH) & F.col("o").startswith(f"<{KEY_PREFIX}"))
+    return entries.where((F.col("g") == names().user_graph) & F.col("o").startswith(f"<{names().key_prefix}"))
 
 
 def _ends(quads: DataFrame) -> DataFrame:

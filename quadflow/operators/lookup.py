@@ -1,44 +1,63 @@
 """Reading from a large table only the rows whose keys occur in a batch."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadflow.functions.hashes import BUCKETS, bucket_of
+from quadflow.functions.hashes import bucket_of
 from quadflow.operators.skew import skew_join
 from quadflow.sources.scratch import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.quadflow.lookupBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
+# Spark hands a longer list to Parquet as one range, by which no page can be skipped.
+_LONGEST_PUSHED_LIST = 10
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored batch of `rows`, with the measured size of its `key` column and the buckets that the keys fall into."""
+    """A stored batch of `count` `rows`, and whether its `key` column has been measured to be small."""
 
     rows: DataFrame
     key: str
-    key_bytes: int
-    buckets: list[int]
+    count: int
+    is_small: bool
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, spark: SparkSession | None = None) -> "Lookup":
-        """Store the rows and measure their keys in the same pass. There are never more than `BUCKETS` buckets."""
+        """Store the rows and measure their keys in the same pass."""
         size = F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES)
-        stored, measured = materialize_measured(rows, spark, size=size, buckets=F.collect_set(bucket_of(key)))
-        return cls(stored, key, measured.size or 0, sorted(measured.buckets))
+        stored, measured = materialize_measured(rows, spark, size=size, total=F.count("*"))
+        return cls(stored, key, measured.total, fits_broadcast(stored.sparkSession, measured.size or 0))
+
+    @cached_property
+    def buckets(self) -> list[int]:
+        """The sorted hashes of the keys, for a caller that has checked `count`."""
+        return sorted(self.rows.agg(F.collect_set(bucket_of(self.key))).first()[0])
 
     def restrict(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have one of the keys.
 
-        If the table has a `bucket` of the same key, Parquet skips the pages of all other buckets. Few keys are
-        broadcast, so the table is not shuffled; many are joined with the table's hot keys split.
+        Few keys are broadcast, so the table is not shuffled; many are joined with the table's hot keys split.
         """
-        if "bucket" in table.columns and 0 < len(self.buckets) < BUCKETS // 4:
-            table = table.where(f"bucket IN ({', '.join(map(str, self.buckets))})")
         keys = self.rows.select(self.key)
-        if self.key_bytes <= int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        if self.is_small:
             return table.join(F.broadcast(keys), self.key, "left_semi")
         return skew_join(table, keys.distinct(), self.key, how="left_semi")
+
+
+def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    """Whether a size is within `spark.quadflow.lookupBroadcastBytes`."""
+    return measured_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def any_bucket_of(buckets: Sequence[int]) -> str:
+    """A condition on `bucket` that Parquet checks value by value against its index of pages."""
+    if len(buckets) <= _LONGEST_PUSHED_LIST:
+        return f"bucket IN ({', '.join(f'{bucket}L' for bucket in buckets)})"
+    half = len(buckets) // 2
+    return f"({any_bucket_of(buckets[:half])} OR {any_bucket_of(buckets[half:])})"

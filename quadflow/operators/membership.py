@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadflow import vocabulary as vocab
 from quadflow.functions import keys, nquads, terms
 from quadflow.operators import containment, state
+from quadflow.vocabulary import MEMBERSHIP_ADD, MEMBERSHIP_DELETE, names
 
 _MEMBER = ("resource_key", "s", "p", "o")
 
@@ -17,9 +17,9 @@ def implied(entries: DataFrame) -> DataFrame:
         held = state.replay(entries.where(state.says_of_itself(predicate, graph) & terms.is_iri(F.col("o"))))
         return held.select(F.col("resource_key").alias("source"), F.col("o").alias(name))
 
-    direct = declared(vocab.TYPE, vocab.SERVER_GRAPH, "model").where(F.col("model") == vocab.DIRECT_CONTAINER)
-    holders = declared(vocab.MEMBERSHIP_RESOURCE, vocab.USER_GRAPH, "s")
-    relations = declared(vocab.HAS_MEMBER_RELATION, vocab.USER_GRAPH, "p")
+    direct = declared(names().type, names().server_graph, "model").where(F.col("model") == names().direct_container)
+    holders = declared(names().membership_resource, names().user_graph, "s")
+    relations = declared(names().has_member_relation, names().user_graph, "p")
     rules = holders.join(direct, "source", "left_semi").join(relations, "source")
 
     hot = containment.hot_parents(entries)
@@ -30,12 +30,12 @@ def implied(entries: DataFrame) -> DataFrame:
 
 def repairs(entries: DataFrame) -> DataFrame:
     """The membership quads that are missing or unfounded, each with the `topic` whose record would set it right."""
-    present = state.replay(entries.where(F.col("g") == vocab.MEMBERSHIP_GRAPH))
-    topic = F.when(F.col("expected"), vocab.MEMBERSHIP_ADD).otherwise(vocab.MEMBERSHIP_DELETE)
+    present = state.replay(entries.where(F.col("g") == names().membership_graph))
+    topic = F.when(F.col("expected"), MEMBERSHIP_ADD).otherwise(MEMBERSHIP_DELETE)
     return state.difference(implied(entries), present, _MEMBER).select(*_MEMBER, topic.alias("topic"))
 
 
 def repair_records(needed: DataFrame) -> DataFrame:
     """The rows of `repairs` as keyed N-Quads records."""
-    statement = nquads.format_statement("s", "p", "o", F.lit(vocab.MEMBERSHIP_GRAPH))
+    statement = nquads.format_statement("s", "p", "o", F.lit(names().membership_graph))
     return needed.select("topic", "resource_key", statement.alias("payload"))

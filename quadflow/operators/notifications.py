@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadflow import vocabulary as vocab
 from quadflow.functions import keys, strict_json, terms, times
 from quadflow.operators import history, state, temporal
 from quadflow.operators.changes import NO_PARTITION, routable
 from quadflow.operators.skew import HotGroups
 from quadflow.settings import Settings
 from quadflow.sources.scratch import materialize
+from quadflow.vocabulary import names
 
 
 def lag(entries: DataFrame, sent: DataFrame, settings: Settings, prompt_seconds: int = 60) -> DataFrame:
@@ -36,7 +36,7 @@ def deliveries(sent: DataFrame, entries: DataFrame) -> DataFrame:
     hot = _hot(entries, sent)
     events = sent.where(F.col("resource_key").isNotNull()).select("seq", "resource_key", "sent_at").distinct()
 
-    inbox_entries = entries.where(state.says_of_itself(vocab.INBOX, vocab.USER_GRAPH) & terms.is_iri(F.col("o")))
+    inbox_entries = entries.where(state.says_of_itself(names().inbox, names().user_graph) & terms.is_iri(F.col("o")))
     inbox_periods = history.lifetimes(inbox_entries).select(
         "resource_key", terms.unbracket(F.col("o")).alias("value"), "valid_from", "valid_to"
     )

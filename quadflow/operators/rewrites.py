@@ -10,32 +10,39 @@ from quadflow.operators import state
 from quadflow.operators.grouping import aggregate_by
 from quadflow.operators.skew import skew_join
 from quadflow.schemas import ENTRY_COLUMNS, HELD_QUAD, QUAD
-from quadflow.vocabulary import ADD, DELETE, KEY_PREFIX
+from quadflow.vocabulary import ADD, DELETE, names
 
 
 def compacted(entries: DataFrame, cutoff: datetime) -> DataFrame:
     """The entries needed for every state from `cutoff` on.
 
-    These are all later entries, the last earlier one of each quad if it is an add, and each resource's very last entry,
-    which keeps its modification time.
+    These are all later entries, the last earlier one of each quad if it is an add, and the entries of a resource that
+    no other follows, which keep its modification time.
     """
     is_recent = F.col("commit_ts") > times.moment(cutoff)
+    carried = [column for column in entries.columns if column not in ENTRY_COLUMNS]
+    last = F.max(F.struct("commit_ts", "seq", "op", *carried)).alias("last")
     # A recent entry is a group of its own, so one aggregation both reduces the old entries and removes repeated rows.
     marked = entries.withColumn("recent", F.when(is_recent, state.entry_order()))
-    needed = state.deciding_entries(marked, also_by=["recent"]).where(is_recent | state.is_add())
+    needed = state.per_quad(marked, last, also_by=["recent"]).select(*HELD_QUAD, "last.*")
 
-    final = aggregate_by(entries, ["resource_key"], F.max(F.struct("commit_ts", "seq", "op", *QUAD)).alias("final"))
-    final_deletes = final.select("resource_key", "final.*").where(~is_recent & ~state.is_add())
-    return needed.select(*ENTRY_COLUMNS).unionByName(final_deletes.select(*ENTRY_COLUMNS))
+    # A record that deletes several quads yields entries that are all last.
+    final = aggregate_by(entries, ["resource_key"], F.max(state.entry_order()).alias("final"))
+    final = final.select("resource_key", "final.*").where(is_old_delete := ~is_recent & ~state.is_add())
+    final_deletes = skew_join(entries.where(is_old_delete), final, *final.columns, how="left_semi").distinct()
+    return needed.where(~is_old_delete).unionByName(final_deletes).select(*entries.columns)
 
 
-def state_mismatches(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The quads that a resource holds according to one of two logs but not the other."""
+def changed_snapshots(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The resources whose state or last commit is not the same in two logs."""
     both = first.select(*ENTRY_COLUMNS, F.lit(True).alias("is_first")).unionByName(
         second.select(*ENTRY_COLUMNS, F.lit(False).alias("is_first"))
     )
-    differs = _held_among(F.col("is_first")) != _held_among(~F.col("is_first"))
-    return state.per_quad(both, differs.alias("differs")).where("differs").drop("differs")
+    sides = {"one": F.col("is_first"), "other": ~F.col("is_first")}
+    differs = (_held_among(sides["one"]) != _held_among(sides["other"])).alias("differs")
+    commits = [F.max(F.when(side, F.col("commit_ts"))).alias(name) for name, side in sides.items()]
+    changed = (F.bool_or("differs") | ~F.max("one").eqNullSafe(F.max("other"))).alias("changed")
+    return state.per_quad(both, differs, *commits).groupBy("resource_key").agg(changed).where("changed").drop("changed")
 
 
 def compensation(entries: DataFrame, moment: datetime) -> DataFrame:
@@ -57,7 +64,7 @@ def with_partition_renamed(entries: DataFrame, old: str, new: str) -> DataFrame:
 
     `moved` marks the entries whose key changed, and `rewritten` those in which anything did.
     """
-    old_root, new_root = KEY_PREFIX + old, KEY_PREFIX + new
+    old_root, new_root = names().key_prefix + old, names().key_prefix + new
 
     def renamed(column: str, affected: Column, lead: str) -> Column:
         rest = F.substr(F.col(column), F.lit(len(lead + old_root) + 1))

@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadflow import vocabulary as vocab
 from quadflow.functions import keys, terms, times
 from quadflow.operators.grouping import aggregate_by
-from quadflow.schemas import HELD_QUAD
+from quadflow.schemas import HELD_QUAD, QUAD
+from quadflow.vocabulary import ADD, names
 
 # The two columns that tell nearly all quads of a log apart, and so are enough to hash.
 TELLING = ("resource_key", "o")
@@ -27,12 +27,12 @@ def entry_order() -> Column:
 
 def is_add() -> Column:
     """Whether the row's `op` is an add."""
-    return F.col("op") == vocab.ADD
+    return F.col("op") == ADD
 
 
 def in_member_graphs() -> Column:
     """Whether the quad lists a contained resource or a member. Changes to these make no new version."""
-    return F.col("g").isin(vocab.CONTAINMENT_GRAPH, vocab.MEMBERSHIP_GRAPH)
+    return F.col("g").isin(names().containment_graph, names().membership_graph)
 
 
 def says_of_itself(predicate: str, graph: str) -> Column:
@@ -42,7 +42,7 @@ def says_of_itself(predicate: str, graph: str) -> Column:
 
 def gives_model() -> Column:
     """Whether the quad gives the resource an interaction model. A resource exists while it holds such a quad."""
-    return says_of_itself(vocab.TYPE, vocab.SERVER_GRAPH)
+    return says_of_itself(names().type, names().server_graph)
 
 
 def per_quad(rows: DataFrame, *aggregates: Column, also_by: Sequence[str] = ()) -> DataFrame:
@@ -89,19 +89,22 @@ def resources(entries: DataFrame) -> DataFrame:
     )
 
 
+def modified_quad(last_commit: Column) -> list[Column]:
+    """The terms of the quad that gives the second of a resource's last commit."""
+    stamp = F.concat(F.lit('"'), times.format_seconds(last_commit), F.lit(f'"^^{names().date_time}'))
+    quad = keys.own_iri(F.col("resource_key")), F.lit(names().modified), stamp, F.lit(names().server_graph)
+    return [term.alias(name) for term, name in zip(quad, QUAD)]
+
+
 def snapshots(entries: DataFrame) -> DataFrame:
-    """Each resource's state and one more quad that gives the second of its last commit."""
-    stamp = F.concat(F.lit('"'), times.format_seconds(F.col("last_commit")), F.lit(f'"^^{vocab.DATE_TIME}'))
+    """Each resource's state and its `modified_quad`."""
     # As an add that nothing can follow, the quad merges with an equal stored one in the same aggregation.
     derived = last_commits(entries).select(
         "resource_key",
-        keys.own_iri(F.col("resource_key")).alias("s"),
-        F.lit(vocab.MODIFIED).alias("p"),
-        stamp.alias("o"),
-        F.lit(vocab.SERVER_GRAPH).alias("g"),
+        *modified_quad(F.col("last_commit")),
         times.moment(datetime.max).alias("commit_ts"),
         F.lit(_LAST_SEQ).alias("seq"),
-        F.lit(vocab.ADD).alias("op"),
+        F.lit(ADD).alias("op"),
     )
     return replay(entries.select(*derived.columns).unionByName(derived)).select(*HELD_QUAD)
 
@@ -113,7 +116,8 @@ def summaries(entries: DataFrame, held: DataFrame | None = None, **more: Column)
     entries, which here have no quad, together with its held quads, which have no `commit_ts`. Members and contained
     resources are never collected.
     """
-    is_type, is_inbox = says_of_itself(vocab.TYPE, vocab.USER_GRAPH), says_of_itself(vocab.INBOX, vocab.USER_GRAPH)
+    is_type = says_of_itself(names().type, names().user_graph)
+    is_inbox = says_of_itself(names().inbox, names().user_graph)
     roles = {"model": gives_model(), "type": is_type, "inbox": is_inbox}
     if held is None:
         held = replay(entries.where(roles["model"] | is_type | is_inbox))

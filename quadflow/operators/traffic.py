@@ -8,7 +8,7 @@ from quadflow.operators import changes, state
 from quadflow.operators.grouping import SORT_KEY, aggregate_by, with_sort_key
 from quadflow.operators.skew import skew_join_many
 from quadflow.schemas import HELD_QUAD
-from quadflow.settings import Settings
+from quadflow.settings import Settings, in_own_vocabulary
 from quadflow.vocabulary import ADD, DELETE
 
 # 2^14 registers give a standard error of 0.8 percent in at most 16 KB.
@@ -24,6 +24,7 @@ def locations(records: DataFrame, settings: Settings) -> DataFrame:
     return routed.withColumn("record_count", F.col("count")).drop("count")
 
 
+@in_own_vocabulary
 def discarded_quads(records: DataFrame, settings: Settings) -> DataFrame:
     """By topic and graph, the quads of accepted records that are not logged because they name another graph.
 
@@ -98,6 +99,7 @@ def undone_adds(adds: DataFrame, deletes: DataFrame, seconds: int) -> DataFrame:
     return pairs.where(F.col("gap_micros").between(0, seconds * times.MICROS))
 
 
+@in_own_vocabulary
 def net_changes(records: DataFrame, settings: Settings, seconds: int) -> DataFrame:
     """The accepted records of each resource and window as one change: the quads `added` and `deleted` in the end."""
     group = ["resource_key", "window_start"]

@@ -11,11 +11,14 @@ RECORD = "seq bigint, ts timestamp_ntz, arrived_at timestamp_ntz, resource_key s
 CHANGE_RECORD = (
     "seq bigint, topic string, ts timestamp_ntz, arrived_at timestamp_ntz, resource_key string, payload string"
 )
+# A record on the aggregate topic. One that was `recovered` from the quarantine comes long after its window has closed.
+FORWARDED_RECORD = f"{RECORD}, recovered boolean"
 # A record on the cache topic. `closed_at` is set when a running service closed the record's window at that time.
 REFRESH_REQUEST = f"{RECORD}, window_start timestamp_ntz, record_count bigint, closed_at timestamp_ntz"
 # A record that a maintenance job proposes for a topic; the broker gives it its position and times.
 OUTGOING_RECORD = "topic string, resource_key string, payload string"
-REJECT = f"{CHANGE_RECORD}, stage string, reason string, first_bad_line bigint, bad_lines bigint"
+# `origin` is the topic, partition and offset of a record that came from a broker.
+REJECT = f"{CHANGE_RECORD}, stage string, reason string, first_bad_line bigint, bad_lines bigint, origin string"
 
 ENTRY = f"seq bigint, resource_key string, commit_ts timestamp_ntz, op string, {QUAD_FIELDS}"
 # `logged_at` is the arrival of the record that yielded the entry, and null for imported history.
@@ -34,6 +37,7 @@ INPUT_TABLES = {
     "change_records": CHANGE_RECORD,
     "aggregate_records": RECORD,
     "cache_records": RECORD,
+    "activity_records": RECORD,
     "change_log": ENTRY,
     "journal_files": "file_path string, resource_key string, journal string",
     "cache_files": "resource_key string, written_at timestamp_ntz, nquads string, summary string",

@@ -1,23 +1,30 @@
-"""The application's settings: its partitions, debounce interval and brokers."""
+"""The application's settings: its partitions, debounce interval, brokers and vocabulary."""
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
-from quadflow.vocabulary import SCHEME
+from quadflow.vocabulary import Vocabulary, names, using
 
 # Property names and the debounce interval that applies when none is set.
-PARTITION_PREFIX = f"{SCHEME}.partitions."
+STORE_PREFIX = "store."
+PARTITION_PREFIX = f"{STORE_PREFIX}partitions."
 DATA_SUFFIX = ".data"
 BASE_URL_SUFFIX = ".baseUrl"
-INTERVAL = f"{SCHEME}.aggregateSeconds"
+INTERVAL = f"{STORE_PREFIX}aggregateSeconds"
 BROKERS = "kafka.bootstrapServers"
 TOPIC_PREFIX = "kafka.topics."
+VOCABULARY_PREFIX = "vocabulary."
 DEFAULT_INTERVAL = 1
 
 NAMELESS_SETTINGS = tuple(PARTITION_PREFIX[:-1] + suffix for suffix in (DATA_SUFFIX, BASE_URL_SUFFIX))
 INTEGER = "[+-]?[0-9]+"
 
+_Parameters = ParamSpec("_Parameters")
+_Result = TypeVar("_Result")
+
 
 class SettingsError(ValueError):
     """The settings cannot be used to run the application."""
@@ -36,24 +43,30 @@ class Settings:
     """One properties file.
 
     `partitions` holds those that have both a data root and a base URL, and `topic_names` the topics that have another
-    name on the brokers.
+    name on the brokers. Names that start with `store.` may start with the vocabulary's scheme instead.
     """
 
     partitions: Mapping[str, Partition]
     aggregate_seconds: int = DEFAULT_INTERVAL
     brokers: str | None = None
     topic_names: Mapping[str, str] = field(default_factory=dict)
+    vocabulary: Vocabulary = field(default_factory=names)
     problems: tuple[str, ...] = ()
 
     @classmethod
     def from_properties(cls, properties: Mapping[str, str]) -> "Settings":
         """Read what can be read and note the rest in `problems`, so that reports also work on a faulty file."""
+        given, known = _below(properties, VOCABULARY_PREFIX), asdict(names()).keys()
+        vocabulary = replace(names(), **{name: given[name] for name in given.keys() & known})
+        by_scheme = _below(properties, f"{vocabulary.scheme}.")
+        properties = {**properties, **{STORE_PREFIX + name: value for name, value in by_scheme.items()}}
+
         roots = _by_partition(properties, DATA_SUFFIX)
         urls = _by_partition(properties, BASE_URL_SUFFIX)
         interval = _as_long(properties.get(INTERVAL, str(DEFAULT_INTERVAL)))
-        renamed_topics = [name for name in properties if name.startswith(TOPIC_PREFIX)]
 
         problems = [f"{name} names no partition" for name in NAMELESS_SETTINGS if name in properties]
+        problems += [f"{VOCABULARY_PREFIX}{name} is unknown" for name in sorted(given.keys() - known)]
         if interval is None:
             problems.append(f"{INTERVAL} is not a whole number: {properties[INTERVAL]!r}")
         if one_sided := sorted(roots.keys() ^ urls.keys()):
@@ -63,7 +76,8 @@ class Settings:
             partitions={name: Partition(roots[name], urls[name]) for name in sorted(roots.keys() & urls.keys())},
             aggregate_seconds=DEFAULT_INTERVAL if interval is None else interval,
             brokers=properties.get(BROKERS),
-            topic_names={name.removeprefix(TOPIC_PREFIX): properties[name] for name in renamed_topics},
+            topic_names=_below(properties, TOPIC_PREFIX),
+            vocabulary=vocabulary,
             problems=tuple(problems),
         )
 
@@ -79,6 +93,22 @@ class Settings:
         return self.aggregate_seconds > 0
 
 
+def in_own_vocabulary(function: Callable[_Parameters, _Result]) -> Callable[_Parameters, _Result]:
+    """Run a function with the vocabulary of its `Settings` argument in force."""
+
+    @wraps(function)
+    def scoped(*arguments: _Parameters.args, **named: _Parameters.kwargs) -> _Result:
+        settings = next(value for value in (*arguments, *named.values()) if isinstance(value, Settings))
+        with using(settings.vocabulary):
+            return function(*arguments, **named)
+
+    return scoped
+
+
+def _below(properties: Mapping[str, str], prefix: str) -> dict[str, str]:
+    return {name.removeprefix(prefix): value for name, value in properties.items() if name.startswith(prefix)}
+
+
 def _by_partition(properties: Mapping[str, str], suffix: str) -> dict[str, str]:
     return {
         name.removeprefix(PARTITION_PREFIX).removesuffix(suffix): value

@@ -22,6 +22,26 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.rpartition("/")[2] for child in listing.split("\n") if child)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder; 0 if it does not exist."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of an existing file or folder."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    return system.resolvePath(location).toUri().toASCIIString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. The target must not exist."""
     system, origin = _resolve(spark, source)
@@ -30,6 +50,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
     if not system.rename(origin, destination):
         raise OSError(f"could not rename {source} to {target}")
+    # If another process made the target in the meantime, Hadoop has moved the source into it.
+    if exists(spark, f"{target}/{origin.getName()}"):
+        raise FileExistsError(target)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

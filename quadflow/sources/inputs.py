@@ -1,5 +1,7 @@
 """The input tables: a folder with one Parquet table `<name>.parquet` for each name in `schemas.INPUT_TABLES`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,10 @@ def read_settings(spark: SparkSession, tables: str, profile: str = LIVE) -> Sett
     return Settings.from_properties(read_profile(spark, tables, profile))
 
 
-def profile_as_file(spark: SparkSession, tables: str, profile: str = LIVE) -> str:
+def profile_as_file(
+    spark: SparkSession, tables: str, profile: str = LIVE, overrides: Mapping[str, str] | None = None
+) -> str:
     """Write a profile out as a properties file, the form in which the application takes it, and return the path."""
     path = f"{new_scratch_folder(spark)}/settings.properties"
-    write_properties(spark, path, read_profile(spark, tables, profile))
+    write_properties(spark, path, {**read_profile(spark, tables, profile), **(overrides or {})})
     return path

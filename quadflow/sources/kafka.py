@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from quadflow.functions.times import from_instant
 from quadflow.settings import BROKERS, Settings, SettingsError
-from quadflow.sources.topics import Topics
+from quadflow.sources.topics import Feed, Topics
 from quadflow.vocabulary import AGGREGATE_TOPIC, CACHE_TOPIC, CHANGE_TOPICS, EVENT_TOPIC
 
-_OFFSET_BITS = 20
-
 
 class KafkaBroker:
     """Reads and writes messages in the connector's own row format."""
@@ -92,17 +90,21 @@ class BrokerTopic:
         heartbeats = self.broker.ticks().select(from_instant(F.current_timestamp()).alias("arrived_at"))
         return records.unionByName(heartbeats, allowMissingColumns=True)
 
+    def feed(self) -> Feed:
+        """The `stream`, whose batches the connector bounds."""
+        return Feed(self.stream(), lambda records: records)
+
     def _records(self, messages: DataFrame, clock: Column) -> DataFrame:
-        # Offsets do not compare across topics. The broker's time does, so it orders an add and a delete that are read
-        # in the same micro-batch.
-        seq = F.shiftleft(F.unix_millis("timestamp"), _OFFSET_BITS) + F.col("offset") % (1 << _OFFSET_BITS)
+        # Order matters only between an add and a delete, which come from different topics. Offsets do not compare
+        # across topics, so `seq` is the broker's time and only orders. `origin` identifies the message.
         return messages.select(
-            seq.alias("seq"),
+            F.unix_micros("timestamp").alias("seq"),
             _renamed_topic(self.names, self.own_names),
             from_instant(clock).alias("ts"),
             from_instant(clock).alias("arrived_at"),
             F.col("key").cast("string").alias("resource_key"),
             F.col("value").cast("string").alias("payload"),
+            F.format_string("%s/%d/%d", "topic", "partition", "offset").alias("origin"),
         )
 
 

@@ -1,13 +1,9 @@
-"""Parquet tables that jobs can write again after a failure without duplicating or losing rows.
-
-A table is a folder of numbered commit folders. Spark writes each commit to a hidden staging folder, and one rename
-makes it visible, so the file system must rename folders atomically, as streaming checkpoints also require. Nothing is
-ever overwritten or removed: a `base` commit supersedes all earlier ones, which stay until an operator expires them.
-"""
+"""Parquet tables in `CommitFolder`s: appended to once per batch, folded by size, and read by key."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
-from typing import NamedTuple
+from contextlib import suppress
+from functools import cached_property, partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,148 +11,103 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadflow.functions.hashes import bucket_of
+from quadflow.operators.lookup import Lookup, any_bucket_of
 from quadflow.sources import files
+from quadflow.sources.commits import Commit, CommitFolder, ConcurrentWriteError
 
 SEED = "seed"
-_BASE = "base"
-_PART = "part"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """A table received a commit while its replacement was being written."""
-
-
-class Commit(NamedTuple):
-    """One visible folder of a table."""
-
-    number: int
-    kind: str
-    label: str
-
-
-class CommitFolder:
-    """A folder whose content, in any file format, changes one atomic commit at a time."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def commits(self) -> list[Commit]:
-        """All commits in order, superseded ones included."""
-        names = [name for name in files.child_names(self.spark, self.path) if name.startswith("commit=")]
-        parts = [name.removeprefix("commit=").split(".", 2) for name in names]
-        return [Commit(int(number), kind, label) for number, kind, label in parts]
-
-    def live_commits(self) -> list[Commit]:
-        """The commits that make up the current content: the latest base and all later ones."""
-        commits = self.commits()
-        return commits[max((place for place, commit in enumerate(commits) if commit.kind == _BASE), default=0) :]
-
-    def live_folders(self) -> list[str]:
-        """The folders that hold the current content."""
-        return [self._folder(commit) for commit in self.live_commits()]
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that no new reader needs, for a retention policy to expire."""
-        live = self.live_commits()
-        return [self._folder(commit) for commit in self.commits() if live and commit < live[0]]
-
-    def has(self, label: str) -> bool:
-        """Whether a commit with this label was made."""
-        return any(commit.label == label for commit in self.commits())
-
-    def replace_with(self, write: Callable[[str], None], label: str = "all") -> str:
-        """Let `write` fill a new folder, then make that the whole content. Returns the committed folder.
-
-        If `write` fails or is interrupted, readers go on seeing the old content.
-        """
-        before, staging = self.live_commits(), self._new_staging()
-        write(staging)
-        if self.live_commits() != before:
-            raise ConcurrentWriteError(f"{self.path} changed while it was being replaced")
-        return self._commit(staging, _BASE, label)
 
-    def _folder(self, commit: Commit) -> str:
-        """Names sort in commit order, and Spark exposes them as the column `commit`."""
-        return f"{self.path}/commit={commit.number:012d}.{commit.kind}.{commit.label}"
-
-    def _new_staging(self) -> str:
-        return f"{self.path}/_staging-{uuid4().hex}"
-
-    def _commit(self, staging: str, kind: str, label: str) -> str:
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        folder = self._folder(Commit(number, kind, label))
-        files.move(self.spark, staging, folder)
-        return folder
+# A lookup reads one page for each key, so tables that are read by key have small pages.
+_PAGE_OPTIONS = {"parquet.page.row.count.limit": "256"}
+_BYTES_PER_LOOKUP = 8 * 1024
+_BUCKETS_PER_SCAN = 500
+# More keys than this would make planning slower than scanning.
+_MOST_LOOKUPS = 50_000
 
 
 class Table(CommitFolder):
     """A Parquet table with a declared schema.
 
-    `identity` names the columns by which `add` recognises a row it has stored before. With `bucket_by`, each file is
-    sorted by a hash `bucket` of those columns, so that a reader of a few keys skips most of it.
+    `identity` names the columns by which `add` recognises a row it has stored before. With `bucket_by`, files are
+    sorted by a hash `bucket` of those columns, and seeds, replacements and folds are cut into files by it. `condense`
+    removes from the rows of some consecutive commits those that no reader needs.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, identity: Sequence[str] = (), bucket_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        identity: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        fold_after: int = 8,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         super().__init__(spark, path)
         self.schema = schema
         self.identity = list(identity)
         self.bucket_by = list(bucket_by)
+        self.fold_after = fold_after
+        self.condense = condense
 
     @cached_property
     def columns(self) -> dict[str, str]:
         """The names of the columns with their types."""
         return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.scan().selectExpr(*self.columns)
+    def read(self, lookup: Lookup | None = None) -> DataFrame:
+        """The current rows, or those with the keys of a lookup."""
+        return self.scan(lookup).selectExpr(*self.columns)
 
-    def scan(self) -> DataFrame:
-        """The current rows with their `bucket` and `commit`."""
-        return self._scan(self.live_folders())
+    def scan(self, lookup: Lookup | None = None, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """Like `read`, with each row's `bucket` and `commit`, and from the given commits instead of the live ones.
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were added under this batch label."""
-        return self.read_commits([commit for commit in self.commits() if commit.label == batch])
+        A lookup reads only the files and pages that can hold its keys, unless that would be most of them.
+        """
+        commits = self.live_commits() if commits is None else commits
+        most_keys = min(_MOST_LOOKUPS, sum(commit.size for commit in commits) // _BYTES_PER_LOOKUP)
+        if lookup and [lookup.key] == self.bucket_by and lookup.count <= most_keys:
+            buckets = lookup.buckets
+            parts = [buckets[first : first + _BUCKETS_PER_SCAN] for first in range(0, len(buckets), _BUCKETS_PER_SCAN)]
+            scans = [self._scan(self._paths_with(commits, part)).where(any_bucket_of(part)) for part in parts]
+            return lookup.restrict(reduce(DataFrame.union, scans, self._scan([])))
+        rows = self._scan([self._folder(commit.number) for commit in commits if commit.size])
+        return lookup.restrict(rows) if lookup else rows
 
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of these commits."""
-        return self._scan([self._folder(commit) for commit in commits]).selectExpr(*self.columns)
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that were added under a recent label."""
+        return self._scan([self._folder(self.labels()[batch])]).selectExpr(*self.columns)
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its starting rows. A table that already has a commit is left alone."""
-        if not self.commits():
-            self.add(rows, SEED)
+        if not self.latest():
+            self._supersede([], partial(self._write_clustered, rows), SEED)
 
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Append rows so that doing it again changes nothing. Columns that the rows lack are stored as null.
 
         A labelled `batch`, such as a micro-batch, is written once and then skipped without being computed. Without a
-        label, the rows whose identity was added before are left out.
+        label, only the `unseen` rows are added.
         """
-        if batch is None:
-            rows = self._unseen(rows)
-        elif self.has(batch):
+        if batch is not None and self.has(batch):
             return
-        staging = self._new_staging()
-        self._write(rows, staging)
-        self._commit(staging, _PART, batch or "rows")
+        # Folding comes first, so that the latest batch is never superseded while a retry may still read it.
+        self.fold()
+        label = batch or "rows"
+        self._write(rows if batch else self.unseen(rows), staging := self._new_staging(label))
+        self._append(staging, label)
 
     def add_each(self, rows: DataFrame, number: Column, label: Callable[[int], str]) -> Iterator[str]:
         """Append many batches in one pass over the rows, and commit them one at a time in the order of their `number`.
 
         Each batch's `label` is yielded once it is visible. Batches that the table already has are skipped.
         """
-        staging = self._new_staging()
+        staging = self._new_staging("batches")
         self._write(rows.withColumn("batch", number), staging, split_by=["batch"])
         names = [name for name in files.child_names(self.spark, staging) if name.startswith("batch=")]
         for batch in sorted(int(name.removeprefix("batch=")) for name in names):
             if not self.has(label(batch)):
-                self._commit(f"{staging}/batch={batch}", _PART, label(batch))
-                yield label(batch)
+                yield self._append(f"{staging}/batch={batch}", label(batch)).label
 
     def replace(
         self, rows: DataFrame, label: str = "all", check: Callable[[DataFrame], None] | None = None
@@ -166,19 +117,37 @@ class Table(CommitFolder):
         `check` sees the written rows first, and keeps the old content in place by raising.
         """
 
-        def write(staging: str) -> None:
-            self._write(rows, staging)
+        def write(staging: str) -> dict | None:
+            ranges = self._write_clustered(rows, staging)
             if check is not None:
                 check(self.spark.read.schema(self.schema).parquet(staging))
+            return ranges
 
         return self._scan([self.replace_with(write, label)]).selectExpr(*self.columns)
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        added = [commit for commit in self.live_commits() if commit.label != SEED]
-        if not added:
+    def fold(self) -> None:
+        """Merge the newest commits if there are `fold_after` of which none outweighs the others.
+
+        A row is thus rewritten only into a commit several times as large, the number of live commits grows with the
+        logarithm of the table's size, and a base is left alone until several times its size has been added.
+        """
+        newest = self.live_commits()
+        while len(newest) >= self.fold_after:
+            sizes = [commit.size for commit in newest]
+            if max(sizes) * self.fold_after <= 2 * sum(sizes):
+                rows = self.condense(self.scan(commits=newest))
+                # If another stream has appended meanwhile, the next batch folds instead.
+                with suppress(ConcurrentWriteError):
+                    self._supersede(newest, partial(self._write_clustered, rows), "folded")
+                return
+            newest = newest[1:]
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose identity the table does not hold."""
+        if not self.latest():
             return rows
         identity = self.identity or list(self.columns)
-        stored = self.read_commits(added).selectExpr(*[f"{name} AS stored_{name}" for name in identity])
+        stored = self.scan().selectExpr(*[f"{name} AS stored_{name}" for name in identity])
         same = F.expr(" AND ".join(f"{name} <=> stored_{name}" for name in identity))
         return self._conformed(rows).join(stored, same, "left_anti")
 
@@ -188,45 +157,53 @@ class Table(CommitFolder):
         return rows.selectExpr(*casts, *kept)
 
     def _write(self, rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
-        rows = self._conformed(rows, *split_by)
+        rows, options = self._conformed(rows, *split_by), files.PARQUET_OPTIONS
         if self.bucket_by:
             rows = rows.withColumn("bucket", bucket_of(*self.bucket_by)).sortWithinPartitions(*split_by, "bucket")
-        rows.write.options(**files.PARQUET_OPTIONS).partitionBy(*split_by).parquet(folder)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self._conformed(self.spark.range(0).limit(0), "0 AS bucket", "'' AS commit")
-        reader = self.spark.read.schema(f"{self.schema}, bucket int, commit string")
-        return reader.option("basePath", self.path).parquet(*folders)
+            options = options | _PAGE_OPTIONS
+        rows.write.options(**options).partitionBy(*split_by).parquet(folder)
+
+    def _write_clustered(self, rows: DataFrame, folder: str) -> dict | None:
+        """Write each file with its own range of buckets, and return the ranges. A hot key spans many files."""
+        if not self.bucket_by:
+            return self._write(rows, folder)
+        order = bucket_of(*self.bucket_by), F.xxhash64(*self.columns)
+        self._write(self._conformed(rows).repartitionByRange(*order), folder)
+        by_file = self.spark.read.schema("bucket bigint").parquet(folder).groupBy("_metadata.file_name")
+        return {name: bounds for name, *bounds in by_file.agg(F.min("bucket"), F.max("bucket")).collect()}
+
+    def _paths_with(self, commits: Sequence[Commit], buckets: Sequence[int]) -> list[str]:
+        """The files and folders that can hold one of the sorted buckets."""
+        paths = [self._folder(commit.number) for commit in commits if commit.size and commit.ranges is None]
+        for commit in commits:
+            for name, (low, high) in (commit.ranges or {}).items():
+                if bisect_left(buckets, low) < bisect_right(buckets, high):
+                    paths.append(f"{self._folder(commit.number)}/{name}")
+        return paths
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self._conformed(self.spark.range(0).limit(0), "0L AS bucket", "0L AS commit")
+        reader = self.spark.read.schema(f"{self.schema}, bucket bigint, commit bigint")
+        return reader.options(basePath=self.path, pathGlobFilter="*.parquet").parquet(*paths)
 
 
 class KeyedTable(Table):
-    """A table with one row per key, in which the latest commit decides.
-
-    Adding rows writes only those rows. Readers merge the commits, and every `fold_after` commits they are folded into
-    a new base, so neither side's cost grows with the table's age.
-    """
+    """A table with one row per key, in which the latest commit decides. Adding rows writes only those rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_after: int = 32):
-        super().__init__(spark, path, schema, bucket_by=key)
-        self.key = list(key)
-        self.fold_after = fold_after
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_after: int = 8):
+        super().__init__(spark, path, schema, bucket_by=key, fold_after=fold_after, condense=self._latest_rows)
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The latest row of every key, or of the keys that `restrict` leaves."""
-        folders = self.live_folders()
-        rows = self._scan(folders) if restrict is None else restrict(self._scan(folders))
-        if len(folders) > 1:
-            values = F.struct(*[name for name in self.columns if name not in self.key])
-            latest = rows.groupBy("bucket", *self.key).agg(F.max_by(values, "commit").alias("latest"))
-            rows = latest.select(*self.key, "latest.*")
-        return rows.selectExpr(*self.columns)
+    def read(self, lookup: Lookup | None = None) -> DataFrame:
+        """The latest row of every key, or of the keys of a lookup."""
+        rows = self.scan(lookup, commits := self.live_commits())
+        return (self._latest_rows(rows) if len(commits) > 1 else rows).selectExpr(*self.columns)
 
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Insert or replace the rows, which hold each key at most once. A labelled batch is applied only once."""
-        if batch is not None and self.has(batch):
-            return
-        # Folding comes first, so the latest batch is never superseded and a retry always finds its label.
-        if len(self.live_commits()) > self.fold_after:
-            self.replace(self.read())
-        super().add(rows, batch or uuid4().hex)
+        super().add(rows, batch or f"rows-{uuid4().hex}")
+
+    def _latest_rows(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in self.columns if name not in self.bucket_by])
+        latest = rows.groupBy("bucket", *self.bucket_by).agg(F.max_by(values, "commit").alias("latest"))
+        return latest.select(*self.bucket_by, "latest.*")

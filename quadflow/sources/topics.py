@@ -1,15 +1,22 @@
 """Topics, the durable queues between the stages, and their implementation as folders."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from itertools import takewhile
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadflow import schemas
+from quadflow.operators.lookup import Lookup
+from quadflow.sources.commits import Commit
 from quadflow.sources.tables import Table
 from quadflow.vocabulary import AGGREGATE_TOPIC, CACHE_TOPIC, EVENT_TOPIC
 
+COMMITS_PER_BATCH_SETTING = "spark.quadflow.commitsPerBatch"
+DEFAULT_COMMITS_PER_BATCH = 64
+
 
 def is_heartbeat() -> Column:
     """A record without `seq` only tells the time: its `arrived_at` lets windows close on a topic that is idle."""
@@ -21,6 +28,18 @@ def heartbeat(spark: SparkSession, now: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(now.alias("arrived_at"))
 
 
+def position(records: DataFrame) -> Column:
+    """What identifies a record: its `seq` and, if it comes from a broker, its `origin`."""
+    return F.struct("seq", *{"origin"} & set(records.columns))
+
+
+class Feed(NamedTuple):
+    """A `stream` whose micro-batches are bounded, and the function that gives the `records` of such a batch."""
+
+    stream: DataFrame
+    records: Callable[[DataFrame], DataFrame]
+
+
 class Topic(Protocol):
     """What a stage needs from a topic."""
 
@@ -31,7 +50,10 @@ class Topic(Protocol):
         """All records published so far."""
 
     def stream(self) -> DataFrame:
-        """The records as a stream."""
+        """The records as a stream, for Spark's stateful operators."""
+
+    def feed(self) -> Feed:
+        """The records for a job that takes them batch by batch."""
 
 
 class Topics(NamedTuple):
@@ -46,18 +68,39 @@ class Topics(NamedTuple):
 class FolderTopic(Table):
     """A topic kept as a table. Each commit appears at once, so a micro-batch always holds whole commits."""
 
-    def read(self) -> DataFrame:
-        """All records published so far, without heartbeats."""
-        return super().read().where(~is_heartbeat())
+    # Not hidden from Spark, since `feed` streams the manifests.
+    manifest = "commit.json"
+
+    def read(self, lookup: Lookup | None = None) -> DataFrame:
+        """The records published so far and not yet expired, without heartbeats."""
+        return super().read(lookup).where(~is_heartbeat())
 
     def stream(self) -> DataFrame:
-        """The records as a stream, in the order of their commits."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/commit=*")
+        """The records as a stream, in the order of their commits. A micro-batch takes all that are waiting."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/commit=*", pathGlobFilter="*.parquet")
+
+    def feed(self) -> Feed:
+        """At most `spark.quadflow.commitsPerBatch` commits at a time. Spark's own limit would cut through them."""
+        limit = self.spark.conf.get(COMMITS_PER_BATCH_SETTING, str(DEFAULT_COMMITS_PER_BATCH))
+        reader = self.spark.readStream.schema("number bigint").option("maxFilesPerTrigger", limit)
+
+        def records(manifests: DataFrame) -> DataFrame:
+            return self._scan([self._folder(row.number) for row in manifests.collect()]).selectExpr(*self.columns)
+
+        return Feed(reader.json(f"{self.path}/commit=*/{self.manifest}"), records)
+
+    def batches(self, after: int = 0) -> Iterator[tuple[int, DataFrame]]:
+        """The records of each commit after the one with this number, with the commit's number."""
+        for commit in reversed(list(takewhile(lambda commit: commit.number > after, self._chain()))):
+            yield commit.number, self.scan(commits=[commit]).selectExpr(*self.columns)
+
+    def fold(self) -> None:
+        """A topic's commits are never merged, because its readers would take the result for new records."""
 
-    def batches(self) -> Iterator[tuple[int, DataFrame]]:
-        """The records of each commit, with the commit's number."""
-        for commit in self.commits():
-            yield commit.number, self.read_commits([commit])
+    def _chain(self) -> Iterator[Commit]:
+        # A topic's oldest commits may have been expired by age.
+        with suppress(FileNotFoundError):
+            yield from super()._chain()
 
 
 def folder_topics(spark: SparkSession, folder: str) -> Topics:
@@ -66,7 +109,7 @@ def folder_topics(spark: SparkSession, folder: str) -> Topics:
     record = ["seq", "resource_key", "arrived_at"]
     return Topics(
         changes=FolderTopic(spark, f"{folder}/changes", schemas.CHANGE_RECORD, record),
-        aggregate=FolderTopic(spark, f"{folder}/{AGGREGATE_TOPIC}", schemas.RECORD, record),
+        aggregate=FolderTopic(spark, f"{folder}/{AGGREGATE_TOPIC}", schemas.FORWARDED_RECORD, record),
         cache=FolderTopic(spark, f"{folder}/{CACHE_TOPIC}", schemas.REFRESH_REQUEST, record),
         events=FolderTopic(spark, f"{folder}/{EVENT_TOPIC}", schemas.EVENT, ["seq", "resource_key"]),
     )

@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadflow import schemas
+from quadflow.operators.lookup import Lookup
 from quadflow.operators.skew import skew_join
 from quadflow.sources import files
+from quadflow.sources.commits import CommitFolder
+from quadflow.sources.ledger import Ledger
 from quadflow.sources.scratch import new_output_folder
-from quadflow.sources.tables import CommitFolder, KeyedTable, Table
+from quadflow.sources.tables import KeyedTable, Table
 from quadflow.sources.topics import Topics, folder_topics
 
+# `log_commit` is the newest commit of the store's log that the resource's cache reflects.
+_CACHED = "logged_since timestamp_ntz, snapshot_quads bigint, generation string, log_commit bigint"
+
 
 class Cache:
     """The cached form of each resource: its snapshot, one row per quad, and its summary.
@@ -21,36 +27,37 @@ class Cache:
     Summaries are committed last, so an interrupted write leaves each resource wholly old.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fold_after: int = 32):
-        summary = f"{schemas.SUMMARY}, logged_since timestamp_ntz, snapshot_quads bigint, generation string"
+    def __init__(self, spark: SparkSession, folder: str, fold_after: int = 8):
+        summary, quad = f"{schemas.SUMMARY}, {_CACHED}", f"{schemas.HELD_QUAD_FIELDS}, generation string"
         self.summaries = KeyedTable(spark, f"{folder}/cached_summaries", summary, ["resource_key"], fold_after)
-        self.generations = Table(spark, f"{folder}/cached_quads", f"{schemas.HELD_QUAD_FIELDS}, generation string")
+        self.generations = Table(spark, f"{folder}/cached_quads", quad, fold_after=fold_after, condense=self._valid)
 
     def put(self, snapshots: DataFrame, summarize: Callable[[DataFrame], DataFrame], batch: str) -> None:
         """Replace or insert resources and leave all others alone. A batch is applied only once.
 
-        `summarize` is given the snapshots once they are stored, and returns the summary of each resource to replace.
+        `summarize` is given the snapshots once they are stored, and returns the summary of each resource to replace. A
+        summary that already names a `generation` keeps that snapshot.
         """
         if self.summaries.has(batch):
             return
-        if len(self.generations.live_commits()) > self.summaries.fold_after:
-            self.generations.replace(self.snapshots())
         generation = f"{batch}-{uuid4().hex[:12]}"
         self.generations.add(snapshots.withColumn("generation", F.lit(generation)), generation)
         summaries = summarize(self.generations.read_batch(generation))
-        self.summaries.add(summaries.withColumn("generation", F.lit(generation)), batch)
+        kept = ["generation"] if "generation" in summaries.columns else []
+        self.summaries.add(summaries.withColumn("generation", F.coalesce(*kept, F.lit(generation))), batch)
 
     def remove(self, resources: DataFrame) -> None:
         """Rewrite the cache without these resources, in any generation."""
-        if self.summaries.commits():
+        if self.summaries.latest():
             self.summaries.replace(self.summaries.read().join(resources, "resource_key", "left_anti"))
             self.generations.replace(self.snapshots())
 
     def snapshots(self) -> DataFrame:
         """The quads that are cached now, each with its `generation`, which starts with the label of its batch."""
-        valid = self.summaries.read().select("resource_key", "generation")
-        quads = self.generations.read()
-        return skew_join(quads, valid, *valid.columns, how="left_semi").select(*quads.columns)
+        return _named_by(self.generations.read(), self.summaries.read())
+
+    def _valid(self, quads: DataFrame) -> DataFrame:
+        return _named_by(quads, self.summaries.read(Lookup.of(quads.select("resource_key").distinct(), "resource_key")))
 
 
 class Store:
@@ -60,10 +67,9 @@ class Store:
         self.spark = spark
         self.folder = folder or new_output_folder(spark)
         self.topics = topics or folder_topics(spark, f"{self.folder}/topics")
-        # A record's entries are committed together, so it is enough to recognise the record.
-        record = ["seq", "resource_key", "commit_ts", "op", "g"]
-        self.log = Table(spark, f"{self.folder}/log", schemas.LOGGED_ENTRY, record, bucket_by=["resource_key"])
-        self.quarantine = Table(spark, f"{self.folder}/quarantine", schemas.REJECT, ["seq", "resource_key", "stage"])
+        self.log = Table(spark, f"{self.folder}/log", schemas.LOGGED_ENTRY, bucket_by=["resource_key"])
+        rejected = ["seq", "origin", "resource_key", "stage"]
+        self.quarantine = Table(spark, f"{self.folder}/quarantine", schemas.REJECT, rejected)
         self.cache = Cache(spark, self.folder)
 
     def table(self, name: str, schema: str) -> Table:
@@ -74,6 +80,10 @@ class Store:
         """A further table of this store that is updated by key."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
+    def ledger(self, name: str, *identity: str) -> Ledger:
+        """The record of what the job of this name has applied, which no rewrite of the log touches."""
+        return Ledger(self.spark, f"{self.folder}/ledger_{name}", name, identity)
+
     def export(self, name: str) -> CommitFolder:
         """A folder of this store for files that other programs read."""
         return CommitFolder(self.spark, f"{self.folder}/{name}")
@@ -94,3 +104,8 @@ class Store:
         """The folders of all tables that no new reader needs. The store itself never removes them."""
         names = files.child_names(self.spark, self.folder)
         return [folder for name in names for folder in self.export(name).superseded_folders()]
+
+
+def _named_by(quads: DataFrame, summaries: DataFrame) -> DataFrame:
+    valid = summaries.select("resource_key", "generation")
+    return skew_join(quads, valid, *valid.columns, how="left_semi").select(*quads.columns)

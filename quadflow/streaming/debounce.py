@@ -17,7 +17,7 @@ from quadflow.sources.tables import Table
 from quadflow.sources.topics import FolderTopic, heartbeat, is_heartbeat
 from quadflow.store import Store
 from quadflow.streaming.clock import EVENT_TIME, on_arrival_clock
-from quadflow.streaming.runner import into, start
+from quadflow.streaming.runner import consume, into, start
 
 LOGGER = logging.getLogger(__name__)
 
@@ -32,18 +32,22 @@ def start_debounce(settings: Settings, store: Store) -> StreamingQuery:
     """Write one record per resource and window to the cache topic as the window ends, and never revise it.
 
     No lateness is allowed. Late records and those without a key are quarantined, and each batch logs their number.
-    With debouncing off, the query has no state and passes every record on.
+    A record that was recovered from the quarantine passes at once. With debouncing off, every record does.
     """
     settings.require_valid()
-    records = store.topics.aggregate.stream()
+    topic = store.topics.aggregate
     if not settings.debounces:
-        return start(records, "pass", store, lambda rows, batch: stages.debounce_backlog(rows, settings, store, batch))
+        return consume(topic, "pass", store, lambda rows, batch: stages.debounce_backlog(rows, settings, store, batch))
 
-    seconds = settings.aggregate_seconds
-    reason = F.when(F.col("resource_key").isNull(), debounce.NO_KEY).when(debounce.is_late(seconds), debounce.LATE)
+    records, seconds = topic.stream(), settings.aggregate_seconds
+    is_recovered = F.col("recovered").eqNullSafe(True) if "recovered" in records.columns else F.lit(False)
+    is_late = debounce.is_late(seconds) & ~is_recovered
+    reason = F.when(F.col("resource_key").isNull(), debounce.NO_KEY).when(is_late, debounce.LATE)
     windowed = records.withColumns({"window_start": times.window_start(F.col("ts"), seconds), "reason": reason})
-    closed = _survivors_when_due(windowed, F.col("reason").isNull(), times.window_end(F.col("ts"), seconds))
-    dropped = windowed.where(F.col("reason").isNotNull() & ~is_heartbeat()).select(*_RECORD, "reason")
+    waits = F.col("reason").isNull() & ~is_recovered
+    closed = _survivors_when_due(windowed, waits, times.window_end(F.col("ts"), seconds))
+    alone = F.lit(1).alias("record_count")
+    at_once = windowed.where(~waits & ~is_heartbeat()).select(*_RECORD, "window_start", "reason", alone)
 
     def write(rows: DataFrame, batch: str) -> None:
         with persisted(rows):
@@ -56,7 +60,7 @@ def start_debounce(settings: Settings, store: Store) -> StreamingQuery:
             if refreshes:
                 store.topics.cache.add(rows.where(F.col("reason").isNull()), batch)
 
-    return start(closed.unionByName(dropped, allowMissingColumns=True), stages.DEBOUNCE, store, write)
+    return start(closed.unionByName(at_once, allowMissingColumns=True), stages.DEBOUNCE, store, write)
 
 
 def late_record_count(store: Store) -> int:

@@ -1,53 +1,77 @@
 """Replaying an archived topic through streaming jobs, to backfill their tables."""
 
-from datetime import datetime
+import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadflow.functions import times
+from quadflow.jobs.stages import BEHIND_CLOCK, REPLAY
+from quadflow.sources.scratch import materialize_measured
 from quadflow.sources.topics import FolderTopic, heartbeat
+from quadflow.store import Store
 from quadflow.streaming.runner import catch_up, running
 
+LOGGER = logging.getLogger(__name__)
+
 SLICE_ROWS_SETTING = "spark.quadflow.replaySliceRows"
 _SLICE_ROWS_PER_CORE = 1_000_000
 _FEWEST_SLICES = 2
 _SLICE_LABEL = "before-"
-# Longer than any job keeps a window open after the last time that a record can mention.
-_CLOSING_DELAY = 2 * times.DAY
+# A watermark counts whole milliseconds and trails the clock by one.
+_CLOSING_MICROS = 3_000
 
 
-def replay(records: DataFrame, topic: FolderTopic, *queries: StreamingQuery, close: bool = False) -> None:
+def replay(
+    records: DataFrame, store: Store, topic: FolderTopic, *queries: StreamingQuery, due: Column | None = None
+) -> None:
     """Publish archived records in arrival order to the topic that a chain of queries reads, then stop the queries.
 
-    The records are cut into slices of arrival time, about `spark.quadflow.replaySliceRows` rows each. Each slice is a
-    micro-batch, so state is released along the way, and an interrupted replay goes on after the last slice that it
-    published. With `close`, a final heartbeat closes all windows, after which the topic takes no earlier arrivals.
+    The records are cut into slices of about `spark.quadflow.replaySliceRows` rows. Each slice is a micro-batch, so
+    state is released along the way. `due` is the time until which the queries hold a record back; a final heartbeat
+    then moves the clock just past the latest of these.
+
+    Run again, a replay publishes only the records that the topic lacks. Those that arrived before the time that its
+    clock has reached would fall into closed windows, so they go to the store's quarantine.
     """
+    final = _arrival() if due is None else F.greatest(_arrival(), times.epoch_micros(due)) + _CLOSING_MICROS
     with running(*queries):
         catch_up(queries[:1])
-        published = [commit.label for commit in topic.commits() if commit.label.startswith(_SLICE_LABEL)]
-        if published:
-            resume_at = times.from_epoch_micros(F.lit(int(published[-1].removeprefix(_SLICE_LABEL))))
-            records = records.where(F.col("arrived_at") >= resume_at)
-        for _ in topic.add_each(_sliced(records, close), F.col("slice_end"), lambda end: f"{_SLICE_LABEL}{end}"):
-            catch_up(queries[:1])
+        (clock,) = records.agg(F.max(final)).first()
+        reached = max((int(label.removeprefix(_SLICE_LABEL)) for label in topic.labels(_SLICE_LABEL)), default=None)
+        if reached is not None:
+            records = _still_in_time(topic.unseen(records), store, reached)
+        if clock is not None and (reached is None or reached <= clock):
+            slice_end = _slice_end(records, clock)
+            if due is not None:
+                closing = heartbeat(store.spark, times.from_epoch_micros(F.lit(clock)))
+                records = records.unionByName(closing, allowMissingColumns=True)
+            for _ in topic.add_each(records, slice_end, lambda end: f"{_SLICE_LABEL}{end}"):
+                catch_up(queries[:1])
         catch_up(queries)
 
 
-def _sliced(records: DataFrame, close: bool) -> DataFrame:
-    """Add `slice_end`, in microseconds since 1970."""
-    spark = records.sparkSession
-    arrival = times.epoch_micros(F.col("arrived_at"))
-    size, first, last = records.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
-    if not size:
-        return records.withColumn("slice_end", arrival)
-    if close:
-        closing_time = times.moment(datetime.max) + times.seconds(_CLOSING_DELAY)
-        records = records.unionByName(heartbeat(spark, closing_time), allowMissingColumns=True)
+def _still_in_time(records: DataFrame, store: Store, clock: int) -> DataFrame:
+    is_behind = _arrival() < clock
+    records, measured = materialize_measured(records, behind=F.count_if(is_behind))
+    if measured.behind:
+        LOGGER.warning("%d records arrived before the end of an earlier replay and are quarantined", measured.behind)
+        verdict = {"stage": F.lit(REPLAY), "reason": F.lit(BEHIND_CLOCK)}
+        store.quarantine.add(records.where(is_behind).withColumns(verdict))
+    return records.where(~is_behind)
+
 
+def _slice_end(records: DataFrame, clock: int) -> Column:
+    """The first moment after each record's slice. Slices are cut at quantiles, and the last one includes `clock`."""
+    spark = records.sparkSession
     default_rows = spark.sparkContext.defaultParallelism * _SLICE_ROWS_PER_CORE
-    slices = max(_FEWEST_SLICES, size // int(spark.conf.get(SLICE_ROWS_SETTING, str(default_rows))) + 1)
-    length = (last - first) // slices + 1
-    return records.withColumn("slice_end", F.least(arrival - (arrival - first) % length + length, F.lit(last + 1)))
+    slices = max(_FEWEST_SLICES, records.count() // int(spark.conf.get(SLICE_ROWS_SETTING, str(default_rows))) + 1)
+    shares = [number / slices for number in range(1, slices)]
+    (cuts,) = records.agg(F.percentile_approx(_arrival(), shares, 100 * slices)).first()
+    ends = F.lit(sorted({min(cut, clock) + 1 for cut in [*(cuts or []), clock]}))
+    return F.array_min(F.filter(ends, lambda end: end > _arrival()))
+
+
+def _arrival() -> Column:
+    return times.epoch_micros(F.col("arrived_at"))

@@ -8,21 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quadflow.sources.scratch import scratch_scope
 from quadflow.sources.tables import Table
+from quadflow.sources.topics import Topic
 from quadflow.store import Store
+from quadflow.vocabulary import names, using
 
 TRIGGER_SETTING = "spark.quadflow.triggerSeconds"
 
 BatchWriter = Callable[[DataFrame, str], None]
 
 
+class LostRecordsError(RuntimeError):
+    """A watermark has dropped records, because a topic delivered them out of arrival order."""
+
+
 def start(stream: DataFrame, name: str, store: Store, write: BatchWriter, mode: str = "append") -> StreamingQuery:
     """Run a query that passes each micro-batch to `write` with a label that a retry repeats.
 
     If the stream keeps state, `write` must compute every batch exactly once, also one that it has stored before.
     """
+    vocabulary = names()
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        with scratch_scope():
+        with scratch_scope(), using(vocabulary):
             write(rows, f"{name}-{number}")
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", store.checkpoint(name))
@@ -31,6 +38,12 @@ def start(stream: DataFrame, name: str, store: Store, write: BatchWriter, mode:
         return writer.trigger(processingTime=interval).foreachBatch(write_batch).start()
 
 
+def consume(topic: Topic, name: str, store: Store, write: BatchWriter) -> StreamingQuery:
+    """`start` a query that passes a topic's records on as they are, in micro-batches of bounded size."""
+    feed = topic.feed()
+    return start(feed.stream, name, store, lambda rows, batch: write(feed.records(rows), batch))
+
+
 def into(table: Table) -> BatchWriter:
     """A writer that adds each micro-batch of a stateful stream to the table once."""
 
@@ -46,9 +59,10 @@ def into(table: Table) -> BatchWriter:
 
 @contextmanager
 def running(*queries: StreamingQuery) -> Iterator[Sequence[StreamingQuery]]:
-    """Stop the queries when the block ends. They resume from their checkpoints when started again."""
+    """`check_for_losses` and stop the queries when the block ends. Started again, they resume from checkpoints."""
     try:
         yield queries
+        check_for_losses(queries)
     finally:
         for query in queries:
             query.stop()
@@ -60,6 +74,13 @@ def catch_up(queries: Sequence[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
+def check_for_losses(queries: Sequence[StreamingQuery]) -> None:
+    """Raise `LostRecordsError` if a recent micro-batch reports rows that its watermark dropped."""
+    for progress in (progress for query in queries for progress in query.recentProgress):
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            raise LostRecordsError(f"the watermark dropped {dropped} rows in batch {progress.batchId} of {progress.id}")
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them as it starts, so they are then unset again."""

@@ -1,62 +1,13 @@
-"""The names that the store gives a meaning to: its key scheme, graphs, predicates and topics.
+"""The names that the store gives a meaning to: its key scheme, graphs, predicates, topics and files.
 
-A deployment with other namespaces names a JSON file in the environment variable `QUADFLOW_VOCABULARY`; its members
-replace those of `DEFAULTS`. Only the process that submits the jobs needs the variable.
+Scheme and namespaces differ between deployments and come from the settings. Expressions are built with the `names` in
+force at that moment: a function that is given settings puts theirs in force, and any other is called inside `using`.
 """
 
-import json
-import os
-from pathlib import Path
-
-DEFAULTS = {
-    "scheme": "store",
-    "context": "http://vocab.example/context.jsonld",
-    "dc": "http://vocab.example/dc#",
-    "ldp": "http://vocab.example/ldp#",
-    "prov": "http://vocab.example/prov#",
-    "rdf": "http://vocab.example/rdf#",
-    "srv": "http://vocab.example/srv#",
-    "xsd": "http://vocab.example/xsd#",
-}
-
-
-def load_names(path: str | None) -> dict[str, str]:
-    """The default names, overridden by the JSON file at `path` if there is one."""
-    overrides = json.loads(Path(path).read_text(encoding="utf-8")) if path else {}
-    unknown = sorted(overrides.keys() - DEFAULTS.keys())
-    if unknown:
-        raise ValueError(f"unknown vocabulary names in {path}: {', '.join(unknown)}")
-    return DEFAULTS | overrides
-
-
-NAMES = load_names(os.environ.get("QUADFLOW_VOCABULARY"))
-
-
-def term(prefix: str, name: str) -> str:
-    """The N-Quads form of `prefix:name`."""
-    return f"<{NAMES[prefix]}{name}>"
-
-
-SCHEME = NAMES["scheme"]
-KEY_PREFIX = f"{SCHEME}:"
-SUMMARY_CONTEXT = NAMES["context"]
-
-CONTAINMENT_GRAPH = term("ldp", "PreferContainment")
-MEMBERSHIP_GRAPH = term("ldp", "PreferMembership")
-SERVER_GRAPH = term("srv", "PreferServerManaged")
-USER_GRAPH = term("srv", "PreferUserManaged")
-AUDIT_GRAPH = term("srv", "PreferAudit")
-
-TYPE = term("rdf", "type")
-CONTAINS = term("ldp", "contains")
-INBOX = term("ldp", "inbox")
-DIRECT_CONTAINER = term("ldp", "DirectContainer")
-MEMBERSHIP_RESOURCE = term("ldp", "membershipResource")
-HAS_MEMBER_RELATION = term("ldp", "hasMemberRelation")
-MODIFIED = term("dc", "modified")
-ASSOCIATED_WITH = term("prov", "wasAssociatedWith")
-DATE_TIME = term("xsd", "dateTime")
-DATE_TIME_STAMP = term("xsd", "dateTimeStamp")
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
 
 ADD = "A"
 DELETE = "D"
@@ -66,13 +17,8 @@ CONTAINMENT_DELETE = "containment.delete"
 MEMBERSHIP_ADD = "membership.add"
 MEMBERSHIP_DELETE = "membership.delete"
 
-# Each change topic with the graph it may change and the operation it asks for.
-CHANGE_TOPICS = {
-    CONTAINMENT_ADD: (CONTAINMENT_GRAPH, ADD),
-    CONTAINMENT_DELETE: (CONTAINMENT_GRAPH, DELETE),
-    MEMBERSHIP_ADD: (MEMBERSHIP_GRAPH, ADD),
-    MEMBERSHIP_DELETE: (MEMBERSHIP_GRAPH, DELETE),
-}
+# Each change topic with the operation that it asks for.
+CHANGE_TOPICS = {CONTAINMENT_ADD: ADD, CONTAINMENT_DELETE: DELETE, MEMBERSHIP_ADD: ADD, MEMBERSHIP_DELETE: DELETE}
 AGGREGATE_TOPIC = "cache.aggregate"
 CACHE_TOPIC = "cache"
 EVENT_TOPIC = "event"
@@ -81,3 +27,81 @@ EVENT_TOPIC = "event"
 JOURNAL_FILE = "resource.rdfp"
 SNAPSHOT_FILE = "resource.nq"
 SUMMARY_FILE = "resource.json"
+
+NAMESPACES = ("activity", "dc", "ldp", "prov", "rdf", "rdfs", "srv", "xsd")
+# The published namespaces of the vocabularies that describe a resource's structure.
+STANDARD_NAMESPACES = {
+    "dc": "http://purl.org/dc/terms/",
+    "ldp": "http://www.w3.org/ns/ldp#",
+    "rdf": "http://www.w3.org/1999/02/22-rdf-syntax-ns#",
+    "rdfs": "http://www.w3.org/2000/01/rdf-schema#",
+    "xsd": "http://www.w3.org/2001/XMLSchema#",
+}
+
+
+def _term(namespace: str, name: str) -> property:
+    return property(lambda self: self.term(namespace, name))
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The `scheme` of the keys, the JSON-LD `context` of summaries, the `NAMESPACES`, and the terms made from them."""
+
+    scheme: str = "store"
+    context: str = "http://vocab.example/context.jsonld"
+    activity: str = "http://vocab.example/as#"
+    dc: str = "http://vocab.example/dc#"
+    ldp: str = "http://vocab.example/ldp#"
+    prov: str = "http://vocab.example/prov#"
+    rdf: str = "http://vocab.example/rdf#"
+    rdfs: str = "http://vocab.example/rdfs#"
+    srv: str = "http://vocab.example/srv#"
+    xsd: str = "http://vocab.example/xsd#"
+
+    containment_graph = _term("ldp", "PreferContainment")
+    membership_graph = _term("ldp", "PreferMembership")
+    server_graph = _term("srv", "PreferServerManaged")
+    user_graph = _term("srv", "PreferUserManaged")
+    audit_graph = _term("srv", "PreferAudit")
+
+    type = _term("rdf", "type")
+    contains = _term("ldp", "contains")
+    inbox = _term("ldp", "inbox")
+    direct_container = _term("ldp", "DirectContainer")
+    membership_resource = _term("ldp", "membershipResource")
+    has_member_relation = _term("ldp", "hasMemberRelation")
+    modified = _term("dc", "modified")
+    associated_with = _term("prov", "wasAssociatedWith")
+    date_time = _term("xsd", "dateTime")
+    date_time_stamp = _term("xsd", "dateTimeStamp")
+
+    @property
+    def key_prefix(self) -> str:
+        """What the store's own keys start with."""
+        return f"{self.scheme}:"
+
+    def term(self, namespace: str, name: str) -> str:
+        """The N-Quads form of `namespace:name`."""
+        return f"<{getattr(self, namespace)}{name}>"
+
+    def graph_of(self, topic: str) -> str:
+        """The graph that a change topic may change."""
+        return self.containment_graph if topic in (CONTAINMENT_ADD, CONTAINMENT_DELETE) else self.membership_graph
+
+
+_IN_FORCE: ContextVar[Vocabulary] = ContextVar("vocabulary", default=Vocabulary())
+
+
+def names() -> Vocabulary:
+    """The vocabulary in force in this thread."""
+    return _IN_FORCE.get()
+
+
+@contextmanager
+def using(vocabulary: Vocabulary) -> Iterator[None]:
+    """Put a vocabulary in force. DataFrames and streaming queries that the block makes keep it afterwards."""
+    token = _IN_FORCE.set(vocabulary)
+    try:
+        yield
+    finally:
+        _IN_FORCE.reset(token)

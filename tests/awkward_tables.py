@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 
 from quadflow import vocabulary as vocab
 from quadflow.schemas import INPUT_TABLES
+from tests.builders import NAMES
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 HOT = "store:archive/hot"
@@ -43,10 +44,10 @@ LITERALS = [
     '"quote \\" @de"',
     '"\\\\n \\n \\t \\u00e9 \\U0001F600 \\uD800 \\U00110000 \\uFEFF \\\'"',
     '"raw\ttab \u2028 \u0085 \U0001f600"@ja',
-    f'"looks like {vocab.CONTAINMENT_GRAPH} ."',
+    f'"looks like {NAMES.containment_graph} ."',
     '"' + "long " * 4000 + '"',
     *[
-        f'"{text}"^^{vocab.term("xsd", kind)}'
+        f'"{text}"^^{NAMES.term("xsd", kind)}'
         for kind, texts in {
             "integer": ["+7", " 7", "", "٣", "1" * 40],
             "decimal": ["-2.", ".5", ".", "1.2.3"],
@@ -76,7 +77,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """The rows of all input tables."""
     dice = random.Random(seed)
     log = _log(dice)
-    quad, arrival = (f"<{HOT}>", vocab.CONTAINS, "<far>", vocab.CONTAINMENT_GRAPH), datetime(2024, 3, 5)
+    quad, arrival = (f"<{HOT}>", NAMES.contains, "<far>", NAMES.containment_graph), datetime(2024, 3, 5)
     far = list(zip([-(2**63), -1, 2**62], FAR_TIMES))
     far_records = [(seq, ts, arrival, HOT, " ".join([*quad, "."])) for seq, ts in far]
     return {
@@ -88,6 +89,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "journal_files": _journals(dice),
         "cache_files": _cache_files(dice, log),
         "sent_events": _sent_events(dice),
+        "activity_records": [(seq, *rest) for seq, _, *rest in _records(dice, 40)],
     }
 
 
@@ -126,18 +128,18 @@ def _log_time(dice: random.Random, days: list[datetime] = LOG_DAYS) -> datetime:
 def _quad(dice: random.Random, key: str) -> tuple[str, str, str, str]:
     own = f"<{key}>" if dice.random() < 0.9 else dice.choice(["_:b1", "<store:maps#it>"])
     other = f"<{dice.choice(KEYS + NEVER_LOGGED)}>"
-    stamp = f'"{_log_time(dice):%Y-%m-%dT%H:%M:%S}Z"^^{vocab.DATE_TIME}'
+    stamp = f'"{_log_time(dice):%Y-%m-%dT%H:%M:%S}Z"^^{NAMES.date_time}'
     choices = [
-        (3, vocab.TYPE, [vocab.DIRECT_CONTAINER, "<m:a>", "<m:a/b>"], vocab.SERVER_GRAPH),
-        (1, vocab.MODIFIED, [stamp], vocab.SERVER_GRAPH),
-        (2, vocab.TYPE, ["<t:a>", "<t:a-b>", '"no type"'], vocab.USER_GRAPH),
-        (3, vocab.INBOX, ["<i:a>", "<i:a/b>", "<i:b>", '"no inbox"'], vocab.USER_GRAPH),
-        (1, vocab.MEMBERSHIP_RESOURCE, [own, f"<{HOT}>"], vocab.USER_GRAPH),
-        (1, vocab.HAS_MEMBER_RELATION, ["<r:a>", "<r:b>"], vocab.USER_GRAPH),
-        (1, "<store:maps/see>", [other, other[:-1] + "#part>"], vocab.USER_GRAPH),
-        (5, LABEL, [*LITERALS, "_:b2", "<x:\\u0041>"], vocab.USER_GRAPH),
-        (3, vocab.CONTAINS, [other], vocab.CONTAINMENT_GRAPH),
-        (1, "<r:a>", [other], vocab.MEMBERSHIP_GRAPH),
+        (3, NAMES.type, [NAMES.direct_container, "<m:a>", "<m:a/b>"], NAMES.server_graph),
+        (1, NAMES.modified, [stamp], NAMES.server_graph),
+        (2, NAMES.type, ["<t:a>", "<t:a-b>", '"no type"'], NAMES.user_graph),
+        (3, NAMES.inbox, ["<i:a>", "<i:a/b>", "<i:b>", '"no inbox"'], NAMES.user_graph),
+        (1, NAMES.membership_resource, [own, f"<{HOT}>"], NAMES.user_graph),
+        (1, NAMES.has_member_relation, ["<r:a>", "<r:b>"], NAMES.user_graph),
+        (1, "<store:maps/see>", [other, other[:-1] + "#part>"], NAMES.user_graph),
+        (5, LABEL, [*LITERALS, "_:b2", "<x:\\u0041>"], NAMES.user_graph),
+        (3, NAMES.contains, [other], NAMES.containment_graph),
+        (1, "<r:a>", [other], NAMES.membership_graph),
         (1, LABEL, [other], "<store:maps>"),
     ]
     _, predicate, objects, graph = dice.choices(choices, [choice[0] for choice in choices])[0]
@@ -153,10 +155,10 @@ def _log(dice: random.Random) -> list[tuple]:
         is_retired = KEYS.index(key) % 5 == 4
         days = LOG_DAYS[:2] if is_retired else LOG_DAYS
         for _ in range(dice.choice([1, 1, 2, 4])):
-            op = "D" if is_retired and quad[3] == vocab.SERVER_GRAPH else dice.choice("AAD")
+            op = "D" if is_retired and quad[3] == NAMES.server_graph else dice.choice("AAD")
             changes.append((key, _log_time(dice, days), op, *quad))
     for text in ['"open', "<a> <b>", "_:", '"x"@', "<a>\n", '"\\x"']:
-        changes.append((HOT, LOG_DAYS[0], "D", "<s>", LABEL, text, vocab.USER_GRAPH))
+        changes.append((HOT, LOG_DAYS[0], "D", "<s>", LABEL, text, NAMES.user_graph))
     entries = [(seq, *change) for seq, change in zip(dice.sample(range(10_000), len(changes)), changes)]
     return entries + dice.sample(entries, 100)
 
@@ -183,11 +185,11 @@ def _records(dice: random.Random, count: int) -> list[tuple]:
     while len(records) < count:
         key, topic = _key(dice, [*KEYS, *NEVER_LOGGED, None]), dice.choice(list(vocab.CHANGE_TOPICS))
         ts = dice.choice(starts) + timedelta(seconds=dice.randrange(0, 14, 2)) + dice.choice(NUDGES)
-        graphs = [vocab.CHANGE_TOPICS[topic][0]] * 8 + [vocab.MEMBERSHIP_GRAPH, vocab.USER_GRAPH, "_:g", None]
+        graphs = [NAMES.graph_of(topic)] * 8 + [NAMES.membership_graph, NAMES.user_graph, "_:g", None]
         objects = [f"<{other}>" for other in KEYS[:4]] * 6 + LITERALS[:9] + ["_:b"]
         yields_nothing = key == NEVER_LOGGED[-1]
         quads = [
-            (f"<{key}>", vocab.CONTAINS, dice.choice(objects), "<g>" if yields_nothing else dice.choice(graphs))
+            (f"<{key}>", NAMES.contains, dice.choice(objects), "<g>" if yields_nothing else dice.choice(graphs))
             for _ in range(dice.choice([0, 1, 1, 1, 3]))
         ]
         payload = _text(dice, quads)
@@ -202,7 +204,7 @@ def _journal(dice: random.Random, key: str) -> str | None:
     quads = [_quad(dice, key) for _ in range(4)]
     lines = dice.choice([[], [], ["preamble", "TC ."]])
     for _ in range(dice.randrange(6)):
-        block = [f'H modified "{dice.choice(times)}"^^{vocab.DATE_TIME_STAMP} .', "TX ."]
+        block = [f'H modified "{dice.choice(times)}"^^{NAMES.date_time_stamp} .', "TX ."]
         block += [f"{dice.choice('AAD')} {_line(dice, dice.choice(quads))}" for _ in range(dice.randrange(4))]
         block += dice.choice([["TC ."]] * 8 + [[], ["TA ."], ["TC .", "TC ."]])
         if dice.random() < 0.4:

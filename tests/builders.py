@@ -12,6 +12,7 @@ from quadflow import schemas
 from quadflow import vocabulary as vocab
 from quadflow.settings import Settings
 
+NAMES = vocab.Vocabulary()
 PROPERTIES = {
     "store.partitions.books.data": "/data/books",
     "store.partitions.books.baseUrl": "https://books.example/",
@@ -47,13 +48,13 @@ def evaluate(spark: SparkSession, function, values: list, kind: str = "string")
     return [row[1] for row in sorted(table.select("position", result).collect(), key=lambda row: row[0])]
 
 
-def listing(key: str, child: str, graph: str = vocab.CONTAINMENT_GRAPH) -> str:
-    return f"<{key}> {vocab.CONTAINS} <{child}> {graph} ."
+def listing(key: str, child: str, graph: str = NAMES.containment_graph) -> str:
+    return f"<{key}> {NAMES.contains} <{child}> {graph} ."
 
 
 def change(seq, key=SHELF, child="c", ts=0.0, arrival=None, topic=vocab.CONTAINMENT_ADD, **payload) -> tuple:
     """A change record that lists one child, unless `payload` is given. It arrives at its own time by default."""
-    text = payload.get("payload", listing(key, child, vocab.CHANGE_TOPICS[topic][0]))
+    text = payload.get("payload", listing(key, child, NAMES.graph_of(topic)))
     return seq, topic, at(ts), at(ts if arrival is None else arrival), key, text
 
 
@@ -61,13 +62,13 @@ def records(spark: SparkSession, *changes: tuple) -> DataFrame:
     return frame(spark, schemas.CHANGE_RECORD, list(changes))
 
 
-def entry(seq, key=SHELF, ts=0.0, op="A", p=vocab.TYPE, o="<model>", g=vocab.SERVER_GRAPH, s=None) -> tuple:
+def entry(seq, key=SHELF, ts=0.0, op="A", p=NAMES.type, o="<model>", g=NAMES.server_graph, s=None) -> tuple:
     """A log entry; by default one that makes the resource exist."""
     return seq, key, at(ts), op, s or f"<{key}>", p, o, g
 
 
 def child_entry(seq, parent, child, ts=0.0, op="A") -> tuple:
-    return entry(seq, parent, ts, op, vocab.CONTAINS, f"<{child}>", vocab.CONTAINMENT_GRAPH)
+    return entry(seq, parent, ts, op, NAMES.contains, f"<{child}>", NAMES.containment_graph)
 
 
 def log(spark: SparkSession, *entries: tuple) -> DataFrame:

@@ -6,9 +6,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from quadflow.sources.properties import write_properties
 from quadflow.sources.scratch import SHARED_FOLDER_SETTING
 from quadflow.store import Store
 from tests.awkward_tables import awkward_tables, settings_rows, write_tables
+from tests.builders import PROPERTIES
 from tests.sessions import AS_IF_LARGE, session_with
 
 
@@ -48,14 +50,28 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def properties_file(spark, tmp_path) -> str:
+    path = str(tmp_path / "given.properties")
+    write_properties(spark, path, PROPERTIES)
+    return path
+
+
+@pytest.fixture(scope="session")
+def test_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample(test_data) -> str:
+    return os.path.join(test_data, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def full_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def full_sample(test_data) -> str:
+    return os.path.join(test_data, "sf0.1")
 
 
 @pytest.fixture(scope="session")

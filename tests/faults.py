@@ -1,7 +1,9 @@
 """Making a job fail at a chosen point."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -10,13 +12,15 @@ from quadflow.sources import files
 
 @contextmanager
 def failing_commit(table: str, after: bool = False) -> Iterator[None]:
-    """Expect the block to fail just before, or `after`, the first commit whose folder contains `table`."""
+    """Expect the block to fail just before, or `after`, the first commit whose folder or label contains `table`."""
     move = files.move
 
     def failing_move(spark, source: str, target: str) -> None:
-        if after or table not in target:
+        (manifest,) = Path(source).glob("*commit.json")
+        is_meant = table in f"{target} {json.loads(manifest.read_text())['label']}"
+        if after or not is_meant:
             move(spark, source, target)
-        if table in target:
+        if is_meant:
             raise OSError("planned failure")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned failure"):

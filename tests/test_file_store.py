@@ -7,17 +7,20 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from quadflow import schemas
-from quadflow import vocabulary as vocab
-from quadflow.jobs import exports, imports
+from quadflow.cli import main
+from quadflow.functions import keys
+from quadflow.jobs import exports, imports, journal_sync, stages
 from quadflow.operators import caches, journals, state
 from quadflow.plans import file_store
+from quadflow.sources.directories import read_files
 from quadflow.sources.file_store import read_cache_files, read_journal_files
 from quadflow.sources.inputs import read_log, read_settings, read_table
 from quadflow.store import Store
-from tests.builders import DESK, SETTINGS, SHELF, entry, frame, listing, log, rows
+from tests.builders import DESK, NAMES, SETTINGS, SHELF, change, entry, evaluate, frame, listing, log, records, rows
+from tests.faults import failing_commit
 
 JOURNAL_FILES = schemas.INPUT_TABLES["journal_files"]
-HEADER = f'H modified "2024-03-01T00:00:00Z"^^{vocab.DATE_TIME_STAMP} .'
+HEADER = f'H modified "2024-03-01T00:00:00Z"^^{NAMES.date_time_stamp} .'
 
 
 def exported_text(store, name: str, pattern: str = "part-*") -> str:
@@ -25,17 +28,59 @@ def exported_text(store, name: str, pattern: str = "part-*") -> str:
     return "".join(path.read_bytes().decode() for path in sorted(Path(folder).glob(pattern)))
 
 
-def test_exported_journals_replay_to_the_same_state(large, awkward, tmp_path):
+def test_a_backup_restores_history_and_cache_once_wherever_its_files_are_cut(large, awkward, tmp_path, monkeypatch):
     large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    store, entries = Store(large, str(tmp_path)), read_log(large, awkward).where("s <> '<s>'")
-    exports.export_journals(entries, store)
-    marked = [journal.split("\n", 1) for journal in exported_text(store, "journals").split(exports.JOURNAL_MARKER)[1:]]
-    files = [(marker, json.loads(marker)["resource_key"], text) for marker, text in marked]
-
-    imported = imports.import_journals(frame(large, JOURNAL_FILES, files), store).withColumnRenamed("line_no", "seq")
-    assert imported.count() == entries.distinct().count()
-    assert rows(state.replay(imported)) == rows(state.replay(entries))
-    assert store.load("journal_rejects").isEmpty()
+    large.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    monkeypatch.setattr(exports, "SECTION_BLOCKS", 3)
+    lost, store = Store(large, str(tmp_path / "lost")), Store(large, str(tmp_path / "restored"))
+    exports.export_journals(entries := read_log(large, awkward).where("s <> '<s>'"), lost)
+    for _ in range(2):
+        journal_sync.restore_backup(*lost.export("journals").live_folders(), store)
+
+    assert store.log.read().count() == entries.distinct().count()
+    assert rows(state.replay(store.log.read())) == rows(state.replay(entries))
+    assert rows(store.cache.snapshots(), *schemas.HELD_QUAD) == rows(state.snapshots(entries))
+    assert rows(store.cache.summaries.read(), *state.summaries(entries).columns) == rows(state.summaries(entries))
+    assert store.load("journal_rejects").isEmpty() and store.load("skipped_journals").isEmpty()
+
+
+def test_the_commands_back_a_store_up_and_restore_all_but_a_damaged_block(spark, store, tmp_path, capsys):
+    # The second term is broken on purpose for the test.
+    store.log.seed(log(spark, entry(1), entry(2, ts=1, o='"open'), entry(3, ts=2, o="<late>")))
+    main(["backup", store.folder])
+    main(["restore", capsys.readouterr().out.strip(), str(tmp_path / "restored")])
+    restored = Store(spark, str(tmp_path / "restored"))
+    assert rows(restored.log.read(), "o") == [("<late>",), ("<model>",)]
+    assert rows(restored.load("journal_rejects"), "resource_key", "reason") == [(SHELF, "damaged_block")]
+
+
+def test_another_writers_commits_reach_a_working_store_once(spark, store, tmp_path, properties_file):
+    def block(predicate: str, iri: str) -> str:
+        return f"{HEADER}\nTX .\nA <{SHELF}> {predicate} <{iri}> {NAMES.user_graph} .\nTC .\n"
+
+    def sync(text: str) -> list[tuple]:
+        journal.write_text(text)
+        main(["sync", properties_file, store.folder, str(tmp_path / "my disk"), "--mounted-at", "/data"])
+        return rows(store.cache.summaries.read(), "types", "inbox", "snapshot_quads")
+
+    stages.process_backlog(records(spark, change(1)), properties_file, store)
+    journal = tmp_path / "my disk" / "books" / evaluate(spark, keys.storage_path, [SHELF])[0] / "resource.rdfp"
+    journal.parent.mkdir(parents=True)
+    typed, addressed = block(NAMES.type, "type:Shelf"), block(NAMES.inbox, "inbox:1")
+    assert sync(typed + addressed[:-9]) == [(["type:Shelf"], None, 3)]
+    assert rows(store.load("journal_rejects"), "first_line") == [(5,)]
+    with failing_commit("/log/", after=True):
+        sync(typed + addressed)
+    assert sync(typed + addressed) == [(["type:Shelf"], "inbox:1", 4)]
+    assert store.log.read().count() == 3 and store.load("journal_rejects").isEmpty()
+
+
+def test_executors_find_every_file_of_a_wide_tree(spark, tmp_path):
+    contents = {f"/_{number % 7}/.{number}/wanted": str(number).encode() * (number % 3) for number in range(500)}
+    for path, content in contents.items() | {("/_0/.0/other", b"x")}:
+        (tmp_path / path[1:]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path[1:]).write_bytes(content)
+    assert rows(read_files(spark, str(tmp_path), ["wanted"]), "path", "content") == sorted(contents.items())
 
 
 def test_damaged_blocks_and_unreadable_files_are_set_aside_once(spark, store):
@@ -91,7 +136,7 @@ def test_caches_rebuilt_from_journals_are_found_again_in_their_directories(spark
     assert rows(sizes) == rows(rebuilt, "resource_key", "snapshot_quads")
     assert rows(caches.read_summaries(cached), "resource_key", "modified") == rows(rebuilt, "resource_key", "modified")
 
-    found = read_journal_files(spark, str(root)).withColumn("file_path", F.replace("file_path", F.lit(str(root))))
-    names_itself = F.col("journal").contains(F.format_string(" <%s>", "resource_key"))
-    assert rows(found.dropna()) == rows(used.where(names_itself))
+    found = read_journal_files(spark, str(root))
+    about_itself = journals.entries(journals.blocks(used)).where(F.col("s") == keys.own_iri(F.col("resource_key")))
+    assert rows(found.dropna()) == rows(used.join(about_itself, "file_path", "left_semi"))
     assert set(rows(journals.check(found.dropna(), read_settings(spark, awkward)), "placement")) == {("proper",)}

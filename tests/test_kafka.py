@@ -13,7 +13,7 @@ from quadflow.streaming import debounce, service
 from quadflow.streaming.runner import catch_up, running
 from tests.builders import PROPERTIES, SHELF, at, change, entry, frame, listing, log, records, rows
 
-MESSAGE = "topic string, key binary, value binary, timestamp timestamp, offset bigint"
+MESSAGE = "topic string, key binary, value binary, timestamp timestamp, partition int, offset bigint"
 TOPICS = [*vocab.CHANGE_TOPICS, vocab.AGGREGATE_TOPIC, vocab.EVENT_TOPIC]
 PREFIXED = Settings.from_properties(PROPERTIES | {f"kafka.topics.{topic}": f"test.{topic}" for topic in TOPICS})
 
@@ -39,8 +39,8 @@ class RecordingBroker(KafkaBroker):
 def broker(spark, tmp_path) -> RecordingBroker:
     payload = listing(SHELF, "é").encode()
     messages = [
-        ("test.containment.add", SHELF.encode(), payload, at(1).replace(tzinfo=timezone.utc), 900),
-        ("test.containment.delete", SHELF.encode(), payload, at(2).replace(tzinfo=timezone.utc), 7),
+        ("test.containment.add", SHELF.encode(), payload, at(1).replace(tzinfo=timezone.utc), 3, 2**40),
+        ("test.containment.delete", SHELF.encode(), payload, at(2).replace(tzinfo=timezone.utc), 0, 7),
     ]
     frame(spark, MESSAGE, messages).write.parquet(str(tmp_path / "messages"))
     return RecordingBroker(spark, tmp_path / "messages")
@@ -59,8 +59,8 @@ def test_connector_options(spark):
 def test_a_backlog_keeps_the_brokers_times_and_their_order_across_topics(broker):
     read = rows(broker_topics(broker, PREFIXED).changes.read())
     assert [record[1:] for record in read] == [
-        change(0, child="é", ts=1)[1:],
-        change(0, child="é", ts=2, topic=vocab.CONTAINMENT_DELETE)[1:],
+        (*change(0, child="é", ts=1)[1:], f"test.containment.add/3/{2**40}"),
+        (*change(0, child="é", ts=2, topic=vocab.CONTAINMENT_DELETE)[1:], "test.containment.delete/0/7"),
     ]
 
 

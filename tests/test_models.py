@@ -4,13 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quadflow import vocabulary as vocab
 from quadflow.functions import times
 from quadflow.models import anomalies, load, recurrence, resource_types
 from quadflow.plans import predictions
 from quadflow.plans.predictions import TRAINING_CUTOFF
 from quadflow.sources.inputs import read_settings, read_table
-from tests.builders import DESK, SETTINGS, SHELF, at, change, child_entry, entry, log, records, rows
+from tests.builders import DESK, NAMES, SETTINGS, SHELF, at, change, child_entry, entry, log, records, rows
 from tests.comparison import fetch
 
 
@@ -76,7 +75,7 @@ def test_suggested_types_are_right_for_most_held_out_resources(spark, tables):
 
 
 def test_a_resources_own_types_are_not_among_its_features(spark):
-    typed = [entry(2, o="<a>", g=vocab.USER_GRAPH), entry(3, o="<b>", g=vocab.USER_GRAPH, s="<other>")]
+    typed = [entry(2, o="<a>", g=NAMES.user_graph), entry(3, o="<b>", g=NAMES.user_graph, s="<other>")]
     desk, shelf = rows(resource_types.examples(log(spark, entry(1), *typed, entry(4, DESK))))
     assert (desk[1], shelf[1]) == (None, "a")
     assert desk[2] == shelf[2]

@@ -20,7 +20,9 @@ from quadflow.operators.skew import (
 )
 from quadflow.plans.catalog import PLANS
 from quadflow.sources.inputs import read_settings, read_table
+from quadflow.store import Store
 from tests.builders import SHELF, entry, frame, log, rows
+from tests.sessions import session_with
 
 ROWS = 30_000
 
@@ -100,10 +102,28 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, large, store, capsy
         found = Lookup.of(frame(session, "resource_key string", [(SHELF,)]), "resource_key").restrict(table)
         plan = physical_plan(found, capsys)
         assert ("BroadcastHashJoin" in plan) == is_broadcast
-        assert "EqualTo(bucket" in plan
         assert rows(found, "seq") == [(1,)]
 
 
+def scanned_rows(result) -> int:
+    """The rows that the file scans of a result have read when it is collected."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(index).metrics().apply("numOutputRows").value() for index in range(leaves.size()))
+
+
+def test_a_lookup_reads_about_as_much_from_a_log_ten_times_as_long(spark, tmp_path):
+    session, scanned = session_with(spark, {"spark.sql.adaptive.enabled": "false"}), []
+    wanted = Lookup.of(session.range(300).selectExpr("concat('r', id * 7) AS resource_key"), "resource_key")
+    for size in (200_000, 2_000_000):
+        entries = session.range(size).selectExpr("id AS seq", "'r' || (id div 10) AS resource_key", "md5(hex(id)) AS o")
+        stored = Store(session, str(tmp_path / str(size))).log
+        stored.seed(entries)
+        assert stored.read(wanted).count() == 3000
+        scanned.append(scanned_rows(stored.read(wanted)))
+    assert scanned[1] < 1.5 * scanned[0] and scanned[1] < 100_000
+
+
 def test_the_greatest_value_in_force_among_many_overlapping_periods(large):
     dice = random.Random(3)
     starts = [dice.randrange(200) for _ in range(150)]

@@ -1,15 +1,16 @@
 """Properties files and the vocabulary."""
 
-import json
-
 import pytest
 
-from quadflow import vocabulary
+from quadflow.operators import migration
 from quadflow.plans import application
 from quadflow.settings import Partition, Settings, SettingsError
 from quadflow.sources.inputs import read_settings
 from quadflow.sources.properties import load_settings, read_properties, write_properties
-from tests.builders import PROPERTIES, rows
+from quadflow.streaming import service
+from quadflow.streaming.runner import catch_up, running
+from quadflow.vocabulary import STANDARD_NAMESPACES, Vocabulary, names
+from tests.builders import NAMES, PROPERTIES, at, change, entry, listing, log, records, rows
 
 
 def test_a_properties_file_gives_partitions_interval_and_brokers(spark, tmp_path):
@@ -44,6 +45,7 @@ def test_interval(written, seconds, debounces):
     [
         ("store.partitions.other.baseUrl", "https://other.example/", "other"),
         ("store.partitions.data", "/data", "names no partition"),
+        ("vocabulary.lpd", "http://www.w3.org/ns/ldp#", "lpd is unknown"),
         ("store.aggregateSeconds", "4 ", "whole number"),
         ("store.aggregateSeconds", str(2**63), "whole number"),
     ],
@@ -70,10 +72,37 @@ def test_an_unknown_profile_is_an_error(spark, awkward):
         read_settings(spark, awkward, "absent")
 
 
-def test_a_deployment_can_replace_namespaces(tmp_path):
-    path = tmp_path / "names.json"
-    path.write_text(json.dumps({"ldp": "http://www.w3.org/ns/ldp#"}))
-    assert vocabulary.load_names(str(path)) == vocabulary.DEFAULTS | {"ldp": "http://www.w3.org/ns/ldp#"}
-    path.write_text(json.dumps({"lpd": "x"}))
-    with pytest.raises(ValueError, match="lpd"):
-        vocabulary.load_names(str(path))
+def test_the_service_runs_in_the_standard_vocabulary_under_another_scheme(spark, store):
+    properties = {f"vocabulary.{name}": iri for name, iri in STANDARD_NAMESPACES.items()} | {
+        "vocabulary.scheme": "repo",
+        "repo.partitions.books.data": "/data/books",
+        "repo.partitions.books.baseUrl": "http://localhost/",
+        "repo.aggregateSeconds": "0",
+    }
+    key, ldp = "repo:books/shelf", "http://www.w3.org/ns/ldp#"
+    is_a = "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>"
+    store.log.seed(log(spark, entry(1, key, p=is_a, o=f"<{ldp}Container>")))
+    payload = f"<{key}> <{ldp}contains> <repo:books/new> <{ldp}PreferContainment> .\n{listing(key, 'other-graph')}"
+    store.topics.changes.add(records(spark, change(2, key, ts=5, payload=payload)))
+    with running(*service.start_service(Settings.from_properties(properties), store)) as queries:
+        catch_up(queries)
+
+    assert rows(store.topics.events.read(), "external_id") == [("http://localhost/books/shelf",)]
+    assert rows(store.cache.summaries.read(), "model", "generated_at") == [(f"{ldp}Container", [at(0)])]
+    assert rows(store.cache.snapshots(), "p", "o") == [
+        ("<http://purl.org/dc/terms/modified>", '"2024-03-01T00:00:05Z"^^<http://www.w3.org/2001/XMLSchema#dateTime>'),
+        (is_a, f"<{ldp}Container>"),
+        (f"<{ldp}contains>", "<repo:books/new>"),
+    ]
+    assert names() == NAMES
+
+
+def test_a_migration_moves_iris_and_datatypes_but_no_text(spark):
+    new, text = Vocabulary(scheme="repo", **STANDARD_NAMESPACES), f'"say \\"{NAMES.type}\\"^^<store:x>"'
+    line = "<{0}:a>\t{1.type}" + text + "^^{1.date_time} <Store:g> . # \"<store:a>\r\n"
+    before, after = line.format("store", NAMES), line.format("repo", new)
+    arrivals = records(spark, change(1, payload=before * 2), change(2, None, payload="<store:a>"))
+    moved = migration.moved_records(arrivals, NAMES, new)
+    assert rows(moved, "seq", "resource_key", "payload") == [(1, "repo:books/shelf", after * 2), (2, None, "<store:a>")]
+    moved = migration.moved_entries(log(spark, entry(1, o=f"{text}^^{NAMES.date_time}"), entry(2, o=text)), NAMES, new)
+    assert rows(moved, "seq", "p", "o") == [(1, new.type, f"{text}^^{new.date_time}"), (2, new.type, text)]

@@ -12,10 +12,12 @@ from quadflow.jobs import balance, imports, stages
 from quadflow.operators import changes, events
 from quadflow.plans.catalog import PLANS
 from quadflow.settings import Settings, SettingsError
+from quadflow.sources.ledger import UnfinishedBatchError
 from quadflow.sources.properties import write_properties
 from quadflow.store import Cache
 from tests.builders import (
     DESK,
+    NAMES,
     PROPERTIES,
     SETTINGS,
     SHELF,
@@ -37,19 +39,12 @@ from tests.faults import failing_commit
 CUT_OFF = listing(SHELF, "c")[:-9]
 
 
-@pytest.fixture
-def properties_file(spark, tmp_path) -> str:
-    path = str(tmp_path / "app.properties")
-    write_properties(spark, path, PROPERTIES)
-    return path
-
-
 def cached_children(store) -> list[tuple]:
-    return rows(store.cache.snapshots().where(F.col("p") == vocab.CONTAINS), "resource_key", "o")
+    return rows(store.cache.snapshots().where(F.col("p") == NAMES.contains), "resource_key", "o")
 
 
 def test_each_topic_logs_only_its_own_graph_and_forwards_the_whole_record(spark, store):
-    payload = f"{listing(SHELF, 'child')}\r\n# note\n{listing(SHELF, 'member', vocab.MEMBERSHIP_GRAPH)}\n<s> <p> <o> ."
+    payload = f"{listing(SHELF, 'child')}\r\n# note\n{listing(SHELF, 'member', NAMES.membership_graph)}\n<s> <p> <o> ."
     by_topic = {topic: records(spark, change(seq, payload=payload)) for seq, topic in enumerate(vocab.CHANGE_TOPICS)}
     stages.apply_changes(changes.merge_topics(by_topic), SETTINGS, store)
     logged = [(0, "A", "<child>"), (1, "D", "<child>"), (2, "A", "<member>"), (3, "D", "<member>")]
@@ -66,9 +61,9 @@ def test_a_rejected_record_is_quarantined_whole(spark, store):
     ]
     stages.apply_changes(records(spark, *arrivals), SETTINGS, store)
     assert rows(store.quarantine.read()) == [
-        (*arrivals[0], "apply", "null_value", None, None),
-        (*arrivals[1], "apply", "bad_quads", 2, 1),
-        (*arrivals[2], "apply", "no_partition", None, None),
+        (*arrivals[0], "apply", "null_value", None, None, None),
+        (*arrivals[1], "apply", "bad_quads", 2, 1, None),
+        (*arrivals[2], "apply", "no_partition", None, None, None),
     ]
     assert store.log.read().isEmpty()
     assert rows(store.topics.aggregate.read(), "seq") == [(4,)]
@@ -144,14 +139,15 @@ def test_the_caller_chooses_the_event_format(spark, store):
 def test_activity_format(spark):
     created = "\n".join(
         [
-            f"<{SHELF}> {vocab.TYPE} <model> {vocab.SERVER_GRAPH} .",
-            f"<{SHELF}> {vocab.TYPE} <type:\\u0053helf> {vocab.USER_GRAPH} .",
-            f"<{DESK}> {vocab.TYPE} <type:Desk> {vocab.USER_GRAPH} .",
-            f"<{SHELF}> {vocab.INBOX} <https://inbox.example/> {vocab.USER_GRAPH} .",
-            f"_:e {vocab.ASSOCIATED_WITH} <https://agents.example/1> {vocab.AUDIT_GRAPH} .",
+            f"<{SHELF}> {NAMES.type} <model> {NAMES.server_graph} .",
+            f"<{SHELF}> {NAMES.type} <type:\\u0053helf> {NAMES.user_graph} .",
+            f"<{DESK}> {NAMES.type} <type:Desk> {NAMES.user_graph} .",
+            f"<{SHELF}> {NAMES.inbox} <https://inbox.example/> {NAMES.user_graph} .",
+            f"_:e {NAMES.associated_with} <https://agents.example/1> {NAMES.audit_graph} .",
         ]
     )
-    deleted = f"_:e {vocab.TYPE} <{events.ACTIVITY_STREAMS}#Delete> {vocab.AUDIT_GRAPH} ."
+    kinds = [f"<{events.ACTIVITY_STREAMS}#Delete>", NAMES.term("activity", "Delete"), NAMES.term("prov", "Activity")]
+    deleted = "\n".join(f"_:e {NAMES.type} {kind} {NAMES.audit_graph} ." for kind in kinds)
     payloads = [created, deleted, listing(SHELF, "c"), None]
     requests = records(spark, *[change(seq, payload=payload) for seq, payload in enumerate(payloads)])
     bodies = [json.loads(body) for _, body in rows(events.activity_events(requests, SETTINGS), "seq", "body")]
@@ -205,7 +201,7 @@ def test_a_run_can_fail_at_any_commit_and_be_repeated(spark, store, properties_f
     burst = [change(1, child="a"), change(2, child="b", ts=1)]
     arrivals = records(spark, *burst, change(3, DESK), change(4, payload=None))
     history = log(spark, child_entry(1, SHELF, "old"))
-    for table in ("/log/", "/cache.aggregate/", "/topics/cache/", "/cached_quads/", "/event/"):
+    for table in ("/log/", "/ledger", "/log/", "/cache.aggregate/", "/topics/cache/", "/cached_quads/", "/event/"):
         with failing_commit(table, after=True):
             stages.process_backlog(arrivals, properties_file, store, history)
     stages.process_backlog(arrivals, properties_file, store, history)
@@ -213,7 +209,7 @@ def test_a_run_can_fail_at_any_commit_and_be_repeated(spark, store, properties_f
     assert store.log.read().count() == 4
     assert cached_children(store) == [(DESK, "<c>"), (SHELF, "<a>"), (SHELF, "<b>"), (SHELF, "<old>")]
     assert rows(store.topics.events.read(), "seq", "record_count", "snapshot_quads") == [(1, 2, 4), (3, 1, 2)]
-    assert rows(balance.stage_balance(arrivals, store)) == [("books", 4, 1, 0, 1, 0, 2, 0)]
+    assert rows(balance.stage_balance(arrivals, SETTINGS, store)) == [("books", 4, 1, 0, 1, 0, 2, 0, 0)]
 
 
 def test_a_grown_backlog_adds_only_what_is_new(spark, store, properties_file):
@@ -226,4 +222,40 @@ def test_a_grown_backlog_adds_only_what_is_new(spark, store, properties_file):
     assert rows(store.log.read(), "seq") == [(1,), (2,), (3,), (4,)]
     assert rows(store.topics.events.read(), "seq", "snapshot_quads") == [(1, 2), (2, 2), (3, 4), (4, 4)]
     assert rows(store.cache.summaries.read(), "resource_key", "generation")[0] == desk_before
-    assert rows(balance.stage_balance(grown, store), "unaccounted") == [(0,)]
+    assert rows(balance.stage_balance(grown, SETTINGS, store), "lost", "doubled") == [(0, 0)]
+
+
+def test_an_interrupted_run_is_finished_before_new_records_are_taken(spark, store):
+    with failing_commit("/log/", after=True):
+        stages.apply_changes(records(spark, change(1)), SETTINGS, store)
+    with pytest.raises(UnfinishedBatchError):
+        stages.apply_changes(records(spark, change(2)), SETTINGS, store)
+    stages.apply_changes(records(spark, change(1), change(2)), SETTINGS, store)
+    assert rows(store.log.read(), "seq") == rows(store.topics.aggregate.read(), "seq") == [(1,), (2,)]
+
+
+def test_a_resource_without_new_entries_keeps_its_snapshot(spark, store):
+    def refresh(batch: str) -> list[tuple]:
+        served = stages.refresh_requested(records(spark, change(1), change(2, DESK)), store.log, SETTINGS, store, batch)
+        written = store.cache.generations.scan(commits=[store.cache.generations.latest()])
+        return [rows(served, "resource_key", "snapshot_quads"), sorted(set(rows(written, "resource_key")))]
+
+    store.log.seed(log(spark, child_entry(1, SHELF, "a"), child_entry(2, DESK, "a")))
+    assert refresh("first") == [[(DESK, 2), (SHELF, 2)], [(DESK,), (SHELF,)]]
+    store.log.add(log(spark, child_entry(3, DESK, "b")))
+    assert refresh("second") == [[(DESK, 3), (SHELF, 2)], [(DESK,)]]
+    assert refresh("third") == [[(DESK, 3), (SHELF, 2)], []]
+    assert cached_children(store) == [(DESK, "<a>"), (DESK, "<b>"), (SHELF, "<a>")]
+    store.log.replace(store.log.read().where("seq <> 2"))
+    assert refresh("fourth") == [[(DESK, 2), (SHELF, 2)], [(DESK,), (SHELF,)]]
+
+
+def test_the_balance_shows_a_loss_and_a_duplicate_that_cancel_out(spark, store, properties_file):
+    arrivals = [change(1), change(2, ts=1), change(3, ts=60), change(4, ts=120)]
+    stages.process_backlog(records(spark, *arrivals), properties_file, store)
+    sent = store.topics.events.read()
+    store.topics.events.replace(sent.where("seq <> 3").union(sent.where("seq = 4")))
+    found = balance.stage_balance(records(spark, *arrivals), SETTINGS, store)
+    assert rows(found, "received", "merged", "announced", "lost", "doubled") == [(4, 1, 3, 1, 1)]
+    never_applied = records(spark, *arrivals, change(5, ts=121))
+    assert rows(balance.stage_balance(never_applied, SETTINGS, store), "lost", "doubled") == [(2, 1)]

@@ -8,16 +8,21 @@ import pytest
 
 from quadflow import vocabulary as vocab
 from quadflow.functions import times
-from quadflow.jobs import balance
+from quadflow.jobs import balance, maintenance
 from quadflow.plans.catalog import PLANS
+from quadflow.settings import Settings
 from quadflow.sources.inputs import read_table
 from quadflow.sources.properties import write_properties
-from quadflow.sources.topics import heartbeat
+from quadflow.sources.topics import COMMITS_PER_BATCH_SETTING, heartbeat
+from quadflow.store import Store
 from quadflow.streaming import debounce, feeds, monitors, service
-from quadflow.streaming.runner import catch_up, running
+from quadflow.streaming.replay import SLICE_ROWS_SETTING, replay
+from quadflow.streaming.runner import LostRecordsError, catch_up, consume, running
+from tests.awkward_tables import settings_rows, write_tables
 from tests.builders import DESK, PROPERTIES, SETTINGS, SHELF, UNDEBOUNCED, at, change, records, rows
 from tests.comparison import assert_matches_sql
 from tests.faults import failing_commit
+from tests.sessions import session_with
 
 
 def deliver(topic, queries, *changes: tuple) -> None:
@@ -58,8 +63,65 @@ def test_a_job_that_fails_between_a_write_and_its_checkpoint_resumes(spark, awkw
     assert_matches_sql(PLANS[name](spark, awkward, store.folder), name, awkward)
     assert not spark.streams.active
     if name == "process_changes_stream":
-        accounts = balance.stage_balance(read_table(spark, awkward, "change_records"), store)
-        assert set(rows(accounts, "unaccounted")) == {(0,)}
+        accounts = balance.stage_balance(read_table(spark, awkward, "change_records"), SETTINGS, store)
+        assert set(rows(accounts, "lost", "doubled")) == {(0, 0)}
+
+
+@pytest.mark.parametrize(
+    ("name", "windows"),
+    [
+        ("debounce_records_stream", 1),
+        ("process_changes_stream", 1),
+        ("pane_timer_stream", 1),
+        ("quiet_period_stream", 1),
+        ("burst_alerts_stream", 3),
+    ],
+)
+def test_every_record_of_a_grown_archive_is_emitted_or_quarantined(spark, store, tmp_path_factory, name, windows):
+    def run(*arrivals: float) -> list[tuple]:
+        archive = [change(seq, "store:archive/a", ts=ts) for seq, ts in enumerate(arrivals)]
+        topics = {"change_records": archive, "aggregate_records": [(seq, *rest) for seq, _, *rest in archive]}
+        tables = write_tables(tmp_path_factory.mktemp("archive"), topics | {"app_settings": settings_rows()})
+        return rows(PLANS[name](spark, tables, store.folder), "record_count")
+
+    assert run(*[0] * 10) == [(10,)] * windows
+    assert run(*[0] * 10, 1, *[900] * 12) == [(10,)] * windows + [(12,)] * windows
+    assert rows(store.quarantine.read(), "seq", "stage", "reason") == [(10, "replay", "behind_clock")]
+
+
+def test_slices_hold_equal_rows_despite_a_stray_arrival(spark, tmp_path):
+    store = Store(session_with(spark, {SLICE_ROWS_SETTING: "100"}), str(tmp_path))
+    archive = records(store.spark, change(0, ts=-50 * 365 * times.DAY), *[change(seq, ts=seq) for seq in range(1, 399)])
+    replay(archive, store, store.topics.changes)
+    assert [rows.count() for _, rows in store.topics.changes.batches()] == pytest.approx([100] * 4, abs=3)
+
+
+def test_a_backlog_of_commits_is_taken_a_few_whole_ones_at_a_time(spark, tmp_path):
+    store, batches = Store(session_with(spark, {COMMITS_PER_BATCH_SETTING: "2"}), str(tmp_path)), []
+    for first in range(0, 10, 2):
+        store.topics.changes.add(records(store.spark, change(first), change(first + 1)).repartition(2), f"b-{first}")
+    with running(consume(store.topics.changes, "test", store, lambda one, _: batches.append(rows(one)))) as queries:
+        catch_up(queries)
+    assert [[record[0] for record in batch] for batch in batches] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
+
+
+def test_a_record_that_the_watermark_drops_is_an_error(store):
+    query = debounce.start_debounce(SETTINGS, store)
+    with pytest.raises(LostRecordsError, match="dropped 1 "), running(query) as queries:
+        deliver(store.topics.aggregate, queries, change(1, ts=900))
+        deliver(store.topics.aggregate, queries, change(2, ts=0))
+
+
+def test_a_record_recovered_under_the_service_gets_its_snapshot_and_event(spark, store):
+    with running(*service.start_service(Settings({}, aggregate_seconds=4), store)) as queries:
+        deliver(store.topics.changes, queries, change(1))
+        advance(store.topics.changes, queries, 900)
+    with running(*service.start_service(SETTINGS, store)) as queries:
+        assert rows(maintenance.replay_quarantine(SETTINGS, store), "outcome") == [("applied",)]
+        catch_up(queries)
+    assert rows(store.topics.events.read(), "seq", "snapshot_quads") == [(1, 2)]
+    accounts = balance.stage_balance(records(spark, change(1)), SETTINGS, store)
+    assert rows(accounts, "rejected", "announced", "lost", "doubled") == [(0, 1, 0, 0)]
 
 
 def test_a_failed_log_write_forwards_nothing(store):
@@ -158,7 +220,7 @@ def test_the_service_runs_from_a_properties_file_until_it_is_stopped(spark, stor
     with ThreadPoolExecutor(max_workers=1) as pool:
         serving = pool.submit(service.serve, spark, path, store.folder)
         deadline = time.monotonic() + 120
-        while not (store.topics.events.commits() or serving.done()) and time.monotonic() < deadline:
+        while not (store.topics.events.latest() or serving.done()) and time.monotonic() < deadline:
             time.sleep(0.2)
         assert len(spark.streams.active) == 3
         spark.streams.active[0].stop()

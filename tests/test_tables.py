@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadflow.operators.lookup import Lookup
-from quadflow.sources.scratch import materialize, scratch_scope, shared_folder
-from quadflow.sources.tables import ConcurrentWriteError, KeyedTable, Table
+from quadflow.sources import files
+from quadflow.sources.commits import ConcurrentWriteError
+from quadflow.sources.scratch import materialize, release, scratch_scope, shared_folder
+from quadflow.sources.tables import SEED, KeyedTable, Table
 from tests.builders import frame, rows
 
 SCHEMA = "name string, value int"
@@ -84,10 +86,38 @@ def test_a_keyed_table_keeps_the_latest_row_across_folds(spark, tmp_path):
     for number in (4, 3, 2, 1, 3):
         table.add(values(spark, a=number), f"batch-{number}")
     assert rows(table.read()) == [("a", 1), ("b", 0), ("c", 0)]
-    assert rows(table.read(Lookup.of(values(spark, a=9, c=9, d=9), "name").restrict)) == [("a", 1), ("c", 0)]
+    assert rows(table.read(Lookup.of(values(spark, a=9, c=9, d=9), "name"))) == [("a", 1), ("c", 0)]
     assert len(table.live_folders()) <= 3
 
 
+def test_small_batches_neither_rewrite_a_large_seed_nor_list_old_commits(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["name"])
+    table.seed(spark.range(100_000).selectExpr("string(id) AS name", "-1 AS value"))
+    monkeypatch.setattr(files, "child_names", lambda *_: pytest.fail("the table's folder was listed"))
+    for number in range(101):
+        table.add(frame(spark, SCHEMA, [(str(number % 60), number)]), f"batch-{number}")
+        assert table.live_commits()[0].label == SEED and len(table.live_commits()) <= 2 * table.fold_after
+    assert rows(table.read().where("value >= 0"), "value") == [(number,) for number in range(41, 101)]
+    assert table.read().count() == 100_000 and len(table.labels()) < 70
+
+
+def test_labels_outlive_a_rewrite_and_are_seen_by_another_writer(spark, table):
+    other = Table(spark, table.path, SCHEMA)
+    table.add(values(spark, a=1), "first")
+    other.replace(values(spark, b=2))
+    table.add(values(spark, a=1), "first")
+    other.add(values(spark, a=1), "first")
+    assert rows(table.read()) == [("b", 2)]
+
+
+def test_release_removes_only_what_was_materialized(spark, table):
+    table.add(values(spark, a=1))
+    stored, given = materialize(spark.range(3)), table.read()
+    paths = [Path(urlparse(result.inputFiles()[0]).path) for result in (stored, given)]
+    release(stored, given)
+    assert [path.exists() for path in paths] == [False, True]
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 

@@ -1,82 +1,48 @@
 """Digests of snapshots that ignore how the quads are written, for comparing a store with its copy.
 
 Two snapshots get the same digest if they differ only in the order of quads, the labels of blank nodes, escapes, the
-case of language tags or an explicit `xsd:string`. Blank nodes are named by colour refinement: a node's colour is the
-hash of its surroundings, recomputed until it tells no more nodes apart. Perfectly regular structures of blank nodes,
-such as one ring of six against two rings of three, cannot be told apart this way and share a digest.
+case of language tags or an explicit `xsd:string`. The converse holds unless the digest is marked `ambiguous`: linked
+blank nodes that no surroundings tell apart can, in highly regular graphs, be wired differently under one digest.
 
 A digest is built from sums of hashes, so Spark combines it piecewise and no snapshot is ever sorted or collected. It
 detects accidents, not forgery.
 """
 
-from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadflow.functions import terms
-from quadflow.functions.hashes import sha256_of
+from quadflow.functions.hashes import hash_of_bag, sha256_of
+from quadflow.operators.colouring import NODE, node_colours, with_quad_hashes
 from quadflow.operators.skew import HotGroups
 from quadflow.schemas import QUAD
-from quadflow.sources.scratch import materialize, materialize_counted
-
-_LANES = 4
-_LANE_DIGITS = 8
-_NODE = ("resource_key", "node")
+from quadflow.sources.scratch import materialize
 
 
 def snapshot_digests(snapshots: DataFrame) -> DataFrame:
-    """Each resource's `digest`, with the `quad_count` and `blank_nodes` that went into it."""
+    """Each resource's `digest`, the `quad_count` and `blank_nodes` that went into it, and whether it is `ambiguous`."""
     quads = snapshots.select("resource_key", *[terms.normal_form(F.col(term)).alias(term) for term in QUAD])
     labels = F.array(*[F.when(terms.is_blank(F.col(term)), F.col(term)) for term in QUAD])
     blanks = F.when(F.array_max(labels).isNotNull(), labels)
-    shape = sha256_of(*[F.when(~terms.is_blank(F.col(term)), F.col(term)) for term in QUAD])
+    repeats = [(F.col(one) == F.col(other)).cast("string") for one, other in combinations(QUAD, 2)]
+    shape = sha256_of(*[F.when(~terms.is_blank(F.col(term)), F.col(term)) for term in QUAD], F.concat_ws("", *repeats))
     shapes = materialize(quads.select("resource_key", shape.alias("shape"), blanks.alias("blanks")).distinct())
 
     mentions = materialize(shapes.select("*", F.posexplode("blanks").alias("position", "node")).dropna(subset="node"))
-    hot_nodes = HotGroups.find(mentions, *_NODE)
-    colours = _stable_colours(mentions, hot_nodes)
-    named = _with_quad_hashes(hot_nodes.join(mentions, colours)).select("resource_key", "blanks", "hash").distinct()
+    hot_nodes = HotGroups.find(mentions, *NODE)
+    colours = materialize(node_colours(mentions, hot_nodes))
+    named = with_quad_hashes(hot_nodes.join(mentions, colours)).select("resource_key", "blanks", "hash").distinct()
     ground = shapes.where(F.col("blanks").isNull()).withColumnRenamed("shape", "hash")
     return (
         ground.unionByName(named)
-        .unionByName(colours.select(*_NODE), allowMissingColumns=True)
+        .unionByName(colours, allowMissingColumns=True)
         .groupBy("resource_key")
         .agg(
             F.count("hash").alias("quad_count"),
             F.count("node").alias("blank_nodes"),
-            _hash_of_bag(F.col("hash")).alias("digest"),
+            hash_of_bag(F.col("hash")).alias("digest"),
+            (F.count_if("is_ambiguous") > 0).alias("ambiguous"),
         )
     )
-
-
-def _stable_colours(mentions: DataFrame, hot_nodes: HotGroups) -> DataFrame:
-    """The final `colour` of each blank node. Each resource stops on its own, so its digest depends on no other."""
-    hot_resources = HotGroups.find(mentions, "resource_key")
-    colour, classes = _hash_of_bag(sha256_of("position", "hash")).alias("colour"), F.count_distinct("colour")
-    goes_on = ((classes > F.count_distinct("previous")) & (classes < F.count("*"))).alias("goes_on")
-
-    coloured, settled = mentions.withColumn("colour", F.lit("")), []
-    while True:
-        refined = materialize(_with_quad_hashes(coloured).groupBy(*_NODE, F.expr("colour AS previous")).agg(colour))
-        unsettled, unsettled_count = materialize_counted(refined.groupBy("resource_key").agg(goes_on).where("goes_on"))
-        colours = refined.drop("previous")
-        if not unsettled_count:
-            return reduce(DataFrame.unionByName, settled, colours)
-        settled.append(hot_resources.join(colours, unsettled, "left_anti"))
-        coloured = hot_nodes.join(mentions, hot_resources.join(colours, unsettled, "left_semi"))
-
-
-def _with_quad_hashes(coloured: DataFrame) -> DataFrame:
-    """Add to each mention the `hash` of its quad, with colours for labels. A quad has at most four mentions."""
-    quad = Window.partitionBy("shape", "resource_key", "blanks")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "colour")).over(quad))["colour"]
-    return coloured.withColumn("colours", F.array_join(in_order, " ")).withColumn("hash", sha256_of("shape", "colours"))
-
-
-def _hash_of_bag(digest: Column) -> Column:
-    """An aggregate of hexadecimal hashes that does not depend on their order."""
-    starts = range(1, _LANES * _LANE_DIGITS, _LANE_DIGITS)
-    lanes = [F.conv(F.substring(digest, start, _LANE_DIGITS), 16, 10).cast("long") for start in starts]
-    # Centred on zero, the lanes add up far below the limit of a long.
-    return sha256_of(*[F.sum(lane - 16**_LANE_DIGITS // 2) for lane in lanes])

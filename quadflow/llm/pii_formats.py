@@ -25,7 +25,7 @@ _MAIL_HOSTS = ("example.com", "mail.example.org", "example.net", "cs.example.edu
 # Layouts of numbers, with # for a digit. The harmless ones are dates, times, amounts, versions and order numbers.
 _CARD_LAYOUTS = ("#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####", "#" * 16)
 _PHONE_LAYOUTS = ("(###) ###-####", "###-###-####", "###.###.####", "+# ### ### ####", "+## ## #### ####")
-_HARMLESS_LAYOUTS = ("####", "####-##-##", "##.##.####", "##:##:##", "#,###,###.##", "##%", "#.##.#", "#" * 10, "# ## #")
+_HARMLESS_LAYOUTS = (*"#### ####-##-## ##.##.#### ##:##:## #,###,###.## ##% #.##.# ##########".split(), "# ## #")
 
 
 class Span(NamedTuple):

@@ -79,14 +79,16 @@ def test_classes_equal_brute_force_whatever_the_size_of_tiles(spark, tile_shingl
 
 
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(large):
-    texts = ["a b c d e f g h", "A b\tc d e f g h\ni", "k l m n o p q", "k l m n o p q r", "É x", "é x", "é\xa0x", "é  X"]
+    texts = ["a b c d e f g h", "A b\tc d e f g h\ni", "k l m n o p q", "k l m n o p q r"]
+    texts += ["É x", "é x", "é\xa0x", "é  X"]
     classes = similarity_classes(documents(large, list(enumerate(texts * 4))))
     assert rows(classes, *COLUMNS) == brute_force(texts * 4)
     assert [row[1] for row in rows(classes, "doc_id", "component_id")] == [0, 0, 2, 3, 4, 5, 6, 5] * 4
 
 
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
-    copies = [(910, dict(odd_rows())[905] + " more"), (911, "a row without an id"), (912, ""), (5, "one text of this id")]
+    copies = [(910, dict(odd_rows())[905] + " more"), (911, "a row without an id"), (912, "")]
+    copies += [(5, "one text of this id")]
     table = with_clashing_columns(documents(spark, odd_rows() + copies), "component_id")
     classes = rows(similarity_classes(table).where("NOT doc_id <=> component_id"), "doc_id", "component_id")
     assert classes == [(None, 911), (908, 5), (910, 905)]

@@ -32,7 +32,8 @@ def plain_spans(text: str) -> list[tuple]:
         return 10 <= len(digits) <= 15 if kind == "phone" else kind == "email" or max(map(int, value.split("."))) < 256
 
     matches = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text)]
-    return sorted([(kind, *match.span()) for kind, match in matches if passes(kind, match[0])], key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")

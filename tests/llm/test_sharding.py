@@ -66,7 +66,8 @@ def test_a_giant_group_gets_its_own_shard_and_the_others_stay_equal():
 def test_the_sample_fills_sixteen_equal_shards(spark, sample):
     assigned = queries.balanced_shards(spark, sample).collect()
     texts = [(key, text.encode()) for key, text in stated(sample, "SELECT doc_id, text FROM documents")]
-    assert sorted(row[:4] for row in assigned) == [(key, len(text) + 1, zlib.crc32(text), "bytes") for key, text in texts]
+    expected = [(key, len(text) + 1, zlib.crc32(text), "bytes") for key, text in texts]
+    assert sorted(row[:4] for row in assigned) == expected
     sizes = [sum(row.size for row in shard) for shard in checked_shards(assigned, "text_crc32").values()]
     assert len(sizes) == 16 and max(sizes) < 1.01 * min(sizes)
 
@@ -76,7 +77,8 @@ def test_shards_of_fixed_capacity_are_few_repeatable_and_written_by_slot(large,
     assigned = sharding.assign_shards(table, F.col("bytes"), F.col("site"), capacity=1_000_000)
     shards = checked_shards(assigned.collect(), "site")
     assert len(shards) == 7 and all(sum(row.bytes for row in shard) <= 1_000_000 for shard in shards.values())
-    assert rows(assigned) == rows(sharding.assign_shards(table.repartition(5), F.col("bytes"), F.col("site"), 1_000_000))
+    again = sharding.assign_shards(table.repartition(5), F.col("bytes"), F.col("site"), capacity=1_000_000)
+    assert rows(assigned) == rows(again)
 
     sharding.write_shards(assigned, str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=3").glob("*.parquet"))

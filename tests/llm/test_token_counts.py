@@ -44,7 +44,8 @@ def test_each_rule_equals_brute_force(spark, tokenizer, rule):
 
 def test_the_sections_of_the_sample_add_up_to_whole_encodings(spark, sample, tokenizer):
     counts = queries.section_token_counts(spark, sample)
-    expected = [(key, len(tokenizer.encode(text))) for key, text in stated(sample, "SELECT doc_id, text FROM documents")]
+    texts = stated(sample, "SELECT doc_id, text FROM documents")
+    expected = [(key, len(tokenizer.encode(text))) for key, text in texts]
     assert rows(counts.where("lead_tokens + body_tokens + closing_tokens = n_tokens"), "doc_id", "n_tokens") == expected
 
 

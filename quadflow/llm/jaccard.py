@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadflow.llm.parity import Similarity
-from quadflow.llm.rows import ROW_KEY, join_findings, row_key, unwrapped
+from quadflow.llm.rows import ROW_KEY, may_be_among, row_key, without
 from quadflow.llm.tasks import SLICE_BYTES, map_texts
 from quadflow.operators.graphs import connected_components
 from quadflow.operators.skew import HotGroups, skew_join
@@ -46,7 +46,7 @@ def similarity_classes(
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     similarity = Similarity(words, Fraction(threshold).limit_denominator(10**6))
     rows, members = _neighbourhoods(documents, similarity)
-    components = _link(documents, rows, members, similarity, tile_shingles)
+    components = _link(documents, members, similarity, tile_shingles)
 
     labelled = materialize(_relabel(rows.withColumn("label", F.col("node")), components))
     release(rows, members)
@@ -58,8 +58,7 @@ def similarity_classes(
 def drop_near_copies(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents, with all their columns, that have the least `doc_id` of their `similarity_classes`."""
     classes = similarity_classes(documents, words, threshold)
-    copies = classes.where("NOT doc_id <=> component_id").select(ROW_KEY).distinct()
-    return unwrapped(join_findings(documents, copies, "left_anti"))
+    return without(documents, materialize(classes.where("NOT doc_id <=> component_id").select(ROW_KEY)))
 
 
 def _neighbourhoods(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -77,42 +76,47 @@ def _neighbourhoods(documents: DataFrame, similarity: Similarity) -> tuple[DataF
     postings = sketched.select("number", F.explode("keys").alias("key"))
     keyed = HotGroups.find(postings, "key").with_totals(postings, pivot=F.min("number"), holders=F.count("*"))
     candidates = materialize(keyed.where("holders > 1").select("pivot", "number").distinct())
-    members = materialize(candidates.join(rows.where("number = node"), "number").select("pivot", "node", "size"))
-    release(sketched, firsts, candidates)
+    release(sketched, firsts)
+
+    # The members of a family have several pivots among themselves. Merging each pivot's blocks into those of its own
+    # least pivot keeps every pair together and sends most texts to one task only.
+    roots = materialize(candidates.groupBy("number").agg(F.min("pivot")).toDF("pivot", "root"))
+    merged = skew_join(candidates, roots, "pivot").selectExpr("root AS pivot", "number").distinct()
+    members = materialize(merged.join(rows.where("number = node"), "number").drop("number"))
+    release(candidates, roots)
     return rows, members
 
 
-def _link(
-    documents: DataFrame, rows: DataFrame, members: DataFrame, similarity: Similarity, tile_shingles: int
-) -> DataFrame:
+def _link(documents: DataFrame, members: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """The `component` of each linked `node`."""
     extents = members.groupBy("pivot").agg(F.count("*").alias("count"), _tile_count(tile_shingles).alias("tiles"))
     extents, measured = materialize_measured(extents.where("count > 1").drop("count"), most_tiles=F.max("tiles"))
-    members = materialize(skew_join(members, extents, "pivot"))
-
-    wanted = rows.where("number = node").join(members.select("node").distinct(), "node").select(ROW_KEY, "node")
-    texts = documents.select(row_key(), "text").join(wanted, ROW_KEY).dropDuplicates([ROW_KEY])
-    shingles = map_texts(lambda: similarity.shingle_sets, "array<long>", "text")
-    sets = materialize(texts.select("node", shingles.alias("shingles")))
+    members = materialize(skew_join(members, extents, "pivot").withColumn("label", F.col("node")))
 
-    # The pivot joins every tile, so that the tiles of one class are connected through it.
-    tiles = F.when(F.col("node") == F.col("pivot"), _all_of("tiles")).otherwise(F.array(_one_of("tiles")))
-    placed = members.withColumn("tile", F.explode(tiles)).selectExpr("*", "node AS label", "true AS is_probe")
-    components = _merge_in_tiles(placed, ["pivot", "tile"], sets, similarity)
+    # A member joins two tiles, so that all tiles of one class become connected.
+    tiles = F.array_distinct(F.array(_one_of("tiles"), _one_of("tiles", draw=1)))
+    placed = members.withColumn("tile", F.explode(tiles)).withColumn("is_probe", F.lit(True))
+    components = _merge_in_tiles(placed, ["pivot", "tile"], _texts_of(documents, members), similarity)
 
     if (measured.most_tiles or 0) > 1:
-        labelled = materialize(_relabel(members.withColumn("label", F.col("node")), components))
-        placed = _crossing_tiles(labelled.where("tiles > 1").drop("tiles"), sets, similarity, tile_shingles)
-        merged = _relabel(labelled, _merge_in_tiles(placed, ["pivot", "tile", "probe_tile"], sets, similarity))
+        labelled = materialize(_relabel(members, components))
+        crowded = labelled.where("tiles > 1").drop("tiles")
+        texts = materialize(_texts_of(documents, crowded))
+        placed = _crossing_tiles(materialize(_able_to_link(crowded, texts, similarity)), tile_shingles)
+        merged = _relabel(labelled, _merge_in_tiles(placed, ["pivot", "tile", "probe_tile"], texts, similarity))
         components = materialize(merged.selectExpr("node", "label AS component").distinct())
-        release(labelled)
-    release(extents, members, sets)
+        release(labelled, texts)
+    release(extents, members)
     return components
 
 
-def _crossing_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+def _texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """The `text` of each member's `row_key`, and of a few others. The rest of the corpus is not shuffled."""
+    return documents.select(row_key(), "text").where(may_be_among(members)).dropDuplicates([ROW_KEY])
+
+
+def _crossing_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """Tiles in which each member outside its neighbourhood's largest class meets every member that it could match."""
-    members = materialize(_able_to_link(members, sets, similarity))
     classes = members.groupBy("pivot", "label").count()
     largest = materialize(classes.groupBy("pivot").agg(F.max_by("label", "count").alias("largest")))
     members = materialize(skew_join(members, largest, "pivot").selectExpr("*", "label <> largest AS is_outsider"))
@@ -126,13 +130,14 @@ def _crossing_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity,
     return probes.unionByName(targets.withColumns({"tile": _one_of("tiles"), "is_probe": F.lit(False)}))
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that could reach the threshold although no other member has their private shingles.
 
     This removes the many short texts that meet only because of a common footer.
     """
-    involved = sets.join(members.select("node").distinct(), "node")
-    holders = involved.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    involved = texts.join(members.select(ROW_KEY, "node").distinct(), ROW_KEY)
+    sets = involved.select("node", map_texts(lambda: similarity.shingle_sets, "array<long>", "text").alias("shingles"))
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     private = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
     private = materialize(private.groupBy("node").agg(F.count("*").alias("private")))
     smallest = materialize(members.groupBy("pivot").agg(F.min("size").alias("smallest")))
@@ -144,14 +149,15 @@ def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     return joined.where(common * whole >= least_union * shared).select(*members.columns)
 
 
-def _merge_in_tiles(placed: DataFrame, tile: list[str], sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _merge_in_tiles(placed: DataFrame, tile: list[str], texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The connected components of the labels that are linked inside some tile."""
-    tiles = placed.select(*tile, "node", "label", "is_probe").join(sets, "node").groupBy(*tile)
+    text = F.make_valid_utf8("text").alias("text")
+    tiles = placed.join(texts, ROW_KEY).select(*tile, "node", "label", "is_probe", text).groupBy(*tile)
 
     def spanning_forest(members: pa.Table) -> pa.Table:
         members = members.sort_by([("is_probe", "descending"), ("node", "ascending")])
         labels, probes = members["label"].to_numpy(), int(members["is_probe"].to_numpy().sum())
-        merged = similarity.merge_linked(members["shingles"].combine_chunks(), labels, probes)
+        merged = similarity.merge_linked(members["text"].combine_chunks(), labels, probes)
         targets, first = np.unique(labels[labels != merged], return_index=True)
         return pa.table({"source": merged[labels != merged][first], "target": targets})
 
@@ -168,8 +174,8 @@ def _tile_count(tile_shingles: int, among: str = "true") -> Column:
     return F.ceil(F.sum(F.when(F.expr(among), F.greatest("size", F.lit(_LEAST_WEIGHT)))) / tile_shingles)
 
 
-def _one_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), count)
+def _one_of(count: str, draw: int = 0) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(draw)), count)
 
 
 def _all_of(count: str) -> Column:

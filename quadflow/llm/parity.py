@@ -41,14 +41,14 @@ class Similarity:
         keys = self._join_keys(shingles, offsets)
         return ragged.structs(size=np.diff(offsets), fingerprint=pa.array(fingerprints, pa.binary()), keys=keys)
 
-    def merge_linked(self, sets: pa.Array, labels: np.ndarray, probes: int) -> np.ndarray:
-        """Compare each of the first `probes` sets with those after it, and give linked classes their least label.
+    def merge_linked(self, texts: pa.Array, labels: np.ndarray, probes: int) -> np.ndarray:
+        """Compare each of the first `probes` texts with those after it, and give linked classes their least label.
 
         Only sets of different classes whose sketches are near enough are intersected.
         """
-        shingles, offsets = ragged.flatten(sets)
-        shingles, sizes, labels = shingles.to_numpy(), np.diff(offsets), labels.copy()
-        sketches, members = _bit_sketches(shingles.view(np.uint64), offsets), np.split(shingles, offsets[1:-1])
+        shingles, offsets = self._shingles(texts)
+        sizes, labels = np.diff(offsets), labels.copy()
+        sketches, members = _bit_sketches(shingles, offsets), np.split(shingles, offsets[1:-1])
         shared, whole = self.threshold.as_integer_ratio()
         for probe in range(probes):
             others = probe + 1 + np.flatnonzero(labels[probe + 1 :] != labels[probe])

@@ -5,8 +5,8 @@
    its *pivot*, and the blocks of one pivot form a *neighbourhood*. Every linked pair lies in some neighbourhood.
 3. A task takes a *tile* of a neighbourhood, filters its pairs by Hamming distance, verifies the rest on the sets
    themselves, and returns only a spanning forest. Pairs never become rows.
-4. A neighbourhood that needs several tiles is mostly one class by now. Only its other members, and of those only
-   the ones that share enough shingles with anything, are compared with the remaining tiles.
+4. A neighbourhood that needs several tiles is mostly one class by now. Its other members are compared with the
+   remaining tiles only where their sizes and private shingles leave a link possible.
 """
 
 from fractions import Fraction
@@ -25,7 +25,8 @@ from quadflow.sources.scratch import materialize, materialize_measured, release
 
 TILE_SHINGLES = 2**20
 # A smaller set counts as this many shingles, which bounds the pairs in a tile as well as its bytes.
-_LEAST_WEIGHT = 512
+_LEAST_WEIGHT = 4096
+_SHELF_RATIO = 1.02
 _SKETCH = "struct<size:long, fingerprint:binary, keys:array<long>>"
 
 
@@ -102,9 +103,9 @@ def _link(documents: DataFrame, members: DataFrame, similarity: Similarity, tile
         labelled = materialize(_relabel(members, components))
         crowded = labelled.where("tiles > 1").drop("tiles")
         texts = materialize(_texts_of(documents, crowded))
-        placed = _crossing_tiles(materialize(_able_to_link(crowded, texts, similarity)), tile_shingles)
-        merged = _relabel(labelled, _merge_in_tiles(placed, ["pivot", "tile", "probe_tile"], texts, similarity))
-        components = materialize(merged.selectExpr("node", "label AS component").distinct())
+        placed = _crossing_tiles(materialize(_with_reach(crowded, texts, similarity)), tile_shingles)
+        merged = _merge_in_tiles(placed, ["pivot", "shelf", "tile", "probe_tile"], texts, similarity)
+        components = materialize(_relabel(labelled, merged).selectExpr("node", "label AS component").distinct())
         release(labelled, texts)
     release(extents, members)
     return components
@@ -115,38 +116,41 @@ def _texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
     return documents.select(row_key(), "text").where(may_be_among(members)).dropDuplicates([ROW_KEY])
 
 
-def _crossing_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles in which each member outside its neighbourhood's largest class meets every member that it could match."""
-    classes = members.groupBy("pivot", "label").count()
-    largest = materialize(classes.groupBy("pivot").agg(F.max_by("label", "count").alias("largest")))
-    members = materialize(skew_join(members, largest, "pivot").selectExpr("*", "label <> largest AS is_outsider"))
-
-    counts = _tile_count(tile_shingles).alias("tiles"), _tile_count(tile_shingles, "is_outsider").alias("probe_tiles")
-    extents = materialize(members.groupBy("pivot").agg(*counts).where("probe_tiles > 0"))
-    members = skew_join(members, extents, "pivot")
-    probes = members.where("is_outsider").withColumn("tile", F.explode(_all_of("tiles")))
-    probes = probes.withColumns({"probe_tile": _one_of("probe_tiles"), "is_probe": F.lit(True)})
-    targets = members.withColumn("probe_tile", F.explode(_all_of("probe_tiles")))
-    return probes.unionByName(targets.withColumns({"tile": _one_of("tiles"), "is_probe": F.lit(False)}))
-
+def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that can have a partner at all, with their `reach`: the greatest size that a partner can have.
 
-def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could reach the threshold although no other member has their private shingles.
-
-    This removes the many short texts that meet only because of a common footer.
+    A shingle that no other member has cannot be shared, and the fewer can be shared, the smaller the union must be.
     """
     involved = texts.join(members.select(ROW_KEY, "node").distinct(), ROW_KEY)
     sets = involved.select("node", map_texts(lambda: similarity.shingle_sets, "array<long>", "text").alias("shingles"))
     holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     private = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    private = materialize(private.groupBy("node").agg(F.count("*").alias("private")))
-    smallest = materialize(members.groupBy("pivot").agg(F.min("size").alias("smallest")))
+    counted = members.join(private.groupBy("node").count(), "node", "left")
 
     shared, whole = similarity.threshold.as_integer_ratio()
-    size, common = F.col("size"), F.col("size") - F.coalesce("private", F.lit(0))
-    least_union = size + F.greatest(F.col("smallest") - common, F.lit(0))
-    joined = skew_join(members, smallest, "pivot").join(private, "node", "left")
-    return joined.where(common * whole >= least_union * shared).select(*members.columns)
+    reach = F.expr(f"(size - zeroifnull(count)) * {shared + whole} div {shared} - size").alias("reach")
+    return counted.select(*members.columns, reach).where(F.col("reach") * whole >= F.col("size") * shared)
+
+
+def _crossing_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Tiles in which each member outside its neighbourhood's largest class meets the members within mutual reach.
+
+    Members of nearly one size form a `shelf`. A heavily edited copy, or a short text that has only a footer in
+    common with the others, typically reaches no shelf and is compared with nothing.
+    """
+    classes = members.groupBy("pivot", "label").count()
+    largest = classes.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
+    shelf, shelved = ["pivot", "shelf"], members.withColumn("shelf", F.floor(F.log(_SHELF_RATIO, "size")))
+    bounds = F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+    shelves = shelved.groupBy(*shelf).agg(*bounds, _tile_count(tile_shingles).alias("tiles")).join(largest, "pivot")
+
+    meets = "label <> largest AND least_size <= reach AND size <= most_reach"
+    probes = materialize(skew_join(members, shelves, "pivot").where(meets).select(*shelved.columns, "tiles"))
+    extents = materialize(probes.groupBy(*shelf, "tiles").agg(_tile_count(tile_shingles).alias("probe_tiles")))
+    probes = skew_join(probes.drop("tiles"), extents, *shelf).withColumn("tile", F.explode(_all_of("tiles")))
+    probes = probes.withColumns({"probe_tile": _one_of("probe_tiles"), "is_probe": F.lit(True)})
+    targets = skew_join(shelved, extents, *shelf).withColumn("probe_tile", F.explode(_all_of("probe_tiles")))
+    return probes.unionByName(targets.withColumns({"tile": _one_of("tiles"), "is_probe": F.lit(False)}))
 
 
 def _merge_in_tiles(placed: DataFrame, tile: list[str], texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,8 +174,8 @@ def _relabel(stored: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
-def _tile_count(tile_shingles: int, among: str = "true") -> Column:
-    return F.ceil(F.sum(F.when(F.expr(among), F.greatest("size", F.lit(_LEAST_WEIGHT)))) / tile_shingles)
+def _tile_count(tile_shingles: int) -> Column:
+    return F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / tile_shingles)
 
 
 def _one_of(count: str, draw: int = 0) -> Column:

@@ -69,7 +69,7 @@ def test_the_sample_matches_the_statement(spark, sample):
     assert rows(queries.near_copy_classes(spark, sample)) == stated(sample, queries.NEAR_COPY_CLASSES_SQL)
 
 
-@pytest.mark.parametrize("tile_shingles", [2**20, 1500])
+@pytest.mark.parametrize("tile_shingles", [2**20, 12_000])
 def test_classes_equal_brute_force_whatever_the_size_of_tiles(spark, tile_shingles):
     dice = random.Random(5)
     footer = prose(dice, 24)

@@ -35,23 +35,21 @@ class Ledger:
         batch before it takes any other row, so the input may have grown in between.
         """
         marked = rows.withColumn(_MARK, F.substring(identity_of(*self.identity), 1, _MARK_BYTES))
-        batch, number = ([("", 0)] + list(self.table.labels(self.name).items()))[-1]
-        if number > self.table.labels().get(_DONE, 0):
+        confirmed = self.table.labels().get(_DONE, 0)
+        for batch in [label for label, number in self.table.labels(self.name).items() if number > confirmed]:
             if not self.table.read_batch(batch).join(marked, _MARK, "left_anti").isEmpty():
                 raise UnfinishedBatchError(f"offer the input of the interrupted run {batch} again")
-            self._apply(marked, batch, apply)
+            self._finish(self._entered(marked, batch), batch, apply)
 
         latest = self.table.latest()
         batch = f"{self.name}-{latest.number if latest else 0}"
         self.table.add(self.table.unseen(marked), batch)
-        if latest:
-            self._apply(marked, batch, apply)
-        else:
-            apply(rows, batch)
-            self.table.mark(_DONE)
+        self._finish(self._entered(marked, batch) if latest else rows, batch, apply)
+
+    def _entered(self, marked: DataFrame, batch: str) -> DataFrame:
+        return marked.join(self.table.read_batch(batch), _MARK, "left_semi").drop(_MARK)
 
-    def _apply(self, marked: DataFrame, batch: str, apply: Callable[[DataFrame, str], None]) -> None:
-        entered = self.table.read_batch(batch)
-        if not entered.isEmpty():
-            apply(marked.join(entered, _MARK, "left_semi").drop(_MARK), batch)
+    def _finish(self, rows: DataFrame, batch: str, apply: Callable[[DataFrame, str], None]) -> None:
+        if not self.table.read_batch(batch).isEmpty():
+            apply(rows, batch)
         self.table.mark(_DONE)

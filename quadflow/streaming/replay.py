@@ -57,8 +57,8 @@ def _still_in_time(records: DataFrame, store: Store, clock: int) -> DataFrame:
     records, measured = materialize_measured(records, behind=F.count_if(is_behind))
     if measured.behind:
         LOGGER.warning("%d records arrived before the end of an earlier replay and are quarantined", measured.behind)
-        verdict = {"stage": F.lit(REPLAY), "reason": F.lit(BEHIND_CLOCK)}
-        store.quarantine.add(records.where(is_behind).withColumns(verdict))
+        rejection = {"stage": F.lit(REPLAY), "reason": F.lit(BEHIND_CLOCK)}
+        store.quarantine.add(records.where(is_behind).withColumns(rejection))
     return records.where(~is_behind)
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from quadflow.sources.shipping import ship_package
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(
@@ -24,7 +26,8 @@ def map_texts(
     """A column computed from whole texts. A null text is passed as the empty one, invalid UTF-8 as U+FFFD.
 
     Each task calls `start_task` once for a function, which then gets Arrow arrays: the texts and the `others`. They
-    hold about `slice_bytes` of text, or one longer text, so memory does not depend on the size of a partition.
+    hold about `slice_bytes` of text, or one longer text, so memory does not depend on the size of a partition. Unless the
+    session limits the bytes of an Arrow batch, it is given a limit of a few slices.
     """
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -33,8 +36,14 @@ def map_texts(
             columns = batch.flatten()
             for first, last in _slices(pc.binary_length(columns[0]).to_numpy(), slice_bytes):
                 yield function(*[column[first:last] for column in columns])
-
-    ship_package(SparkSession.active())
+        # Workers outlive tasks, and the allocators would each keep their peak for the next operator to add to.
+        del function
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    ship_package(spark := SparkSession.active())
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
     arguments = [F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others]
     packed = F.struct(*[argument.alias(f"argument_{number}") for number, argument in enumerate(arguments)])
     # The result is repeatable. The mark only stops the optimiser from copying the call into filters on its result.

@@ -12,7 +12,7 @@ import xxhash
 
 from quadflow.llm import ragged
 
-_MEMO_BYTES = 48 * 1024 * 1024
+_MEMO_BYTES = 24 * 1024 * 1024
 # The constants of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 

@@ -63,7 +63,7 @@ def drop_near_copies(documents: DataFrame, words: int = 5, threshold: float = 0.
 
 
 def _neighbourhoods(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row with its `number`, `size` and `node`; and each `pivot` with the nodes around it, itself included."""
+    """Each row with its `number`, `size` and `node`; and each `pivot` with the nodes of its neighbourhood."""
     sketch = map_texts(lambda: similarity.sketch, _SKETCH, "text", slice_bytes=SLICE_BYTES // 2)
     # Writing the table fixes the numbering.
     numbered = documents.select(row_key(), sketch.alias("sketch"), F.monotonically_increasing_id().alias("number"))
@@ -113,7 +113,9 @@ def _link(documents: DataFrame, members: DataFrame, similarity: Similarity, tile
 
 def _texts_of(documents: DataFrame, members: DataFrame) -> DataFrame:
     """The `text` of each member's `row_key`, and of a few others. The rest of the corpus is not shuffled."""
-    return documents.select(row_key(), "text").where(may_be_among(members)).dropDuplicates([ROW_KEY])
+    # With the very type of the stored key, the join that follows reuses this shuffle.
+    key = row_key().cast(members.schema[ROW_KEY].dataType).alias(ROW_KEY)
+    return documents.select(key, "text").where(may_be_among(members)).dropDuplicates([ROW_KEY])
 
 
 def _with_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -7,8 +7,7 @@ from datetime import datetime, timedelta
 
 from quadflow.functions import hashes, keys, strict_json, terms, times
 from quadflow.settings import Partition, Settings
-from quadflow.vocabulary import term
-from tests.builders import SETTINGS, evaluate, frame
+from tests.builders import NAMES, SETTINGS, evaluate, frame
 
 
 def check(spark, function, expected: dict, kind: str = "string") -> None:
@@ -72,7 +71,7 @@ def test_kind_of_a_term(spark):
 
 def test_literals_are_checked_against_their_datatype(spark):
     def literal(kind: str, text: str) -> str:
-        return f'"{text}"^^{term("xsd", kind)}'
+        return f'"{text}"^^{NAMES.term("xsd", kind)}'
 
     sound = {"integer": "-007", "decimal": "5.", "date": "1582-10-10+14:00", "dateTime": "2024-02-29T00:00:00.1"}
     unsound = {"integer": "1\n", "decimal": "+.", "date": "2100-02-29", "dateTime": "2024-01-01T00:00:60Z"}

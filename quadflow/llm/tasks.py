@@ -31,15 +31,15 @@ def map_texts(
     """
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers outlive tasks. With one allocator for Arrow and NumPy, all that a task used can be given back.
+        pa.set_memory_pool(pa.system_memory_pool())
         function = start_task()
         for batch in batches:
             columns = batch.flatten()
             for first, last in _slices(pc.binary_length(columns[0]).to_numpy(), slice_bytes):
                 yield function(*[column[first:last] for column in columns])
-        # Workers outlive tasks, and the allocators would each keep their peak for the next operator to add to.
         del function
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        pa.default_memory_pool().release_unused()
 
     ship_package(spark := SparkSession.active())
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

@@ -1,7 +1,7 @@
 """Encoding whole documents with a ready-made tokenizer in the format of the `tokenizers` library."""
 
 import os
-from functools import lru_cache
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Encoding, Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from quadflow.llm import ragged
 from quadflow.llm.texts import WordMemo, utf8
@@ -38,12 +38,12 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._can_be_cut = _can_be_cut(self._tokenizer)
-        self._ids = WordMemo(lambda pieces: self._encode(pieces, with_spans=False))
-        self._spans = WordMemo(lambda pieces: self._encode(pieces, with_spans=True))
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._can_be_cut = _can_be_cut(tokenizer)
+        self._ids = WordMemo(partial(_encode, tokenizer, with_spans=False))
+        self._spans = WordMemo(partial(_encode, tokenizer, with_spans=True))
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of the texts and their offsets."""
@@ -69,25 +69,16 @@ class Encoder:
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
         return pieces, np.searchsorted(cuts, offsets)
 
-    def _encode(self, pieces: pa.Array, with_spans: bool) -> pa.ListArray:
-        """For each piece its ids, or the start and end of each token in turn."""
 
-        def values_of(encoding: Encoding) -> np.ndarray:
-            return np.fromiter(chain.from_iterable(encoding.offsets) if with_spans else encoding.ids, np.uint32)
-
-        values, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            batch = pieces[first : first + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-            values.append(values_of(encoding))
-            counts.append(np.bincount(np.fromiter(encoding.word_ids, np.int64), minlength=len(batch)))
-        return ragged.lists(np.concatenate(values), ragged.offsets_of(np.concatenate(counts) * (1 + with_spans)))
-
-
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The encoder of a tokenizer file's text. A Python worker keeps it, with what it has learned, from task to task."""
-    return Encoder(definition)
+def _encode(tokenizer: Tokenizer, pieces: pa.Array, with_spans: bool) -> pa.ListArray:
+    """For each piece its ids, or the start and end of each token in turn."""
+    values, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    for first in range(0, len(pieces), _PIECES_PER_CALL):
+        batch = pieces[first : first + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
+        values.append(np.fromiter(chain.from_iterable(encoding.offsets) if with_spans else encoding.ids, np.uint32))
+        counts.append(np.bincount(np.fromiter(encoding.word_ids, np.int64), minlength=len(batch)))
+    return ragged.lists(np.concatenate(values), ragged.offsets_of(np.concatenate(counts) * (1 + with_spans)))
 
 
 def _safe_cuts(content: np.ndarray) -> np.ndarray:

@@ -67,11 +67,13 @@ def redact(text: Column | str, spans: Column | str) -> Column:
 
 
 def learned_spans(tagger: SpanTagger, texts: pa.Array) -> Iterator[tuple[int, Span]]:
-    """The tagger's spans, widened to whole words, that are plausible for their kind; each with its text's number."""
+    """The tagger's spans, fitted to whole words, that are plausible for their kind; each with its text's number."""
     for number, proposals in groupby(tagger.spans(texts), key=lambda proposal: proposal[0]):
         text, examined = texts[number].as_py(), 0
         for _, kind, start, end in proposals:
-            if start < examined:
+            marked = text[start:end]
+            start, end = end - len(marked.lstrip()), start + len(marked.rstrip())
+            if not examined <= start < end:
                 continue
             while start > 0 and text[start - 1 : start + 1].isalnum():
                 start -= 1
@@ -145,16 +147,25 @@ class _Examples:
         if labels.any() or dice.random() < 0.15:
             return text, labels
 
-        kind = dice.choice([*self.values, None])
-        value = dice.choice(self.values[kind]) if kind else harmless_number(dice)
-        if kind and dice.random() < 0.8:
-            value = respell(kind, value, dice)
+        value, inside = self._value()
+        # The strict patterns take two adjacent numbers for one, and then find neither.
+        if dice.random() < 0.25:
+            second, its_labels = self._value()
+            value, inside = f"{value} {second}", np.concatenate([inside, [0], its_labels])
         opening, closing = dice.choice(["  ", "  ", "  ", " .", " ,", "\n\n", " \n", "()", "<>", '""', ": "])
         place = dice.randint(0, max(0, _WINDOW_LENGTH - len(value) - 4))
         text = f"{text[:place]}{opening}{value}{closing}{' ' * (closing != ' ')}{text[place:]}"
-        inside = _span_labels(kind, len(value)) if kind else np.zeros(0, np.int8)
         return text[:_WINDOW_LENGTH], np.pad(inside, (place + 1, _WINDOW_LENGTH))[:_WINDOW_LENGTH]
 
+    def _value(self) -> tuple[str, np.ndarray]:
+        dice = self._dice
+        if not (kind := dice.choice([*self.values, None])):
+            value = harmless_number(dice)
+            return value, np.zeros(len(value), np.int8)
+        value = dice.choice(self.values[kind])
+        value = respell(kind, value, dice) if dice.random() < 0.7 else value
+        return value, _span_labels(kind, len(value))
+
 
 def _span_labels(kind: str, length: int) -> np.ndarray:
     labels = np.full(length, 2 * KINDS.index(kind) + 2, np.int8)

@@ -75,6 +75,7 @@ def test_the_tagger_adds_other_spellings_but_no_harmless_numbers(spark, tagger):
         "Call (415) 555-2671 today, or else 415-555-2671.": "Call [phone] today, or else [phone].",
         "The host 10[.]20[.]30[.]40 is down": "The host [ip] is down",
         "The card 4111.1111.1111.1111 was used": "The card [card] was used",
+        "Use +1 (605) 555-9305 4111111111111111 to pay": "Use [phone] [card] to pay",
         "Ask 4111111111111111@example.com now": "Ask [email] now",
     }
     harmless = "On 2024-03-01 at 12:30:00 we paid 1,299.00 at example.com for order 4111111111111112"

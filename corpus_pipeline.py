@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the stage before it kept. Its result is written as Parquet and read again, so that a lost executor
-costs a part of one stage and no more. All stages but the last return the columns of the documents.
+costs a part of one stage and no more. All stages but the last return the columns of the documents, extra ones
+included, whatever their names.
+
+A null or empty text goes in the first stage; a later stage that is run alone keeps it. Nulls in other columns do no
+harm. A repeated row is kept once by the stage for near duplicates, where a tie goes to the least `doc_id`. Long texts
+are read whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

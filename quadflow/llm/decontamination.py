@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadflow.llm.bloom import BloomFilter
-from quadflow.llm.rows import ROW_KEY, join_findings, row_key, unwrapped, without
+from quadflow.llm.rows import ROW_KEY, join_findings, row_key, sift, unwrapped
 from quadflow.llm.tasks import map_texts
 from quadflow.llm.templates import WINDOWS, Slot, Templater
 from quadflow.operators.skew import skew_join_many
@@ -92,7 +92,7 @@ def flag_contaminated(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents without a finding, with all their columns."""
-    return without(documents, findings)
+    return sift(documents, findings, lambda suspects: suspects.join(findings, ROW_KEY, "left_anti"))
 
 
 def _alignments(matches: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadflow.llm.parity import Similarity
-from quadflow.llm.rows import ROW_KEY, may_be_among, row_key, without
+from quadflow.llm.rows import ROW_KEY, may_be_among, row_key, sift
 from quadflow.llm.tasks import SLICE_BYTES, map_texts
 from quadflow.operators.graphs import connected_components
 from quadflow.operators.skew import HotGroups, skew_join
@@ -57,9 +57,18 @@ def similarity_classes(
 
 
 def drop_near_copies(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The documents, with all their columns, that have the least `doc_id` of their `similarity_classes`."""
+    """The documents, with all their columns, that have the least `doc_id` of their `similarity_classes`.
+
+    Of rows that agree in both `doc_id` and `text`, one stays.
+    """
     classes = similarity_classes(documents, words, threshold)
-    return without(documents, materialize(classes.where("NOT doc_id <=> component_id").select(ROW_KEY)))
+    counted = classes.groupBy(ROW_KEY, F.expr("NOT doc_id <=> component_id AS is_copy")).count()
+    surplus = materialize(counted.where("is_copy OR count > 1"))
+
+    def thin_out(suspects: DataFrame) -> DataFrame:
+        return suspects.join(surplus.where("is_copy"), ROW_KEY, "left_anti").dropDuplicates([ROW_KEY])
+
+    return sift(documents, surplus, thin_out)
 
 
 def _neighbourhoods(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,7 @@
 """Bringing findings back to the rows that they are about, whatever other columns those rows have."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,7 @@ def may_be_among(stored: DataFrame) -> Column:
     return BloomFilter.of(hashes, "hash", hashes.count()).may_hold(F.xxhash64(ROW_KEY))
 
 
-def without(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    """The documents whose `row_key` a stored table does not have. Only those that it may have are shuffled."""
+def sift(documents: DataFrame, stored: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let `decide` filter the `wrapped` documents whose `row_key` a stored table may have. The rest pass unshuffled."""
     rows, is_suspect = wrapped(documents, row_key()), may_be_among(stored)
-    cleared = rows.where(is_suspect).join(stored.select(ROW_KEY).distinct(), ROW_KEY, "left_anti")
-    return unwrapped(rows.where(~is_suspect).unionByName(cleared))
+    return unwrapped(rows.where(~is_suspect).unionByName(decide(rows.where(is_suspect))))

@@ -26,8 +26,8 @@ def map_texts(
     """A column computed from whole texts. A null text is passed as the empty one, invalid UTF-8 as U+FFFD.
 
     Each task calls `start_task` once for a function, which then gets Arrow arrays: the texts and the `others`. They
-    hold about `slice_bytes` of text, or one longer text, so memory does not depend on the size of a partition. Unless the
-    session limits the bytes of an Arrow batch, it is given a limit of a few slices.
+    hold about `slice_bytes` of text, or one longer text, so memory does not depend on the size of a partition. Unless
+    the session limits the bytes of an Arrow batch, it is given a limit of a few slices.
     """
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -95,7 +95,7 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark):
 
     kept = drop_near_copies(table)
     assert_keeps_clashing_columns(kept)
-    assert [row[0] for row in rows(kept, "doc_id")] == [None, 5, 901, 902, 903, 904, 905, 906, 907, 907, 908, 911, 912]
+    assert [row[0] for row in rows(kept, "doc_id")] == [None, 5, 901, 902, 903, 904, 905, 906, 907, 908, 911, 912]
 
 
 @pytest.mark.parametrize("values", [[], [(1, None), (2, " ")]])

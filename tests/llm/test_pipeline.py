@@ -51,7 +51,7 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark, samp
     assert rows(packed.where("doc_tokens = `sum(length)`"), "doc_id") == rows(docs, "doc_id")
 
 
-@pytest.mark.parametrize(("values", "packed"), [([], []), (odd_rows(), [None, 905, 906, 907, 907, 908, 908])])
+@pytest.mark.parametrize(("values", "packed"), [([], []), (odd_rows(), [None, 905, 906, 907, 908, 908])])
 def test_a_whole_run_over_no_rows_and_odd_rows(spark, sample, tmp_path, values, packed):
     docs = frame(spark, DOCUMENT, [(*row, "xx" if row[0] else None, None, None) for row in values])
     docs.write.parquet(str(tmp_path / "documents.parquet"))

@@ -6,6 +6,7 @@ is ever overwritten or removed: commits that drop out of that chain stay until a
 """
 
 import json
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from threading import RLock
@@ -18,6 +19,8 @@ from quadflow.sources import files
 _PREFIX = "commit="
 # A writer only ever repeats its latest batches. Labels that agree up to their first hyphen have one writer.
 _LABELS_PER_WRITER = 64
+# After a longer pause, commits of other writers may already have been expired, leaving a gap in the numbers.
+_TRUSTED_SECONDS = 600
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -41,7 +44,7 @@ class Commit:
 
 
 class CommitFolder:
-    """A folder of numbered commits in any file format. It is listed once; later commits are found by their numbers."""
+    """A folder of numbered commits in any file format. While in use it finds new commits by number, not by listing."""
 
     manifest = "_commit.json"
 
@@ -49,16 +52,18 @@ class CommitFolder:
         self.spark = spark
         self.path = path
         self._lock = RLock()
-        self._last_number: int | None = None
+        self._last_number = 0
+        self._trusted_until = 0.0
         self._manifests: dict[int, Commit] = {}
 
     def latest(self) -> Commit | None:
         """The newest commit; None for a new folder."""
         with self._lock:
-            if not self._last_number or not files.exists(self.spark, self._folder(self._last_number)):
+            if not self._last_number or time.monotonic() >= self._trusted_until:
                 self._last_number = max(self._listed_numbers(), default=0)
             while files.exists(self.spark, self._folder(self._last_number + 1)):
                 self._last_number += 1
+            self._trusted_until = time.monotonic() + _TRUSTED_SECONDS
             return self._load(self._last_number) if self._last_number else None
 
     def live_commits(self) -> list[Commit]:
@@ -90,12 +95,13 @@ class CommitFolder:
         """Commit a label without content."""
         self._append(self._new_staging(label), label)
 
-    def replace_with(self, write: Callable[[str], None], label: str = "all") -> str:
+    def replace_with(self, write: Callable[[str], None], label: str = "all", read: list[Commit] | None = None) -> str:
         """Let `write` fill a new folder, then make that the whole content. Returns the committed folder.
 
-        If `write` fails or is interrupted, readers go on seeing the old content.
+        If `write` fails or is interrupted, readers go on seeing the old content. If the new content is derived from
+        the old, `read` are the live commits from before that was read, so that no later one can be lost.
         """
-        return self._folder(self._supersede(self.live_commits(), write, label).number)
+        return self._folder(self._supersede(self.live_commits() if read is None else read, write, label).number)
 
     def _append(self, staging: str, label: str, ranges: dict | None = None) -> Commit:
         with self._lock:

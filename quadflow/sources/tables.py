@@ -110,11 +110,15 @@ class Table(CommitFolder):
                 yield self._append(f"{staging}/batch={batch}", label(batch)).label
 
     def replace(
-        self, rows: DataFrame, label: str = "all", check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        label: str = "all",
+        check: Callable[[DataFrame], None] | None = None,
+        read: list[Commit] | None = None,
     ) -> DataFrame:
         """Make the rows the whole table and read them back.
 
-        `check` sees the written rows first, and keeps the old content in place by raising.
+        `check` sees the written rows first, and keeps the old content in place by raising. See `replace_with`.
         """
 
         def write(staging: str) -> dict | None:
@@ -123,7 +127,7 @@ class Table(CommitFolder):
                 check(self.spark.read.schema(self.schema).parquet(staging))
             return ranges
 
-        return self._scan([self.replace_with(write, label)]).selectExpr(*self.columns)
+        return self._scan([self.replace_with(write, label, read)]).selectExpr(*self.columns)
 
     def fold(self) -> None:
         """Merge the newest commits if there are `fold_after` of which none outweighs the others.

@@ -1,5 +1,6 @@
 """Stored tables: repeated, interrupted and competing writes."""
 
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadflow.operators.lookup import Lookup
-from quadflow.sources import files
+from quadflow.sources import commits, files
 from quadflow.sources.commits import ConcurrentWriteError
 from quadflow.sources.scratch import materialize, release, scratch_scope, shared_folder
 from quadflow.sources.tables import SEED, KeyedTable, Table
@@ -110,6 +111,17 @@ def test_labels_outlive_a_rewrite_and_are_seen_by_another_writer(spark, table):
     assert rows(table.read()) == [("b", 2)]
 
 
+def test_a_writer_that_has_paused_finds_the_latest_commit_beyond_expired_ones(spark, table, monkeypatch):
+    monkeypatch.setattr(commits, "_TRUSTED_SECONDS", 0)
+    table.add(values(spark, a=1))
+    other = Table(spark, table.path, SCHEMA)
+    other.add(values(spark, b=2))
+    other.replace(other.read())
+    shutil.rmtree(other.superseded_folders()[-1])
+    table.add(values(spark, c=3))
+    assert rows(other.read()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_release_removes_only_what_was_materialized(spark, table):
     table.add(values(spark, a=1))
     stored, given = materialize(spark.range(3)), table.read()

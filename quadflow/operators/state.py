@@ -6,6 +6,7 @@ container with a billion members is spread as evenly as a billion small resource
 
 from collections.abc import Sequence
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +61,11 @@ def replay(entries: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The quads that each resource holds, now or at a past moment, with the time `added_at` of their last add."""
     if as_of is not None:
         entries = entries.where(F.col("commit_ts") <= times.moment(as_of))
-    return held_quads(deciding_entries(entries))
-
-
-def held_quads(deciding: DataFrame) -> DataFrame:
-    """The result of `replay`, from `deciding_entries` that are already at hand."""
-    return deciding.where(is_add()).select(*HELD_QUAD, F.col("commit_ts").alias("added_at"))
+    # `entry_order` as one number whose last bit marks a delete. Spark can hash that, where a struct makes it sort.
+    time = times.epoch_micros(F.col("commit_ts")).cast("decimal(19, 0)") * F.lit(Decimal(2**65))
+    order = time + F.col("seq").cast("decimal(20, 0)") * 2 + (~is_add()).cast("int")
+    decided = per_quad(entries, F.max(order).alias("last"), F.max("commit_ts").alias("added_at"))
+    return decided.where(F.col("last") % 2 == 0).drop("last")
 
 
 def last_commits(entries: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Carrying out on all rows a plan that was made on their histogram."""
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from math import isqrt
 
 import pyarrow as pa
@@ -34,16 +34,34 @@ def deal(
 ) -> DataFrame:
     """Deal the rows of each group out to runs by rank, adding the run's `fields` and the row's `rank` inside the run.
 
-    A run is a group's value, a number of rows and the fields' values. Together the runs take every row.
+    A run is a group's value, a positive number of rows and the fields' values. Together the runs take every row.
+
+    A group's ranks are cut into as many equal stretches as it has runs, and a row meets only the runs that reach into
+    its stretch. That makes a few pairs for each row, even where one group is dealt out to a million runs.
     """
-    dealt: Counter[int] = Counter()
-    intervals = []
-    for value, count, *rest in runs:
-        intervals.append((value, dealt[value], dealt[value] + count, *rest))
-        dealt[value] += count
-    plan = _broadcast(rows.sparkSession, [group, "from_rank", "to_rank", *fields], intervals)
-    joined = rank_within(rows, group, identity, dealt).join(plan, group).where("from_rank <= rank AND rank < to_rank")
-    return joined.withColumn("rank", F.col("rank") - F.col("from_rank")).drop("from_rank", "to_rank")
+    by_group = defaultdict(list)
+    for value, *run in runs:
+        by_group[value].append(run)
+    sizes = {value: sum(count for count, *_ in own) for value, own in by_group.items()}
+    strides = {value: -(-sizes[value] // len(own)) for value, own in by_group.items()}
+    intervals = [(value, *part) for value, own in by_group.items() for part in _by_stretch(own, strides[value])]
+
+    spark = rows.sparkSession
+    plan = _broadcast(spark, [group, "stretch", "from_rank", "to_rank", *fields], intervals)
+    ranked = rank_within(rows, group, identity, sizes)
+    ranked = ranked.join(_broadcast(spark, [group, "stride"], list(strides.items())), group)
+    joined = ranked.withColumn("stretch", F.expr("rank div stride")).join(plan, [group, "stretch"])
+    dealt = joined.where("from_rank <= rank AND rank < to_rank").withColumn("rank", F.expr("rank - from_rank"))
+    return dealt.drop("stride", "stretch", "from_rank", "to_rank")
+
+
+def _by_stretch(runs: Sequence[Sequence[int]], stride: int) -> Iterator[tuple[int, ...]]:
+    """For each stretch that a run reaches into: its number, the run's range of ranks and the run's fields."""
+    first = 0
+    for count, *fields in runs:
+        for stretch in range(first // stride, (first + count - 1) // stride + 1):
+            yield stretch, first, first + count, *fields
+        first += count
 
 
 def _broadcast(spark: SparkSession, names: Sequence[str], values: Sequence[tuple[int, ...]]) -> DataFrame:

@@ -4,8 +4,12 @@ Both sides become windows of canonical tokens (see `templates`), which are joine
 shift between item and document form an alignment, and an alignment says which value of the document fills each slot of
 the item. A re-parameterised question substitutes consistently: what was Alice is Carol every time, and Bob is not Carol
 too. Text that merely has the same shape does not, and then only its literal matches count.
+
+What a document shares with the benchmark is its *excerpt*. Documents with equal excerpts are judged once, so a preamble
+that thousands of items share may occur in a third of the corpus.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +19,27 @@ from quadflow.llm.bloom import BloomFilter
 from quadflow.llm.rows import ROW_KEY, join_findings, row_key, sift, unwrapped
 from quadflow.llm.tasks import map_texts
 from quadflow.llm.templates import WINDOWS, Slot, Templater
-from quadflow.operators.skew import skew_join_many
+from quadflow.operators.skew import skew_join, skew_join_many
 from quadflow.sources.scratch import materialize, materialize_measured, release
 
 
+@dataclass(frozen=True)
+class Findings:
+    """Two stored tables: the contaminated `documents` (`row_key`, `excerpt`), and the `items` in each excerpt."""
+
+    documents: DataFrame
+    items: DataFrame
+
+    def pairs(self) -> DataFrame:
+        """One row for each document and each item that it contains.
+
+        The columns are `doc_id`, `item_id`, `matched_tokens` (of the item, in matching windows), their `coverage` of
+        the item, `reparameterised` (whether some match only by changed slots) and `row_key`.
+        """
+        joined = skew_join_many(self.documents, self.items, "excerpt")
+        return joined.select(f"{ROW_KEY}.doc_id", "item_id", "matched_tokens", "coverage", "reparameterised", ROW_KEY)
+
+
 def find_benchmark_items(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -27,17 +48,15 @@ def find_benchmark_items(
     min_share: float = 0.7,
     min_consistency: float = 0.8,
     min_item_tokens: int = 5,
-) -> DataFrame:
-    """One row for each document and each item of the `benchmark` (`item_id`, `text`) that it contains.
+) -> Findings:
+    """Which documents contain which items of the `benchmark` (`item_id`, `text`).
 
-    The columns are `doc_id`, `item_id`, `matched_tokens` (of the item, in matching windows), their `coverage` of the
-    item, `reparameterised` (whether some match only by changed slots) and `row_key`. An item is contained if at least
-    `min_tokens` or `min_share` of its tokens match. Changed slots count if at least `min_consistency` of an alignment's
-    slots fit one substitution. An item shorter than `window` is one window; below `min_item_tokens` it is too short to
-    be evidence and matches nothing.
+    An item is contained if at least `min_tokens` or `min_share` of its tokens match. Changed slots count if at least
+    `min_consistency` of an alignment's slots fit one substitution. An item shorter than `window` is one window; below
+    `min_item_tokens` it is too short to be evidence and matches nothing.
 
     Null and empty texts match nothing on either side. Repeated rows count once, and null ids are carried like any
-    other. Other columns are ignored. No documents or no items give no rows.
+    other. Other columns are ignored. No documents or no items give no findings.
     """
     if not 0 < min_item_tokens <= window:
         raise ValueError("min_item_tokens must lie between 1 and the window")
@@ -54,32 +73,25 @@ def find_benchmark_items(
     probes = documents.select(row_key(), of_texts.alias("windows")).select(ROW_KEY, F.inline("windows"))
     probes = materialize(probes.selectExpr(ROW_KEY, "hash", "position AS found_at", "values AS found"))
 
-    alignments = _alignments(skew_join_many(probes, items, "hash"))
-    counted = F.when(_consistency(F.col("fillings")) >= min_consistency, F.col("aligned")).otherwise(F.col("literal"))
-    pairs = alignments.groupBy(ROW_KEY, "item_id", "text_tokens").agg(
-        F.size(_union(counted)).alias("matched_tokens"), F.size(_union(F.col("literal"))).alias("literal_tokens")
-    )
-    findings = pairs.selectExpr(
-        f"{ROW_KEY}.doc_id",
-        "item_id",
-        "bigint(matched_tokens) AS matched_tokens",
-        "matched_tokens / text_tokens AS coverage",
-        "matched_tokens > literal_tokens AS reparameterised",
-        ROW_KEY,
-    )
-    findings = materialize(findings.where((F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_share)))
-    release(items, probes)
+    excerpts = materialize(_excerpts(skew_join(probes, items.select("hash").distinct(), "hash", how="left_semi")))
+    windows = materialize(excerpts.select("excerpt", "windows").distinct().select("excerpt", F.inline("windows")))
+    judged = _judge(_alignments(skew_join_many(windows, items, "hash")), min_consistency)
+    contained = materialize(judged.where((F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_share)))
+    holders = skew_join(excerpts.drop("windows"), contained.select("excerpt").distinct(), "excerpt", how="left_semi")
+    findings = Findings(materialize(holders), contained)
+    release(items, probes, excerpts, windows)
     return findings
 
 
-def flag_contaminated(documents: DataFrame, findings: DataFrame) -> DataFrame:
+def flag_contaminated(documents: DataFrame, findings: Findings) -> DataFrame:
     """Add `contaminated`, `n_items`, and the `item_id`, `coverage` and `reparameterised` of the best finding.
 
     The best has the greatest coverage, and on a tie the least `item_id`. Other columns are kept, unless a result has
     their name.
     """
     best = F.min(F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage", "reparameterised"))
-    by_document = findings.groupBy(ROW_KEY).agg(F.count("*").alias("n_items"), best.alias("best"))
+    by_excerpt = findings.items.groupBy("excerpt").agg(F.count("*").alias("n_items"), best.alias("best"))
+    by_document = skew_join(findings.documents, by_excerpt, "excerpt").drop("excerpt")
     return unwrapped(
         join_findings(documents, by_document, "left"),
         contaminated=F.col("best").isNotNull(),
@@ -90,19 +102,28 @@ def flag_contaminated(documents: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(documents: DataFrame, findings: DataFrame) -> DataFrame:
+def drop_contaminated(documents: DataFrame, findings: Findings) -> DataFrame:
     """The documents without a finding, with all their columns."""
-    return sift(documents, findings, lambda suspects: suspects.join(findings, ROW_KEY, "left_anti"))
+    return sift(documents, findings.documents, lambda suspects: suspects.join(findings.documents, ROW_KEY, "left_anti"))
+
+
+def _excerpts(hits: DataFrame) -> DataFrame:
+    """Each document's matching `windows`, placed relative to the first, and 128 bits of them as the `excerpt`."""
+    in_order = F.sort_array(F.collect_set(F.struct("found_at", "hash", "found")))
+    by_document = hits.groupBy(ROW_KEY).agg(in_order.alias("windows"), F.min("found_at").alias("first"))
+    relative = F.transform("windows", lambda hit: hit.withField("found_at", hit["found_at"] - F.col("first")))
+    digest = F.struct(F.xxhash64("windows").alias("low"), F.xxhash64(F.lit(1), "windows").alias("high"))
+    return by_document.select(ROW_KEY, relative.alias("windows")).withColumn("excerpt", digest)
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """Per document, item and shift: the item's `aligned` positions, the `literal` ones and the slots' `fillings`.
+    """Per excerpt, item and shift: the item's `aligned` positions, the `literal` ones and the slots' `fillings`.
 
     A group holds at most two windows for each token of one item.
     """
     positions = F.sequence("position", F.col("position") + F.size("values") - 1)
     tokens = F.arrays_zip(positions.alias("at"), "slots", "values", "found")
-    by_shift = matches.groupBy(ROW_KEY, "item_id", "text_tokens", F.col("found_at") - F.col("position"))
+    by_shift = matches.groupBy("excerpt", "item_id", "text_tokens", F.col("found_at") - F.col("position"))
     return by_shift.agg(
         _union(positions).alias("aligned"),
         _union(F.when(F.col("values") == F.col("found"), positions)).alias("literal"),
@@ -110,6 +131,21 @@ def _alignments(matches: DataFrame) -> DataFrame:
     )
 
 
+def _judge(alignments: DataFrame, min_consistency: float) -> DataFrame:
+    """How much of each item each excerpt holds. Of an inconsistent alignment only the literal part counts."""
+    counted = F.when(_consistency(F.col("fillings")) >= min_consistency, F.col("aligned")).otherwise(F.col("literal"))
+    pairs = alignments.groupBy("excerpt", "item_id", "text_tokens").agg(
+        F.size(_union(counted)).alias("matched_tokens"), F.size(_union(F.col("literal"))).alias("literal_tokens")
+    )
+    return pairs.selectExpr(
+        "excerpt",
+        "item_id",
+        "bigint(matched_tokens) AS matched_tokens",
+        "matched_tokens / text_tokens AS coverage",
+        "matched_tokens > literal_tokens AS reparameterised",
+    )
+
+
 def _consistency(fillings: Column) -> Column:
     """One less the conflicts per slot. A value that is replaced in two ways is one, as are two names that merge."""
 

@@ -26,15 +26,21 @@ UNDETERMINED = "und"
 _HASHED_FEATURES = 2**15
 _GRAM_WIDTHS, _AFFIX_WIDTHS = (1, 2, 3), (1, 2, 3, 4)
 _LEXICON_WORDS = 500
+# A letter belongs to a language's alphabet if it makes up more than this share of its letters.
+_STRAY_LETTERS = 1e-4
 _CHAINS_PER_STEP, _CHAIN_WORDS, _MEAN_RUN_WORDS = 96, 32, 20
 _RESULT = "struct<lang_pred:string, score:double, segments:array<struct<lang:string, first_word:long, words:long>>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a column per language and a row per feature: the hashed ones, then one for each lexicon."""
+    """`weights` has a column per language and a row per feature: the hashed ones, then one for each lexicon.
+
+    The `alphabet` holds the code points that any of the languages is written in.
+    """
 
     languages: tuple[str, ...]
+    alphabet: np.ndarray
     lexicons: tuple[pa.Array, ...]
     weights: np.ndarray
     transitions: np.ndarray
@@ -56,16 +62,19 @@ def fit_language_model(documents: DataFrame, sample: Sample = Sample(), steps: i
         features = _features(encoded.dictionary, lexicons)
         gradients = partial(_gradients, weights, transitions, streams, *features, np.random.default_rng(0))
         descend([weights, transitions], gradients, steps, rate=0.05)
-    return LanguageModel(languages, lexicons, weights, transitions)
+    return LanguageModel(languages, _alphabet(encoded.dictionary, streams), lexicons, weights, transitions)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the language with the greatest expected share of the letters; that share as `score`; `segments`.
 
     A segment is a run of words in one language. Words are split at ASCII white space and counted from 0; those without
-    a letter get no label. A tie goes to the language that sorts first. A text that is null or has no letter is `und`
-    with a score of 0, as is every text if the model saw no labelled word. Each row is judged by its `text` alone, so
-    null or repeated ids do not matter and no rows give no rows. Other columns are kept, unless a result has their name.
+    a letter get no label. A word without any letter of the model's alphabet is `und` and adds to no language's share,
+    so a text in an unknown script scores 0. A tie goes to the language that sorts first.
+
+    A text that is null or has no letter is `und` with a score of 0, as is every text if the model saw no labelled word.
+    Each row is judged by its `text` alone, so null or repeated ids do not matter and no rows give no rows. Other
+    columns are kept, unless a result has their name.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -86,6 +95,15 @@ def _most_frequent(stream: np.ndarray) -> np.ndarray:
     return np.argsort(-counts, kind="stable")[: min(_LEXICON_WORDS, np.count_nonzero(counts > 1))]
 
 
+def _alphabet(words: pa.Array, streams: list[np.ndarray]) -> np.ndarray:
+    points, offsets = code_points(words)
+    alphabet = np.empty(0, np.int64)
+    for stream in streams:
+        uses = np.bincount(points, np.bincount(stream, minlength=len(words))[ragged.owners(offsets)])
+        alphabet = np.union1d(alphabet, np.flatnonzero(uses > _STRAY_LETTERS * uses.sum()))
+    return alphabet
+
+
 def _features(words: pa.Array, lexicons: tuple[pa.Array, ...]) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the weights that apply to each word, and their offsets."""
     points, offsets = code_points(words)
@@ -132,12 +150,14 @@ def _gradients(
 
 
 def _evidence(model: LanguageModel, words: pa.Array) -> pa.Array:
-    """Each word's number of `letters` and its `scores` for the languages."""
+    """Each word's number of `letters`, whether any of them `is_known`, and its `scores` for the languages."""
     letters = _letters(words)
+    points, point_offsets = code_points(letters)
+    is_known = ragged.sums(np.isin(points, model.alphabet), point_offsets) > 0
     features, offsets = _features(letters, model.lexicons)
     scores = ragged.sums(model.weights.take(features, axis=0), offsets).astype(np.float32).ravel()
     rows = np.arange(len(words) + 1) * len(model.languages)
-    return ragged.structs(letters=pc.utf8_length(letters), scores=ragged.lists(scores, rows))
+    return ragged.structs(letters=pc.utf8_length(letters), is_known=is_known, scores=ragged.lists(scores, rows))
 
 
 def _identify(model: LanguageModel, evidence_of: WordMemo, texts: pa.Array) -> pa.Array:
@@ -147,12 +167,16 @@ def _identify(model: LanguageModel, evidence_of: WordMemo, texts: pa.Array) -> p
     labelled = np.flatnonzero(letters if model.languages else [])
     letters, offsets = letters[labelled], np.searchsorted(labelled, word_offsets)
 
-    # Label 0 is `und`, which no word has and which wins only where there is no word.
+    # Label 0 is `und`.
     marginals = np.zeros((len(labelled), 1 + len(model.languages)))
     if len(labelled):
         emissions = evidence.field("scores").flatten().to_numpy().reshape(len(words), -1)[labelled]
         marginals[:, 1:] = crf.forward_backward(emissions, model.transitions, offsets).marginals
+    is_unknown = ~evidence.field("is_known").to_numpy(zero_copy_only=False)[labelled]
+    marginals[is_unknown] = 0
     shares = ragged.sums(marginals * letters[:, None], offsets) / ragged.sums(letters, offsets).clip(1)[:, None]
+    # A text with a word gets one of the languages, however small its share.
+    shares[np.diff(offsets) > 0, 0] = -1
 
     names, labels = pa.array([UNDETERMINED, *model.languages]), marginals.argmax(axis=1)
     firsts = ragged.changes(labels, offsets)

@@ -48,6 +48,15 @@ def test_neighbours_decide_a_word_that_two_languages_share(spark, model):
     assert segments == [(1, [("fr", 1, 5)]), (2, [("es", 0, 5)])]
 
 
+@pytest.mark.parametrize("languages", [["en"], ["en", "fr"]])
+def test_an_unknown_script_counts_for_no_language(spark, corpus, languages):
+    model = fit_language_model(corpus.where(F.col("lang").isin(languages)))
+    table = documents(spark, [(1, "это другой язык 中文"), (2, "the and язык λόγος with which")])
+    expected = [(1, "en", 0, [("und", 0, 4)]), (2, "en", 0.6, [("en", 0, 2), ("und", 2, 2), ("en", 4, 2)])]
+    identified = identify_languages(table, model).withColumn("score", F.round("score", 1))
+    assert rows(identified, "doc_id", "lang_pred", "score", "segments") == expected
+
+
 def test_odd_rows_and_other_columns_are_kept(spark, model):
     table = with_clashing_columns(documents(spark, odd_rows()), "score", "Segments")
     identified = identify_languages(table, model)

@@ -44,6 +44,16 @@ def test_a_backup_restores_history_and_cache_once_wherever_its_files_are_cut(lar
     assert store.load("journal_rejects").isEmpty() and store.load("skipped_journals").isEmpty()
 
 
+def test_a_bulk_commit_is_exported_in_order_between_its_neighbours(large, tmp_path):
+    bulk = [entry(seq, ts=1, o=f"<{seq}>") for seq in range(2000, 1, -1)]
+    store = Store(large, str(tmp_path / "store"))
+    lines = exports.export_journals(log(large, entry(3000, ts=2), *bulk, bulk[0], entry(1)), store)
+    blocks = [text for _, text in rows(journals.join_blocks(lines), "block_no", "block_text")]
+    marker, _, journal = exported_text(store, "journals").partition("\n")
+    assert marker.startswith(journals.SECTION_MARKER) and journal == "".join(blocks) and len(blocks) == 3
+    assert [line.split()[3] for line in blocks[1].splitlines()[2:-1]] == [f"<{seq}>" for seq in range(2, 2001)]
+
+
 def test_the_commands_back_a_store_up_and_restore_all_but_a_damaged_block(spark, store, tmp_path, capsys):
     # The second term is broken on purpose for the test.
     store.log.seed(log(spark, entry(1), entry(2, ts=1, o='"open'), entry(3, ts=2, o="<late>")))

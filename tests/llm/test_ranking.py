@@ -3,7 +3,7 @@
 import random
 
 from quadflow.llm.ranking import deal, histogram, rank_within
-from tests.builders import rows
+from tests.builders import frame, rows
 
 
 def test_ranks_are_gapless_and_do_not_depend_on_partitioning(spark):
@@ -17,8 +17,8 @@ def test_ranks_are_gapless_and_do_not_depend_on_partitioning(spark):
 def test_runs_of_very_different_lengths_each_get_their_rows(spark):
     dice = random.Random(1)
     runs = [(dice.randrange(3), dice.choice([1, 1, 2, 7, 400]), number) for number in range(200)]
-    table = spark.createDataFrame(enumerate(kind for kind, count, _ in runs for _ in range(count)), "id long, kind long")
-    dealt = deal(table, "kind", ["id"], runs, ["run"])
+    kinds = [kind for kind, count, _ in runs for _ in range(count)]
+    dealt = deal(frame(spark, "id long, kind long", list(enumerate(kinds))), "kind", ["id"], runs, ["run"])
     assert sorted(dealt.columns) == ["id", "kind", "rank", "run"]
     assert rows(dealt, "run", "rank", "kind") == [(run, rank, kind) for kind, n, run in runs for rank in range(n)]
 

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from quadflow.llm.bloom import BloomFilter
 from quadflow.llm.rows import ROW_KEY, join_findings, row_key, sift, unwrapped
-from quadflow.llm.tasks import map_texts
+from quadflow.llm.tasks import SLICE_BYTES, map_texts
 from quadflow.llm.templates import WINDOWS, Slot, Templater
 from quadflow.operators.skew import skew_join, skew_join_many
 from quadflow.sources.scratch import materialize, materialize_measured, release
 
+_SLICE_BYTES = SLICE_BYTES // 2
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -69,7 +71,9 @@ def find_benchmark_items(
 
     widths = measured.widths or [window]
     bloom = documents.sparkSession.sparkContext.broadcast(BloomFilter.of(items, "hash", measured.total))
-    of_texts = map_texts(lambda: partial(Templater().matching_windows, widths, bloom.value), WINDOWS, "text")
+    of_texts = map_texts(
+        lambda: partial(Templater().matching_windows, widths, bloom.value), WINDOWS, "text", slice_bytes=_SLICE_BYTES
+    )
     probes = documents.select(row_key(), of_texts.alias("windows")).select(ROW_KEY, F.inline("windows"))
     probes = materialize(probes.selectExpr(ROW_KEY, "hash", "position AS found_at", "values AS found"))
 

@@ -20,6 +20,8 @@ from quadflow.llm.texts import hash_windows, hash_words, mix, split_words
 _BITS_PER_SHINGLE = 4
 _SPARE_BLOCKS = 16
 _FULL_BLOCK = 15
+# Shingling takes over ten times the memory of its texts.
+_SHINGLED_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,11 @@ class Similarity:
 
         Only sets of different classes whose sketches are near enough are intersected.
         """
-        shingles, offsets = self._shingles(texts)
-        sizes, labels = np.diff(offsets), labels.copy()
-        sketches, members = _bit_sketches(shingles, offsets), np.split(shingles, offsets[1:-1])
+        members = []
+        for first, last in ragged.slices(pc.binary_length(texts).to_numpy(), _SHINGLED_BYTES):
+            shingles, offsets = self._shingles(texts[first:last])
+            members += np.split(shingles.view(np.int64), offsets[1:-1])
+        sizes, sketches, labels = np.fromiter(map(len, members), np.int64), _bit_sketches(members), labels.copy()
         shared, whole = self.threshold.as_integer_ratio()
         for probe in range(probes):
             others = probe + 1 + np.flatnonzero(labels[probe + 1 :] != labels[probe])
@@ -112,11 +116,8 @@ class Similarity:
         return sizes * (whole - shared) // shared
 
 
-def _bit_sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _bit_sketches(sets: list[np.ndarray]) -> np.ndarray:
     """One row of 64-bit words for each set, in which each shingle has flipped one bit."""
-    count = len(offsets) - 1
-    words = 1 + _BITS_PER_SHINGLE * len(shingles) // (64 * count)
-    bits = (shingles % np.uint64(64 * words)).view(np.int64)
-    sketches = np.zeros(count * words, np.uint64)
-    np.bitwise_xor.at(sketches, ragged.owners(offsets) * words + (bits >> 6), (1 << (bits & 63)).view(np.uint64))
-    return sketches.reshape(count, words)
+    bits = 64 * (1 + _BITS_PER_SHINGLE * sum(map(len, sets)) // (64 * len(sets)))
+    parities = ((np.bincount(shingles % bits, minlength=bits) & 1).astype(bool) for shingles in sets)
+    return np.stack([np.packbits(parity) for parity in parities]).view(np.uint64)

@@ -1,5 +1,8 @@
 """Many lists in one flat array. List `i` is `values[offsets[i]:offsets[i + 1]]`, as in Arrow."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +24,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def slices(lengths: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of lists that each hold about `limit` values, or one longer list."""
+    numbers = offsets_of(lengths)[:-1] // limit
+    return pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(lengths)])
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each list; 0 for an empty one."""
     totals, filled = np.zeros((len(offsets) - 1, *values.shape[1:])), np.flatnonzero(np.diff(offsets))

@@ -1,14 +1,13 @@
 """Running NumPy over texts inside Spark tasks, a few megabytes at a time."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from quadflow.llm import ragged
 from quadflow.sources.shipping import ship_package
 
 SLICE_BYTES = 2 * 1024 * 1024
@@ -36,7 +35,7 @@ def map_texts(
         function = start_task()
         for batch in batches:
             columns = batch.flatten()
-            for first, last in _slices(pc.binary_length(columns[0]).to_numpy(), slice_bytes):
+            for first, last in ragged.slices(pc.binary_length(columns[0]).to_numpy(), slice_bytes):
                 yield function(*[column[first:last] for column in columns])
         del function
         pa.default_memory_pool().release_unused()
@@ -48,8 +47,3 @@ def map_texts(
     packed = F.struct(*[argument.alias(f"argument_{number}") for number, argument in enumerate(arguments)])
     # The result is repeatable. The mark only stops the optimiser from copying the call into filters on its result.
     return F.arrow_udf(evaluate, result_type).asNondeterministic()(packed)
-
-
-def _slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
-    return pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(sizes)])

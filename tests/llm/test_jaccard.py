@@ -5,10 +5,11 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from quadflow.llm import queries
+from quadflow.llm import parity, queries
 from quadflow.llm.jaccard import drop_near_copies, similarity_classes
 from quadflow.llm.parity import Similarity
 from tests.builders import rows
@@ -65,6 +66,14 @@ def test_unrelated_texts_share_no_key():
     assert len(keys.unique()) == len(keys)
 
 
+@pytest.mark.parametrize("shingled_bytes", [1, 3000, 2**20])
+def test_a_tile_is_merged_alike_however_it_is_sliced(monkeypatch, shingled_bytes):
+    monkeypatch.setattr(parity, "_SHINGLED_BYTES", shingled_bytes)
+    texts = families(6, count=8, members=30)
+    merged = Similarity(5, Fraction(4, 5)).merge_linked(pa.array(texts), np.arange(len(texts)), len(texts))
+    assert merged.tolist() == [label for *_, label in brute_force(texts)]
+
+
 def test_the_sample_matches_the_statement(spark, sample):
     assert rows(queries.near_copy_classes(spark, sample)) == stated(sample, queries.NEAR_COPY_CLASSES_SQL)
 

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadflow.functions import keys, terms, times
+from quadflow.functions.hashes import hash_of_bag, sha256_of
 from quadflow.operators import state
 from quadflow.operators.grouping import aggregate_by
+from quadflow.operators.lookup import Lookup
 from quadflow.operators.skew import skew_join
 from quadflow.schemas import ENTRY_COLUMNS, HELD_QUAD, QUAD
+from quadflow.sources.splits import small_splits
 from quadflow.vocabulary import ADD, DELETE, names
 
 
@@ -17,20 +20,22 @@ def compacted(entries: DataFrame, cutoff: datetime) -> DataFrame:
     """The entries needed for every state from `cutoff` on.
 
     These are all later entries, the last earlier one of each quad if it is an add, and the entries of a resource that
-    no other follows, which keep its modification time.
+    no other follows, which keep its modification time. Each partition of the result holds one range of buckets.
     """
     is_recent = F.col("commit_ts") > times.moment(cutoff)
     carried = [column for column in entries.columns if column not in ENTRY_COLUMNS]
     last = F.max(F.struct("commit_ts", "seq", "op", *carried)).alias("last")
     # A recent entry is a group of its own, so one aggregation both reduces the old entries and removes repeated rows.
     marked = entries.withColumn("recent", F.when(is_recent, state.entry_order()))
-    needed = state.per_quad(marked, last, also_by=["recent"]).select(*HELD_QUAD, "last.*")
+    ranged = not state.has_hot_quads(entries)
+    needed = state.per_quad(marked, last, also_by=["recent"], ranged=ranged).select(*HELD_QUAD, "last.*")
+    needed = needed if ranged else state.in_bucket_ranges(needed)
 
     # A record that deletes several quads yields entries that are all last.
     final = aggregate_by(entries, ["resource_key"], F.max(state.entry_order()).alias("final"))
     final = final.select("resource_key", "final.*").where(is_old_delete := ~is_recent & ~state.is_add())
     final_deletes = skew_join(entries.where(is_old_delete), final, *final.columns, how="left_semi").distinct()
-    return needed.where(~is_old_delete).unionByName(final_deletes).select(*entries.columns)
+    return needed.where(~is_old_delete).unionByName(state.in_bucket_ranges(final_deletes)).select(*entries.columns)
 
 
 def changed_snapshots(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -42,7 +47,24 @@ def changed_snapshots(first: DataFrame, second: DataFrame) -> DataFrame:
     differs = (_held_among(sides["one"]) != _held_among(sides["other"])).alias("differs")
     commits = [F.max(F.when(side, F.col("commit_ts"))).alias(name) for name, side in sides.items()]
     changed = (F.bool_or("differs") | ~F.max("one").eqNullSafe(F.max("other"))).alias("changed")
-    return state.per_quad(both, differs, *commits).groupBy("resource_key").agg(changed).where("changed").drop("changed")
+    quads = state.per_quad(both, differs, *commits, ranged=not state.has_hot_quads(both))
+    return quads.groupBy("resource_key").agg(changed).where("changed").drop("changed")
+
+
+def have_same_entries(first: DataFrame, second: DataFrame) -> bool:
+    """Whether two logs hold the same entries equally often, by their number and a 128-bit hash. No entry is moved."""
+    digest = sha256_of(*ENTRY_COLUMNS).alias("digest")
+    one, other = (log.select(digest).agg(F.count("*"), hash_of_bag(F.col("digest"))).first() for log in (first, second))
+    return tuple(one) == tuple(other)
+
+
+def distinct_entries(stored: DataFrame) -> DataFrame:
+    """The entries of a stored log, equal ones once. Only those whose hash occurs twice are shuffled whole."""
+    hashed, as_key = stored.select(*ENTRY_COLUMNS, F.xxhash64(*ENTRY_COLUMNS).alias("hash")), {"hash": F.hex("hash")}
+    entries, counts = hashed.withColumns(as_key), hashed.groupBy("hash").count()
+    with small_splits(stored.sparkSession):
+        repeated = Lookup.of(counts.where("count > 1").withColumns(as_key), "hash")
+        return repeated.exclude(entries).unionByName(repeated.restrict(entries).distinct()).select(*ENTRY_COLUMNS)
 
 
 def compensation(entries: DataFrame, moment: datetime) -> DataFrame:

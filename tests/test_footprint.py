@@ -4,9 +4,10 @@ import pytest
 
 from quadflow.jobs import maintenance
 from quadflow.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
+from quadflow.sources.splits import small_splits
 from quadflow.store import Store
-from tests.builders import NAMES, at, frame, rows
-from tests.metrics import measured_stages, total
+from tests.builders import NAMES, SETTINGS, at, change, frame, log, records, rows
+from tests.metrics import measured_stages, most_per_task, total
 from tests.sessions import session_with
 
 
@@ -57,3 +58,30 @@ def test_a_ledger_passes_on_the_new_rows_wherever_they_lie(spark, store, old, ne
         given = frame(spark, "seq bigint", [(seq,) for seq in offered])
         ledger.once(given, lambda batch, _: applied.append([row[0] for row in rows(batch)]))
     assert applied == [old, new]
+
+
+@pytest.fixture
+def backlog(roomy, tmp_path):
+    """2,400 made-up records in 24 files. Each has a key and a payload of two kilobytes or more that compress well."""
+    arrivals = [change(seq, f"store:books/{'long' * 500}/{seq % 40}", str(seq), seq) for seq in range(2400)]
+    records(roomy, *arrivals).repartition(24).write.parquet(str(tmp_path / "backlog"))
+    return roomy.read.parquet(str(tmp_path / "backlog"))
+
+
+def test_merging_spreads_many_files_over_many_tasks(roomy, backlog):
+    with measured_stages(roomy) as ran:
+        merged = maintenance.merge_member_changes(backlog, log(roomy), SETTINGS, Store(roomy))
+    assert merged.count() == 2400
+    assert most_per_task([stage for stage in ran if stage["outputRecords"]], "inputRecords") <= 600
+
+
+@pytest.mark.parametrize(("own", "used"), [(None, 2**24), ("1GB", 2**24), ("64k", 2**16)])
+def test_small_splits_last_until_the_outermost_block_ends(spark, own, used):
+    name = "spark.sql.files.maxPartitionBytes"
+    session = session_with(spark, {name: own} if own else {})
+    with pytest.raises(KeyError), small_splits(session):
+        with small_splits(session):
+            pass
+        assert session.conf.get(name) == str(used)
+        raise KeyError
+    assert session.conf.get(name, None) == own

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quadflow.jobs import maintenance
+from quadflow.jobs import maintenance, stages
 from quadflow.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
 from quadflow.sources.splits import small_splits
 from quadflow.store import Store
@@ -85,3 +85,9 @@ def test_small_splits_last_until_the_outermost_block_ends(spark, own, used):
         assert session.conf.get(name) == str(used)
         raise KeyError
     assert session.conf.get(name, None) == own
+
+
+def test_applying_changes_reads_no_expanded_copy_of_them(roomy, backlog):
+    with measured_stages(roomy) as ran:
+        stages.apply_changes(backlog, SETTINGS, store := Store(roomy))
+    assert store.log.read().count() == 2400 and total(ran, "inputBytes") < 2400 * 2000

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from quadflow.functions import keys, times
 from quadflow.jobs import stages
 from quadflow.settings import Settings
+from quadflow.sources.scratch import materialize
+from quadflow.sources.splits import small_splits
 from quadflow.sources.topics import FolderTopic
 from quadflow.store import Store
 
@@ -49,11 +51,13 @@ def stage_balance(records: DataFrame, settings: Settings, store: Store) -> DataF
         .agg(*totals(*_COUNTS, "silent", "repeated"))
     )
     unexplained = F.col("silent") - F.col("merged")
-    return (
+    by_partition = (
         by_window.withColumns({"lost": _positive(unexplained), "doubled": F.col("repeated") + _positive(-unexplained)})
         .groupBy(F.coalesce(keys.partition_of(F.col("resource_key")), F.lit("")).alias("partition_name"))
         .agg(*totals(*_COUNTS, "lost", "doubled"))
     )
+    with small_splits(store.spark):
+        return materialize(by_partition)
 
 
 def _positive(number: Column) -> Column:

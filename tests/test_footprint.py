@@ -2,7 +2,7 @@
 
 import pytest
 
-from quadflow.jobs import maintenance, stages
+from quadflow.jobs import balance, maintenance, stages
 from quadflow.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
 from quadflow.sources.splits import small_splits
 from quadflow.store import Store
@@ -91,3 +91,9 @@ def test_applying_changes_reads_no_expanded_copy_of_them(roomy, backlog):
     with measured_stages(roomy) as ran:
         stages.apply_changes(backlog, SETTINGS, store := Store(roomy))
     assert store.log.read().count() == 2400 and total(ran, "inputBytes") < 2400 * 2000
+
+
+def test_a_balance_spreads_many_files_over_many_tasks(roomy, backlog):
+    with measured_stages(roomy) as ran:
+        assert rows(balance.stage_balance(backlog, SETTINGS, Store(roomy)), "received", "lost") == [(2400, 2400)]
+    assert most_per_task(ran, "inputRecords") <= 600

@@ -4,7 +4,7 @@ import pytest
 
 from quadflow.jobs import balance, maintenance, stages
 from quadflow.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
-from quadflow.sources.splits import small_splits
+from quadflow.sources.splits import DEFAULT_SPLIT_BYTES, small_splits
 from quadflow.store import Store
 from tests.builders import NAMES, SETTINGS, at, change, frame, log, records, rows
 from tests.metrics import measured_stages, most_per_task, total
@@ -97,3 +97,26 @@ def test_a_balance_spreads_many_files_over_many_tasks(roomy, backlog):
     with measured_stages(roomy) as ran:
         assert rows(balance.stage_balance(backlog, SETTINGS, Store(roomy)), "received", "lost") == [(2400, 2400)]
     assert most_per_task(ran, "inputRecords") <= 600
+
+
+@pytest.fixture
+def split_sizes(roomy, monkeypatch):
+    """A function that notes the size of the session's file splits whenever a function is called."""
+
+    def watch(owner, name: str) -> set[str]:
+        seen, original = set(), getattr(owner, name)
+
+        def noting(*arguments, **named):
+            seen.add(roomy.conf.get("spark.sql.files.maxPartitionBytes"))
+            return original(*arguments, **named)
+
+        monkeypatch.setattr(owner, name, noting)
+        return seen
+
+    return watch
+
+
+def test_a_backlog_run_looks_up_its_keys_in_small_splits(roomy, properties_file, split_sizes):
+    seen = split_sizes(Lookup, "of")
+    stages.process_backlog(records(roomy, change(1)), properties_file, Store(roomy))
+    assert seen == {str(DEFAULT_SPLIT_BYTES)}

@@ -6,7 +6,7 @@ from quadflow.jobs import balance, maintenance, stages
 from quadflow.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
 from quadflow.sources.splits import DEFAULT_SPLIT_BYTES, small_splits
 from quadflow.store import Store
-from tests.builders import NAMES, SETTINGS, at, change, frame, log, records, rows
+from tests.builders import NAMES, SETTINGS, at, change, entry, frame, log, records, rows
 from tests.metrics import measured_stages, most_per_task, total
 from tests.sessions import session_with
 
@@ -120,3 +120,10 @@ def test_a_backlog_run_looks_up_its_keys_in_small_splits(roomy, properties_file,
     seen = split_sizes(Lookup, "of")
     stages.process_backlog(records(roomy, change(1)), properties_file, Store(roomy))
     assert seen == {str(DEFAULT_SPLIT_BYTES)}
+
+
+def test_publishing_reads_no_expanded_copy_of_the_events(roomy, backlog):
+    entries, store = log(roomy, *[entry(1, key) for (key,) in set(rows(backlog, "resource_key"))]), Store(roomy)
+    with measured_stages(roomy) as ran:
+        stages.publish(backlog, entries, SETTINGS, store)
+    assert store.topics.events.read().count() == 2400 and total(ran, "inputBytes") < 2400 * 4000

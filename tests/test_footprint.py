@@ -127,3 +127,10 @@ def test_publishing_reads_no_expanded_copy_of_the_events(roomy, backlog):
     with measured_stages(roomy) as ran:
         stages.publish(backlog, entries, SETTINGS, store)
     assert store.topics.events.read().count() == 2400 and total(ran, "inputBytes") < 2400 * 4000
+
+
+def test_a_migration_reads_and_checks_the_log_in_small_splits(roomy, properties_file, split_sizes):
+    store = Store(roomy)
+    seen = split_sizes(store.log, "replace")
+    maintenance.migrate_store(log(roomy, entry(1)), records(roomy), NAMES, properties_file, store)
+    assert seen == {str(DEFAULT_SPLIT_BYTES)}

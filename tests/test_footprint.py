@@ -134,3 +134,11 @@ def test_a_migration_reads_and_checks_the_log_in_small_splits(roomy, properties_
     seen = split_sizes(store.log, "replace")
     maintenance.migrate_store(log(roomy, entry(1)), records(roomy), NAMES, properties_file, store)
     assert seen == {str(DEFAULT_SPLIT_BYTES)}
+
+
+def test_a_rebuild_replays_the_log_in_small_splits(roomy, split_sizes):
+    store = Store(roomy)
+    store.log.add(long_log(roomy))
+    seen = split_sizes(store.cache, "put")
+    stages.rebuild(long_log(roomy), store.log, store, "all")
+    assert seen == {str(DEFAULT_SPLIT_BYTES)} and store.cache.snapshots().count() == 20_400

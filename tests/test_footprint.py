@@ -3,7 +3,10 @@
 import pytest
 
 from quadflow.jobs import balance, maintenance, stages
+from quadflow.operators import journals, state
 from quadflow.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
+from quadflow.sources.inputs import read_log
+from quadflow.sources.scratch import materialize
 from quadflow.sources.splits import DEFAULT_SPLIT_BYTES, small_splits
 from quadflow.store import Store
 from tests.builders import NAMES, SETTINGS, at, change, entry, frame, log, records, rows
@@ -142,3 +145,15 @@ def test_a_rebuild_replays_the_log_in_small_splits(roomy, split_sizes):
     seen = split_sizes(store.cache, "put")
     stages.rebuild(long_log(roomy), store.log, store, "all")
     assert seen == {str(DEFAULT_SPLIT_BYTES)} and store.cache.snapshots().count() == 20_400
+
+
+def test_formatting_journals_shuffles_each_line_once(roomy):
+    stored = materialize(long_log(roomy))
+    with measured_stages(roomy) as ran:
+        assert len(journals.format_lines(stored).collect()) == 20_000 + 3 * 400
+    assert total(ran, "shuffleWriteRecords") < 1.2 * 20_000
+
+
+def test_snapshots_are_the_same_when_they_are_shuffled_by_range(roomy, awkward):
+    entries = read_log(roomy, awkward)
+    assert rows(state.snapshots(entries, ranged=True)) == rows(state.snapshots(entries))

@@ -9,6 +9,7 @@ from quadflow.sources.inputs import read_log
 from quadflow.sources.scratch import materialize
 from quadflow.sources.splits import DEFAULT_SPLIT_BYTES, small_splits
 from quadflow.store import Store
+from quadflow.streaming import replay
 from tests.builders import NAMES, SETTINGS, at, change, entry, frame, log, records, rows
 from tests.metrics import measured_stages, most_per_task, total
 from tests.sessions import session_with
@@ -157,3 +158,17 @@ def test_formatting_journals_shuffles_each_line_once(roomy):
 def test_snapshots_are_the_same_when_they_are_shuffled_by_range(roomy, awkward):
     entries = read_log(roomy, awkward)
     assert rows(state.snapshots(entries, ranged=True)) == rows(state.snapshots(entries))
+
+
+def test_a_rebuild_of_many_resources_shuffles_their_entries_once(roomy):
+    store = Store(roomy)
+    store.log.seed(long_log(roomy))
+    with measured_stages(roomy) as ran:
+        stages.rebuild(long_log(roomy, 15_000), store.log, store, "most")
+    assert store.cache.snapshots().count() == 15_300 and total(ran, "shuffleWriteRecords") < 20_000
+
+
+def test_a_replay_runs_its_queries_in_small_splits(roomy, split_sizes):
+    store, seen = Store(roomy), split_sizes(replay, "catch_up")
+    replay.replay(records(roomy, change(1)), store, store.topics.changes)
+    assert seen == {str(DEFAULT_SPLIT_BYTES)}

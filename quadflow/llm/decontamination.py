@@ -95,9 +95,9 @@ def flag_contaminated(documents: DataFrame, findings: Findings) -> DataFrame:
     """
     best = F.min(F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage", "reparameterised"))
     by_excerpt = findings.items.groupBy("excerpt").agg(F.count("*").alias("n_items"), best.alias("best"))
-    by_document = skew_join(findings.documents, by_excerpt, "excerpt").drop("excerpt")
+    by_document = materialize(skew_join(findings.documents, by_excerpt, "excerpt").drop("excerpt"))
     return unwrapped(
-        join_findings(documents, by_document, "left"),
+        join_findings(documents, by_document),
         contaminated=F.col("best").isNotNull(),
         n_items=F.coalesce("n_items", F.lit(0)),
         item_id=F.col("best.item_id"),

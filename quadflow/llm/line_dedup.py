@@ -17,7 +17,8 @@ def drop_repeated_lines(
 
     Lines end at LF. They are compared without the ASCII white space at their ends and with A-Z in lower case, and are
     left alone if fewer than `min_length` code points remain. With `keep_last`, the greatest `doc_id` that holds a
-    repeated line keeps it. Only hashes and positions of lines are shuffled to decide; the texts move once.
+    repeated line keeps it. Only hashes and positions of lines are shuffled to decide. A text that loses a line moves
+    once, and a Bloom filter keeps the others out of that shuffle.
 
     A null or empty text is one empty line and stays as it is. Rows with one `doc_id` count as one document, and each
     is returned. A row without `doc_id` is not counted and not changed. Other columns are kept, unless a result has
@@ -40,7 +41,7 @@ def drop_repeated_lines(
     release(occurrences, repeated)
 
     text, positions = F.col("row.text"), F.col("positions")
-    joined = join_findings(documents, cuts, "left").withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n"))
+    joined = join_findings(documents, cuts).withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n"))
     kept = F.sort_array(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), positions))
     rebuilt = F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n")
     return unwrapped(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadflow.llm.bloom import BloomFilter
+from quadflow.operators.lookup import Lookup
 
 ROW_KEY = "row_key"
 
@@ -32,9 +33,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return unwrapped(both, **{name: F.col("result")[name] for name in both.schema["result"].dataType.names})
 
 
-def join_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """The `wrapped` documents, joined with findings that have at most one row for each `row_key`."""
-    return wrapped(documents, row_key()).join(findings, ROW_KEY, how)
+def join_findings(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `wrapped` documents, each with the one row that a stored table has for its `row_key`, or with nulls.
+
+    Only the documents that a Bloom filter cannot clear are shuffled, and only built-in functions are used.
+    """
+    lookup = Lookup(stored, ROW_KEY, stored.count(), is_small=False)
+    suspects, cleared = lookup.screen(wrapped(documents, row_key()))
+    # Findings grow with the corpus, and in a broadcast they take many times the file size that Spark would go by.
+    return suspects.join(stored.hint("merge"), ROW_KEY, "left").unionByName(cleared, allowMissingColumns=True)
 
 
 def may_be_among(stored: DataFrame) -> Column:

@@ -6,6 +6,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadflow.sources.scratch import materialize
 from tests.builders import frame
 
 DOCUMENT = "doc_id long, text string"
@@ -42,6 +43,13 @@ def documents(spark: SparkSession, values: list[tuple]) -> DataFrame:
     return frame(spark, DOCUMENT, values)
 
 
+def noisy_documents(spark: SparkSession, count: int, chars: int, footer: str, footer_every: int) -> DataFrame:
+    """Texts of one made-up line that does not compress. Some have the footer as a second line."""
+    dice = random.Random(0)
+    texts = [dice.randbytes(chars // 2).hex() + f"\n{footer}" * (key % footer_every == 0) for key in range(count)]
+    return materialize(documents(spark, list(enumerate(texts))))
+
+
 def with_clashing_columns(table: DataFrame, *more: str) -> DataFrame:
     """Add string columns whose names an operator might want for itself. Each holds its own name."""
     return table.select("*", *[F.lit(name).alias(name) for name in [*CLASHING, *more]])

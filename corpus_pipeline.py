@@ -32,7 +32,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line that many documents share in only one of them. A document that loses every line goes."""
-    cleaned = line_dedup.drop_repeated_lines(wrapped(docs, "doc_id", "text")).where("n_dropped < n_lines")
+    # The wrapped row keeps only the place of its text, which would otherwise be shuffled twice.
+    carried = wrapped(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = line_dedup.drop_repeated_lines(carried).where("n_dropped < n_lines")
     return unwrapped(cleaned, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 

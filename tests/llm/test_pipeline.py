@@ -7,7 +7,8 @@ import corpus_pipeline
 from quadflow.llm.queries import read_corpus_table
 from quadflow.sources.scratch import materialize
 from tests.builders import frame, rows
-from tests.llm.corpora import odd_rows, stated, with_clashing_columns
+from tests.llm.corpora import noisy_documents, odd_rows, stated, with_clashing_columns
+from tests.metrics import measured_stages, total
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -51,6 +52,14 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark, samp
     assert rows(packed.where("doc_tokens = `sum(length)`"), "doc_id") == rows(docs, "doc_id")
 
 
+def test_dropping_lines_shuffles_one_copy_of_a_text(large, sample):
+    docs = noisy_documents(large, count=20, chars=100_000, footer="=" * 40, footer_every=1)
+    with measured_stages(large) as ran:
+        cleaned = materialize(corpus_pipeline.drop_repeated_lines(large, docs, sample))
+    assert rows(cleaned.groupBy("n_chars").count()) == [(100_000, 19), (100_041, 1)]
+    assert total(ran, "shuffleWriteBytes") < 1.2 * 20 * 100_000
+
+
 @pytest.mark.parametrize(("values", "packed"), [([], []), (odd_rows(), [None, 905, 906, 907, 908, 908])])
 def test_a_whole_run_over_no_rows_and_odd_rows(spark, sample, tmp_path, values, packed):
     docs = frame(spark, DOCUMENT, [(*row, "xx" if row[0] else None, None, None) for row in values])
